@@ -88,9 +88,10 @@ def request_problems(requests: DataFrame, window: int) -> DataFrame:
     return faulty.select("request_id", F.inline(shape_problems(window)))
 
 
-def _window_tally(
+def window_tally(
     spark: SparkSession, data_dir: str, spec: DatasetSpec, splits: Sequence[str], features: Sequence[str] = RAW_FEATURES
 ) -> DataFrame:
+    """The tally of the raw windows of ``trips`` in the given splits."""
     series = grid_series(read_pickups(spark, data_dir), [AREA], spec, splits)
     return profile.tally_series(series, spec.window, spec.drop_last, features)
 
@@ -105,17 +106,17 @@ def validate_holdout_dataset(spark: SparkSession, data_dir: str, spec: DatasetSp
 
 def feature_histograms(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Ten equal-width buckets for each feature of the raw hold-out windows."""
-    return profile.histograms(_window_tally(spark, data_dir, spec, [EVAL]))
+    return profile.histograms(window_tally(spark, data_dir, spec, [EVAL]))
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The exact deciles of each feature of the raw hold-out windows."""
-    return profile.quantile_edges(_window_tally(spark, data_dir, spec, [EVAL])).withColumnRenamed("quantile", "decile")
+    return profile.quantile_edges(window_tally(spark, data_dir, spec, [EVAL])).withColumnRenamed("quantile", "decile")
 
 
 def train_holdout_skew(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """How far each feature's distribution differs between training and hold-out windows."""
-    return profile.compare_splits(_window_tally(spark, data_dir, spec, SPLITS), TRAIN, EVAL)
+    return profile.compare_splits(window_tally(spark, data_dir, spec, SPLITS), TRAIN, EVAL)
 
 
 def check_request_shapes(spark: SparkSession, data_dir: str, window: int = DEFAULT_SPEC.window) -> DataFrame:
@@ -142,7 +143,7 @@ def serving_drift_by_day(spark: SparkSession, data_dir: str, spec: DatasetSpec =
     values = requests.select(
         F.col("requested_at").cast("date").alias("date"), F.explode(F.col(COUNTS).cast("array<double>")).alias("value")
     )
-    training = _window_tally(spark, data_dir, spec, [TRAIN], [COUNTS]).withColumn("value", F.col("value").cast("double"))
+    training = window_tally(spark, data_dir, spec, [TRAIN], [COUNTS]).withColumn("value", F.col("value").cast("double"))
     daily, baseline = together(
         spark,
         lambda: materialize(values.groupBy("date", "value").agg(F.count("*").alias("n"))),
