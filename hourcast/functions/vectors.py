@@ -29,14 +29,18 @@ def as_lists(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArra
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
-def sum_vectors(rows: DataFrame, vector: Column | str, weight: Column | None = None) -> np.ndarray:
+def sum_vectors(
+    rows: DataFrame, vector: Column | str, shape: tuple[int, ...], weight: Column | None = None
+) -> np.ndarray:
     """Add up a list column element by element on the executors, and fetch only the sum.
 
-    The result is as long as one list, however many rows there are; without rows it is empty.
+    Each list holds an array of the given ``shape``, and so does the result, however many rows there are.
     """
     elements = rows.select(
         F.posexplode(vector).alias("position", "element"),
         (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
     )
-    sums = elements.groupBy("position").agg(F.sum(F.col("element") * F.col("weight")).alias("sum"))
-    return sums.toArrow().sort_by("position")["sum"].to_numpy()
+    sums = elements.groupBy("position").agg(F.sum(F.col("element") * F.col("weight")).alias("sum")).toArrow()
+    total = np.zeros(shape)
+    total.flat[sums["position"].to_numpy()] = sums["sum"].to_numpy()
+    return total

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from hourcast.models.network import Adam
 from hourcast.models.recurrent import SCORING_BATCH, RecurrentModel
-from hourcast.models.steps import JOINED_AREAS, JOINED_VECTORS, Steps
+from hourcast.models.steps import JOINED_AREAS, JOINED_VECTORS, Steps, pieces
 from hourcast.functions.vectors import as_lists, sum_vectors
 from hourcast.runtime import cached, ship_package
 from hourcast.schema import ENCODED_LISTS
@@ -44,18 +44,18 @@ def measure(
     inputs: DataFrame, weights: np.ndarray, window: int, drop_last: bool, with_gradient: bool = True
 ) -> Measurement:
     """Both losses and the gradient of the training loss, in one pass."""
+    shape = (len(SPLITS), 2 + len(weights))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(SPLITS), 2 + len(weights)))
-        for batch in batches:
+        sums = np.zeros(shape)
+        for batch in pieces(batches):
             for total, split in zip(sums, SPLITS):
                 steps = Steps(batch.filter(pc.equal(batch["split"], split)), weights, window, SCORING_BATCH)
                 total += steps.squared_error(drop_last, with_gradient and split == TRAIN)
         yield pa.record_batch({"sums": as_lists(sums, [sums.size])})
 
     ship_package(inputs.sparkSession)
-    found = sum_vectors(inputs.mapInArrow(add_up, "sums array<double>"), "sums")
-    sums = dict(zip(SPLITS, np.resize(found, (len(SPLITS), 2 + len(weights)))))
+    sums = dict(zip(SPLITS, sum_vectors(inputs.mapInArrow(add_up, "sums array<double>"), "sums", shape)))
     return Measurement(
         windows={split: int(total[0]) for split, total in sums.items()},
         loss={split: float(total[1] / total[0]) if total[0] else None for split, total in sums.items()},

@@ -46,9 +46,9 @@ def _observation() -> Column:
 
 
 def _solve(products: np.ndarray, penalty: float) -> np.ndarray:
-    """Intercept and coefficients from the cross-products of observations."""
+    """Intercept and coefficients from the cross-products of observations; zeros if there are none."""
     ridge = penalty * np.eye(len(products) - 1)
-    ridge[0, 0] = 0
+    ridge[0, 0] = 0 if products[0, 0] else 1
     return np.linalg.solve(products[:-1, :-1] + ridge, products[:-1, -1])
 
 
@@ -91,24 +91,23 @@ class LinearModel(LearnedModel):
         return cls(document["weights"])
 
 
-def fit_linear(windows: DataFrame, penalty: float = PENALTY) -> tuple[LinearModel, float]:
+def fit_linear(windows: DataFrame, window: int, penalty: float = PENALTY) -> tuple[LinearModel, float]:
     """One model for all ``windows``, and its mean squared error on them."""
+    shape = (window + len(LAST_STEP_INPUTS) + 2,) * 2
 
     def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        observations = (as_matrix(batch["observation"]) for batch in batches if len(batch))
-        total = sum(rows.T @ rows for rows in observations)
-        if np.ndim(total):
-            yield pa.record_batch({"products": as_lists(total, [total.size])})
+        total = np.zeros(shape)
+        for batch in batches:
+            observations = as_matrix(batch["observation"])
+            total += observations.T @ observations
+        yield pa.record_batch({"products": as_lists(total, [total.size])})
 
     ship_package(windows.sparkSession)
     partial = windows.select(_observation()).mapInArrow(cross_products, "products array<double>")
-    products = sum_vectors(partial, "products")
-    if not products.size:
-        raise ValueError("there are no training windows")
-    products = products.reshape(-1, int(np.sqrt(products.size)))
+    products = sum_vectors(partial, "products", shape)
     weights = _solve(products, penalty)
     residual = np.append(weights, -1)
-    return LinearModel(weights), float(residual @ products @ residual / products[0, 0])
+    return LinearModel(weights), float(residual @ products @ residual / max(products[0, 0], 1))
 
 
 def fit_linear_per_area(windows: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -121,9 +120,7 @@ def fit_linear_per_area(windows: DataFrame, penalty: float = PENALTY) -> DataFra
         observations = as_matrix(area["observation"])
         in_training = pc.equal(area["split"], TRAIN).to_numpy()
         training = observations[in_training]
-        weights = np.zeros(observations.shape[1] - 1)
-        if len(training):
-            weights += _solve(training.T @ training, penalty)
+        weights = _solve(training.T @ training, penalty)
         errors = np.square(observations @ np.append(weights, -1))
         losses = [part.mean() if len(part) else None for part in (errors[in_training], errors[~in_training])]
         row = [area[AREA][0].as_py(), weights[0], weights[1:], *losses]

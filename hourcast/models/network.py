@@ -38,8 +38,10 @@ WEIGHT_SHAPES = {
     "output_bias": (1,),
 }
 
+# Rows of a step's activations, and of its frame.
 _UPDATE, _RESET, _CANDIDATE = (slice(i * UNITS, (i + 1) * UNITS) for i in range(3))
 _GATES = slice(0, 2 * UNITS)
+_STATE, _INPUTS, _ONE = slice(0, UNITS), slice(UNITS, -UNITS - 1), -UNITS - 1
 
 
 def named_weights(weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -73,28 +75,40 @@ def initial_weights(width: int, seed: int) -> np.ndarray:
     )
 
 
-def _recur(w: dict[str, np.ndarray], block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gate and candidate activations of every step, and the states before and after each."""
-    steps, _, size = block.shape
-    scale = np.ones((3 * UNITS, 1), block.dtype)
-    scale[_GATES] = GATE_SLOPE
-    bias = w["gru_bias"][:, None] * scale
-    bias[_GATES] += GATE_OFFSET
-    recurrent = np.ascontiguousarray(w["gru_recurrent"].T * scale)
-
-    activations = np.matmul(np.ascontiguousarray(w["gru_kernel"].T * scale), block)
-    activations += bias
-    states = np.zeros((steps + 1, UNITS, size), block.dtype)
-    for active, state, following in zip(activations, states, states[1:]):
-        gates, candidate = active[_GATES], active[_CANDIDATE]
-        gates += recurrent[_GATES] @ state
-        np.minimum(np.maximum(gates, 0, out=gates), 1, out=gates)
-        candidate += recurrent[_CANDIDATE] @ (active[_RESET] * state)
-        np.tanh(candidate, out=candidate)
-        np.subtract(state, candidate, out=following)
-        following *= active[_UPDATE]
-        following += candidate
-    return activations, states
+class _Cell:
+    """The recurrent unit, arranged so that each of its two parts is a single matrix product.
+
+    A step works on one *frame*, whose rows are the state, the inputs, a 1 for the biases, and the
+    state after the reset gate. The gates read all but the last of these, the candidate all but
+    the first.
+    """
+
+    def __init__(self, w: dict[str, np.ndarray], size: int) -> None:
+        kernel, recurrent, bias = w["gru_kernel"], w["gru_recurrent"], w["gru_bias"]
+        self.to_gates = np.vstack([recurrent, kernel, bias])[:, _GATES].T * GATE_SLOPE
+        self.to_gates[:, -1] += GATE_OFFSET
+        self.to_candidate = np.vstack([kernel, bias, recurrent])[:, _CANDIDATE].T
+        self._shape = (len(kernel) + 1 + 2 * UNITS, size)
+        self._closed = np.zeros((2 * UNITS, size), kernel.dtype)
+        self._open = self._closed + 1
+
+    def frames(self, count: int) -> np.ndarray:
+        frames = np.empty((count, *self._shape), self._open.dtype)
+        frames[0, _STATE] = 0
+        frames[:, _ONE] = 1
+        return frames
+
+    def step(self, inputs: np.ndarray, frame: np.ndarray, active: np.ndarray, next_state: np.ndarray) -> None:
+        """Fill ``active`` with the gates and the candidate, and ``next_state`` with their blend."""
+        frame[_INPUTS] = inputs
+        state, gates, candidate = frame[_STATE], active[_GATES], active[_CANDIDATE]
+        np.matmul(self.to_gates, frame[:-UNITS], out=gates)
+        np.minimum(np.maximum(gates, self._closed, out=gates), self._open, out=gates)
+        np.multiply(active[_RESET], state, out=frame[-UNITS:])
+        np.tanh(np.matmul(self.to_candidate, frame[UNITS:], out=candidate), out=candidate)
+        np.subtract(state, candidate, out=next_state)
+        next_state *= active[_UPDATE]
+        next_state += candidate
 
 
 def _read_out(w: dict[str, np.ndarray], state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +118,12 @@ def _read_out(w: dict[str, np.ndarray], state: np.ndarray) -> tuple[np.ndarray,
 
 def predict(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
     """The network's output for each window of a block."""
-    w = named_weights(weights)
-    _, states = _recur(w, block)
-    return _read_out(w, states[-1])[1]
+    w, size = named_weights(weights), block.shape[2]
+    cell = _Cell(w, size)
+    frame, active = cell.frames(1)[0], np.empty((3 * UNITS, size), weights.dtype)
+    for inputs in block:
+        cell.step(inputs, frame, active, frame[_STATE])
+    return _read_out(w, frame[_STATE])[1]
 
 
 def squared_error_gradient(
@@ -118,12 +135,15 @@ def squared_error_gradient(
     window share, as its embedding is. ``keep`` is the dropout mask of the last state. The slope
     at a kink is 0.
     """
-    w = named_weights(weights)
+    w, (steps, _, size) = named_weights(weights), block.shape
     gradient = np.empty_like(weights)
     g = named_weights(gradient)
 
-    activations, states = _recur(w, block)
-    last = states[-1] * keep
+    cell = _Cell(w, size)
+    frames, activations = cell.frames(steps + 1), np.empty((steps, 3 * UNITS, size), weights.dtype)
+    for arguments in zip(block, frames, activations, frames[1:, _STATE]):
+        cell.step(*arguments)
+    last = frames[-1, _STATE] * keep
     hidden, outputs = _read_out(w, last)
     errors = outputs - targets
 
@@ -134,32 +154,30 @@ def squared_error_gradient(
     g["dense_bias"][:] = by_hidden.sum(axis=1)
     g["dense_kernel"][:] = last @ by_hidden.T
 
-    # `by_sum` starts as the local slope of each pre-activation and ends as its full gradient.
-    before = states[:-1]
-    update, reset, candidate = (activations[:, part] for part in (_UPDATE, _RESET, _CANDIDATE))
-    by_sum = np.empty_like(activations)
-    by_sum[:, _UPDATE] = (before - candidate) * GATE_SLOPE
-    by_sum[:, _RESET] = before * GATE_SLOPE
-    by_sum[:, _GATES] *= (activations[:, _GATES] > 0) & (activations[:, _GATES] < 1)
-    by_sum[:, _CANDIDATE] = (1 - update) * (1 - candidate * candidate)
-
+    # Going back in time, each activation is overwritten by the gradient of the sum that it came from.
     by_state = (w["dense_kernel"] @ by_hidden) * keep
-    for local, active in zip(by_sum[::-1], activations[::-1]):
-        local[_UPDATE] *= by_state
-        local[_CANDIDATE] *= by_state
-        by_gated = w["gru_recurrent"][:, _CANDIDATE] @ local[_CANDIDATE]
-        local[_RESET] *= by_gated
-        by_state *= active[_UPDATE]
-        by_state += by_gated * active[_RESET]
-        by_state += w["gru_recurrent"][:, _GATES] @ local[_GATES]
-
-    per_window = by_sum.transpose(0, 2, 1)
-    over_steps = by_sum.sum(axis=0)
-    g["gru_bias"][:] = over_steps.sum(axis=1)
-    g["gru_kernel"][:] = np.matmul(block, per_window).sum(axis=0)
-    g["gru_recurrent"][:, _GATES] = np.matmul(before, per_window[..., _GATES]).sum(axis=0)
-    g["gru_recurrent"][:, _CANDIDATE] = np.matmul(before * reset, per_window[..., _CANDIDATE]).sum(axis=0)
-    return float(errors @ errors), gradient, w["gru_kernel"] @ over_steps
+    from_gates, from_candidate = cell.to_gates[:, _STATE].T, cell.to_candidate[:, -UNITS:].T
+    for state, active in zip(frames[-2::-1, _STATE], activations[::-1]):
+        gates, update, reset, candidate = active[_GATES], active[_UPDATE], active[_RESET], active[_CANDIDATE]
+        unsaturated = (gates > 0) & (gates < 1)
+        carried = by_state * update
+        np.multiply(state - candidate, by_state, out=update)
+        np.multiply(1 - candidate * candidate, by_state - carried, out=candidate)
+        by_gated = from_candidate @ candidate
+        carried += by_gated * reset
+        np.multiply(by_gated, state, out=reset)
+        gates *= unsaturated
+        by_state = carried + from_gates @ gates
+
+    by_sum = activations.transpose(0, 2, 1)
+    of_gates = np.matmul(frames[:-1, :-UNITS], by_sum[..., _GATES]).sum(axis=0) * GATE_SLOPE
+    of_candidate = np.matmul(frames[:-1, UNITS:], by_sum[..., _CANDIDATE]).sum(axis=0)
+    of_inputs = np.hstack([of_gates[UNITS:], of_candidate[:-UNITS]])
+    g["gru_kernel"][:], g["gru_bias"][:] = of_inputs[:-1], of_inputs[-1]
+    g["gru_recurrent"][:] = np.hstack([of_gates[_STATE], of_candidate[-UNITS:]])
+
+    from_inputs = np.vstack([cell.to_gates[:, UNITS:-1], cell.to_candidate[:, :_ONE]]).T
+    return float(errors @ errors), gradient, from_inputs @ activations.sum(axis=0)
 
 
 @dataclass

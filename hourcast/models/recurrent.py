@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from hourcast.models.base import Forecaster, LearnedModel, forecasts_from_scores
-from hourcast.models.steps import JOINED_AREAS, JOINED_VECTORS, Embeddings, Steps, embedding_width
+from hourcast.models.steps import JOINED_AREAS, JOINED_VECTORS, Embeddings, Steps, embedding_width, pieces
 from hourcast.functions.vectors import flat_values
 from hourcast.operators.features import encode_series
 from hourcast.runtime import ship_package
@@ -125,7 +125,7 @@ class VersionSet(Forecaster):
         weights, batch_size, shipped = dict(self.weights), self.batch_size, shipped or {}
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in pieces(batches):
                 versions = pc.unique(batch[VERSION]).to_pylist()
                 for version in versions:
                     part = batch if len(versions) == 1 else batch.filter(pc.equal(batch[VERSION], version))

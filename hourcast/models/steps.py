@@ -6,7 +6,7 @@ a time, inside the task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +21,22 @@ JOINED_AREAS = "embedded_areas"
 JOINED_VECTORS = "embedded_vectors"
 
 _COUNT_CHANNEL = CHANNELS.index(COUNTS)
+_STEPS_PER_PIECE = 12_000
 
 
 def embedding_width(weights: np.ndarray) -> int:
     return len(network.named_weights(weights)["gru_kernel"]) - len(CHANNELS)
 
 
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose inputs fit in a processor's cache."""
+    for batch in batches:
+        steps = max(int(list_lengths(batch[COUNTS]).sum()), 1)
+        rows = max(len(batch) * _STEPS_PER_PIECE // steps, 1)
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 @dataclass(frozen=True)
 class Embeddings:
     """Area vectors, sorted by area for lookup."""

@@ -187,7 +187,7 @@ def _run_leg(shards: DataFrame, checkpoint: Checkpoint, leg: Leg, folder: str, o
 
     reports = spark.read.schema(LEG_SCHEMA).parquet(output.path).where(F.col(AREA).isNull())
     report = F.concat(F.array(F.lit(1.0), "loss"), F.col("state").cast("array<double>"))
-    sums = sum_vectors(reports, report, weight=F.col("windows"))
+    sums = sum_vectors(reports, report, (2 + leg.shared.size,), weight=F.col("windows"))
     windows, error, shared = float(sums[0]), float(sums[1]), sums[2:] / sums[0]
 
     if leg.batches.start == 0:

@@ -17,21 +17,21 @@ from hourcast.models.training import TrainingOptions, train_recurrent
 class ModelKind:
     """A model class and its trainer.
 
-    ``train`` takes encoded windows, options and a checkpoint folder. It returns the model and its
-    training loss for each pass over the data.
+    ``train`` takes encoded windows, their size, options and a checkpoint folder. It returns the
+    model and its training loss for each pass over the data.
     """
 
     model: type[LearnedModel]
-    train: Callable[[DataFrame, TrainingOptions, str], tuple[LearnedModel, list[float]]]
+    train: Callable[[DataFrame, int, TrainingOptions, str], tuple[LearnedModel, list[float]]]
 
 
-def _train_recurrent(windows: DataFrame, options: TrainingOptions, folder: str):
+def _train_recurrent(windows: DataFrame, window: int, options: TrainingOptions, folder: str):
     model, checkpoint = train_recurrent(windows, options, folder)
     return model, checkpoint.losses
 
 
-def _train_linear(windows: DataFrame, options: TrainingOptions, folder: str):
-    model, loss = fit_linear(windows)
+def _train_linear(windows: DataFrame, window: int, options: TrainingOptions, folder: str):
+    model, loss = fit_linear(windows, window)
     return model, [loss]
 
 

@@ -32,20 +32,19 @@ def _is_zoned(events: DataFrame) -> bool:
     return isinstance(time_type, TimestampType)
 
 
-def event_slot(events: DataFrame) -> Column:
-    """The slot of each event. Instants are read in UTC and clock times as they stand."""
-    if _is_zoned(events):
-        return F.floor(F.unix_seconds(EVENT_TIME) / _SECONDS_PER_HOUR)
-    return slot_of(F.col(EVENT_TIME))
+def _slot_of(events: DataFrame, time: Column) -> Column:
+    """The slot of an event time. Instants are read in UTC and clock times as they stand."""
+    return F.floor(F.unix_seconds(time) / _SECONDS_PER_HOUR) if _is_zoned(events) else slot_of(time)
+
+
+def _start_of(events: DataFrame, slot: int) -> Column:
+    """The beginning of ``slot``, in the type of the event times."""
+    return F.timestamp_seconds(F.lit(slot * _SECONDS_PER_HOUR)) if _is_zoned(events) else clock_literal(moment_of(slot))
 
 
 def happened_in(events: DataFrame, hours: Hours) -> Column:
     """A range test on the bare time column, so that it reaches the scan."""
-    if _is_zoned(events):
-        first, end = (F.timestamp_seconds(F.lit(s * _SECONDS_PER_HOUR)) for s in (hours.first, hours.end))
-    else:
-        first, end = (clock_literal(moment_of(s)) for s in (hours.first, hours.end))
-    return (F.col(EVENT_TIME) >= first) & (F.col(EVENT_TIME) < end)
+    return (F.col(EVENT_TIME) >= _start_of(events, hours.first)) & (F.col(EVENT_TIME) < _start_of(events, hours.end))
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
@@ -55,17 +54,25 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def _usable(events: DataFrame, keys: Sequence[str], hours: Hours | None) -> DataFrame:
+    complete = without_nulls(events, *keys, EVENT_TIME)
+    return complete if hours is None else complete.where(happened_in(events, hours))
+
+
 def slotted(events: DataFrame, keys: Sequence[str], hours: Hours | None = None) -> DataFrame:
     """Events that have keys and a time, within ``hours`` if given, with their ``slot``."""
-    usable = without_nulls(events, *keys, EVENT_TIME)
-    if hours is not None:
-        usable = usable.where(happened_in(events, hours))
-    return usable.withColumn("slot", event_slot(events))
+    return _usable(events, keys, hours).withColumn("slot", _slot_of(events, F.col(EVENT_TIME)))
+
+
+def _count_by_hour(events: DataFrame, keys: Sequence[str], time: Column, aggregates: Sequence[Column]) -> DataFrame:
+    """Tumbling windows cost only integer arithmetic per event; calendar conversion waits for the counts."""
+    counts = events.groupBy(*keys, F.window(time, "1 hour").alias("slot")).agg(F.count("*").alias("n"), *aggregates)
+    return counts.withColumn("slot", _slot_of(events, F.col("slot.start")))
 
 
-def count_hourly(events: DataFrame, keys: Sequence[str], hours: Hours | None = None) -> DataFrame:
-    """The number of events in each non-empty key and hour."""
-    return slotted(events, keys, hours).groupBy(*keys, "slot").agg(F.count("*").alias("n"))
+def count_hourly(events: DataFrame, keys: Sequence[str], hours: Hours | None = None, *aggregates: Column) -> DataFrame:
+    """The number of events in each non-empty key and hour, and any further ``aggregates`` of them."""
+    return _count_by_hour(_usable(events, keys, hours), keys, F.col(EVENT_TIME), aggregates)
 
 
 def count_hourly_with_vocabulary(
@@ -75,8 +82,9 @@ def count_hourly_with_vocabulary(
 
     One scan thus finds both the counts of a range and every key of the whole history.
     """
-    slot = F.when(happened_in(events, hours), event_slot(events)).alias("slot")
-    return without_nulls(events, *keys).groupBy(*keys, slot).agg(F.count("*").alias("n"), *aggregates)
+    time = F.when(happened_in(events, hours), F.col(EVENT_TIME)).otherwise(_start_of(events, hours.end))
+    counts = _count_by_hour(without_nulls(events, *keys), keys, time, aggregates)
+    return counts.withColumn("slot", F.when(F.col("slot") < hours.end, F.col("slot")))
 
 
 def vocabulary(events: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -33,17 +33,18 @@ def tally_windows(windows: DataFrame, features: Sequence[str]) -> DataFrame:
         is_list = isinstance(windows.schema[name].dataType, ArrayType)
         return f"CAST({name if is_list else f'IF({name} IS NULL, NULL, array({name}))'} AS array<double>)"
 
-    pairs = ", ".join(f"'{name}', {as_list(name)}" for name in features)
+    pairs = ", ".join(f"{number}, {as_list(name)}" for number, name in enumerate(features))
     elements = windows.selectExpr(f"stack({len(features)}, {pairs}) AS (feature, list)").select(
         "feature",
         F.array_size("list").cast("long").alias("length"),
         F.posexplode_outer("list").alias("position", "element"),
     )
     value = F.when(is_finite(F.col("element")), F.col("element")).alias("value")
-    return elements.groupBy("feature", "length", value).agg(
+    tally = elements.groupBy("feature", "length", value).agg(
         F.count("position").alias("n"),
         F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_lists"),
     )
+    return _name_features(tally, features)
 
 
 def tally_series(series: DataFrame, window: int, drop_last: bool, features: Sequence[str]) -> DataFrame:
@@ -61,14 +62,20 @@ def tally_series(series: DataFrame, window: int, drop_last: bool, features: Sequ
         AREA: f"1L, {AREA}, {starting}, {starting}",
         TARGET: f"1L, {stored_count}, {targeted}, {targeted}",
     }
-    rows = ", ".join(f"'{name}', {entries[name]}" for name in features)
-    return (
+    rows = ", ".join(f"{number}, {entries[name]}" for number, name in enumerate(features))
+    tally = (
         unpack(series.withColumn("n_windows", window_count(window, drop_last)))
         .selectExpr("split", f"stack({len(features)}, {rows}) AS (feature, length, value, weight, starts)")
         .where(F.col("weight") > 0)
         .groupBy("split", "feature", "length", "value")
         .agg(F.sum("weight").alias("n"), F.sum("starts").alias("n_lists"))
     )
+    return _name_features(tally, features)
+
+
+def _name_features(tally: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Features are tallied by number, which is much cheaper to hash than a name."""
+    return tally.withColumn("feature", F.get(F.lit(list(features)), "feature"))
 
 
 def infer_schema(tally: DataFrame, expected: Sequence[str] = ()) -> DataFrame:

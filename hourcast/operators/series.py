@@ -42,14 +42,15 @@ def pack_vocabulary(counts: DataFrame, vocabulary: DataFrame, hours: Hours) -> D
     return panel.where(F.coalesce("known", failure)).drop("known")
 
 
-def full_panel(events: DataFrame, keys: Sequence[str], spec: DatasetSpec) -> DataFrame:
-    """The panel of every key ever seen, over both splits and with its stats, from one scan."""
-    counts = count_hourly_with_vocabulary(events, keys, spec.hours())
-    return pack(counts, keys, spec.hours(), *training_stats(spec))
+def full_panel(events: DataFrame, keys: Sequence[str], spec: DatasetSpec, hours: Hours | None = None) -> DataFrame:
+    """The panel of every key ever seen, with its stats, from one scan. It covers ``hours`` or both splits."""
+    hours, training = hours or spec.hours(), spec.hours(TRAIN)
+    counted = Hours(min(hours.first, training.first), max(hours.end, training.end))
+    return pack(count_hourly_with_vocabulary(events, keys, counted), keys, hours, *training_stats(spec))
 
 
 def panel_with_stats(events: DataFrame, keys: Sequence[str], spec: DatasetSpec, hours: Hours) -> DataFrame:
-    """The panel over ``hours`` with the training stats. Only the time that the two span is read."""
+    """Like ``full_panel``, but reads only ``hours`` and the training range, and has only their keys."""
     training = spec.hours(TRAIN)
     needed = events.where(happened_in(events, training) | happened_in(events, hours))
     return pack(count_hourly(needed, keys), keys, hours, *training_stats(spec))

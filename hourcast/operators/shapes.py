@@ -29,7 +29,11 @@ def require_columns(rows: DataFrame, schema: StructType, allow_others: bool = Tr
 
 def has_shape(window: int) -> Column:
     """Whether a window has its area, and ``window`` non-null elements in every list. Never null."""
-    lists = (f"size({name}) = {window} AND forall({name}, x -> x IS NOT NULL)" for name in RAW_LISTS)
+    # A search that fails is false only in a list without nulls, which spares most rows the lambda.
+    lists = (
+        f"size({name}) = {window} AND (array_contains({name}, -1Y) IS FALSE OR forall({name}, x -> x IS NOT NULL))"
+        for name in RAW_LISTS
+    )
     return F.expr(f"({AREA} IS NOT NULL AND {' AND '.join(lists)}) IS TRUE")
 
 

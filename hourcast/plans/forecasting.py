@@ -16,7 +16,7 @@ from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
 from hourcast.models.recurrent import SCORING_BATCH, RecurrentModel
 from hourcast.models.registry import ModelRegistry
 from hourcast.operators.counts import EVENT_TIME, count_hourly, fit_stats, has_stats, join_stats
-from hourcast.operators.series import filled_series, holdout_series, observed_series, pack, panel_with_stats
+from hourcast.operators.series import filled_series, full_panel, holdout_series, observed_series, pack, panel_with_stats
 from hourcast.operators.windows import step_after, window_count
 from hourcast.runtime import materialize, scratch_folder
 from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA
@@ -62,7 +62,7 @@ def write_holdout_forecast(
 def write_gap_filled_forecast(pickups: DataFrame, spec: DatasetSpec, model: Forecaster, folder: str) -> DataFrame:
     """Forecast every hold-out hour from zero-filled history, which reaches back before the split."""
     hours = spec.hours(EVAL).widened(before=spec.window)
-    panel = set_aside_without_stats(panel_with_stats(pickups, [AREA], spec, hours), [AREA], folder)
+    panel = set_aside_without_stats(full_panel(pickups, [AREA], spec, hours), [AREA], folder)
     forecasts = model.forecast(filled_series(panel, hours), spec.window, drop_last=False)
     return store(forecasts.select(*area_hour(), *FORECAST_VALUES), folder, "forecasts")
 
@@ -77,7 +77,7 @@ def issue_next_hour_forecast(
     slot = slot_at(run_time)
     hours = Hours(slot - spec.window, slot)
     arrived = pickups.where(F.col("loaded_at") < clock_literal(run_time))
-    panel = set_aside_without_stats(panel_with_stats(arrived, [AREA], spec, hours), [AREA], folder)
+    panel = set_aside_without_stats(full_panel(arrived, [AREA], spec, hours), [AREA], folder)
     scored = model.score_series(filled_series(panel, hours), spec.window).withColumn("slot", F.lit(slot))
     score = F.col("scores")[0]
     table = KeyedTable(pickups.sparkSession, f"{folder}/forecasts", _NEXT_HOUR_SCHEMA, CELL_KEY)

@@ -11,16 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import DATE_SQL, area_hour, clock_literal
-from hourcast.operators.counts import (
-    count_hourly,
-    count_hourly_with_vocabulary,
-    slotted,
-    stats_aggregates,
-)
+from hourcast.operators.counts import count_hourly, count_hourly_with_vocabulary, stats_aggregates
 from hourcast.operators.ordering import arrival_slices
 from hourcast.operators.series import grid_series, pack, split_series
 from hourcast.operators.windows import raw_windows
-from hourcast.runtime import materialize, scratch_folder, together
+from hourcast.runtime import materialize, scratch_folder, spread, together
 from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA, COUNTS, TARGET, WINDOW_KEY
 from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.tables import PICKUP_AREA, START_TIME, as_pickups, read_pickups, read_table
@@ -54,12 +49,13 @@ def merge_loads(pickups: DataFrame, folder: str) -> KeyedTable:
             F.max("last_load_date").alias("last_load_date"),
         )
 
-    per_load = slotted(pending, [AREA]).groupBy(AREA, "slot", "load").agg(F.count("*").alias("n_trips"))
-    cells = per_load.select(*area_hour(), "n_trips", F.lit(1).alias("n_loads"), F.col("load").alias("last_load_date"))
-    # One element per calendar day.
-    loads, cells = together(spark, lambda: pending.agg(F.collect_set("load")).first()[0], lambda: materialize(cells))
+    cells = count_hourly(pending, [AREA, "load"]).select(
+        *area_hour(), F.col("n").alias("n_trips"), F.lit(1).alias("n_loads"), F.col("load").alias("last_load_date")
+    )
+    # There is one load per calendar day, so their list is short.
+    loads, cells = together(spark, pending.select("load").distinct().collect, lambda: materialize(cells))
     if loads:
-        table.merge(cells, combine, loads=sorted(applied + loads))
+        table.merge(cells, combine, loads=sorted(applied + [row.load for row in loads]))
     return table
 
 
@@ -88,15 +84,13 @@ def write_rolling_stats(pickups: DataFrame, first: date, last: date, days: int,
     """
     hours = Hours(slot_at(first) - days * HOURS_PER_DAY, slot_at(last))
     day = F.expr(DATE_SQL)
-    known_from = F.greatest(F.date_add(F.greatest(F.col("loaded_at").cast("date"), day), 1), F.lit(first))
+    arrived = pickups.where(loaded_before(last)).withColumn("load", F.col("loaded_at").cast("date"))
+    known_from = F.greatest(F.date_add(F.greatest("load", day), 1), F.lit(first))
     known_until = F.least(F.date_add(day, days), F.lit(last))
     stats = (
-        slotted(pickups.where(loaded_before(last)), [AREA], hours)
-        .groupBy(AREA, "slot", F.unix_date(known_from).alias("first_day"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("last_day", F.unix_date(known_until))
+        spread(count_hourly(arrived, [AREA, "load"], hours), AREA)
+        .withColumns({"first_day": F.unix_date(known_from), "last_day": F.unix_date(known_until)})
         .where(F.col("first_day") <= F.col("last_day"))
-        .repartition(AREA)
         .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
         .groupBy(AREA, "day", "slot")
         .agg(F.sum("n").alias("n"))
@@ -181,12 +175,8 @@ def upsert_trip_corrections(spark: SparkSession, data_dir: str, spec: DatasetSpe
     upsert_trips(trips.where(loaded_before(spec.split)), folder)
     current = upsert_trips(trips.where(~loaded_before(spec.split)), folder).read()
     rows = current.withColumn("is_current", F.lit(True)).unionByName(trips.withColumn("is_current", F.lit(False)))
-    return (
-        slotted(as_pickups(rows), [AREA])
-        .groupBy(AREA, "slot")
-        .agg(F.count_if("is_current").alias("n_trips"), F.count_if(~F.col("is_current")).alias("n_rows"))
-        .select(*area_hour(), "n_trips", "n_rows")
-    )
+    counts = count_hourly(as_pickups(rows), [AREA], None, F.count_if("is_current").alias("n_trips"))
+    return counts.select(*area_hour(), "n_trips", (F.col("n") - F.col("n_trips")).alias("n_rows"))
 
 
 def refresh_area_stats(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:

@@ -53,7 +53,7 @@ def train_and_export(
     stored beside it, in ``holdout_scores`` and ``losses.json``.
     """
     spark = training.sparkSession
-    model, training_losses = model_kind(model_name).train(training, options, f"{folder}/checkpoint")
+    model, training_losses = model_kind(model_name).train(training, transform.window, options, f"{folder}/checkpoint")
     export = Bundle(model, transform).export(f"{folder}/export")
     scores = store(score_dataset(Bundle.load(spark, export).model, holdout, transform.window), export, _SCORES)
     losses = {"training": training_losses, "holdout": summarize_loss(scores).first().mse_norm}

@@ -13,7 +13,7 @@ from hourcast.operators.shapes import is_scorable, shape_problems
 from hourcast.operators.windows import raw_windows
 from hourcast.plans.datasets import EVAL_RAW, Datasets
 from hourcast.runtime import materialize, scratch_folder, together
-from hourcast.schema import AREA, COUNTS, RAW_FEATURES, RAW_SCHEMA, SERVING_FEATURES
+from hourcast.schema import AREA, COUNTS, RAW_FEATURES, RAW_SCHEMA, SERVING_FEATURES, SERVING_SCHEMA
 from hourcast.sources.artifacts import read_vocabulary, write_vocabulary
 from hourcast.sources.outputs import store, store_report
 from hourcast.sources.tables import distinct_requests, read_pickups, read_requests
@@ -84,7 +84,7 @@ def report_anomalies(requests: DataFrame, window: int, schema_folder: str, folde
 
 def request_problems(requests: DataFrame, window: int) -> DataFrame:
     """One row per request, feature and problem. Only faulty requests are shuffled or examined."""
-    faulty = distinct_requests(requests.where(~is_scorable(window)))
+    faulty = distinct_requests(require_columns(requests, SERVING_SCHEMA).where(~is_scorable(window)))
     return faulty.select("request_id", F.inline(shape_problems(window)))
 
 

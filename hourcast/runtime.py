@@ -74,6 +74,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def widen(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that would leave half of the cores idle. A large scan is left in place."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All of ``rows`` if there are at most ``limit``, otherwise ``None``."""
     head = rows.take(limit + 1)

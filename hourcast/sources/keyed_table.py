@@ -46,7 +46,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that match ``wanted`` on the keys, or on other columns that never change."""
         on = list(on or self.keys)
-        return self._newest(self._parts(), lambda rows: rows.join(wanted.select(*on), on, "left_semi"))
+        return self._newest(self._parts(), lambda rows: rows.join(wanted.select(*on).distinct(), on, "left_semi"))
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""

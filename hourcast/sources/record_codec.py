@@ -158,6 +158,8 @@ def encode_examples(features: Sequence[Sequence[bytes]]) -> list[bytes]:
 
 
 def _varint_at(message: bytes, start: int) -> tuple[int, int]:
+    if start < len(message) and message[start] < 0x80:
+        return message[start], start + 1
     value = 0
     for place, digit in enumerate(message[start : start + 10]):
         value |= (digit & 0x7F) << 7 * place

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from hourcast.functions.vectors import flat_values, list_lengths
-from hourcast.runtime import materialize, ship_package
+from hourcast.runtime import materialize, ship_package, widen
 from hourcast.schema import RAW_SCHEMA
 from hourcast.sources import files
 from hourcast.sources import record_codec as codec
@@ -61,7 +61,7 @@ def scan_shards(shards: DataFrame, window: int, schema: StructType = RAW_SCHEMA)
 
     ship_package(shards.sparkSession)
     result = StructType([*StructType.fromDDL(_SCAN_SCHEMA), *schema])
-    return shards.select("file_path", "content").mapInArrow(scan, result)
+    return widen(shards.select("file_path", "content"), "file_path").mapInArrow(scan, result)
 
 
 def conforming_records(scanned: DataFrame) -> DataFrame:

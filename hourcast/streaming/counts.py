@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import area_hour, hours_interval
 from hourcast.operators.cleaning import OK, parse_messages
-from hourcast.operators.counts import count_hourly, count_hourly_with_vocabulary, slotted, sum_counts, training_stats
+from hourcast.operators.counts import count_hourly, count_hourly_with_vocabulary, sum_counts, training_stats
 from hourcast.operators.series import cells_aggregate
 from hourcast.runtime import scratch_folder, together
 from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA
@@ -38,9 +38,9 @@ class HourlyCounts(StreamJob):
         self.counts = KeyedTable(spark, f"{folder}/counts", f"{CELL_SCHEMA}, n_trips bigint, n_late bigint", CELL_KEY)
 
     def prepare(self, trips: DataFrame) -> DataFrame:
-        late = F.count_if(_arrived_after("loaded_at", self.late_hours))
-        cells = slotted(as_pickups(trips), [AREA]).groupBy(AREA, "slot")
-        return cells.agg(F.count("*").alias("n_trips"), late.alias("n_late")).select(*area_hour(), "n_trips", "n_late")
+        late = F.count_if(_arrived_after("loaded_at", self.late_hours)).alias("n_late")
+        counts = count_hourly(as_pickups(trips), [AREA], None, late)
+        return counts.select(*area_hour(), F.col("n").alias("n_trips"), "n_late")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch)

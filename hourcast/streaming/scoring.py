@@ -107,7 +107,7 @@ class ForecastMatches(StreamJob):
                 self._counts.merge(added, lambda counts: sum_counts(counts, [AREA]), batch=batch_id)
             if not is_applied(self.matches, batch_id):
                 outdated = self.matches.lookup(added, self._cell).drop("actual")
-                counts = self._counts.lookup(rows.select(*self._cell).distinct())
+                counts = self._counts.lookup(rows)
                 matched = self._forecast(rows.where(~is_ride)).unionByName(outdated).join(counts, self._cell, "left")
                 self.matches.upsert(matched.withColumn("actual", F.coalesce("n", F.lit(0))), batch=batch_id)
 

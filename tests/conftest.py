@@ -3,6 +3,11 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from hourcast.models.bundle import Bundle
+from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
+from hourcast.models.registry import ModelRegistry
+from hourcast.plans.publishing import saved_transform
+from hourcast.sources.tables import read_pickups
 from tests.support.awkward import write_awkward_tables
 from tests.support.comparing import Tables
 
@@ -60,3 +65,26 @@ def tables(request, data_root, awkward):
 def folder(tmp_path):
     """An output folder whose name needs escaping in a URI."""
     return str(tmp_path / "job output")
+
+
+@pytest.fixture(scope="session")
+def pickups(spark, awkward):
+    return read_pickups(spark, awkward.folder)
+
+
+@pytest.fixture(scope="session")
+def catalog(spark, awkward):
+    return ModelCatalog.read(spark, awkward.folder)
+
+
+@pytest.fixture(scope="session")
+def bundle(spark, awkward, catalog):
+    return Bundle(catalog.load(), saved_transform(spark, awkward.folder))
+
+
+@pytest.fixture
+def registry(spark, bundle, tmp_path):
+    """A registry whose only version is the live model."""
+    fresh = ModelRegistry(spark, str(tmp_path / "model registry"))
+    fresh.publish(bundle, LIVE_MODEL)
+    return fresh
