@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import drift, profile
 from hourcast.operators.series import grid_series
-from hourcast.operators.shapes import is_scorable, shape_problems
+from hourcast.operators.shapes import is_scorable, require_columns, shape_problems
 from hourcast.operators.windows import raw_windows
 from hourcast.plans.datasets import EVAL_RAW, Datasets
 from hourcast.runtime import materialize, scratch_folder, together
