@@ -16,7 +16,17 @@ from hourcast.models.recurrent import SCORING_BATCH, RecurrentModel
 from hourcast.models.registry import ModelRegistry
 from hourcast.models.training import TrainingOptions
 from hourcast.models.zoo import MODEL_KINDS
-from hourcast.plans import datasets, evaluation, examples, forecasting, metadata, serving, training, validation, workflow
+from hourcast.plans import (
+    datasets,
+    evaluation,
+    examples,
+    forecasting,
+    metadata,
+    serving,
+    training,
+    validation,
+    workflow,
+)
 from hourcast.sources.outputs import read_predictions, store
 from hourcast.sources.tables import PICKUP_AREA, START_TIME, as_pickups, read_source
 from hourcast.spec import DEFAULT_SPEC, DatasetSpec
@@ -30,7 +40,7 @@ def _settings(kind: type, args: Arguments):
 
 
 def _pickups(spark: SparkSession, args: Arguments) -> DataFrame:
-    return as_pickups(read_source(spark, args.source, args.format), args.key_column, args.time_column)
+    return as_pickups(read_source(spark, args.source, args.format), args.key_column, args.time_column, args.date_column)
 
 
 def _metadata(spark: SparkSession, args: Arguments) -> None:
@@ -96,8 +106,9 @@ def _charts(spark: SparkSession, args: Arguments) -> None:
 
 def _workflow(spark: SparkSession, args: Arguments) -> None:
     """Run all stages from metadata to metrics, or those that an earlier attempt left."""
+    pickups = _pickups(spark, args)
     workflow.run_workflow(
-        _pickups(spark, args), args.spec, args.output, args.registry, args.model, args.options, args.scoring_batch, args.name
+        pickups, args.spec, args.output, args.registry, args.model, args.options, args.scoring_batch, args.name
     )
 
 
@@ -113,6 +124,7 @@ def _ride_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", default="parquet", help="any Spark file format, or 'table'")
     parser.add_argument("--key-column", default=PICKUP_AREA)
     parser.add_argument("--time-column", default=START_TIME)
+    parser.add_argument("--date-column", help="the date of the time column, if the source is partitioned by it")
     for name in ("start", "split", "end"):
         parser.add_argument(f"--{name}", type=date.fromisoformat, default=getattr(DEFAULT_SPEC, name))
     parser.add_argument("--window", type=int, default=DEFAULT_SPEC.window)

@@ -23,7 +23,7 @@ CALENDAR_SQL = {
 
 
 def clock_literal(moment: date | datetime) -> Column:
-    """A TIMESTAMP_NTZ constant, which Parquet scans can use to skip row groups."""
+    """A TIMESTAMP_NTZ constant; ``lit`` would make an instant of it, in the local time zone."""
     return F.lit(clock_time(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 

@@ -15,7 +15,8 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    """The length of each list; 0 for a null one."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

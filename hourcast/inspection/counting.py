@@ -114,5 +114,6 @@ def dense_grid(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_S
 
 def zero_fill(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Training counts laid on the grid of a separately supplied vocabulary."""
-    panel = pack_vocabulary(area_counts(spark, data_dir, spec, TRAIN), distinct_keys(spark, data_dir), spec.hours(TRAIN))
+    vocabulary = distinct_keys(spark, data_dir)
+    panel = pack_vocabulary(area_counts(spark, data_dir, spec, TRAIN), vocabulary, spec.hours(TRAIN))
     return unpack(split_series(panel, spec, [TRAIN])).select(*area_hour(), F.col("n").alias("n_trips"))

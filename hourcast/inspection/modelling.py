@@ -12,10 +12,10 @@ from hourcast.models.baselines import LastValue
 from hourcast.models.catalog import ModelCatalog
 from hourcast.operators import metrics, profile
 from hourcast.operators.counts import has_stats
-from hourcast.operators.features import FeatureScaler
 from hourcast.operators.series import full_panel, holdout_series, split_series
 from hourcast.plans.datasets import training_minibatches
 from hourcast.plans.examples import archived_raw_shards
+from hourcast.plans.publishing import saved_transform
 from hourcast.plans.validation import STATISTICS_COLUMNS, check_request_shapes, read_schema, window_tally, write_schema
 from hourcast.runtime import scratch_folder
 from hourcast.schema import AREA, CHANNELS, TARGET
@@ -39,7 +39,7 @@ def infer_schema(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT
 def nan_audit(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """For each model input, the number of archived examples in which it has a NaN after the transform."""
     examples = conforming_records(scan_shards(archived_raw_shards(spark, data_dir), spec.window))
-    encoded = FeatureScaler(spec).fit(read_pickups(spark, data_dir)).transform(examples)
+    encoded = saved_transform(spark, data_dir, spec).transform(examples)
     found = encoded.agg(*(F.count_if(F.exists(name, F.isnan)).alias(name) for name in CHANNELS))
     return found.unpivot([], None, "feature", "n_nan_examples")
 
@@ -68,7 +68,9 @@ def gru_forward(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_
     return forecasts.select(AREA, *date_and_hour("target_"), "prediction_norm")
 
 
-def _holdout_forecasts(spark: SparkSession, data_dir: str, spec: DatasetSpec, forecaster: Forecaster | None) -> DataFrame:
+def _holdout_forecasts(
+    spark: SparkSession, data_dir: str, spec: DatasetSpec, forecaster: Forecaster | None = None
+) -> DataFrame:
     """The hold-out forecasts of ``forecaster``, or of the live model."""
     series = holdout_series(read_pickups(spark, data_dir), [AREA], spec).where(has_stats())
     return (forecaster or ModelCatalog.read(spark, data_dir).load()).forecast(series, spec.window, spec.drop_last)
@@ -76,18 +78,18 @@ def _holdout_forecasts(spark: SparkSession, data_dir: str, spec: DatasetSpec, fo
 
 def denormalize(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Each of the live model's outputs, the stats that undo its normalisation, and the whole trips."""
-    forecasts = _holdout_forecasts(spark, data_dir, spec, None)
+    forecasts = _holdout_forecasts(spark, data_dir, spec)
     return forecasts.select(*area_hour(), "prediction_norm", "mean", "std", "prediction")
 
 
 def mse(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The live model's hold-out error in whole trips, pooled over all areas."""
-    return metrics.summarize_errors(_holdout_forecasts(spark, data_dir, spec, None)).drop("mse_norm")
+    return metrics.summarize_errors(_holdout_forecasts(spark, data_dir, spec)).drop("mse_norm")
 
 
 def mse_norm(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The live model's hold-out error in normalised units, pooled over all areas."""
-    return metrics.summarize_errors(_holdout_forecasts(spark, data_dir, spec, None)).drop("mse")
+    return metrics.summarize_errors(_holdout_forecasts(spark, data_dir, spec)).drop("mse")
 
 
 def backtest(

@@ -21,7 +21,7 @@ class Bundle(Forecaster):
     transform: FeatureTransform
 
     def score(self, raw_windows: DataFrame) -> DataFrame:
-        """Replace the lists of well-formed raw windows by ``prediction_norm``, ``mean`` and ``std``."""
+        """Replace the lists of well-formed or screened raw windows by ``prediction_norm``, ``mean`` and ``std``."""
         return self.model.score_windows(self.transform.transform(raw_windows), self.transform.window)
 
     def forecast(self, series: DataFrame, window: int, drop_last: bool = True) -> DataFrame:

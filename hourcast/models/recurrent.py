@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from hourcast.functions.vectors import flat_values
 from hourcast.models.base import Forecaster, LearnedModel, forecasts_from_scores
 from hourcast.models.steps import JOINED_AREAS, JOINED_VECTORS, Embeddings, Steps, embedding_width, pieces
-from hourcast.functions.vectors import flat_values
 from hourcast.operators.features import encode_series
-from hourcast.runtime import ship_package
+from hourcast.runtime import lookup_side, ship_package
 from hourcast.schema import AREA, AREA_STEPS, ENCODED_LISTS, PERIODS
 
 VERSION = "version_id"
@@ -72,11 +72,14 @@ class VersionSet(Forecaster):
         return self._run(self.series_inputs(series, periods), window, Steps.roll_forward)
 
     def score_windows(self, encoded: DataFrame, window: int) -> DataFrame:
-        """Score single windows, each step with the embedding of its own area."""
+        """Score single windows, each step with the embedding of its own area.
+
+        A row whose lists or version are null gets a null score.
+        """
         if self._small_embeddings is None:
             encoded = self._join_step_embeddings(encoded)
         scored = self._run(encoded, window, Steps.score, self._small_embeddings)
-        return scored.withColumn("prediction_norm", F.col("scores")[0]).drop("scores")
+        return scored.withColumn("prediction_norm", F.get("scores", 0)).drop("scores")
 
     @cached_property
     def _small_embeddings(self) -> dict[int, Embeddings] | None:
@@ -109,7 +112,7 @@ class VersionSet(Forecaster):
                 F.flatten("found.embedding").alias(JOINED_VECTORS),
             )
         )
-        return keyed.join(vectors, [VERSION, "area_set"], "left").drop("area_set")
+        return keyed.join(lookup_side(vectors), [VERSION, "area_set"], "left").drop("area_set")
 
     def _run(
         self,
@@ -128,9 +131,13 @@ class VersionSet(Forecaster):
             for batch in pieces(batches):
                 versions = pc.unique(batch[VERSION]).to_pylist()
                 for version in versions:
-                    part = batch if len(versions) == 1 else batch.filter(pc.equal(batch[VERSION], version))
-                    steps = Steps(part, weights[version], window, batch_size, shipped.get(version))
-                    yield part.select(names).append_column("scores", compute(steps))
+                    is_version = pc.is_null(batch[VERSION]) if version is None else pc.equal(batch[VERSION], version)
+                    part = batch if len(versions) == 1 else batch.filter(is_version)
+                    if version is None:
+                        scores = pa.nulls(len(part), pa.list_(pa.float64()))
+                    else:
+                        scores = compute(Steps(part, weights[version], window, batch_size, shipped.get(version)))
+                    yield part.select(names).append_column("scores", scores)
 
         ship_package(rows.sparkSession)
         return rows.mapInArrow(run, StructType([*kept, StructField("scores", ArrayType(DoubleType()))]))

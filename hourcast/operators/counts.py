@@ -19,6 +19,9 @@ from hourcast.spec import EVAL, TRAIN, DatasetSpec, Hours, moment_of, slot_at
 
 EVENT_TIME = "event_time"
 
+# Optional: the UTC date of the event time, if the source is partitioned by it.
+EVENT_DATE = "event_date"
+
 # Added to every standard deviation, so that a constant series can be normalised too.
 STD_OFFSET = 1.0
 
@@ -43,8 +46,12 @@ def _start_of(events: DataFrame, slot: int) -> Column:
 
 
 def happened_in(events: DataFrame, hours: Hours) -> Column:
-    """A range test on the bare time column, so that it reaches the scan."""
-    return (F.col(EVENT_TIME) >= _start_of(events, hours.first)) & (F.col(EVENT_TIME) < _start_of(events, hours.end))
+    """A range test on bare columns, so that it reaches the scan and prunes date partitions."""
+    time = F.col(EVENT_TIME)
+    in_range = (time >= _start_of(events, hours.first)) & (time < _start_of(events, hours.end))
+    if EVENT_DATE in events.columns:
+        return in_range & F.col(EVENT_DATE).between(moment_of(hours.first).date(), moment_of(hours.end - 1).date())
+    return in_range
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:

@@ -71,9 +71,8 @@ def daily_distances(daily: DataFrame, baseline: DataFrame) -> DataFrame:
     """
     zero = F.lit(0).cast("long")
     every_value = baseline.select("value", "n").unionByName(daily.select("value", zero.alias("n")))
-    baseline_shares = running_totals(
-        every_value.groupBy("value").agg(F.sum("n").alias("n")), [], ["value"], {"rank": F.col("n")}
-    ).select(
+    frequencies = every_value.groupBy("value").agg(F.sum("n").alias("n")).withColumn("source", F.lit("baseline"))
+    baseline_shares = running_totals(frequencies, ["source"], ["value"], {"rank": F.col("n")}).select(
         "value",
         F.try_divide("rank_so_far", "rank_total").alias("baseline_at"),
         F.try_divide(F.col("rank_so_far") - F.col("n"), "rank_total").alias("baseline_below"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hourcast.runtime import materialize, task_count
 
 _HASH_BITS = 64
+_RANGES_PER_TASK = 64
 
 
 def running_totals(
@@ -41,7 +42,7 @@ def _totals_by_range(
         *(F.sum(name).over(in_group).alias(f"{name}_total") for name in totals),
     )
     in_range = (
-        Window.partitionBy(*groups, "_range")
+        Window.partitionBy("_range", *groups)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -49,7 +50,7 @@ def _totals_by_range(
         f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(value).over(in_range)
         for name, value in totals.items()
     }
-    return rows.join(offsets, [*groups, "_range"]).withColumns(running).drop("_range")
+    return rows.join(offsets, ["_range", *groups]).withColumns(running).drop("_range")
 
 
 def seeded_hash(seed: int, *columns: str | Column) -> Column:
@@ -67,7 +68,7 @@ def assign_batches(
     """
     if epochs < 1 or batch_size < 1:
         raise ValueError("epochs and batch size must be at least 1")
-    range_bits = (4 * task_count(rows.sparkSession)).bit_length()
+    range_bits = (_RANGES_PER_TASK * task_count(rows.sparkSession)).bit_length()
     drawn = (
         rows.withColumn("epoch", F.explode(F.expr(f"sequence(1L, {epochs}L)")))
         .withColumn("_draw", seeded_hash(seed, "epoch", *identity))
@@ -83,16 +84,12 @@ def draw_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int =
     return drawn.orderBy("_draw", *identity).limit(size).drop("_draw")
 
 
-def arrival_slices(rows: DataFrame, arrival: str, count: int, focus: Column | None = None) -> list[DataFrame]:
-    """All of ``rows`` as ``count`` consecutive slices by their ``arrival`` column, which is never null.
-
-    The slices hold similar numbers of rows, or of the rows that meet ``focus``.
-    """
+def arrival_slices(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """All of ``rows`` as consecutive slices of similar size, by an ``arrival`` column without nulls."""
     if count < 2:
         return [rows]
-    relevant = rows if focus is None else rows.where(focus)
     cuts = F.percentile_approx(arrival, [part / count for part in range(1, count)], 100)
     arrival_type = rows.schema[arrival].dataType
-    found = relevant.agg(cuts.cast("array<string>")).first()[0] or []
+    found = rows.agg(cuts.cast("array<string>")).first()[0] or []
     reached = [F.lit(False), *(F.col(arrival) <= F.lit(cut).cast(arrival_type) for cut in found), F.lit(True)]
     return [rows.where(~earlier & later) for earlier, later in zip(reached, reached[1:])]

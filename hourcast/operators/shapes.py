@@ -63,6 +63,22 @@ def rejection_reason(window: int) -> Column:
     return F.array_join(words, ", ")
 
 
+def screen(windows: DataFrame, window: int) -> DataFrame:
+    """Move the features of unscorable windows, with the reason, into a ``rejection`` struct.
+
+    Their lists become null, so they pass through transform and model without a score. Accepted
+    and rejected windows can thus be handled in a single pass.
+    """
+    rejection = F.when(~is_scorable(window), F.struct(*windows.columns, rejection_reason(window).alias("reason")))
+    accepted = {name: F.when(F.col("rejection").isNull(), F.col(name)) for name in RAW_LISTS}
+    return windows.withColumn("rejection", rejection).withColumns(accepted)
+
+
+def rejections(screened: DataFrame) -> DataFrame:
+    """The windows that ``screen`` rejected, as they came, each with its ``reason``."""
+    return screened.where(F.col("rejection.reason").isNotNull()).select("rejection.*")
+
+
 def require_lengths(windows: DataFrame, window: int) -> DataFrame:
     """``windows``, failing the job if a list of any of them is missing or of another length."""
     sound = F.expr(" AND ".join(f"size({name}) = {window}" for name in RAW_LISTS))

@@ -78,7 +78,8 @@ def dataset_sizes(series: DataFrame, spec: DatasetSpec, batch_size: int = 128) -
         f"aggregate(slice(counts, {spec.window + 1}, windows), 0L, (sum, n) -> sum + n) AS targets",
         "0 AS reported",
     )
-    nominal = ", ".join(f"('{split}', {SPARE_AREAS}, 0, 0, 0, {len(spec.hours(split)) - spec.window})" for split in SPLITS)
+    reported = {split: len(spec.hours(split)) - spec.window for split in SPLITS}
+    nominal = ", ".join(f"('{split}', {SPARE_AREAS}, 0, 0, 0, {windows})" for split, windows in reported.items())
     return (
         per_area.union(series.sparkSession.sql(f"VALUES {nominal}"))
         .groupBy("split")

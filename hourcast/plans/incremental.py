@@ -96,10 +96,10 @@ def write_rolling_stats(pickups: DataFrame, first: date, last: date, days: int,
         .agg(F.sum("n").alias("n"))
         .groupBy(AREA, "day")
         .agg(F.count("*").alias("n_hours"), *stats_aggregates())
-        .select(F.date_from_unix_date("day").alias("as_of"), F.col(AREA).alias("community_area"), "n_hours", "mean", "std")
+        .selectExpr("date_from_unix_date(day) AS as_of", f"{AREA} AS community_area", "n_hours", "mean", "std")
     )
     path = f"{folder}/area_stats"
-    stats.hint("rebalance", "as_of").write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "as_of")
+    stats.hint("rebalance", "as_of").write.save(path, "parquet", "overwrite", "as_of", partitionOverwriteMode="dynamic")
     return pickups.sparkSession.read.schema(stats.schema).parquet(path).select(*stats.columns)
 
 
@@ -182,7 +182,8 @@ def upsert_trip_corrections(spark: SparkSession, data_dir: str, spec: DatasetSpe
 def refresh_area_stats(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Each area's stats as they stood on every morning of the hold-out, over a rolling range."""
     days = (spec.split - spec.start).days
-    return write_rolling_stats(read_pickups(spark, data_dir), spec.split, spec.end, days, scratch_folder(spark, "stats"))
+    pickups, folder = read_pickups(spark, data_dir), scratch_folder(spark, "stats")
+    return write_rolling_stats(pickups, spec.split, spec.end, days, folder)
 
 
 def refresh_changed_windows(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:

@@ -9,7 +9,7 @@ from hourcast.functions.clock import area_hour, within
 from hourcast.operators.cleaning import OK, parse_fleet_reports, parse_messages
 from hourcast.operators.counts import count_hourly_with_vocabulary
 from hourcast.operators.series import filled_series, pack, unpack
-from hourcast.runtime import materialize, scratch_folder, together
+from hourcast.runtime import materialize, no_rows, scratch_folder, together
 from hourcast.schema import AREA
 from hourcast.sources import files
 from hourcast.sources.outputs import store
@@ -46,8 +46,8 @@ def landed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message in either table of ``land_messages``, with its status."""
 
     def read(name: str, schema: str) -> DataFrame:
-        paths = [f"{folder}/{name}"] if files.exists(spark, f"{folder}/{name}") else []
-        return spark.read.schema(schema).parquet(*paths)
+        path = f"{folder}/{name}"
+        return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
 
     rides = read("rides", _RIDES_SCHEMA).select("message_id", F.lit(OK).alias("status"), PICKUP_AREA, START_TIME)
     rejected = read("quarantine", _QUARANTINE_SCHEMA).select("message_id", F.col("reason").alias("status"))

@@ -19,15 +19,7 @@ from hourcast.operators.counts import (
     split_of,
 )
 from hourcast.operators.features import encode_series
-from hourcast.operators.series import (
-    full_panel,
-    gap_lengths,
-    grid_series,
-    observed_series,
-    pack,
-    split_series,
-    unpack,
-)
+from hourcast.operators.series import full_panel, gap_lengths, grid_series, observed_series, pack, split_series, unpack
 from hourcast.operators.windows import cut_windows, raw_windows, step_after
 from hourcast.runtime import scratch_folder
 from hourcast.schema import AREA, COUNTS, RAW_LISTS, TARGET, WINDOW_KEY

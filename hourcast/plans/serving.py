@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
@@ -10,10 +10,10 @@ from hourcast.models.registry import ModelRegistry
 from hourcast.operators.cleaning import OK
 from hourcast.operators.features import FeatureScaler, FeatureTransform, encode_series, step_matrix
 from hourcast.operators.series import holdout_series
-from hourcast.operators.shapes import has_shape, is_scorable, rejection_reason, require_columns
+from hourcast.operators.shapes import has_shape, rejection_reason, rejections, require_columns, screen
 from hourcast.operators.windows import cut_windows
 from hourcast.plans.publishing import live_registry
-from hourcast.runtime import scratch_folder, together
+from hourcast.runtime import scratch_folder
 from hourcast.schema import AREA, ENCODED_LISTS, SERVING_SCHEMA, TARGET
 from hourcast.sources.outputs import store
 from hourcast.sources.tables import distinct_requests, read_pickups, read_requests
@@ -22,37 +22,27 @@ from hourcast.spec import DEFAULT_SPEC, DatasetSpec
 REJECTED = "rejected"
 
 
-def _screen(requests: DataFrame, acceptable: Column, window: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct requests that are acceptable, and the others with a ``reason``."""
-    require_columns(requests, SERVING_SCHEMA)
-    accepted, rejected = (distinct_requests(requests.where(side)) for side in (acceptable, ~acceptable))
-    return accepted, rejected.withColumn("reason", rejection_reason(window))
-
-
 def write_scores(requests: DataFrame, registry: ModelRegistry, model_name: str, folder: str) -> DataFrame:
-    """Score requests with a model's default version, into ``<folder>/scores`` and ``rejected``.
+    """Score requests with a model's default version, and return each one's status and output.
 
-    Returns every request's status and normalised forecast.
+    They are stored in ``<folder>/scores``; rejected requests also in ``rejected``, with the reason.
     """
     bundle = registry.load(model_name)
-    window = bundle.transform.window
-    accepted, rejected = _screen(requests, is_scorable(window), window)
-    scores, refused = together(
-        requests.sparkSession,
-        lambda: store(bundle.score(accepted).select("request_id", "prediction_norm"), folder, "scores"),
-        lambda: store(rejected, folder, REJECTED),
-    )
-    return scores.select("request_id", F.lit(OK).alias("status"), "prediction_norm").unionByName(
-        refused.select("request_id", F.lit(REJECTED).alias("status")), allowMissingColumns=True
-    )
+    screened = screen(distinct_requests(require_columns(requests, SERVING_SCHEMA)), bundle.transform.window)
+    status = F.when(F.col("rejection").isNull(), OK).otherwise(REJECTED).alias("status")
+    outcomes = bundle.score(screened).select("request_id", status, "prediction_norm", "rejection")
+    stored = store(outcomes, folder, "scores")
+    store(rejections(stored), folder, REJECTED)
+    return stored.drop("rejection")
 
 
 def transform_requests(requests: DataFrame, transform_folder: str, folder: str) -> DataFrame:
     """Apply a saved transform to requests; those of the wrong shape go to ``<folder>/quarantine``."""
     transform = FeatureTransform.load(requests.sparkSession, transform_folder)
-    accepted, rejected = _screen(requests, has_shape(transform.window), transform.window)
-    store(rejected, folder, "quarantine")
-    return transform.transform(accepted).select("request_id", *ENCODED_LISTS)
+    well_shaped = has_shape(transform.window)
+    rejected = distinct_requests(require_columns(requests, SERVING_SCHEMA).where(~well_shaped))
+    store(rejected.withColumn("reason", rejection_reason(transform.window)), folder, "quarantine")
+    return transform.transform(distinct_requests(requests.where(well_shaped))).select("request_id", *ENCODED_LISTS)
 
 
 def score_requests(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:

@@ -135,7 +135,9 @@ def resume_training(
     return at_stop.join(resumed.drop("target_norm"), key).join(straight.drop("target_norm"), key)
 
 
-def fine_tune_live_model(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC, steps: int = 10) -> DataFrame:
+def fine_tune_live_model(
+    spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC, steps: int = 10
+) -> DataFrame:
     """Both splits' losses while the live model is trained further on all training windows."""
     panel = materialize(full_panel(read_pickups(spark, data_dir), [AREA], spec))
     catalog, folder = ModelCatalog.read(spark, data_dir), scratch_folder(spark, "fine-tuning")

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.functions.clock import slot_of_hour
 from hourcast.models.bundle import Bundle
 from hourcast.models.recurrent import RecurrentModel
 from hourcast.models.training import TrainingOptions, train_recurrent
@@ -20,8 +21,7 @@ from hourcast.operators.features import FeatureTransform
 from hourcast.operators.metrics import squared_error
 from hourcast.operators.series import filled_series, panel_with_stats
 from hourcast.plans.datasets import dataset_windows
-from hourcast.runtime import materialize, scratch_folder, together
-from hourcast.functions.clock import slot_of_hour
+from hourcast.runtime import materialize, no_rows, scratch_folder, together
 from hourcast.schema import AREA
 from hourcast.sources import files
 from hourcast.sources.tables import read_pickups
@@ -34,6 +34,7 @@ TUNING_SPEC = DatasetSpec(
 LEARNING_RATES = (0.0005, 0.005)
 WINDOW_SIZES = (6, 24)
 
+_MEASURES = ("n_train", "n_validation", "target_variance", "mse_norm")
 _TRIALS_SCHEMA = """
     learning_rate string, window_size bigint, n_train bigint, n_validation bigint,
     target_variance double, mse_norm double, chosen boolean"""
@@ -57,7 +58,7 @@ def search_grid(
     files.claim_folder(spark, folder, {"spec": asdict(spec), "options": asdict(options), "skipped": skipped})
     panel = materialize(panel_with_stats(pickups, [AREA], spec, spec.hours()).where(has_stats()))
     if panel.isEmpty():
-        return spark.createDataFrame([], _TRIALS_SCHEMA)
+        return no_rows(spark, _TRIALS_SCHEMA)
 
     grid = list(itertools.product(sorted(window_sizes), sorted(learning_rates)))
     places = [f"{folder}/trials/window-{window}-rate-{rate}" for window, rate in grid]
@@ -72,7 +73,7 @@ def search_grid(
     model = RecurrentModel.load(spark, places[best], results[best]["model"])
     Bundle(model, FeatureTransform(panel, grid[best][0])).save(f"{folder}/chosen")
     rows = [
-        (str(rate), window, *(result[name] for name in ("n_train", "n_validation", "target_variance", "mse_norm")), trial == best)
+        (str(rate), window, *(result[name] for name in _MEASURES), trial == best)
         for trial, ((window, rate), result) in enumerate(zip(grid, results))
     ]
     return spark.createDataFrame(rows, _TRIALS_SCHEMA)

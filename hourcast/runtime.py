@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from hourcast.sources import files
 
@@ -80,6 +81,20 @@ def widen(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def lookup_side(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows that may have hot keys.
+
+    Spark splits the hot partitions of a join only if both sides come straight from a shuffle,
+    which an aggregate that is already partitioned by the join keys would not.
+    """
+    return aggregated.hint("rebalance")
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All of ``rows`` if there are at most ``limit``, otherwise ``None``."""
     head = rows.take(limit + 1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourcast.runtime import lookup_side, no_rows
 from hourcast.sources import files
 
 
@@ -46,7 +47,10 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that match ``wanted`` on the keys, or on other columns that never change."""
         on = list(on or self.keys)
-        return self._newest(self._parts(), lambda rows: rows.join(wanted.select(*on).distinct(), on, "left_semi"))
+        values = wanted.select(*on).distinct()
+        if on != self.keys:
+            values = lookup_side(values)
+        return self._newest(self._parts(), lambda rows: rows.join(values, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
@@ -97,7 +101,7 @@ class KeyedTable:
     def _parts(self) -> list[DataFrame]:
         reader = self._spark.read.schema(self.schema)
         stored = [reader.parquet(f"{self.path}/{name}") for name in self._manifest()["parts"]]
-        return stored or [reader.parquet()]
+        return stored or [no_rows(self._spark, self.schema)]
 
     def _newest(
         self, parts: list[DataFrame], select: Callable[[DataFrame], DataFrame] = lambda rows: rows

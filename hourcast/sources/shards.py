@@ -25,6 +25,7 @@ SHARD_BYTES = 64 * 1024 * 1024
 CONFORMING = "conforming"
 
 _RECORDS_PER_BATCH = 4096
+_DRAFTS_PER_FETCH = 10_000
 _SCAN_SCHEMA = "file_path string, record_index bigint, n_bytes bigint, outcome string"
 
 
@@ -172,7 +173,7 @@ def write_shards(examples: DataFrame, folder: str, dataset: str, shard_bytes: in
     try:
         written = materialize(examples.mapInArrow(write, "draft string, n_records bigint"))
         total = written.count()
-        for number, shard in enumerate(written.toLocalIterator(prefetchPartitions=True)):
+        for number, shard in enumerate(written.coalesce(total // _DRAFTS_PER_FETCH + 1).toLocalIterator()):
             files.move(spark, f"{drafts}/{shard.draft}", f"{ready}/{dataset}-{number:05d}-of-{total:05d}.tfrecords")
         index = written.agg(F.count("*").alias("n_shards"), F.sum("n_records").alias("n_records"))
         index.write.json(f"{folder}/{dataset}", mode="overwrite")

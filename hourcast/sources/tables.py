@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourcast.operators.counts import EVENT_TIME
+from hourcast.operators.counts import EVENT_DATE, EVENT_TIME
 from hourcast.operators.shapes import require_columns
 from hourcast.schema import AREA
 
@@ -55,9 +55,14 @@ def read_source(spark: SparkSession, source: str, source_format: str = "parquet"
     return spark.read.load(source, format=source_format, **options)
 
 
-def as_pickups(trips: DataFrame, key: str = PICKUP_AREA, time: str = START_TIME) -> DataFrame:
-    """Name the key and time columns of any ride table as the operators expect them."""
-    return trips.withColumns({AREA: F.col(key).cast("long"), EVENT_TIME: F.col(time)})
+def as_pickups(trips: DataFrame, key: str = PICKUP_AREA, time: str = START_TIME, day: str | None = None) -> DataFrame:
+    """Name the key and time columns of any ride table as the operators expect them.
+
+    If the table is partitioned by the date of ``time``, name that column as ``day``: jobs that need
+    a range of dates then open only those partitions.
+    """
+    pickups = trips.withColumns({AREA: F.col(key).cast("long"), EVENT_TIME: F.col(time)})
+    return pickups.withColumn(EVENT_DATE, F.col(day)) if day else pickups.drop(EVENT_DATE)
 
 
 def read_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from hourcast.functions.clock import area_hour, slot_of
 from hourcast.functions.scaling import denormalize
 from hourcast.models.bundle import Bundle
 from hourcast.models.catalog import ModelCatalog
-from hourcast.operators.counts import has_stats, slotted, sum_counts
+from hourcast.operators.counts import EVENT_TIME, count_hourly, has_stats, slotted, sum_counts
 from hourcast.operators.features import FeatureTransform
-from hourcast.operators.series import filled_between, observed_series, pack
+from hourcast.operators.series import cells_aggregate, filled_between, observed_series
 from hourcast.operators.windows import cut_windows
 from hourcast.plans.publishing import saved_transform
 from hourcast.runtime import scratch_folder, spread, together
@@ -22,7 +22,7 @@ from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.tables import as_pickups
 from hourcast.spec import DEFAULT_SPEC, EVAL, DatasetSpec, Hours
 from hourcast.streaming.job import STREAM_SCHEMAS, BatchLog, StreamJob, is_applied
-from hourcast.streaming.replay import replay
+from hourcast.streaming.replay import replay_in_load_order
 
 # A ride is timely if it is loaded less than this many hours after its hour began.
 OPEN_HOURS = 3
@@ -79,24 +79,30 @@ class HourCloser(StreamJob):
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to the state, and commit it together with the hours that the batch closes."""
         open_from = self._open_from()
-        rides = slotted(as_pickups(batch), [AREA], self.hours)
-        reason = F.when(slot_of(F.col("loaded_at")) >= F.col("slot") + OPEN_HOURS, "not_timely")
-        reason = reason.when(F.col("slot") < open_from, "out_of_order")
-        if self.transform is not None:
-            rides, reason = self.transform.with_stats(rides), reason.when(~has_stats(), "no_stats")
-        refused = rides.where(reason.isNotNull()).select(*batch.columns, reason.alias("reason"))
+        timely = slot_of(F.col("loaded_at")) < slot_of(F.col(EVENT_TIME)) + OPEN_HOURS
+        rides = as_pickups(batch).withColumn("timely", timely)
+        refused = self._with_reason(slotted(rides, [AREA], self.hours), open_from).where(F.col("reason").isNotNull())
         clock, _ = together(
             self.spark,
             lambda: batch.agg(slot_of(F.max("loaded_at"))).first()[0],
-            lambda: self.set_aside.append(refused, batch_id),
+            lambda: self.set_aside.append(refused.select(*batch.columns, "reason"), batch_id),
         )
+        closed_until = open_from if clock is None else min(max(clock - OPEN_HOURS + 1, open_from), self.hours.end)
 
-        added = rides.where(reason.isNull()).select(AREA, "slot", F.lit(1).alias("n"))
+        counts = count_hourly(rides.where("timely"), [AREA], self.hours).withColumn("timely", F.lit(True))
+        added = self._with_reason(counts, open_from).where(F.col("reason").isNull()).select(AREA, "slot", "n")
         kept = self._state.read().select(AREA, F.inline(self._cells_from(open_from, self.hours.end)))
-        closed_until = open_from if clock is None else min(max(clock - OPEN_HOURS + 1, open_from), self.hours.end)
-        panel = pack(sum_counts(kept.unionByName(added), [AREA]), [AREA], self.hours)
+        cells = sum_counts(spread(kept.unionByName(added), AREA), [AREA])
+        panel = cells.groupBy(AREA).agg(cells_aggregate(self.hours))
         self._state.replace(panel, batch=batch_id, closed=[open_from, closed_until])
 
+    def _with_reason(self, rows: DataFrame, open_from: int) -> DataFrame:
+        """Add the ``reason`` why rides, or counts of them, cannot be used; it is null if they can."""
+        reason = F.when(~F.col("timely"), "not_timely").when(F.col("slot") < open_from, "out_of_order")
+        if self.transform is not None:
+            rows, reason = self.transform.with_stats(rows), reason.when(~has_stats(), "no_stats")
+        return rows.withColumn("reason", reason)
+
     def _emit_last_closed(self) -> None:
         first, end = self._state.notes["closed"]
         if first < end:
@@ -167,11 +173,11 @@ class NextHourForecasts(HourCloser):
 def stream_sliding_windows(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The training windows emitted while ``trips`` streams in."""
     job = TrainingWindows(spark, scratch_folder(spark, "stream"), spec.hours(), spec.window)
-    return replay(job, data_dir, ["trips"], focus=job.hours)
+    return replay_in_load_order(job, data_dir, job.hours)
 
 
 def stream_next_hour_forecast(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The live model's forecasts issued while the hold-out of ``trips`` streams in."""
     bundle = Bundle(ModelCatalog.read(spark, data_dir).load(), saved_transform(spark, data_dir, spec))
     job = NextHourForecasts(spark, scratch_folder(spark, "stream"), spec.hours(EVAL), bundle)
-    return replay(job, data_dir, ["trips"], focus=job.hours)
+    return replay_in_load_order(job, data_dir, job.hours)

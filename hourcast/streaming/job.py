@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hourcast.runtime import ship_package, task_count
+from hourcast.runtime import no_rows, ship_package, task_count
 from hourcast.sources import files
 from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.tables import PICKUP_AREA, START_TIME, TABLE_SCHEMAS
@@ -78,16 +78,20 @@ class StreamJob(ABC):
             for name in unset:
                 self.spark.conf.unset(name)
 
-    @contextmanager
-    def staged(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """Compute a batch once, for several uses, into a table that lasts as long as the block.
+    def adopt(self, batch: DataFrame) -> DataFrame:
+        """``batch`` in the job's own session, which a union takes from its left side.
 
-        The table is read through the job's own session, where adaptive execution is available.
+        A stateful stream's session has adaptive execution off, and would not split skewed joins.
         """
+        return no_rows(self.spark, batch.schema).unionByName(batch)
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute a batch's ``rows`` once, for several uses, into a table that lasts as long as the block."""
         folder = files.OwnFolder(self.spark, f"{self.folder}/staging", "batch")
         try:
-            batch.write.parquet(folder.path)
-            yield self.spark.read.schema(batch.schema).parquet(folder.path)
+            rows.write.parquet(folder.path)
+            yield self.spark.read.schema(rows.schema).parquet(folder.path)
         finally:
             folder.remove()
 

@@ -17,7 +17,7 @@ from hourcast.runtime import cached, scratch_folder
 from hourcast.sources import files
 from hourcast.spec import DEFAULT_SPEC, EVAL, TRAIN, DatasetSpec, Hours, moment_of
 from hourcast.streaming.closing import HourCloser, newly_closed_series
-from hourcast.streaming.replay import replay
+from hourcast.streaming.replay import replay_in_load_order
 
 _LESSONS_SCHEMA = """
     closed_from timestamp_ntz, closed_until timestamp_ntz, n_windows bigint, loss_before double,
@@ -100,4 +100,4 @@ def stream_online_training(spark: SparkSession, data_dir: str, spec: DatasetSpec
     """The live model's losses and new versions while the hold-out of ``trips`` streams in."""
     hours = spec.hours(EVAL).widened(before=spec.window)
     job = OnlineTraining(spark, scratch_folder(spark, "stream"), hours, live_registry(spark, data_dir, spec))
-    return replay(job, data_dir, ["trips"], focus=hours)
+    return replay_in_load_order(job, data_dir, hours)

@@ -1,48 +1,65 @@
-"""Backfill: run a streaming job over stored history, in the order in which the rows arrived."""
+"""Backfill: run a new streaming job over all the rows of stored tables, in several batches."""
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import clock_literal
-from hourcast.operators.ordering import arrival_slices
+from hourcast.functions.clock import slot_of
+from hourcast.runtime import together
+from hourcast.sources import files
 from hourcast.sources.tables import table_path
-from hourcast.spec import Hours, moment_of
+from hourcast.spec import Hours
 from hourcast.streaming.job import STREAM_SCHEMAS, StreamJob, read_inbox
 
-ARRIVAL_COLUMNS = {
-    "trips": "loaded_at",
-    "trip_messages": "received_at",
-    "scoring_requests": "requested_at",
-    "forecast_log": "written_at",
-}
+BATCHES = 3
 
+# Dividing a batch into files smaller than this costs more than the parallelism gains.
+_MIN_FILE_ROWS = 10_000
 
-def replay(
-    job: StreamJob, data_dir: str, tables: Sequence[str], deliveries: int = 3, focus: Hours | None = None
-) -> DataFrame:
-    """Deliver every row of ``tables`` to a new job in several parts, and return its final result.
 
-    After each delivery the job restarts from its checkpoint and catches up, as a scheduled stream
-    does. With ``focus`` the parts are cut so that each has a share of the rows from those hours.
+def replay(job: StreamJob, data_dir: str, tables: Sequence[str], batches: int = BATCHES) -> DataFrame:
+    """Stream ``tables`` through a job that takes rows in any order, and return its final result."""
+    streams = together(job.spark, *(partial(_stream_table, job, data_dir, table, batches) for table in tables))
+    job.start(*streams).awaitTermination()
+    job.finish()
+    return job.result()
+
+
+def _stream_table(job: StreamJob, data_dir: str, table: str, batches: int) -> DataFrame:
+    """A table of many files is streamed where it lies. A single file is first copied into several."""
+    spark, folder = job.spark, table_path(data_dir, table)
+    reader = spark.read.schema(STREAM_SCHEMAS[table])
+    rows = reader.parquet(folder)
+    if len(rows.inputFiles()) < max(batches, 2):
+        batch_rows = max(math.ceil(rows.count() / batches), 1)
+        batch_files = min(math.ceil(batch_rows / _MIN_FILE_ROWS), spark.sparkContext.defaultParallelism)
+        folder = f"{job.folder}/inbox/{table}"
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(folder)
+        rows = reader.parquet(folder)
+    return read_inbox(spark, folder, table, maxFilesPerTrigger=math.ceil(len(rows.inputFiles()) / batches))
+
+
+def replay_in_load_order(job: StreamJob, data_dir: str, hours: Hours, batches: int = BATCHES) -> DataFrame:
+    """Stream ``trips`` through a job by ``loaded_at``, and return its final result.
+
+    The batches divide ``hours`` evenly; earlier and later loads join the first and the last one.
+    The job runs only between deliveries, so it never sees a part of one.
     """
-    spark = job.spark
-    inboxes = {table: f"{job.folder}/inbox/{table}" for table in tables}
-
-    def parts(table: str) -> list[DataFrame]:
-        arrival = ARRIVAL_COLUMNS[table]
-        relevant = focus and F.col(arrival).between(*(clock_literal(moment_of(s)) for s in (focus.first, focus.end)))
-        rows = spark.read.schema(STREAM_SCHEMAS[table]).parquet(table_path(data_dir, table))
-        return arrival_slices(rows, arrival, deliveries, relevant)
-
-    for delivery in itertools.zip_longest(*map(parts, tables)):
-        for rows, inbox in zip(delivery, inboxes.values()):
-            if rows is not None:
-                rows.write.parquet(inbox, mode="append")
-        job.start(*(read_inbox(spark, inbox, table) for table, inbox in inboxes.items())).awaitTermination()
+    spark, waiting, inbox = job.spark, f"{job.folder}/waiting", f"{job.folder}/inbox"
+    share = F.floor((slot_of(F.col("loaded_at")) - hours.first) * batches / len(hours))
+    trips = spark.read.schema(STREAM_SCHEMAS["trips"]).parquet(table_path(data_dir, "trips"))
+    delivery = F.least(F.greatest(share, F.lit(0)), F.lit(batches - 1))
+    trips.withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
+
+    files.make_folder(spark, inbox)
+    for number in range(batches):
+        if files.exists(spark, f"{waiting}/delivery={number}"):
+            files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
+            job.start(read_inbox(spark, inbox, "trips", recursiveFileLookup=True)).awaitTermination()
     job.finish()
     return job.result()

@@ -14,10 +14,10 @@ from hourcast.operators.cleaning import OK
 from hourcast.operators.counts import has_stats, slotted, sum_counts
 from hourcast.operators.features import FeatureTransform, encode
 from hourcast.operators.metrics import error, squared_error
-from hourcast.operators.shapes import is_scorable, rejection_reason
+from hourcast.operators.shapes import is_scorable, rejections, screen
 from hourcast.plans.publishing import saved_transform
 from hourcast.plans.serving import REJECTED
-from hourcast.runtime import scratch_folder, together
+from hourcast.runtime import lookup_side, scratch_folder, together
 from hourcast.schema import AREA, CELL_KEY
 from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.tables import as_pickups
@@ -46,7 +46,8 @@ class RequestScores(StreamJob):
         self._versions = catalog.version_set(self._history)
         schema = f"request_id bigint, {VERSION} bigint, status string, prediction_norm double"
         self.scores = BatchLog(spark, f"{folder}/scores", schema)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{STREAM_SCHEMAS['scoring_requests']}, reason string")
+        rejected = f"{STREAM_SCHEMAS['scoring_requests']}, reason string"
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", rejected)
 
     def _version_when_sent(self) -> Column:
         cases = " ".join(
@@ -56,23 +57,17 @@ class RequestScores(StreamJob):
         return F.expr(f"CASE {cases} END" if cases else "bigint(NULL)")
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        status = F.when(~is_scorable(self.transform.window), REJECTED).when(F.col(VERSION).isNull(), "no_model")
-        return (
-            first_deliveries(requests, ["request_id"])
-            .withColumn(VERSION, self._version_when_sent())
-            .withColumn("status", status.otherwise(OK))
-        )
+        screened = screen(first_deliveries(requests, ["request_id"]), self.transform.window)
+        status = F.when(F.col("rejection").isNotNull(), REJECTED).when(F.col(VERSION).isNull(), "no_model")
+        return screened.withColumn(VERSION, self._version_when_sent()).withColumn("status", status.otherwise(OK))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        status, window = F.col("status"), self.transform.window
-        with self.staged(batch) as requests:
-            scored = self._versions.score_windows(self.transform.transform(requests.where(status == OK)), window)
-            outcomes = scored.unionByName(requests.where(status != OK), allowMissingColumns=True)
-            rejected = requests.where(status == REJECTED).drop(VERSION, "status")
+        scored = self._versions.score_windows(self.transform.transform(self.adopt(batch)), self.transform.window)
+        with self.staged(scored.select("request_id", VERSION, "status", "prediction_norm", "rejection")) as outcomes:
             together(
                 self.spark,
-                lambda: self.scores.append(outcomes.select("request_id", VERSION, status, "prediction_norm"), batch_id),
-                lambda: self.quarantine.append(rejected.withColumn("reason", rejection_reason(window)), batch_id),
+                lambda: self.scores.append(outcomes.drop("rejection"), batch_id),
+                lambda: self.quarantine.append(rejections(outcomes), batch_id),
             )
 
     def result(self) -> DataFrame:
@@ -107,9 +102,9 @@ class ForecastMatches(StreamJob):
                 self._counts.merge(added, lambda counts: sum_counts(counts, [AREA]), batch=batch_id)
             if not is_applied(self.matches, batch_id):
                 outdated = self.matches.lookup(added, self._cell).drop("actual")
-                counts = self._counts.lookup(rows)
-                matched = self._forecast(rows.where(~is_ride)).unionByName(outdated).join(counts, self._cell, "left")
-                self.matches.upsert(matched.withColumn("actual", F.coalesce("n", F.lit(0))), batch=batch_id)
+                with self.staged(self._forecast(rows.where(~is_ride)).unionByName(outdated)) as pending:
+                    matched = pending.join(lookup_side(self._counts.lookup(pending)), self._cell, "left")
+                    self.matches.upsert(matched.withColumn("actual", F.coalesce("n", F.lit(0))), batch=batch_id)
 
     def _forecast(self, requests: DataFrame) -> DataFrame:
         transform = self.bundle.transform

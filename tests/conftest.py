@@ -29,8 +29,9 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any result that depends on the session's time zone.
+    # Tasks get a second attempt, as they do on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("hourcast-tests")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")

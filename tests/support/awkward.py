@@ -80,7 +80,7 @@ def _trips(rng):
     ride(LOADED_LATE, START + 6 * DAY, loaded=END)
 
     for original in rng.sample(rows[:5000], 240):
-        area, start, loaded = (original[name] for name in ("pickup_community_area", "trip_start_timestamp", "loaded_at"))
+        area, start, loaded = original["pickup_community_area"], original["trip_start_timestamp"], original["loaded_at"]
         rows.append(original)
         ride(
             rng.choice([area, WIDE, None]),
@@ -99,7 +99,7 @@ def ride_message(area="8", time="2019-04-02 10:15:00 UTC", **extra):
 def _trip_messages(rng):
     started = datetime(2019, 4, 2, 10, 15)
     payloads = [
-        *(ride_message(area) for area in (8, "008", "9" * 18, "9" * 19, " 8", "8\n", "٨", "-8", -8, 8.0, "", None, True)),
+        *map(ride_message, (8, "008", "9" * 18, "9" * 19, " 8", "8\n", "٨", "-8", -8, 8.0, "", None, True)),
         *(ride_message(time=f"2019-{time}") for time in ("02-29 10:15:00 UTC", "04-02 24:00:00 UTC", "04-02 10:15:00")),
         ride_message(time="2019-03-10 02:30:00 UTC"),
         ride_message(meter={"pickup_community_area": "x"}, note="🚕" * 5000),
@@ -267,7 +267,8 @@ def _events(rng):
     first = datetime(2023, 12, 31)
     rows = [(rng.choice(kinds), first + timedelta(minutes=rng.randrange(32 * 1440))) for _ in range(4000)]
     rows += [("new", datetime(2024, 1, 21) + step * HOUR) for step in range(30)] + [("click", None)]
-    return pa.Table.from_pylist([{"event_id": n // 2, "ts": ts, "event_type": kind} for n, (kind, ts) in enumerate(rows)])
+    kinds, times = zip(*rows)
+    return pa.table({"event_id": [n // 2 for n in range(len(rows))], "ts": times, "event_type": kinds})
 
 
 def write_awkward_tables(folder):

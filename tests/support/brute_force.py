@@ -65,7 +65,9 @@ def fit(counts, first=START, end=SPLIT):
     """``(mean, std)`` of each area that has rides in the range."""
     hours = {area: [n for time, n in cells.items() if first <= time < end] for area, cells in counts.items()}
     return {
-        area: (statistics.fmean(ns), (statistics.stdev(ns) if len(ns) > 1 else 0) + 1) for area, ns in hours.items() if ns
+        area: (statistics.fmean(ns), (statistics.stdev(ns) if len(ns) > 1 else 0) + 1)
+        for area, ns in hours.items()
+        if ns
     }
 
 
@@ -146,6 +148,9 @@ class World:
     def scale(self, area):
         return self.stats.get(area, (0, 1))
 
+    def score_raw(self, version, window):
+        return version.score_raw(window, *self.scale(window["community_area_code"]))
+
     def holdout_forecasts(self, version, window=24):
         return [
             row
@@ -164,7 +169,8 @@ class World:
             for area in self.counts
             for row in forecast_rows(self.live, area, self.grid_series(area, split), *self.scale(area))
         )
-        return frame.rename(columns={"community_area": "community_area_code", "date": "target_date", "hour": "target_hour"})
+        window_key = {"community_area": "community_area_code", "date": "target_date", "hour": "target_hour"}
+        return frame.rename(columns=window_key)
 
     def grid_examples(self, area, split):
         """The live version's inputs and the normalised targets of one area's zero-filled windows."""

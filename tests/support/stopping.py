@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from hourcast.sources import files
 
@@ -23,3 +24,14 @@ def stopped_at(name, occurrence=1, after=False):
 
     with mock.patch.object(files, "write_json", write_or_stop), pytest.raises(Exception, match="simulated stop"):
         yield
+
+
+def failing_once(rows):
+    """``rows``, except that the first attempt of every task dies after passing them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of a task")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -61,7 +61,8 @@ def test_rebuilt_datasets_have_no_stale_shards(pickups, folder):
 
 def test_counts_of_any_source_are_stored_by_date_in_order(spark, pickups, folder):
     pickups.selectExpr(f"{AREA} AS zone", "event_time AS began").createOrReplaceTempView("other_rides")
-    series.write_hourly_counts(as_pickups(read_source(spark, "other_rides", "table"), "zone", "began"), DEFAULT_SPEC, folder)
+    rides = as_pickups(read_source(spark, "other_rides", "table"), "zone", "began")
+    series.write_hourly_counts(rides, DEFAULT_SPEC, folder)
     days = list(Path(folder, "hourly_counts").glob("date=*"))
     assert len(days) == 29
     for day in days:
@@ -71,7 +72,8 @@ def test_counts_of_any_source_are_stored_by_date_in_order(spark, pickups, folder
 
 def test_predictions_are_read_by_column_name(spark, tmp_path):
     path = tmp_path / "predictions.csv"
-    path.write_text("target_norm,note,hour,prediction,date,target,prediction_norm,community_area\n1.5,x,3,4,2019-04-20,6,0.5,8\n")
+    header = "target_norm,note,hour,prediction,date,target,prediction_norm,community_area"
+    path.write_text(f"{header}\n1.5,x,3,4,2019-04-20,6,0.5,8\n")
     assert outputs.read_predictions(spark, str(path)).first()[2:] == (3, 6, 0.5, 4, 1.5)
 
     evaluation.evaluate_predictions(spark, str(path), str(tmp_path))
@@ -98,7 +100,9 @@ def test_holdout_forecast_reports_missing_stats_and_ignores_batch_size(spark, pi
     metadata.write_metadata(pickups, DEFAULT_SPEC, folder)
     results = []
     for batch_size in (512, 7):
-        path = forecasting.write_holdout_forecast(pickups, DEFAULT_SPEC, catalog, LIVE_MODEL, folder, folder, batch_size)
+        path = forecasting.write_holdout_forecast(
+            pickups, DEFAULT_SPEC, catalog, LIVE_MODEL, folder, folder, batch_size
+        )
         results.append(outputs.read_predictions(spark, path).toArrow())
     assert_same_rows(*results)
     assert lines(path)[0] == "community_area,date,hour,target,prediction_norm,prediction,target_norm"
@@ -112,15 +116,16 @@ def test_gap_filled_forecast_reports_every_area_left_out(spark, pickups, bundle,
 
 def test_scheduled_forecasts_accumulate_by_hour(pickups, bundle, folder):
     sizes = [
-        forecasting.issue_next_hour_forecast(pickups, DEFAULT_SPEC, bundle.model, datetime(2019, 4, 25, hour), folder).count()
-        for hour in (9, 9, 10)
+        forecasting.issue_next_hour_forecast(pickups, DEFAULT_SPEC, bundle.model, run_time, folder).count()
+        for run_time in (datetime(2019, 4, 25, 9), datetime(2019, 4, 25, 9), datetime(2019, 4, 25, 10))
     ]
     assert sizes == [5, 5, 10]
 
 
 def test_any_forecaster_runs_on_any_event_table(spark, awkward, folder):
     events = read_source(spark, f"{awkward.folder}/events.parquet")
-    forecasts = forecasting.forecast_events(events, ["event_type"], "ts", MovingAverage(), forecasting.EVENTS_SPEC, folder)
+    spec = forecasting.EVENTS_SPEC
+    forecasts = forecasting.forecast_events(events, ["event_type"], "ts", MovingAverage(), spec, folder)
     assert forecasts.select("event_type").distinct().count() == 6
     assert column(spark, f"{folder}/missing_stats", "event_type") == ["new"]
 
@@ -155,7 +160,8 @@ def test_landing_overlapping_extracts_adds_no_duplicates(spark, awkward, folder)
     messages = read_table(spark, awkward.folder, "trip_messages")
     for extract in (messages.where("message_id < 50"), messages, messages):
         ingest.land_messages(extract, folder)
-    assert_same_rows(ingest.landed_messages(spark, folder).select("message_id"), messages.select("message_id").distinct())
+    landed = ingest.landed_messages(spark, folder)
+    assert_same_rows(landed.select("message_id"), messages.select("message_id").distinct())
     assert Path(folder, "rides", "start_date=2019-04-02").is_dir()
 
 

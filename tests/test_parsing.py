@@ -52,6 +52,6 @@ def test_fleet_rows_get_the_first_reason_that_applies(spark):
         (3, "7", "2019-04-02", 24, None),
         (4, "7", "2019-04-02", 0, float("nan")),
     ]
-    parsed = parse_fleet_reports(spark.createDataFrame(rows, TABLE_SCHEMAS["fleet_counts"])).orderBy("batch_id").collect()
+    parsed = sorted(parse_fleet_reports(spark.createDataFrame(rows, TABLE_SCHEMAS["fleet_counts"])).collect())
     assert [row.reason for row in parsed] == [None, "bad_area", "bad_date", "bad_hour", "bad_count"]
     assert parsed[0][AREA] == 7

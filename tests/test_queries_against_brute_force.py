@@ -131,7 +131,7 @@ def test_score_requests(run, world):
         {
             "request_id": request["request_id"],
             "status": "ok" if (ok := bf.is_scorable(request)) else "rejected",
-            "prediction_norm": world.live.score_raw(request, *world.scale(request["community_area_code"])) if ok else None,
+            "prediction_norm": world.score_raw(world.live, request) if ok else None,
         }
         for request in world.requests
     ]
@@ -143,7 +143,7 @@ def test_stream_score_requests(run, world):
     for request in world.requests:
         version = [None, *(v for v in world.live_history if v.created_at <= request["requested_at"])][-1]
         status = "rejected" if not bf.is_scorable(request) else "ok" if version else "no_model"
-        output = version.score_raw(request, *world.scale(request["community_area_code"])) if status == "ok" else None
+        output = world.score_raw(version, request) if status == "ok" else None
         outcome = {"version_id": version and version.id, "status": status, "prediction_norm": output}
         expected.append({"request_id": request["request_id"], **outcome})
     assert_same_rows(run(scoring.stream_score_requests), expected)
@@ -155,7 +155,8 @@ def test_stream_match_actuals(run, world):
         area, hour = request["community_area_code"], request["requested_at"].replace(minute=0, second=0, microsecond=0)
         if bf.is_scorable(request) and area in world.stats:
             mean, std = world.stats[area]
-            forecast, actual = round(std * world.live.score_raw(request, mean, std) + mean), world.counts[area].get(hour, 0)
+            forecast = round(std * world.score_raw(world.live, request) + mean)
+            actual = world.counts[area].get(hour, 0)
             cell = {"request_id": request["request_id"], "community_area": area, "date": hour.date(), "hour": hour.hour}
             expected.append(cell | {"prediction": forecast, "actual": actual, "error": forecast - actual})
     assert_same_rows(run(scoring.stream_match_actuals), expected)
@@ -275,7 +276,8 @@ def test_fine_tune_live_model(run, world):
             for split, parts in data.items()
         }
         expected.append({"step": step, **losses})
-        slopes = [network.squared_error_gradient(weights, x.transpose(1, 2, 0), y)[1] / len(y) for x, y in data["train"]]
+        blocks = [(x.transpose(1, 2, 0), y) for x, y in data["train"]]
+        slopes = [network.squared_error_gradient(weights, block, y)[1] / len(y) for block, y in blocks]
         gradient = np.mean(slopes, axis=0)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         size = np.sqrt(second / (1 - 0.999 ** (step + 1))) + 1e-7

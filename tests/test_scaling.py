@@ -1,6 +1,7 @@
 """Properties that keep the jobs efficient and safe on a cluster."""
 
 import re
+from contextlib import contextmanager
 from unittest import mock
 
 import pandas as pd
@@ -8,24 +9,37 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast import runtime
+from hourcast.models import recurrent
+from hourcast.models.bundle import Bundle
 from hourcast.operators import ordering, profile, sketches
 from hourcast.operators.cleaning import parse_messages
-from hourcast.operators.series import grid_series
+from hourcast.operators.series import grid_series, holdout_series
+from hourcast.operators.shapes import is_scorable
 from hourcast.operators.windows import raw_windows
 from hourcast.plans import backtests, datasets, evaluation, forecasting, series, serving
 from hourcast.schema import AREA, RAW_FEATURES
-from hourcast.sources.tables import read_table
+from hourcast.sources.tables import as_pickups, read_requests, read_table
 from hourcast.spec import DEFAULT_SPEC, EVAL
 from tests.support.comparing import assert_same_rows
 from tests.support.plans import plan_of
 
 
+@contextmanager
+def settings(spark, values):
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Small test data would otherwise be coalesced into one partition."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def operators(rows):
@@ -34,7 +48,13 @@ def operators(rows):
 
 @pytest.mark.parametrize(
     "query",
-    [series.zero_filled_grid, series.sliding_windows, series.inference_windows, series.corrected_windows, series.series_coverage],
+    [
+        series.zero_filled_grid,
+        series.sliding_windows,
+        series.inference_windows,
+        series.corrected_windows,
+        series.series_coverage,
+    ],
 )
 def test_series_take_one_narrow_scan_two_shuffles_and_no_python(spark, awkward, query):
     rows = query(spark, awkward.folder)
@@ -62,13 +82,35 @@ def test_backtests_scan_the_rides_once_with_the_range_pushed_down(spark, awkward
     assert "partial_count" in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_date_partitions_outside_the_range_are_pruned(spark, pickups, folder):
+    rides = pickups.selectExpr(f"{AREA} AS zone", "event_time AS began", "date(event_time) AS day")
+    rides.write.parquet(folder, partitionBy="day")
+    partitioned = as_pickups(spark.read.parquet(folder), "zone", "began", "day")
+    holdout = holdout_series(partitioned, [AREA], DEFAULT_SPEC)
+    assert re.search(r"PartitionFilters: .*2019-04-01.*2019-04-29", plan_of(holdout))
+    assert_same_rows(holdout, holdout_series(pickups, [AREA], DEFAULT_SPEC))
+
+
+def test_the_joins_of_a_hot_area_are_split(spark, awkward, catalog, bundle, monkeypatch):
+    request = read_requests(spark, awkward.folder).where(is_scorable(24)).limit(1)
+    flood = request.withColumn("request_id", F.explode(F.sequence(F.lit(1), F.lit(4000)))).repartition(8)
+    monkeypatch.setattr(recurrent, "MAX_SHIPPED_NUMBERS", 4)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    with settings(spark, as_if_large):
+        scored = Bundle(catalog.load(), bundle.transform).score(flood)
+        assert len(scored.collect()) == 4000
+        final_plan = plan_of(scored).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Join\(skew=true\) LeftOuter", final_plan)) == final_plan.count("LeftOuter") > 0
+
+
 def test_stats_and_embeddings_are_not_broadcast_beyond_the_size_threshold(spark, awkward):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-    try:
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         for query in (evaluation.evaluate_holdout, series.hourly_feature_table, serving.apply_saved_transform):
             assert "Broadcast" not in plan_of(query(spark, awkward.folder))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_batching_never_sorts_in_one_task(spark, awkward):
@@ -83,7 +125,8 @@ def test_messages_are_parsed_once(spark, awkward):
 def test_running_totals_across_partitions_of_a_hot_group(spark, many_partitions):
     rows = spark.range(3000).selectExpr("IF(id % 10 = 0, id % 7, -1) AS group", "hash(id) AS position", "id % 5 AS n")
     expected = rows.toPandas().sort_values("position")
-    expected = expected.assign(n_so_far=expected.groupby("group").n.cumsum(), n_total=expected.groupby("group").n.transform("sum"))
+    per_group = expected.groupby("group").n
+    expected = expected.assign(n_so_far=per_group.cumsum(), n_total=per_group.transform("sum"))
     assert_same_rows(ordering.running_totals(rows, ["group"], ["position"], {"n": F.col("n")}), expected)
 
 
@@ -106,7 +149,8 @@ def test_series_tally_equals_the_tally_of_their_windows(pickups):
 
 
 def test_profile_of_many_distinct_and_unusable_values(spark, many_partitions):
-    lists = spark.range(1000).selectExpr("IF(id < 4, NULL, array(sin(id) + 1e6, double('nan'), NULL, cos(id) + 1e6)) AS xs")
+    numbers = "array(sin(id) + 1e6, double('nan'), NULL, cos(id) + 1e6)"
+    lists = spark.range(1000).selectExpr(f"IF(id < 4, NULL, {numbers}) AS xs")
     values = pd.Series([x for row in lists.dropna().collect() for x in (row.xs[0], row.xs[3])])
     tally = profile.tally_windows(lists, ["xs"])
     found = profile.profile_features(tally).first()

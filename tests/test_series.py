@@ -149,7 +149,8 @@ def test_calendar_fields(spark, day, fields):
 
 @pytest.mark.parametrize(("time_type", "zone"), [("timestamp_ntz", None), ("timestamp", timezone.utc)])
 def test_an_hour_that_the_session_zone_skips_is_counted_in_utc(spark, time_type, zone):
-    rides = spark.createDataFrame([("a", datetime(2024, 3, 10, 2, 30, tzinfo=zone))], f"key string, event_time {time_type}")
+    skipped = datetime(2024, 3, 10, 2, 30, tzinfo=zone)
+    rides = spark.createDataFrame([("a", skipped)], f"key string, event_time {time_type}")
     hours = Hours.between(datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 3))
     assert counts.count_hourly(rides, ["key"], hours).select(*date_and_hour()).collect() == [(date(2024, 3, 10), 2)]
 
@@ -166,7 +167,8 @@ def test_halves_go_to_the_even_number(spark):
 
 def test_transform_is_a_spark_ml_stage_and_takes_repeated_hours(spark, events):
     request = ([2, 2, 2, 2, 3, 3], [2] * 6, [12] * 6, [3] * 6, [1] * 6, [8] * 6, [3.0, 6.0, 0.0, 9.0, 3.0, 3.0], 8)
-    encoded = Pipeline(stages=[FeatureScaler(SPEC)]).fit(events).transform(spark.createDataFrame([request], SERVING_SCHEMA)).first()
+    fitted = Pipeline(stages=[FeatureScaler(SPEC)]).fit(events)
+    encoded = fitted.transform(spark.createDataFrame([request], SERVING_SCHEMA)).first()
     assert encoded.hour_sin == pytest.approx([0.5] * 4 + [0.707107] * 2, abs=1e-6)
     firsts = [encoded[f"{field}_cos"][0] for field in ("day_of_week", "day_of_month", "week_number", "month")]
     assert firsts == pytest.approx([-0.222521, -0.758758, 0.941844, 0.866025], abs=1e-6)

@@ -11,6 +11,7 @@ from hourcast.sources import shards
 from hourcast.spec import DEFAULT_SPEC
 from tests.support import records
 from tests.support.comparing import assert_same_rows
+from tests.support.stopping import failing_once
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,12 @@ def test_a_failed_write_leaves_the_earlier_shards(spark, windows, folder):
     assert read_back(spark, folder).count() == windows.count()
 
 
+def test_repeated_tasks_lose_and_double_nothing(spark, windows, folder):
+    shards.write_shards(failing_once(windows.repartition(3)), folder, "eval_raw")
+    assert len(shard_names(folder)) == 3
+    assert_same_rows(read_back(spark, folder), windows)
+
+
 def test_a_task_starts_a_new_shard_when_one_is_full(spark, folder):
     shards.write_shards(spark.range(25_000, numPartitions=1), folder, "ids", shard_bytes=1)
     assert len(shard_names(folder)) == 3

@@ -1,6 +1,8 @@
 """Streams end up the same whatever their batches, and whenever they are stopped."""
 
 from datetime import datetime
+from itertools import pairwise
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -19,6 +21,7 @@ from hourcast.sources.tables import read_table
 from hourcast.spec import DEFAULT_SPEC, EVAL, Hours
 from hourcast.streaming import closing, closing_sql, counts, counts_sql, learning, scoring, scoring_sql
 from hourcast.streaming.job import STREAM_SCHEMAS, read_inbox
+from hourcast.streaming.replay import replay
 from tests.support.comparing import assert_same_rows
 from tests.support.stopping import stopped_at
 
@@ -136,15 +139,18 @@ def test_an_hour_is_emitted_as_soon_as_it_closes_and_no_sooner(spark, folder):
 
 
 def test_forecasts_survive_stops(spark, awkward, table, bundle, folder):
-    feed = Feed(spark, folder, lambda: closing.NextHourForecasts(spark, folder, DEFAULT_SPEC.hours(EVAL), bundle), "trips")
-    parts = arrival_slices(table("trips"), "loaded_at", 4, focus=F.expr("loaded_at > '2019-04-20'"))
+    hours = DEFAULT_SPEC.hours(EVAL)
+    feed = Feed(spark, folder, lambda: closing.NextHourForecasts(spark, folder, hours, bundle), "trips")
+    cuts = ["2000-01-01", "2019-04-22 07:30", "2019-04-25", "2019-04-25 01:00", "2030-01-01"]
+    parts = [table("trips").where(f"loaded_at >= '{first}' AND loaded_at < '{end}'") for first, end in pairwise(cuts)]
     job = feed.run_with_stops(parts, "manifest.json")
     assert_same_rows(job.result(), closing.stream_next_hour_forecast(spark, awkward.folder))
     assert {row.reason for row in job.set_aside.read().collect()} == {"not_timely", "no_stats"}
 
 
 def test_requests_are_scored_once(spark, awkward, table, catalog, bundle, folder):
-    feed = Feed(spark, folder, lambda: scoring.RequestScores(spark, folder, catalog, bundle.transform), "scoring_requests")
+    transform = bundle.transform
+    feed = Feed(spark, folder, lambda: scoring.RequestScores(spark, folder, catalog, transform), "scoring_requests")
     job = feed.run_with_stops(scattered(table("scoring_requests")))
     assert_same_rows(job.result(), scoring.stream_score_requests(spark, awkward.folder))
     rejected = job.result().where("status = 'rejected'")
@@ -193,6 +199,15 @@ def test_online_training_sees_each_closed_window_once(spark, awkward):
     assert len(lessons) > 1 and all(lesson.loss_after < lesson.loss_before for lesson in lessons)
 
 
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_replay_makes_several_batches_and_copies_only_a_single_file(spark, awkward, table, folder, n_files):
+    table("trips").repartition(n_files).write.parquet(f"{folder}/trips.parquet")
+    result = replay(counts.AreaStats(spark, f"{folder}/job"), folder, ["trips"])
+    assert_same_rows(result, awkward.query(counts_sql.AREA_STATS))
+    assert len(list(Path(folder, "job", "checkpoint", "commits").glob("[0-9]"))) == 3
+    assert Path(folder, "job", "inbox").exists() == (n_files == 1)
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, awkward):
     before = spark.conf.getAll
     counts.stream_hourly_counts(spark, awkward.folder)
