@@ -27,6 +27,7 @@ from hourcast.plans import (
     validation,
     workflow,
 )
+from hourcast.runtime import SESSION_SETTINGS
 from hourcast.sources.outputs import read_predictions, store
 from hourcast.sources.tables import PICKUP_AREA, START_TIME, as_pickups, read_source
 from hourcast.spec import DEFAULT_SPEC, DatasetSpec
@@ -186,4 +187,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.options = _settings(TrainingOptions, args) if "epochs" in args else None
     except ValueError as error:
         parser.error(str(error))
-    args.run(SparkSession.builder.appName("hourcast").getOrCreate(), args)
+    args.run(SparkSession.builder.appName("hourcast").config(map=SESSION_SETTINGS).getOrCreate(), args)

@@ -40,9 +40,9 @@ class ModelRegistry:
 
         Without an id the version gets the next free one. Returns the id.
         """
-        index = self._index(model_name)
         if version_id is None:
-            version_id = self.next_version(model_name)
+            version_id = self.reserve_id(model_name)
+        index = self._index(model_name)
         if any(version["version_id"] == version_id for version in index["versions"]):
             return version_id
 
@@ -64,8 +64,12 @@ class ModelRegistry:
     def default_version(self, model_name: str) -> int | None:
         return self._index(model_name)["default_version_id"]
 
-    def next_version(self, model_name: str) -> int:
-        return max((version["version_id"] for version in self._index(model_name)["versions"]), default=0) + 1
+    def reserve_id(self, model_name: str) -> int:
+        """A new version id that no other job is given, even if this one stops before it publishes."""
+        index = self._index(model_name)
+        reserved = max([index["reserved_id"], *(version["version_id"] for version in index["versions"])]) + 1
+        self._write_index(index | {"reserved_id": reserved}, index["default_version_id"])
+        return reserved
 
     def load(self, model_name: str, version_id: int | None = None) -> Bundle:
         """A named version, or the default one."""
@@ -119,7 +123,7 @@ class ModelRegistry:
         return f"{self._model_folder(model_name)}/version-{version_id}"
 
     def _index(self, model_name: str) -> dict:
-        empty = {"model_name": model_name, "default_version_id": None, "versions": []}
+        empty = {"model_name": model_name, "default_version_id": None, "reserved_id": 0, "versions": []}
         return files.read_json(self._spark, f"{self._model_folder(model_name)}/index.json", default=empty)
 
     def _index_with(self, model_name: str, version_id: int | None) -> dict:

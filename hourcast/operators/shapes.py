@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from hourcast.schema import AREA, COUNTS, RAW_LISTS, SERVING_FEATURES
 
@@ -79,8 +79,9 @@ def rejections(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("rejection.reason").isNotNull()).select("rejection.*")
 
 
-def require_lengths(windows: DataFrame, window: int) -> DataFrame:
-    """``windows``, failing the job if a list of any of them is missing or of another length."""
-    sound = F.expr(" AND ".join(f"size({name}) = {window}" for name in RAW_LISTS))
-    failure = F.raise_error(F.lit(f"a raw window does not have {window} steps in every list"))
-    return windows.withColumn(AREA, F.when(sound, F.col(AREA)).otherwise(failure))
+def require_schema(windows: DataFrame, schema: StructType, window: int) -> DataFrame:
+    """``require_columns``, and fail the job if any list is missing or of another length."""
+    lists = (field.name for field in schema if isinstance(field.dataType, ArrayType))
+    sound = F.expr(" AND ".join(f"size({name}) = {window}" for name in lists))
+    failure = F.raise_error(F.lit(f"a window does not have {window} steps in every list"))
+    return require_columns(windows, schema).withColumn(AREA, F.when(sound, F.col(AREA)).otherwise(failure))

@@ -46,8 +46,10 @@ def compare_model_versions(spark: SparkSession, data_dir: str, spec: DatasetSpec
     series = _forecastable(spark, data_dir, spec).withColumn(VERSION, F.explode(every_id))
     errors = summarize_errors(catalog.version_set(versions).forecast(series, spec.window, spec.drop_last), VERSION)
 
-    # One list element per version, of which the catalog has checked the number.
-    ranking = errors.agg(F.sort_array(F.collect_list(F.struct("mse_norm", VERSION, "n_forecasts", "mse"))).alias("all"))
+    # The list has one element per version, whose number the catalog has checked. Equal models must
+    # tie, so the last digits, which depend on the order of summation, do not count.
+    entry = F.struct(F.round("mse_norm", 12), *errors.columns)
+    ranking = errors.agg(F.sort_array(F.collect_list(entry)).alias("all"))
     return ranking.select(F.posexplode("all").alias("position", "entry")).select(
         *(f"entry.{name}" for name in errors.columns),
         (F.col("position") + 1).cast("long").alias("place"),

@@ -15,11 +15,11 @@ from hourcast.operators.counts import count_hourly, has_stats, join_stats
 from hourcast.operators.features import FeatureTransform, encode_series, encoded_windows
 from hourcast.operators.ordering import assign_batches
 from hourcast.operators.series import grid_series, pack_vocabulary, split_series
-from hourcast.operators.shapes import require_columns, require_lengths
+from hourcast.operators.shapes import require_schema
 from hourcast.operators.windows import explode_targets, raw_windows, step_after, window_count
 from hourcast.plans.metadata import write_metadata
 from hourcast.runtime import materialize, scratch_folder, together
-from hourcast.schema import AREA, RAW_SCHEMA, TARGET, WINDOW_KEY
+from hourcast.schema import AREA, ENCODED_SCHEMA, RAW_SCHEMA, TARGET, WINDOW_KEY
 from hourcast.sources import files
 from hourcast.sources.artifacts import read_stats, read_vocabulary
 from hourcast.sources.outputs import store, store_report
@@ -55,12 +55,16 @@ class Datasets:
         return self.spark.read.schema(schema).parquet(pattern or self.pattern(name))
 
 
+def dataset_schema(name: str) -> StructType:
+    """The fixed features of one of the ``DATASET_NAMES``."""
+    return RAW_SCHEMA if name == EVAL_RAW else ENCODED_SCHEMA
+
+
 def dataset_windows(panel: DataFrame, spec: DatasetSpec, name: str) -> DataFrame:
     """The windows of one of the ``DATASET_NAMES``, from a panel that carries its stats."""
     series = split_series(panel, spec, [TRAIN if name == TRAIN else EVAL])
     if name == EVAL_RAW:
-        raw = require_columns(raw_windows(series, spec.window, spec.drop_last), RAW_SCHEMA)
-        return require_lengths(raw, spec.window)
+        return raw_windows(series, spec.window, spec.drop_last)
     return encoded_windows(encode_series(series), spec.window, spec.drop_last)
 
 
@@ -111,7 +115,8 @@ def write_datasets(
     datasets = Datasets(spark, folder)
 
     def write(name: str) -> dict:
-        windows = dataset_windows(panel, spec, name)
+        schema = dataset_schema(name)
+        windows = require_schema(dataset_windows(panel, spec, name), schema, spec.window)
         return store(windows.repartition(shards, *WINDOW_KEY) if shards else windows, folder, name).schema.jsonValue()
 
     *schemas, sizes, _ = together(

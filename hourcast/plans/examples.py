@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from hourcast.functions.scaling import is_finite
 from hourcast.operators.features import FeatureScaler, FeatureTransform
 from hourcast.operators.series import full_panel
-from hourcast.plans.datasets import DATASET_NAMES, EVAL_RAW, dataset_windows
+from hourcast.plans.datasets import DATASET_NAMES, EVAL_RAW, dataset_schema, dataset_windows
 from hourcast.runtime import materialize, scratch_folder, together
-from hourcast.schema import AREA, CHANNELS, ENCODED_SCHEMA, RAW_SCHEMA, TARGET
+from hourcast.schema import AREA, CHANNELS, RAW_SCHEMA, TARGET
 from hourcast.sources import shards
 from hourcast.sources.outputs import store
 from hourcast.sources.tables import read_pickups, read_table
@@ -26,7 +26,7 @@ def export_shards(pickups: DataFrame, spec: DatasetSpec, folder: str) -> dict[st
     panel = materialize(full_panel(pickups, [AREA], spec))
 
     def export(name: str) -> str:
-        features = (RAW_SCHEMA if name == EVAL_RAW else ENCODED_SCHEMA).names
+        features = dataset_schema(name).names
         return shards.write_shards(dataset_windows(panel, spec, name).select(*features), folder, name)
 
     return dict(zip(DATASET_NAMES, together(pickups.sparkSession, *(partial(export, name) for name in DATASET_NAMES))))

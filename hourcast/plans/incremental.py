@@ -38,7 +38,7 @@ def merge_loads(pickups: DataFrame, folder: str) -> KeyedTable:
     are committed together with the counts, so a load that is offered again is skipped.
     """
     spark = pickups.sparkSession
-    table = KeyedTable(spark, f"{folder}/hourly_counts", _LOADED_COUNTS_SCHEMA, CELL_KEY)
+    table = KeyedTable(spark, f"{folder}/hourly_counts", _LOADED_COUNTS_SCHEMA, CELL_KEY, sort_by="date")
     applied = [date.fromisoformat(day) for day in table.notes.get("loads", [])]
     pending = pickups.withColumn("load", F.col("loaded_at").cast("date")).where(~F.col("load").isin(applied))
 

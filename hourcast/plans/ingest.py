@@ -9,7 +9,7 @@ from hourcast.functions.clock import area_hour, within
 from hourcast.operators.cleaning import OK, parse_fleet_reports, parse_messages
 from hourcast.operators.counts import count_hourly_with_vocabulary
 from hourcast.operators.series import filled_series, pack, unpack
-from hourcast.runtime import materialize, no_rows, scratch_folder, together
+from hourcast.runtime import lookup_side, materialize, no_rows, scratch_folder, together
 from hourcast.schema import AREA
 from hourcast.sources import files
 from hourcast.sources.outputs import store
@@ -80,7 +80,7 @@ def write_combined_grid(pickups: DataFrame, reports: DataFrame, hours: Hours, fo
     """
     panel = materialize(pack(count_hourly_with_vocabulary(pickups, [AREA], hours), [AREA], hours))
     good, bad = _screen_reports(reports)
-    unknown = good.join(panel, AREA, "left_anti").select(*reports.columns)
+    unknown = good.join(lookup_side(panel.select(AREA)), AREA, "left_anti").select(*reports.columns)
     totals = _fleet_totals(good.where(within(F.col("slot"), hours)))
     fleet_trips = F.coalesce("n_trips", F.lit(0.0))
     grid = (

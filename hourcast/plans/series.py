@@ -13,15 +13,15 @@ from hourcast.operators.counts import (
     count_hourly,
     count_hourly_with_vocabulary,
     default_stats,
-    fit_stats,
     has_stats,
     join_stats,
     split_of,
+    training_stats,
 )
 from hourcast.operators.features import encode_series
 from hourcast.operators.series import full_panel, gap_lengths, grid_series, observed_series, pack, split_series, unpack
 from hourcast.operators.windows import cut_windows, raw_windows, step_after
-from hourcast.runtime import scratch_folder
+from hourcast.runtime import materialize, scratch_folder
 from hourcast.schema import AREA, COUNTS, RAW_LISTS, TARGET, WINDOW_KEY
 from hourcast.sources.outputs import store
 from hourcast.sources.tables import read_pickups
@@ -56,10 +56,10 @@ def zero_filled_grid(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEF
 
 def hourly_feature_table(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Calendar fields, cyclic encodings and the normalised count of every observed area and hour."""
-    pickups = read_pickups(spark, data_dir)
-    counts = join_stats(count_hourly(pickups, [AREA]), fit_stats(pickups, [AREA], spec), [AREA])
+    counts = materialize(count_hourly(read_pickups(spark, data_dir), [AREA]))
+    scaled = join_stats(counts, counts.groupBy(AREA).agg(*training_stats(spec)), [AREA])
     calendar, encodings = calendar_fields(), cyclic_fields()
-    rows = default_stats(counts.withColumn("has_stats", has_stats())).withColumns(calendar).withColumns(encodings)
+    rows = default_stats(scaled.withColumn("has_stats", has_stats())).withColumns(calendar).withColumns(encodings)
     return rows.select(
         *area_hour(),
         F.col("n").alias("n_trips"),

@@ -87,11 +87,12 @@ def fine_tune_default_version(
     continues from its checkpoint, and publishes no second copy.
     """
     spark = panel.sparkSession
-    planned = {"origin": registry.default_version(model_name), "result": registry.next_version(model_name)}
-    versions = files.read_json(spark, f"{folder}/versions.json", default=planned)
+    versions = files.decide_once(
+        spark,
+        f"{folder}/versions.json",
+        lambda: {"origin": registry.default_version(model_name), "result": registry.reserve_id(model_name)},
+    )
     origin = registry.load(model_name, versions["origin"])
-    files.write_json(spark, f"{folder}/versions.json", versions)
-
     series = split_series(origin.transform.with_stats(panel), spec)
     model, history = fine_tune(origin.model, series, folder, steps, spec.window, spec.drop_last)
     if history:

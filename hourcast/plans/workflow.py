@@ -59,8 +59,7 @@ def run_workflow(
 
     def publish(folder: str) -> None:
         # The id is fixed first, so that a repeated publication adds no second version.
-        version = files.read_json(spark, f"{folder}/version.json", default=registry.next_version(published_name))
-        files.write_json(spark, f"{folder}/version.json", version)
+        version = files.decide_once(spark, f"{folder}/version.json", lambda: registry.reserve_id(published_name))
         registry.publish(Bundle.load(spark, export), published_name, version)
 
     metadata = stage("metadata", lambda folder: write_metadata(pickups, spec, folder))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
 import zipfile
@@ -10,25 +9,35 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
+from pathlib import Path
 from threading import Lock
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from hourcast.sources import files
+# The jobs run many short queries, and repeat them in every epoch or batch. These settings keep the
+# generated code of all of them, and spare each column expression a capture of its call site.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hourcast-")
     if context.getCheckpointDir() is None:
@@ -61,9 +70,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a compute-heavy stage: the configured shuffle width, and at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """Tasks for a compute-heavy stage: the shuffle width, and at least one per core.
+
+    Spark's default width is meant for clusters, so on one machine only a width that was set counts.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    width = (spark.conf.get(setting, None) or 0) if _is_local(spark) else spark.conf.get(setting)
+    return max(int(width), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -109,19 +122,23 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers, once per application."""
+    """Make this package importable by the Python workers, once per application.
+
+    The archive lies among the application's own files, from where Spark serves it to executors
+    for as long as the application runs, however the shared folder is cleaned.
+    """
     application = spark.sparkContext.applicationId
     with _shipping:
         if application not in _shipped_to:
-            path = f"{scratch_folder(spark, 'package')}.zip"
-            files.write_bytes(spark, path, _package_archive())
-            spark.sparkContext.addPyFile(files.qualified(spark, path))
+            path = Path(SparkFiles.getRootDirectory(), "outgoing", f"hourcast-{uuid.uuid4().hex}.zip")
+            _write_package_archive(path)
+            spark.sparkContext.addPyFile(str(path))
             _shipped_to.add(application)
 
 
-def _package_archive() -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
+def _write_package_archive(path: Path) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(path, "w") as archive:
         pending = [(__package__, resources.files(__package__))]
         while pending:
             name, entry = pending.pop()
@@ -129,4 +146,3 @@ def _package_archive() -> bytes:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    return buffer.getvalue()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, and the path qualified against it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     if file_system.getUri().getScheme() == "file":
         # Checksum side files would turn one atomic rename into two.
@@ -50,49 +52,38 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     hadoop.FileContext.getFileContext(new.toUri(), file_system.getConf()).rename(old, new, options)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a file under a hidden name and rename it, so that readers never see a part of it."""
+    content = json.dumps(document, default=str).encode()
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
     move(spark, draft, path)
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
+def read_json(spark: SparkSession, path: str, default: Any = None) -> Any:
+    """The document at ``path``. A missing file gives ``default``, or is an error without one."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if file_system.exists(location):
+        with closing(file_system.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
+    if default is None:
         raise FileNotFoundError(path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    write_bytes(spark, path, json.dumps(document, default=str).encode())
+    return default
 
 
-def read_json(spark: SparkSession, path: str, default: Any = None) -> Any:
-    """The document at ``path``. A missing file gives ``default``, or is an error without one."""
-    try:
-        return json.loads(read_bytes(spark, path))
-    except FileNotFoundError:
-        if default is None:
-            raise
-        return default
+def decide_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """What an earlier attempt recorded at ``path``; failing that, record and return ``decide()``."""
+    if not exists(spark, path):
+        write_json(spark, path, decide())
+    return read_json(spark, path)
 
 
 def claim_folder(spark: SparkSession, folder: str, parameters: dict) -> None:
     """Record a restartable job's parameters in its folder, and refuse a restart with others."""
-    path, wanted = f"{folder}/parameters.json", json.loads(json.dumps(parameters, default=str))
-    if not exists(spark, path):
-        write_json(spark, path, wanted)
-    elif (stored := read_json(spark, path)) != wanted:
+    stored = decide_once(spark, f"{folder}/parameters.json", lambda: parameters)
+    if stored != json.loads(json.dumps(parameters, default=str)):
         raise ValueError(f"{folder} belongs to a run with other parameters: {stored}")
 
 

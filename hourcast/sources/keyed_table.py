@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourcast.runtime import lookup_side, no_rows
+from hourcast.runtime import collect_if_small, lookup_side, no_rows
 from hourcast.sources import files
 
+_MAX_PUSHED_VALUES = 128
+
 
 class KeyedTable:
     """A table with one row per key, for one writer at a time. Keys must not be null.
@@ -20,15 +22,25 @@ class KeyedTable:
     lists the folders. Until then readers see the previous table, so a stop at any point loses
     nothing. The manifest also carries the writer's ``notes``, such as which input it has applied,
     which thus change together with the rows. After ``max_parts`` upserts the folders are merged.
+
+    ``sort_by`` names a key with few values, such as a date. Files are sorted by it, so that lookups
+    skip the pages of all other values.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], max_parts: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        sort_by: str | None = None,
+        max_parts: int = 16,
     ) -> None:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = list(keys)
         self._spark = spark
+        self._sort_by = sort_by
         self._max_parts = max_parts
         self._written: list[files.OwnFolder] = []
 
@@ -50,7 +62,13 @@ class KeyedTable:
         values = wanted.select(*on).distinct()
         if on != self.keys:
             values = lookup_side(values)
-        return self._newest(self._parts(), lambda rows: rows.join(values, on, "left_semi"))
+        parts = self._parts()
+        if self._sort_by in on:
+            touched = collect_if_small(wanted.select(self._sort_by).distinct(), _MAX_PUSHED_VALUES)
+            if touched is not None:
+                is_touched = F.col(self._sort_by).isin([value for (value,) in touched])
+                parts = [part.where(is_touched) for part in parts]
+        return self._newest(parts, lambda rows: rows.join(values, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
@@ -94,7 +112,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = files.OwnFolder(self._spark, self.path, "part")
-        rows.to(self.schema).write.parquet(folder.path)
+        rows = rows.to(self.schema)
+        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(folder.path)
         self._written.append(folder)
         return folder.name
 

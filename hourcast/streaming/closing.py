@@ -66,19 +66,16 @@ class HourCloser(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_applied(self._state, batch_id):
             self._take_in(batch, batch_id)
-        self._emit_last_closed()
+        self._emit_closed_hours()
 
     def finish(self) -> None:
-        if self._open_from() < self.hours.end:
-            self._state.annotate(closed=[self._open_from(), self.hours.end])
-        self._emit_last_closed()
-
-    def _open_from(self) -> int:
-        return self._state.notes.get("closed", [None, self.hours.first])[1]
+        self._emit_closed_hours()
+        self._state.annotate(closed_until=self.hours.end)
+        self._emit_closed_hours()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to the state, and commit it together with the hours that the batch closes."""
-        open_from = self._open_from()
+        open_from = self._state.notes.get("closed_until", self.hours.first)
         timely = slot_of(F.col("loaded_at")) < slot_of(F.col(EVENT_TIME)) + OPEN_HOURS
         rides = as_pickups(batch).withColumn("timely", timely)
         refused = self._with_reason(slotted(rides, [AREA], self.hours), open_from).where(F.col("reason").isNotNull())
@@ -94,7 +91,7 @@ class HourCloser(StreamJob):
         kept = self._state.read().select(AREA, F.inline(self._cells_from(open_from, self.hours.end)))
         cells = sum_counts(spread(kept.unionByName(added), AREA), [AREA])
         panel = cells.groupBy(AREA).agg(cells_aggregate(self.hours))
-        self._state.replace(panel, batch=batch_id, closed=[open_from, closed_until])
+        self._state.replace(panel, batch=batch_id, closed_until=closed_until)
 
     def _with_reason(self, rows: DataFrame, open_from: int) -> DataFrame:
         """Add the ``reason`` why rides, or counts of them, cannot be used; it is null if they can."""
@@ -103,12 +100,14 @@ class HourCloser(StreamJob):
             rows, reason = self.transform.with_stats(rows), reason.when(~has_stats(), "no_stats")
         return rows.withColumn("reason", reason)
 
-    def _emit_last_closed(self) -> None:
-        first, end = self._state.notes["closed"]
+    def _emit_closed_hours(self) -> None:
+        notes = self._state.notes
+        first, end = (notes.get(name, self.hours.first) for name in ("emitted_until", "closed_until"))
         if first < end:
             has_news = F.expr(f"exists(cells, cell -> cell.slot >= {first} AND cell.slot < {end})")
             panel = self._state.read().where(has_news).withColumn("cells", self._cells_from(first, end))
             self.emit(spread(panel, AREA), Hours(first, end))
+            self._state.annotate(emitted_until=end)
 
     def _cells_from(self, first: int, end: int) -> Column:
         """The cells within ``[first, end)``, and the ``window`` cells before them."""

@@ -86,7 +86,7 @@ class OnlineTraining(HourCloser):
             "loss_before": before.loss[TRAIN],
             "loss_after": after.loss[TRAIN],
             "n_updates": progress["step"],
-            "version_id": self.registry.next_version(self.model_name) if improved else None,
+            "version_id": self.registry.reserve_id(self.model_name) if improved else None,
         }
         return progress | {"lesson": lesson}
 

@@ -35,13 +35,15 @@ def _stream_table(job: StreamJob, data_dir: str, table: str, batches: int) -> Da
     spark, folder = job.spark, table_path(data_dir, table)
     reader = spark.read.schema(STREAM_SCHEMAS[table])
     rows = reader.parquet(folder)
-    if len(rows.inputFiles()) < max(batches, 2):
+    n_files = len(rows.inputFiles())
+    if n_files < max(batches, 2):
         batch_rows = max(math.ceil(rows.count() / batches), 1)
         batch_files = min(math.ceil(batch_rows / _MIN_FILE_ROWS), spark.sparkContext.defaultParallelism)
         folder = f"{job.folder}/inbox/{table}"
         rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(folder)
-        rows = reader.parquet(folder)
-    return read_inbox(spark, folder, table, maxFilesPerTrigger=math.ceil(len(rows.inputFiles()) / batches))
+        n_files = len(reader.parquet(folder).inputFiles())
+    per_batch = math.ceil(n_files / batches) if n_files >= 2 * batches else 1
+    return read_inbox(spark, folder, table, maxFilesPerTrigger=per_batch)
 
 
 def replay_in_load_order(job: StreamJob, data_dir: str, hours: Hours, batches: int = BATCHES) -> DataFrame:

@@ -7,6 +7,7 @@ from hourcast.models.bundle import Bundle
 from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
 from hourcast.models.registry import ModelRegistry
 from hourcast.plans.publishing import saved_transform
+from hourcast.runtime import SESSION_SETTINGS
 from hourcast.sources.tables import read_pickups
 from tests.support.awkward import write_awkward_tables
 from tests.support.comparing import Tables
@@ -33,6 +34,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*,2]")
         .appName("hourcast-tests")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Chicago")

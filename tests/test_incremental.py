@@ -15,6 +15,7 @@ from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.tables import read_table
 from hourcast.spec import DEFAULT_SPEC, TRAIN
 from tests.support.comparing import assert_same_rows
+from tests.support.plans import plan_of
 from tests.support.stopping import stopped_at
 
 SPLIT = DEFAULT_SPEC.split
@@ -38,6 +39,15 @@ def test_keyed_table_keeps_the_newest_row_through_compactions(spark, folder):
     assert len(list(Path(folder).glob("part-*"))) < 8 and inherited <= data_files(folder)
 
 
+@pytest.mark.parametrize(("wanted", "pushed"), [(3, True), (500, False)])
+def test_lookups_push_a_few_sorted_values_to_the_scan(spark, folder, wanted, pushed):
+    table = KeyedTable(spark, folder, "id bigint", ["id"], sort_by="id")
+    table.upsert(spark.range(1000))
+    found = table.lookup(spark.range(wanted))
+    assert_same_rows(found, spark.range(wanted))
+    assert ("In(id" in plan_of(found)) == pushed
+
+
 def test_an_empty_keyed_table_has_its_schema(spark, folder):
     rows = KeyedTable(spark, folder, "id bigint, value string", ["id"]).read()
     assert rows.columns == ["id", "value"] and rows.isEmpty()

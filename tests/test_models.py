@@ -67,6 +67,14 @@ def test_a_stopped_publication_is_invisible_and_can_be_repeated(registry, bundle
     assert registry.describe().select("n_weights", "n_stats").distinct().count() == 1
 
 
+def test_a_reserved_id_is_not_given_to_another_publisher(registry, bundle):
+    reserved = registry.reserve_id(LIVE_MODEL)
+    assert registry.default_version(LIVE_MODEL) == 1
+    assert registry.publish(bundle, LIVE_MODEL) != reserved
+    registry.publish(Bundle(LINEAR, bundle.transform), LIVE_MODEL, reserved)
+    assert registry.load(LIVE_MODEL).model.name == LINEAR.name
+
+
 def test_unknown_models_and_versions_are_refused(registry, catalog):
     for load in (lambda: registry.load("Area_demand"), lambda: registry.load(LIVE_MODEL, 5), lambda: catalog.load("x")):
         with pytest.raises(LookupError):

@@ -14,10 +14,10 @@ from hourcast.models.baselines import LastValue
 from hourcast.operators import counts, series
 from hourcast.operators.features import FeatureScaler, encode_series
 from hourcast.operators.metrics import summarize_errors
-from hourcast.operators.shapes import require_lengths
+from hourcast.operators.shapes import require_schema
 from hourcast.operators.windows import cut_windows, raw_windows
 from hourcast.plans.datasets import dataset_sizes
-from hourcast.schema import AREA, COUNTS, SERVING_SCHEMA
+from hourcast.schema import AREA, COUNTS, RAW_SCHEMA, SERVING_SCHEMA
 from hourcast.spec import EVAL, TRAIN, DatasetSpec, Hours, slot_at
 
 SPEC = DatasetSpec(date(2019, 4, 1), date(2019, 4, 2), date(2019, 4, 3), window=2)
@@ -128,7 +128,7 @@ def test_missing_stats_fall_back_or_fail(events):
 
 def test_windows_of_another_length_fail_the_schema_check(events):
     with pytest.raises(Exception, match="does not have 3 steps"):
-        require_lengths(raw_windows(series.grid_series(events, [AREA], SPEC, [EVAL]), 2), 3).collect()
+        require_schema(raw_windows(series.grid_series(events, [AREA], SPEC, [EVAL]), 2), RAW_SCHEMA, 3).collect()
 
 
 @pytest.mark.parametrize(

@@ -171,7 +171,7 @@ def test_matches_do_not_depend_on_which_stream_runs_ahead(spark, awkward, table,
 def test_online_training_learns_and_resumes(spark, table, pickups, bundle, registry, folder):
     hours, parts = DEFAULT_SPEC.hours(), arrival_slices(table("trips"), "loaded_at", 3)
     feed = Feed(spark, folder, lambda: learning.OnlineTraining(spark, folder, hours, registry), "trips")
-    stopped = feed.run_with_stops(parts, "optimiser.json", "index.json", "lessons/")
+    stopped = feed.run_with_stops(parts, "index.json", "optimiser.json", "model.json", "lessons/")
 
     other, elsewhere = ModelRegistry(spark, f"{folder}/other registry"), f"{folder}/unbroken"
     other.publish(bundle, LIVE_MODEL)
@@ -180,14 +180,18 @@ def test_online_training_learns_and_resumes(spark, table, pickups, bundle, regis
         unbroken = feed.deliver(rows).catch_up()
     unbroken.finish()
 
-    assert_same_rows(stopped.result(), unbroken.result())
+    # A stop between reserving a version id and recording it leaves that id unused.
+    assert_same_rows(stopped.result().drop("version_id"), unbroken.result().drop("version_id"))
     np.testing.assert_allclose(registry.load(LIVE_MODEL).model.weights, other.load(LIVE_MODEL).model.weights)
     lessons = stopped.result().orderBy("closed_until").collect()
-    assert [lesson.version_id for lesson in lessons] == [2, 3, 4] and registry.default_version(LIVE_MODEL) == 4
+    versions = sorted(row.version_id for row in registry.describe().collect())
+    assert versions == [1, *(lesson.version_id for lesson in lessons)] and len(versions) == 4
+    assert registry.default_version(LIVE_MODEL) == versions[-1]
 
     unseen = Hours.between(lessons[-1].closed_from, lessons[-1].closed_until)
     series = filled_series(panel_with_stats(pickups, [AREA], DEFAULT_SPEC, unseen), unseen)
-    original, learned = (summarize_loss(registry.load(LIVE_MODEL, n).forecast(series, 24)).first() for n in (1, 3))
+    bundles = (registry.load(LIVE_MODEL, version) for version in (versions[0], versions[-2]))
+    original, learned = (summarize_loss(served.forecast(series, 24)).first() for served in bundles)
     assert learned.mse_norm < original.mse_norm
 
 
