@@ -1,4 +1,4 @@
-"""Run a stage of the forecasting workflow, the whole workflow, or any query."""
+"""Run a stage of the forecasting workflow, the whole workflow, a maintenance job, a stream or any query."""
 
 from __future__ import annotations
 
@@ -21,6 +21,8 @@ from hourcast.plans import (
     evaluation,
     examples,
     forecasting,
+    incremental,
+    ingest,
     metadata,
     serving,
     training,
@@ -30,7 +32,9 @@ from hourcast.plans import (
 from hourcast.runtime import SESSION_SETTINGS
 from hourcast.sources.outputs import read_predictions, store
 from hourcast.sources.tables import PICKUP_AREA, START_TIME, as_pickups, read_source
-from hourcast.spec import DEFAULT_SPEC, DatasetSpec
+from hourcast.spec import DEFAULT_SPEC, EVAL, DatasetSpec
+from hourcast.streaming import closing, counts, learning, scoring
+from hourcast.streaming.job import read_inbox
 
 Arguments = argparse.Namespace
 
@@ -113,6 +117,36 @@ def _workflow(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _land_messages(spark: SparkSession, args: Arguments) -> None:
+    """Add new JSON ride messages to a typed table of rides, or to its quarantine."""
+    ingest.land_messages(read_source(spark, args.messages), args.output)
+
+
+def _merge_loads(spark: SparkSession, args: Arguments) -> None:
+    """Merge the complete daily loads that are new into a stored table of hourly counts."""
+    complete = incremental.loaded_before(date.fromisoformat(args.before))
+    incremental.merge_loads(_pickups(spark, args).where(complete), args.output)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on the files that arrive in <inbox>/<table>."""
+    folder, spec = args.output, args.spec
+    registry = ModelRegistry(spark, args.registry) if "registry" in args else None
+    make_job = {
+        "counts": lambda: counts.HourlyCounts(spark, folder),
+        "messages": lambda: counts.MessageCounts(spark, folder),
+        "stats": lambda: counts.AreaStats(spark, folder, spec),
+        "windows": lambda: closing.TrainingWindows(spark, folder, spec.hours(), spec.window),
+        "errors": lambda: scoring.ErrorMonitor(spark, folder),
+        "forecasts": lambda: closing.NextHourForecasts(spark, folder, spec.hours(EVAL), registry.load(args.name)),
+        "matches": lambda: scoring.ForecastMatches(spark, folder, registry.load(args.name)),
+        "training": lambda: learning.OnlineTraining(spark, folder, spec.hours(EVAL), registry, args.name),
+    }[args.job]
+    job = make_job()
+    streams = (read_inbox(spark, f"{args.inbox}/{table}", table) for table in job.tables)
+    job.start(*streams, **({"processingTime": args.every} if args.every else {})).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Store the result of a query, such as plans.series.sliding_windows, on a folder of tables."""
     module, _, name = args.function.rpartition(".")
@@ -126,6 +160,10 @@ def _ride_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--key-column", default=PICKUP_AREA)
     parser.add_argument("--time-column", default=START_TIME)
     parser.add_argument("--date-column", help="the date of the time column, if the source is partitioned by it")
+    _dataset_options(parser)
+
+
+def _dataset_options(parser: argparse.ArgumentParser) -> None:
     for name in ("start", "split", "end"):
         parser.add_argument(f"--{name}", type=date.fromisoformat, default=getattr(DEFAULT_SPEC, name))
     parser.add_argument("--window", type=int, default=DEFAULT_SPEC.window)
@@ -150,6 +188,19 @@ def _scoring_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--scoring-batch", type=int, default=SCORING_BATCH)
 
 
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    jobs = parser.add_subparsers(dest="job", required=True)
+    with_model = ("forecasts", "matches", "training")
+    for name in ("counts", "messages", "stats", "windows", "errors", *with_model):
+        job = jobs.add_parser(name)
+        job.add_argument("--inbox", required=True)
+        job.add_argument("--output", required=True)
+        job.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+        _dataset_options(job)
+        if name in with_model:
+            _registry_options(job)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hourcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -175,6 +226,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_evaluate, ["predictions", "output"])
     command(_charts, ["predictions", "output"])
     command(_workflow, ["output"], _ride_options, _training_options, _registry_options, _scoring_options)
+    command(_land_messages, ["messages", "output"])
+    command(_merge_loads, ["before", "output"], _ride_options)
+    command(_stream, [], _stream_options)
     command(_query, ["function", "data", "output"])
     return parser
 

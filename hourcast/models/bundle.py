@@ -46,4 +46,4 @@ class Bundle(Forecaster):
     def load(cls, spark: SparkSession, folder: str) -> Bundle:
         document = files.read_json(spark, f"{folder}/model.json")
         model = model_kind(document["kind"]).model.load(spark, folder, document)
-        return cls(model, FeatureTransform.load(spark, folder))
+        return cls(model, FeatureTransform.load(folder, spark))

@@ -90,7 +90,9 @@ def embedding_size(n_areas: int) -> int:
 
 
 def shard_count(n_windows: int, cores: int) -> int:
-    return max(min(cores, math.ceil(n_windows / MIN_SHARD_WINDOWS)), math.ceil(n_windows / MAX_SHARD_WINDOWS), 1)
+    """One shard per core, unless that would make them too small or too large."""
+    fewest, most = math.ceil(n_windows / MAX_SHARD_WINDOWS), math.ceil(n_windows / MIN_SHARD_WINDOWS)
+    return max(min(cores, most), fewest, 1)
 
 
 def train_recurrent(
@@ -104,6 +106,8 @@ def train_recurrent(
         slot_of_hour(F.col("target_date"), F.col("target_hour")).alias("slot"),
         F.concat(*CHANNELS).cast("array<float>").alias("inputs"),
         F.col(TARGET).cast("float"),
+        # Spark shares one cache among equal plans, and a run must not release that of another.
+        F.hash(F.lit(folder)).alias("run"),
     )
     checkpoint = _open_checkpoint(windows, options, folder)
     shard = F.pmod(F.xxhash64(AREA), F.lit(checkpoint.shards)).cast("int")
@@ -174,6 +178,7 @@ def _next_leg(checkpoint: Checkpoint, options: TrainingOptions, per_epoch: int,
 
 
 def _embedding_states(spark: SparkSession, checkpoint: Checkpoint, folder: str) -> DataFrame:
+    """The embedding rows that the last leg wrote; there are none before the first."""
     paths = [f"{folder}/{checkpoint.table}"] if checkpoint.table else []
     return spark.read.schema(LEG_SCHEMA).parquet(*paths).where(F.col(AREA).isNotNull())
 
@@ -185,6 +190,7 @@ def _run_leg(shards: DataFrame, checkpoint: Checkpoint, leg: Leg, folder: str, o
     paired = shards.groupBy("shard").cogroup(states.groupBy("shard"))
     paired.applyInArrow(lambda windows, known: leg.run(windows, known), LEG_SCHEMA).write.parquet(output.path)
 
+    # Weighted by the windows that each shard saw, the leading 1 adds up to their number.
     reports = spark.read.schema(LEG_SCHEMA).parquet(output.path).where(F.col(AREA).isNull())
     report = F.concat(F.array(F.lit(1.0), "loss"), F.col("state").cast("array<double>"))
     sums = sum_vectors(reports, report, (2 + leg.shared.size,), weight=F.col("windows"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def step_matrix(extra: Column) -> Column:
     )
 
 
-class FeatureTransform(Model):
+class FeatureTransform(Model, MLWritable, MLReadable):
     """The fitted transform. Its only learned state is the table of stats, which stays distributed."""
 
     def __init__(self, stats: DataFrame, window: int, periods: Mapping[str, float] = PERIODS) -> None:
@@ -75,10 +76,35 @@ class FeatureTransform(Model):
         files.write_json(self.stats.sparkSession, f"{folder}/transform/settings.json", settings)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> FeatureTransform:
+    def load(cls, folder: str, spark: SparkSession | None = None) -> FeatureTransform:
+        spark = spark or SparkSession.active()
         settings = files.read_json(spark, f"{folder}/transform/settings.json")
         return cls(spark.read.schema(STATS_SCHEMA).parquet(f"{folder}/transform/stats"), **settings)
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader()
+
+
+class _StageWriter(MLWriter):
+    """Adds the metadata by which a saved Spark ML model finds the class of this stage."""
+
+    def __init__(self, transform: FeatureTransform) -> None:
+        super().__init__()
+        self._transform = transform
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self._transform, path, self.sparkSession)
+        self._transform.save(path)
+
+
+class _StageReader(MLReader):
+    def load(self, path: str) -> FeatureTransform:
+        return FeatureTransform.load(path, self.sparkSession)
+
 
 class FeatureScaler(Estimator):
     """Fits a ``FeatureTransform`` on the pickups of a training range."""

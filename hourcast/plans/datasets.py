@@ -44,7 +44,7 @@ class Datasets:
 
     @property
     def transform(self) -> FeatureTransform:
-        return FeatureTransform.load(self.spark, self.folder)
+        return FeatureTransform.load(self.folder, self.spark)
 
     def pattern(self, name: str) -> str:
         return f"{self.folder}/{name}/part-*.parquet"

@@ -44,7 +44,7 @@ def audit_shards(shard_files: DataFrame, transform_folder: str, folder: str) ->
 
     Every input feature with a NaN is listed by file and record in ``<folder>/nan_inputs``.
     """
-    transform = FeatureTransform.load(shard_files.sparkSession, transform_folder)
+    transform = FeatureTransform.load(transform_folder, shard_files.sparkSession)
     examples = transform.transform(shards.conforming_records(shards.scan_shards(shard_files, transform.window)))
     per_feature = ", ".join(
         f"named_struct('feature', '{name}', 'n_nans', size(filter({name}, x -> isnan(x))))" for name in CHANNELS

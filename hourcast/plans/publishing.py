@@ -28,7 +28,7 @@ def saved_transform(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFA
     """The transform of ``trips``, fitted once and read from its files from then on."""
     folder = scratch_folder(spark, "transform")
     FeatureScaler(spec).fit(read_pickups(spark, data_dir)).save(folder)
-    return FeatureTransform.load(spark, folder)
+    return FeatureTransform.load(folder, spark)
 
 
 def live_registry(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> ModelRegistry:

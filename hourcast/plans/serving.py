@@ -38,7 +38,7 @@ def write_scores(requests: DataFrame, registry: ModelRegistry, model_name: str,
 
 def transform_requests(requests: DataFrame, transform_folder: str, folder: str) -> DataFrame:
     """Apply a saved transform to requests; those of the wrong shape go to ``<folder>/quarantine``."""
-    transform = FeatureTransform.load(requests.sparkSession, transform_folder)
+    transform = FeatureTransform.load(transform_folder, requests.sparkSession)
     well_shaped = has_shape(transform.window)
     rejected = distinct_requests(require_columns(requests, SERVING_SCHEMA).where(~well_shaped))
     store(rejected.withColumn("reason", rejection_reason(transform.window)), folder, "quarantine")

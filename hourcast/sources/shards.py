@@ -109,7 +109,7 @@ def _decode_rows(rows: list[tuple], schema: StructType, window: int) -> pa.Recor
     decode_entry = cache(codec.decode_entry)
     accepted: list[list[bytes]] = []
 
-    def judge(payload: bytes) -> str:
+    def classify(payload: bytes) -> str:
         try:
             found = {entry[0]: entry for entry in map(decode_entry, codec.feature_entries(payload))}
         except codec.MalformedMessage:
@@ -126,7 +126,7 @@ def _decode_rows(rows: list[tuple], schema: StructType, window: int) -> pa.Recor
         return CONFORMING
 
     paths, indexes, sizes, contents = zip(*rows)
-    outcomes = [content if index is None else judge(content) for index, content in zip(indexes, contents)]
+    outcomes = [content if index is None else classify(content) for index, content in zip(indexes, contents)]
     columns = {
         "file_path": pa.array(paths, pa.string()),
         "record_index": pa.array(indexes, pa.int64()),

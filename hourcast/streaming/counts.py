@@ -52,6 +52,8 @@ class HourlyCounts(StreamJob):
 class MessageCounts(StreamJob):
     """Counts each ride message once. Unusable and late messages go to outputs of their own."""
 
+    tables = ("trip_messages",)
+
     def __init__(self, spark: SparkSession, folder: str, late_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self.late_hours = late_hours
@@ -129,14 +131,14 @@ class AreaStats(StreamJob):
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts, with their late rides, after all of ``trips`` has streamed in."""
-    return replay(HourlyCounts(spark, scratch_folder(spark, "stream")), data_dir, ["trips"])
+    return replay(HourlyCounts(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts of valid, timely messages after the whole queue has streamed in."""
-    return replay(MessageCounts(spark, scratch_folder(spark, "stream")), data_dir, ["trip_messages"])
+    return replay(MessageCounts(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def stream_area_stats(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Every area and its stats after all of ``trips`` has streamed in."""
-    return replay(AreaStats(spark, scratch_folder(spark, "stream"), spec), data_dir, ["trips"])
+    return replay(AreaStats(spark, scratch_folder(spark, "stream"), spec), data_dir)

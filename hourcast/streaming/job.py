@@ -35,8 +35,12 @@ class StreamJob(ABC):
 
     After a stop Spark offers the last batch again, with the same id and rows. ``apply`` must
     therefore end in the same outputs however often, and from whatever point, it is repeated.
+
+    Attributes:
+        tables: the standard tables whose streams the job takes, in the order of its arguments.
     """
 
+    tables: Sequence[str] = ("trips",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

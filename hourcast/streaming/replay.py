@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,9 +21,9 @@ BATCHES = 3
 _MIN_FILE_ROWS = 10_000
 
 
-def replay(job: StreamJob, data_dir: str, tables: Sequence[str], batches: int = BATCHES) -> DataFrame:
-    """Stream ``tables`` through a job that takes rows in any order, and return its final result."""
-    streams = together(job.spark, *(partial(_stream_table, job, data_dir, table, batches) for table in tables))
+def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Stream its tables through a job that takes rows in any order, and return its final result."""
+    streams = together(job.spark, *(partial(_stream_table, job, data_dir, table, batches) for table in job.tables))
     job.start(*streams).awaitTermination()
     job.finish()
     return job.result()

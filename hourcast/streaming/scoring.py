@@ -32,6 +32,8 @@ class RequestScores(StreamJob):
     The catalog is read when the job is created, so create it anew for each scheduled run.
     """
 
+    tables = ("scoring_requests",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -81,6 +83,8 @@ class ForecastMatches(StreamJob):
     reduced to hourly counts, and a match is written again whenever its hour's count changes.
     """
 
+    tables = ("scoring_requests", "trips")
+
     def __init__(self, spark: SparkSession, folder: str, bundle: Bundle) -> None:
         super().__init__(spark, folder)
         self.bundle = bundle
@@ -121,6 +125,7 @@ class ForecastMatches(StreamJob):
 class ErrorMonitor(StreamJob):
     """Tracks each area's forecast error over sliding spans of the hours that were forecast."""
 
+    tables = ("forecast_log",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, span: str = "24 hours", slide: str = "6 hours") -> None:
@@ -150,17 +155,15 @@ class ErrorMonitor(StreamJob):
 def stream_score_requests(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The outcome of every request after all of ``scoring_requests`` has streamed in."""
     catalog, transform = ModelCatalog.read(spark, data_dir), saved_transform(spark, data_dir, spec)
-    job = RequestScores(spark, scratch_folder(spark, "stream"), catalog, transform)
-    return replay(job, data_dir, ["scoring_requests"])
+    return replay(RequestScores(spark, scratch_folder(spark, "stream"), catalog, transform), data_dir)
 
 
 def stream_match_actuals(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Each live forecast beside the pickups that followed, after both tables have streamed in."""
     bundle = Bundle(ModelCatalog.read(spark, data_dir).load(), saved_transform(spark, data_dir, spec))
-    job = ForecastMatches(spark, scratch_folder(spark, "stream"), bundle)
-    return replay(job, data_dir, ["scoring_requests", "trips"])
+    return replay(ForecastMatches(spark, scratch_folder(spark, "stream"), bundle), data_dir)
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's error per sliding day after all of ``forecast_log`` has streamed in."""
-    return replay(ErrorMonitor(spark, scratch_folder(spark, "stream")), data_dir, ["forecast_log"])
+    return replay(ErrorMonitor(spark, scratch_folder(spark, "stream")), data_dir)

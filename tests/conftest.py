@@ -37,7 +37,7 @@ def spark():
         .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Chicago")
+        .config("spark.sql.session.timeZone", "America/Denver")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -5,7 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import calendar_fields, date_and_hour
@@ -165,10 +165,10 @@ def test_halves_go_to_the_even_number(spark):
     assert [n for (n,) in halves.select(whole_trips(F.col("x"))).collect()] == [0, 2, 2, 0, -2]
 
 
-def test_transform_is_a_spark_ml_stage_and_takes_repeated_hours(spark, events):
+def test_transform_is_a_spark_ml_stage_and_takes_repeated_hours(spark, events, folder):
     request = ([2, 2, 2, 2, 3, 3], [2] * 6, [12] * 6, [3] * 6, [1] * 6, [8] * 6, [3.0, 6.0, 0.0, 9.0, 3.0, 3.0], 8)
-    fitted = Pipeline(stages=[FeatureScaler(SPEC)]).fit(events)
-    encoded = fitted.transform(spark.createDataFrame([request], SERVING_SCHEMA)).first()
+    Pipeline(stages=[FeatureScaler(SPEC)]).fit(events).save(folder)
+    encoded = PipelineModel.load(folder).transform(spark.createDataFrame([request], SERVING_SCHEMA)).first()
     assert encoded.hour_sin == pytest.approx([0.5] * 4 + [0.707107] * 2, abs=1e-6)
     firsts = [encoded[f"{field}_cos"][0] for field in ("day_of_week", "day_of_month", "week_number", "month")]
     assert firsts == pytest.approx([-0.222521, -0.758758, 0.941844, 0.866025], abs=1e-6)

@@ -206,7 +206,7 @@ def test_online_training_sees_each_closed_window_once(spark, awkward):
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_replay_makes_several_batches_and_copies_only_a_single_file(spark, awkward, table, folder, n_files):
     table("trips").repartition(n_files).write.parquet(f"{folder}/trips.parquet")
-    result = replay(counts.AreaStats(spark, f"{folder}/job"), folder, ["trips"])
+    result = replay(counts.AreaStats(spark, f"{folder}/job"), folder)
     assert_same_rows(result, awkward.query(counts_sql.AREA_STATS))
     assert len(list(Path(folder, "job", "checkpoint", "commits").glob("[0-9]"))) == 3
     assert Path(folder, "job", "inbox").exists() == (n_files == 1)

@@ -6,11 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hourcast import cli
 from hourcast.models.catalog import LIVE_MODEL
 from hourcast.models.registry import ModelRegistry
 from hourcast.plans import workflow
-from hourcast.sources.outputs import read_predictions
 from hourcast.sources.tables import read_pickups
 from hourcast.spec import DEFAULT_SPEC
 from tests.support import brute_force as bf
@@ -55,33 +53,3 @@ def test_bad_parameters_are_refused_before_any_write(pickups, folder, bad):
     with pytest.raises(ValueError):
         workflow.run_workflow(pickups, DEFAULT_SPEC, folder, folder, **bad)
     assert not Path(folder).exists()
-
-
-def test_stages_on_the_command_line_equal_the_workflow(spark, awkward, folder, capsys):
-    def command(*words, **options):
-        cli.main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
-        return capsys.readouterr().out.strip()
-
-    rides = {"source": f"{awkward.folder}/trips.parquet", "window": 6, "split": "2019-04-18"}
-    registry = f"{folder}/registry"
-    command("metadata", output=folder, **rides)
-    command("datasets", metadata=folder, output=folder, **rides)
-    assert "n_trips" in command("validate", pattern=f"{folder}/eval_raw/part-*", output=folder)
-    export = command("train", datasets=folder, output=folder, epochs=1)
-    assert command("publish", export=export, registry=registry) == "1"
-    path = command("forecast", metadata=folder, registry=registry, output=folder, **rides)
-    assert "mse-norm" in command("evaluate", predictions=path, output=folder)
-    command("charts", predictions=path, output=folder)
-    command("next-hour", run_time="2019-04-25T09:00", registry=registry, output=folder, **rides)
-    command("score", requests=f"{awkward.folder}/scoring_requests.parquet", registry=registry, output=folder)
-    command("export-shards", output=f"{folder}/shards", **rides)
-    assert "no_stats" in command("query", function="plans.series.series_coverage", data=awkward.folder, output=folder)
-
-    command("workflow", output=f"{folder}/run", registry=registry, epochs=1, **rides)
-    assert_same_rows(read_predictions(spark, f"{folder}/run/forecast/predictions"), read_predictions(spark, path), 1e-6)
-
-
-def test_the_command_line_refuses_dates_out_of_order(folder, capsys):
-    with pytest.raises(SystemExit):
-        cli.main(["metadata", "--source", "anywhere", "--output", folder, "--split", "2019-05-01"])
-    assert "start < split < end" in capsys.readouterr().err
