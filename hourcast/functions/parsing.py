@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 _AREA = r"[0-9]{1,18}"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _UTC_TIME = _DAY + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] UTC"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_text"
+_CORRUPT = "corrupt"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+}
 
 
 def _if_written_as(text: Column, pattern: str) -> Column:
@@ -38,18 +43,19 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
 
     ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the
     first element of a list whose second element holds the text's own hash: the parser reaches
-    that mark in second place only if the text was one complete value.
+    that mark in second place only if the text was one complete value. It also reads on after a
+    broken field, which only the corrupt-record field reveals.
     """
     mark = F.xxhash64(text).cast("string")
     # The parser would print the integer -0 as "0", which hides its sign from the field checks.
     signed = F.regexp_replace(text, r"(:\s*-0)(?![0-9.eE])", "$1.0")
-    parsed = F.from_json(
-        F.concat(F.lit("["), signed, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]')),
-        ArrayType(StructType([*schema.fields, StructField(_END_MARK, StringType())])),
-        _STANDARD_JSON,
-    )
-    # Binding the list to a lambda variable keeps it to one parse.
-    checked = F.transform(
-        F.array(parsed), lambda values: F.when(F.get(values, 1)[_END_MARK] == mark, F.get(values, 0))
-    )
-    return checked[0]
+    wrapped = F.concat(F.lit('{"values":['), signed, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}'))
+    element = StructType(list(schema)).add(_END_MARK, StringType())
+    wrapper = StructType().add("values", ArrayType(element)).add(_CORRUPT, StringType())
+
+    def only_value(parsed: Column) -> Column:
+        complete = parsed[_CORRUPT].isNull() & (F.get(parsed["values"], 1)[_END_MARK] == mark)
+        return F.when(complete, F.get(parsed["values"], 0))
+
+    # Binding the result to a lambda variable keeps it to one parse.
+    return F.transform(F.array(F.from_json(wrapped, wrapper, _STANDARD_JSON)), only_value)[0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,13 +62,8 @@ class KeyedTable:
         values = wanted.select(*on).distinct()
         if on != self.keys:
             values = lookup_side(values)
-        parts = self._parts()
-        if self._sort_by in on:
-            touched = collect_if_small(wanted.select(self._sort_by).distinct(), _MAX_PUSHED_VALUES)
-            if touched is not None:
-                is_touched = F.col(self._sort_by).isin([value for (value,) in touched])
-                parts = [part.where(is_touched) for part in parts]
-        return self._newest(parts, lambda rows: rows.join(values, on, "left_semi"))
+        may_match = self._shares_sort_value(wanted) if self._sort_by in on else F.lit(True)
+        return self._newest(self._parts(), lambda rows: rows.where(may_match).join(values, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
@@ -104,6 +99,12 @@ class KeyedTable:
         manifest = self._manifest()
         self._commit(manifest["parts"], manifest["notes"] | notes)
 
+    def _shares_sort_value(self, wanted: DataFrame) -> Column:
+        """A filter for the scan. Values travel as text, since date literals would shift before 1583."""
+        column, data_type = F.col(self._sort_by), self.schema[self._sort_by].dataType
+        texts = collect_if_small(wanted.select(column).distinct().select(column.cast("string")), _MAX_PUSHED_VALUES)
+        return F.lit(True) if texts is None else column.isin([F.lit(text).cast(data_type) for (text,) in texts])
+
     def _manifest(self) -> dict:
         return files.read_json(self._spark, f"{self.path}/manifest.json", default={"parts": [], "notes": {}})
 

@@ -23,8 +23,8 @@ FRAMING_BYTES = HEADER_BYTES + CHECKSUM_BYTES
 
 # Field numbers of the three kinds of feature, and protocol-buffer wire types.
 BYTES_LIST, FLOAT_LIST, INT64_LIST = 1, 2, 3
-_VARINT, _FIXED_64, _DELIMITED, _FIXED_32 = 0, 1, 2, 5
-_FIXED_SIZES = {_FIXED_64: 8, _FIXED_32: 4}
+_VARINT, _FIXED_64, _DELIMITED, _GROUP_START, _GROUP_END, _FIXED_32 = range(6)
+_FIXED_SIZES = {_FIXED_64: 8, _GROUP_START: 0, _GROUP_END: 0, _FIXED_32: 4}
 _UNPACKED = {FLOAT_LIST: _FIXED_32, INT64_LIST: _VARINT}
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0x100))
@@ -169,8 +169,8 @@ def _varint_at(message: bytes, start: int) -> tuple[int, int]:
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """The number, wire type and raw value of each field."""
-    end = 0
+    """The number, wire type and raw value of each field. Groups, which an Example never uses, are skipped."""
+    end, open_groups = 0, []
     while end < len(message):
         tag, start = _varint_at(message, end)
         number, wire = divmod(tag, 8)
@@ -183,7 +183,15 @@ def _fields(message: bytes) -> Iterator[tuple[int, int, bytes]]:
         if not number or size is None or start + size > len(message):
             raise MalformedMessage("invalid or unfinished field")
         end = start + size
-        yield number, wire, message[start:end]
+        if wire == _GROUP_START:
+            open_groups.append(number)
+        elif wire == _GROUP_END:
+            if not open_groups or open_groups.pop() != number:
+                raise MalformedMessage("unopened group")
+        elif not open_groups:
+            yield number, wire, message[start:end]
+    if open_groups:
+        raise MalformedMessage("unfinished group")
 
 
 def _nested(message: bytes, wanted: int) -> list[bytes]:
@@ -195,7 +203,7 @@ def feature_entries(payload: bytes) -> list[bytes]:
     return [entry for features in _nested(payload, 1) for entry in _nested(features, 1)]
 
 
-def decode_entry(entry: bytes) -> tuple[bytes, int | None, int, bytes]:
+def decode_entry(entry: bytes) -> tuple[str, int | None, int, bytes]:
     """A feature's name, its kind, how many numbers it holds, and those numbers in packed form."""
     kind, pieces = None, []
     for feature in _nested(entry, 2):
@@ -205,7 +213,11 @@ def decode_entry(entry: bytes) -> tuple[bytes, int | None, int, bytes]:
                 found = [piece for field, form, piece in _fields(values) if field == 1 and form in accepted]
                 kind, pieces = number, (pieces if number == kind else []) + found
 
-    name, packed = [b"", *_nested(entry, 1)][-1], b"".join(pieces)
+    try:
+        name = [b"", *_nested(entry, 1)][-1].decode()
+    except UnicodeDecodeError as error:
+        raise MalformedMessage("invalid feature name") from error
+    packed = b"".join(pieces)
     if kind == FLOAT_LIST and not any(len(piece) % 4 for piece in pieces):
         return name, kind, len(packed) // 4, packed
     if kind == INT64_LIST and not any(map(_BROKEN_VARINT.search, pieces)):

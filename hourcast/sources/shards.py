@@ -114,7 +114,7 @@ def _decode_rows(rows: list[tuple], schema: StructType, window: int) -> pa.Recor
             found = {entry[0]: entry for entry in map(decode_entry, codec.feature_entries(payload))}
         except codec.MalformedMessage:
             return "undecodable"
-        entries = [found.get(name.encode()) for name, _, _ in expected]
+        entries = [found.get(name) for name, _, _ in expected]
         for (name, kind, length), entry in zip(expected, entries):
             if entry is None:
                 return f"{name}:missing"

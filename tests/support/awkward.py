@@ -71,6 +71,9 @@ def _trips(rng):
         ride(NEGATIVE, SPLIT + 2 * DAY, loaded=SPLIT + 2 * DAY + delay)
     for moment in ("1969-12-31 23:30", "2016-01-03 05:00", "2018-12-31 00:00", "2019-03-10 02:30"):
         ride(RETIRED, datetime.fromisoformat(moment), loaded=START + 3 * DAY)
+    for loaded in (START, SPLIT, END):
+        ride(RETIRED, datetime(1582, 10, 10, 12), loaded)
+        ride(RETIRED, datetime.min, loaded)
     ride(BUSY, datetime(2021, 1, 2, 9), loaded=START + DAY)
     ride(BUSY, END - 2 * DAY, loaded=START + DAY)
     ride(TIMELESS, None, loaded=START)

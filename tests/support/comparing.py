@@ -58,7 +58,8 @@ def _in_canonical_order(table):
     for name, values, owners in _table_leaves(table):
         is_float = pa.types.is_floating(values.type)
         if is_float or ("[]" in name and pa.types.is_integer(values.type)):
-            numbers = values.to_numpy(zero_copy_only=False).astype(float)
+            numbers = values.to_numpy(zero_copy_only=False)
+            numbers = (numbers if is_float else numbers % 1_000_003).astype(float)
             place = np.arange(len(owners)) - np.searchsorted(owners, owners)
             weighted = np.nan_to_num(numbers, nan=-7.7, posinf=9.9, neginf=-9.9) * np.sqrt(place + 1)
             digest = np.bincount(owners, weighted, len(table)).round(4)

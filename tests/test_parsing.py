@@ -1,5 +1,7 @@
 """The messages and fleet rows here are made up, and malformed on purpose."""
 
+import json
+import random
 from datetime import datetime
 
 from hourcast.operators.cleaning import parse_fleet_reports, parse_messages
@@ -22,6 +24,7 @@ STATUSES = {
     GOOD[:-1] + ',"fare":01}': "bad_json",
     GOOD[:-1] + ',"note":"a\tb"}': "bad_json",
     GOOD[:-1] + ",}": "bad_json",
+    GOOD.replace('"8"', '"8\n'): "bad_json",
     f'{{"pickup_community_area":8,"pickup_community_area":null,{TIME}}}': "bad_area",
     f'{{"pickup_community_area":-0,{TIME}}}': "bad_area",
     f'{{"pickup_community_area":8e0,{TIME}}}': "bad_area",
@@ -44,6 +47,25 @@ def test_message_statuses(spark):
         assert (row.pickup_community_area, row.trip_start_timestamp) == ride
 
 
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_mutated_messages_are_valid_exactly_when_the_standard_library_says_so(spark):
+    rng, payloads = random.Random(1), []
+    pieces = [*'{}[],:"\\ \t\n-+.e01/\x00é', "", "", "null", "\\u0035"]
+    for _ in range(5000):
+        text = ride_message(rng.choice(["5", 5]), fare=6.75, meter={"flags": [1, None, True]})
+        for place in rng.choices(range(len(text) + 1), k=rng.choice([1, 2])):
+            text = text[:place] + rng.choice(pieces) + text[place + rng.choice([0, 1]) :]
+        payloads.append((text,))
+    parsed = parse_messages(spark.createDataFrame(payloads, "payload string")).collect()
+    assert [row.payload for row in parsed if (row.status != "bad_json") != is_json_object(row.payload)] == []
+
+
 def test_fleet_rows_get_the_first_reason_that_applies(spark):
     rows = [
         (0, "007", "2019-04-02", 23, -1.0),

@@ -45,8 +45,8 @@ def test_examples_agree_with_protobuf(ints, floats):
 
     entries = map(codec.decode_entry, codec.feature_entries(message.SerializeToString()))
     decoded = {name: (count, packed) for name, _, count, packed in entries}
-    assert decoded[b"ints"] == (len(ints), b"".join(map(records.varint, ints)))
-    assert decoded[b"floats"] == (len(floats), np.array(floats, "<f4").tobytes())
+    assert decoded["ints"] == (len(ints), b"".join(map(records.varint, ints)))
+    assert decoded["floats"] == (len(floats), np.array(floats, "<f4").tobytes())
 
 
 @quickly

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,10 @@ from hourcast.operators.windows import raw_windows
 from hourcast.plans import examples
 from hourcast.schema import AREA, ENCODED_SCHEMA, RAW_SCHEMA
 from hourcast.sources import shards
+from hourcast.sources.record_codec import frame
 from hourcast.spec import DEFAULT_SPEC
 from tests.support import records
+from tests.support.awkward import START, raw_lists
 from tests.support.comparing import assert_same_rows
 from tests.support.stopping import failing_once
 
@@ -36,6 +39,19 @@ def test_an_independent_reader_accepts_written_shards(windows, folder):
     assert_same_rows(some, [records.raw_window(payload) for payloads, _ in contents for payload in payloads])
 
 
+def test_mutated_records_are_read_as_the_protobuf_library_reads_them(spark):
+    # The records are made up, and damaged on purpose.
+    rng, payloads = random.Random(1), []
+    for _ in range(1500):
+        features = raw_lists(rng.choice([8, -3]), START, rng) | {AREA: [8], "target": [1.0], "x": [b"extra"]}
+        payload = bytearray(records.example(features, packed=rng.random() < 0.8))
+        payload[rng.randrange(len(payload))] = rng.randrange(256)
+        payloads.append(bytes(payload) + rng.choice([b"", b"", b"\x13\x08\x01\x14", b"\x13", b"\x14", b"\x15abcd"]))
+    archive = spark.createDataFrame([("file", frame(payloads))], "file_path string, content binary")
+    expected = [{"record_index": n, **window} for n, window in enumerate(map(records.raw_window, payloads)) if window]
+    assert_same_rows(shards.conforming_records(shards.scan_shards(archive, 24)).drop("file_path"), expected)
+
+
 def test_a_rerun_leaves_no_stale_shard(spark, windows, folder):
     shards.write_shards(windows.repartition(5), folder, "eval_raw")
     assert shard_names(folder) == [f"eval_raw-{number:05d}-of-00005.tfrecords" for number in range(5)]
