@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.ordering import running_totals
+from hourcast.operators.shapes import no_nulls_sql
 from hourcast.runtime import materialize
-from hourcast.schema import AREA, AREA_STEPS, SERVING_FEATURES
+from hourcast.schema import AREA, AREA_STEPS, COUNTS, SERVING_FEATURES
+
+
+def _summary(name: str, window: int) -> Column:
+    """What the checks need to know of one feature of a request. A scalar is a list of one."""
+    values = f"IF({AREA} IS NULL, NULL, array({AREA}))" if name == AREA else name
+    finite = f"filter({values}, x -> abs(x) < double('inf'))" if name == COUNTS else values
+    has_invalid = f"array_size({finite}) < array_size({values})" if name == COUNTS else f"NOT {no_nulls_sql(values)}"
+    areas = f"array_distinct({values})" if name in (AREA, AREA_STEPS) else "CAST(NULL AS array<bigint>)"
+    return F.expr(
+        f"""struct(
+            '{name}' AS feature, array_size({values}) AS length, {1 if name == AREA else window} AS declared_length,
+            {has_invalid} AS has_invalid, double(array_min({finite})) AS least,
+            double(array_max({finite})) AS greatest, {areas} AS areas)"""
+    )
 
 
 def find_anomalies(requests: DataFrame, schema: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
@@ -16,22 +31,13 @@ def find_anomalies(requests: DataFrame, schema: DataFrame, vocabulary: DataFrame
     Requests are first reduced to the patterns that they show. Only those are compared with the
     vocabulary, so the join sees a busy area once.
     """
-
-    def described(name: str) -> str:
-        values = f"IF({AREA} IS NULL, NULL, array({AREA}))" if name == AREA else name
-        areas = f"array_distinct({values})" if name in (AREA, AREA_STEPS) else "CAST(NULL AS array<bigint>)"
-        return f"'{name}', CAST({values} AS array<double>), {areas}, {1 if name == AREA else window}"
-
-    features = ", ".join(map(described, SERVING_FEATURES))
-    rows = requests.selectExpr(
-        "request_id", f"stack({len(SERVING_FEATURES)}, {features}) AS (feature, list, areas, length)"
-    ).withColumn("finite", F.expr("filter(list, x -> abs(x) < double('inf'))"))
+    rows = requests.select("request_id", F.inline(F.array(*(_summary(name, window) for name in SERVING_FEATURES))))
     tests = {
-        "missing": "list IS NULL",
-        "wrong_length": "array_size(list) != coalesce(fixed_length, length)",
-        "invalid_value": "array_size(finite) < array_size(list)",
-        "below_min": "areas IS NULL AND array_min(finite) < min_value",
-        "above_max": "areas IS NULL AND array_max(finite) > max_value",
+        "missing": "length IS NULL",
+        "wrong_length": "length != coalesce(fixed_length, declared_length)",
+        "invalid_value": "has_invalid",
+        "below_min": "areas IS NULL AND least < min_value",
+        "above_max": "areas IS NULL AND greatest > max_value",
     }
     # The schema has one row per feature.
     patterns = materialize(

@@ -27,13 +27,17 @@ def require_columns(rows: DataFrame, schema: StructType, allow_others: bool = Tr
     return rows
 
 
+def no_nulls_sql(numbers: str) -> str:
+    """SQL for whether a list of numbers has no null element.
+
+    A search that fails is false only in such a list, which spares most rows the slower lambda.
+    """
+    return f"(array_contains({numbers}, -1Y) IS FALSE OR forall({numbers}, x -> x IS NOT NULL))"
+
+
 def has_shape(window: int) -> Column:
     """Whether a window has its area, and ``window`` non-null elements in every list. Never null."""
-    # A search that fails is false only in a list without nulls, which spares most rows the lambda.
-    lists = (
-        f"size({name}) = {window} AND (array_contains({name}, -1Y) IS FALSE OR forall({name}, x -> x IS NOT NULL))"
-        for name in RAW_LISTS
-    )
+    lists = (f"size({name}) = {window} AND {no_nulls_sql(name)}" for name in RAW_LISTS)
     return F.expr(f"({AREA} IS NOT NULL AND {' AND '.join(lists)}) IS TRUE")
 
 

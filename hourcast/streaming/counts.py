@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hourcast.functions.clock import area_hour, hours_interval
 from hourcast.operators.cleaning import OK, parse_messages
 from hourcast.operators.counts import count_hourly, count_hourly_with_vocabulary, sum_counts, training_stats
-from hourcast.operators.series import cells_aggregate
-from hourcast.runtime import scratch_folder, together
+from hourcast.operators.series import cells_aggregate, pack
+from hourcast.runtime import scratch_folder, spread, together
 from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA
 from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.tables import START_TIME, as_pickups
@@ -113,11 +113,11 @@ class AreaStats(StreamJob):
         if not is_applied(self.areas, batch_id):
             hours = self.spec.hours(TRAIN)
             counts = count_hourly_with_vocabulary(batch, [AREA], hours)
-            with self.staged(counts.groupBy(AREA).agg(cells_aggregate(hours))) as added:
+            with self.staged(pack(counts, [AREA], hours)) as added:
                 self.areas.merge(added, self._refit, batch=batch_id)
 
     def _refit(self, panels: DataFrame) -> DataFrame:
-        counts = sum_counts(panels.repartition(AREA).select(AREA, F.inline_outer("cells")), [AREA])
+        counts = sum_counts(spread(panels, AREA).select(AREA, F.inline_outer("cells")), [AREA])
         return counts.groupBy(AREA).agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("n_trips"),
             F.count("n").alias("n_hours"),

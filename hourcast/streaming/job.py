@@ -21,12 +21,14 @@ STREAM_SCHEMAS = TABLE_SCHEMAS | {
     "trips": f"trip_id bigint, {PICKUP_AREA} bigint, {START_TIME} timestamp_ntz, loaded_at timestamp_ntz"
 }
 
-# No row is ever too late for these jobs, so their state cannot expire. It belongs on disk.
+# No row is ever too late for these jobs, so their state cannot expire. It belongs on disk,
+# where counting its rows for the progress report would cost a read with every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
