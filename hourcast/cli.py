@@ -202,6 +202,7 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, named after its function and described by its docstring."""
     parser = argparse.ArgumentParser(prog="hourcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -234,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Check the arguments, and only then start Spark and run the command."""
     parser = build_parser()
     args = parser.parse_args(argv)
     try:

@@ -28,6 +28,7 @@ def clock_literal(moment: date | datetime) -> Column:
 
 
 def slot_of_hour(day: Column, hour: Column) -> Column:
+    """The slot of an hour, 0 to 23, of a date."""
     return F.unix_date(day).cast("long") * HOURS_PER_DAY + hour
 
 
@@ -37,6 +38,7 @@ def slot_of(timestamp: Column) -> Column:
 
 
 def hours_interval(hours: int) -> Column:
+    """A constant interval that can be added to a timestamp."""
     return F.expr(f"INTERVAL '{hours}' HOUR")
 
 
@@ -46,6 +48,7 @@ def start_of(slot: Column) -> Column:
 
 
 def within(slot: Column, hours: Hours) -> Column:
+    """Whether ``slot`` lies in the half-open range."""
     return (slot >= hours.first) & (slot < hours.end)
 
 

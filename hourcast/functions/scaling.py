@@ -34,6 +34,7 @@ def cyclic_lists(periods: Mapping[str, float] = PERIODS) -> dict[str, Column]:
 
 
 def normalize(count: Column) -> Column:
+    """A count as a z-score, in double precision."""
     return (count.cast("double") - F.col("mean")) / F.col("std")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ FORECAST_VALUES = ("target", "prediction_norm", "prediction", "target_norm")
 
 
 class Forecaster(ABC):
+    """Anything that forecasts the next count of a series from the counts before it."""
+
     @abstractmethod
     def forecast(self, series: DataFrame, window: int, drop_last: bool = True) -> DataFrame:
         """Forecast each step of ``series`` from the ``window`` steps before it.
@@ -30,10 +32,10 @@ class Forecaster(ABC):
         return self
 
 
-def forecast_targets(series: DataFrame, window: int, drop_last: bool) -> DataFrame:
+def forecast_targets(series: DataFrame, window: int, drop_last: bool, lists: Sequence[str] = ()) -> DataFrame:
     """One row per hour to forecast, with its actual count in both units."""
     target = step_after("counts", window)
-    return explode_targets(series, window, drop_last).withColumns(
+    return explode_targets(series, window, drop_last, lists).withColumns(
         {"target": target, "target_norm": normalize(target)}
     )
 
@@ -42,7 +44,7 @@ def forecasts_from_scores(scored: DataFrame, window: int, drop_last: bool) -> Da
     """The result of ``Forecaster.forecast`` for series that have normalised ``scores``."""
     score = F.expr("scores[offset]")
     return (
-        forecast_targets(scored, window, drop_last)
+        forecast_targets(scored, window, drop_last, ["scores"])
         .withColumns({"prediction_norm": score, "prediction": denormalize(score)})
         .drop("slots", "counts", "scores", "offset")
     )

@@ -14,6 +14,8 @@ from hourcast.models.base import Forecaster, forecast_targets
 
 
 class Baseline(Forecaster):
+    """A forecaster that is one expression over raw counts, so that exact halves stay exact."""
+
     @abstractmethod
     def trips(self, window: int) -> Column:
         """The unrounded forecast, in trips, of the step after the window at ``offset``."""

@@ -17,6 +17,8 @@ from hourcast.sources import files
 
 @dataclass(frozen=True)
 class Bundle(Forecaster):
+    """Scores raw windows, so that callers need not know how the model wants them encoded."""
+
     model: LearnedModel
     transform: FeatureTransform
 

@@ -25,6 +25,8 @@ MAX_VERSIONS = 4096
 
 @dataclass(frozen=True, eq=False)
 class Version:
+    """One row of the catalog, with its weight lists joined into the network's flat vector."""
+
     version_id: int
     model_name: str
     created_at: datetime

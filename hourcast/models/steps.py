@@ -25,6 +25,7 @@ _STEPS_PER_PIECE = 12_000
 
 
 def embedding_width(weights: np.ndarray) -> int:
+    """How many of the network's inputs are left for the area's embedding."""
     return len(network.named_weights(weights)["gru_kernel"]) - len(CHANNELS)
 
 

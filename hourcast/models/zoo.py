@@ -42,6 +42,7 @@ MODEL_KINDS = {
 
 
 def model_kind(name: str) -> ModelKind:
+    """The registered kind of that name; any other name is refused."""
     if name not in MODEL_KINDS:
         raise ValueError(f"unknown model {name!r}; registered models are {sorted(MODEL_KINDS)}")
     return MODEL_KINDS[name]

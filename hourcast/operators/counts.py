@@ -151,6 +151,7 @@ def join_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def has_stats() -> Column:
+    """Whether a row's key has fitted stats; ask before ``default_stats`` fills them in."""
     return F.col("mean").isNotNull()
 
 

@@ -16,10 +16,12 @@ METRIC_FORMAT = "RAW"
 
 
 def error(actual: str = "target", forecast: str = "prediction") -> Column:
+    """The signed error, which is positive for a forecast that is too high."""
     return F.col(forecast).cast("double") - F.col(actual)
 
 
 def squared_error(actual: str = "target", forecast: str = "prediction") -> Column:
+    """The square of ``error``."""
     signed = error(actual, forecast)
     return signed * signed
 

@@ -104,9 +104,7 @@ def gap_lengths(hours: Hours) -> Column:
 
 def skip_steps(series: DataFrame, count: int) -> DataFrame:
     """The series without their first ``count`` steps."""
-    return series.withColumns(
-        {name: F.slice(name, count + 1, F.size(name)) for name in ("slots", "counts")}
-    )
+    return series.withColumns({name: F.slice(name, count + 1, F.size(name)) for name in ("slots", "counts")})
 
 
 def unpack(series: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cut series into windows that are labelled with the following step's count.
 
-Cutting is a generator followed by list slices, all in generated code, with no sort or shuffle.
+Cutting takes only generators and list slices, all in generated code, with no sort or shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from hourcast.functions.clock import calendar_lists, date_and_hour
 from hourcast.schema import AREA, AREA_STEPS, COUNTS, RAW_LISTS, TARGET, feature_field
 
+_WINDOWS_PER_SEGMENT = 128
+
 
 def window_count(window: int, drop_last: bool) -> Column:
     """How many labelled windows a series holds."""
@@ -35,10 +37,22 @@ def with_stored_types(series: DataFrame, lists: Sequence[str]) -> DataFrame:
     return series.withColumns({name: F.col(name).cast(feature_field(name).dataType) for name in lists})
 
 
-def explode_targets(series: DataFrame, window: int, drop_last: bool) -> DataFrame:
-    """One row per labelled window: the ``offset`` of its first step and its target's ``slot``."""
+def explode_targets(series: DataFrame, window: int, drop_last: bool, lists: Sequence[str] = ()) -> DataFrame:
+    """One row per labelled window, with its target's ``slot`` and its ``offset`` in the lists.
+
+    Spark may copy a row's lists into each row that it explodes into. ``slots``, ``counts`` and the
+    other per-step ``lists`` are therefore first cut into short, overlapping segments, which keeps
+    the cost linear for a series of any length.
+    """
+    length = _WINDOWS_PER_SEGMENT + window + drop_last
+    starts = F.sequence(F.lit(1), F.greatest(window_count(window, drop_last), F.lit(1)), F.lit(_WINDOWS_PER_SEGMENT))
+    segments = (
+        series.withColumn("segment_start", F.explode(starts))
+        .withColumns({name: F.expr(f"slice({name}, segment_start, {length})") for name in ("slots", "counts", *lists)})
+        .drop("segment_start")
+    )
     targets = F.slice("slots", window + 1, window_count(window, drop_last))
-    return series.select("*", F.posexplode(targets).alias("offset", "slot"))
+    return segments.select("*", F.posexplode(targets).alias("offset", "slot"))
 
 
 def window_of(name: str, window: int) -> Column:
@@ -62,7 +76,7 @@ def cut_windows(
 
     Rows are identified by the ``keep`` columns, ``target_date`` and ``target_hour``.
     """
-    return explode_targets(series, window, drop_last).select(
+    return explode_targets(series, window, drop_last, [*lists, COUNTS]).select(
         *keep,
         *date_and_hour("target_"),
         *(window_of(name, window) for name in lists),

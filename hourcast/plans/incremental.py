@@ -28,6 +28,7 @@ _LATEST_FORECASTS_SCHEMA = (
 
 
 def loaded_before(moment: date | datetime) -> Column:
+    """Whether a row had arrived before ``moment``."""
     return F.col("loaded_at") < clock_literal(moment)
 
 

@@ -75,6 +75,7 @@ def train_model(
 
 
 def holdout_scores(spark: SparkSession, export: str) -> DataFrame:
+    """The hold-out scores that ``train_and_export`` stored beside an export."""
     return spark.read.parquet(f"{export}/{_SCORES}")
 
 

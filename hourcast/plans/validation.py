@@ -51,6 +51,7 @@ def write_schema(inferred: DataFrame, folder: str) -> None:
 
 
 def read_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The schema that ``write_schema`` saved, with one row per feature."""
     columns = ", ".join(f"{name} {data_type}" for name, data_type in _SAVED_SCHEMA.items())
     return spark.read.json(f"{folder}/schema", schema=columns, mode="FAILFAST")
 

@@ -55,6 +55,7 @@ def write_vocabulary(areas: DataFrame, folder: str, areas_per_line: int = AREAS_
 
 
 def read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per area of the saved vocabulary."""
     lines = spark.read.schema("value string").text(f"{folder}/vocabulary").where(F.trim("value") != "")
     words = lines.select(F.explode(F.split(F.trim("value"), ",")).alias("word"))
     return words.select(F.col("word").cast("long").alias(AREA))
@@ -66,4 +67,5 @@ def write_stats(stats: DataFrame, folder: str, areas_per_line: int = AREAS_PER_L
 
 
 def read_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per area of the saved stats."""
     return stats_from_lines(spark.read.json(f"{folder}/stats", schema=_STATS_FILE_SCHEMA, mode="FAILFAST"))

@@ -113,7 +113,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = files.OwnFolder(self._spark, self.path, "part")
-        rows = rows.to(self.schema)
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(folder.path)
         self._written.append(folder)
         return folder.name

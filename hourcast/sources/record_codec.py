@@ -71,6 +71,7 @@ def crc32c(messages: Sequence[bytes]) -> np.ndarray:
 
 
 def checksums(messages: Sequence[bytes]) -> list[bytes]:
+    """The masked CRC-32C of each message, as it is stored in a record."""
     crc = crc32c(messages)
     masked = (((crc >> 15) | (crc << 17)) + np.uint32(_MASK_DELTA)).astype("<u4").tobytes()
     return [masked[start : start + CHECKSUM_BYTES] for start in range(0, len(masked), CHECKSUM_BYTES)]
@@ -78,6 +79,7 @@ def checksums(messages: Sequence[bytes]) -> list[bytes]:
 
 @lru_cache(maxsize=4096)
 def record_header(length: int) -> bytes:
+    """What precedes a payload of ``length`` bytes: that length and its checksum."""
     encoded = length.to_bytes(8, "little")
     return encoded + checksums([encoded])[0]
 
@@ -119,6 +121,7 @@ def pack_varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
 
 
 def unpack_varints(packed: bytes) -> np.ndarray:
+    """The 64-bit integers in consecutive, complete varints."""
     digits = np.frombuffer(packed, np.uint8)
     sizes = np.diff(np.flatnonzero(digits < 0x80), prepend=-1)
     starts = np.cumsum(sizes) - sizes

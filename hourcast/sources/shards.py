@@ -30,6 +30,7 @@ _SCAN_SCHEMA = "file_path string, record_index bigint, n_bytes bigint, outcome s
 
 
 def shard_pattern(dataset: str) -> str:
+    """The file-name pattern of a dataset's finished shards."""
     return f"{dataset}-*.tfrecords"
 
 
@@ -66,6 +67,7 @@ def scan_shards(shards: DataFrame, window: int, schema: StructType = RAW_SCHEMA)
 
 
 def conforming_records(scanned: DataFrame) -> DataFrame:
+    """The usable records among the rows of ``scan_shards``."""
     return scanned.where(F.col("outcome") == CONFORMING).drop("n_bytes", "outcome")
 
 

@@ -138,7 +138,7 @@ class TrainingWindows(HourCloser):
         self.windows = BatchLog(spark, f"{folder}/windows", schema)
 
     def emit(self, panel: DataFrame, closed: Hours) -> None:
-        series = newly_closed_series(panel, closed, self.window).withColumnRenamed("counts", COUNTS)
+        series = newly_closed_series(panel, closed, self.window).withColumn(COUNTS, F.col("counts"))
         self.windows.append(cut_windows(series, [COUNTS], self.window, drop_last=False), closed.end)
 
     def result(self) -> DataFrame:

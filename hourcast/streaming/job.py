@@ -110,7 +110,7 @@ class BatchLog:
         self._path = path
         self._schema = schema
 
-    def append(self, rows: DataFrame, batch: int | str) -> None:
+    def append(self, rows: DataFrame, batch: int) -> None:
         rows.write.parquet(f"{self._path}/batch-{batch}", mode="overwrite")
 
     def read(self) -> DataFrame:
@@ -119,8 +119,15 @@ class BatchLog:
 
 
 def is_applied(table: KeyedTable, batch_id: int) -> bool:
-    """Whether ``table`` was last committed with the note ``batch`` at ``batch_id`` or later."""
-    return table.notes.get("batch", -1) >= batch_id
+    """Whether ``table`` was last committed with ``batch_id`` as its note ``batch``.
+
+    Spark repeats only the last batch. An earlier id means that the checkpoint was lost or replaced,
+    and skipping such batches would drop new rows unnoticed.
+    """
+    applied = table.notes.get("batch", -1)
+    if applied > batch_id:
+        raise RuntimeError(f"{table.path} is at batch {applied}, ahead of the stream's checkpoint at {batch_id}")
+    return applied == batch_id
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, **options) -> DataFrame:

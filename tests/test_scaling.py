@@ -113,6 +113,14 @@ def test_stats_and_embeddings_are_not_broadcast_beyond_the_size_threshold(spark,
             assert "Broadcast" not in plan_of(query(spark, awkward.folder))
 
 
+def test_ten_years_of_windows_fit_in_memory_outside_generated_code(spark):
+    steps = "sequence(id, 87599L)"
+    decade = spark.range(1).selectExpr(f"id AS {AREA}", f"{steps} AS slots", f"{steps} AS counts")
+    # A lambda takes the slices out of generated code, so that Spark buffers the exploded rows.
+    rises = raw_windows(decade, 24).selectExpr("aggregate(n_trips, 0D, (sum, n) -> sum + target - n) AS rise", "hour")
+    assert rises.agg(F.sum("rise"), F.count_distinct("hour")).first() == (300 * (87_600 - 25), 24)
+
+
 def test_batching_never_sorts_in_one_task(spark, awkward):
     assert "SinglePartition" not in plan_of(datasets.training_minibatches(spark, awkward.folder))
 

@@ -100,6 +100,14 @@ def test_short_series(spark, steps, windows):
     assert raw_windows(observed, window=3).count() == windows
 
 
+@pytest.mark.parametrize("drop_last", [False, True])
+def test_series_of_every_length_give_each_window_once(spark, drop_last):
+    steps = "sequence(0L, id - 1)"
+    rising = spark.range(1, 270).selectExpr(f"id AS {AREA}", f"{steps} AS slots", f"{steps} AS counts")
+    found = raw_windows(rising, 2, drop_last).select(AREA, COUNTS, "target").collect()
+    assert sorted(found) == [(size, [n - 2, n - 1], n) for size in range(1, 270) for n in range(2, size - drop_last)]
+
+
 def test_zero_fill_of_random_gaps(spark):
     rng, hours = random.Random(3), Hours(-20, 20)
     cells = {key: {slot: rng.randint(1, 9) for slot in rng.sample(range(-25, 25), key)} for key in range(1, 51)}

@@ -212,6 +212,13 @@ def test_replay_makes_several_batches_and_copies_only_a_single_file(spark, awkwa
     assert Path(folder, "job", "inbox").exists() == (n_files == 1)
 
 
+def test_outputs_that_are_ahead_of_the_checkpoint_are_refused(spark, table, folder):
+    counts.AreaStats(spark, folder).areas.annotate(batch=5)
+    feed = Feed(spark, folder, lambda: counts.AreaStats(spark, folder), "trips")
+    with pytest.raises(Exception, match="ahead of the stream's checkpoint"):
+        feed.deliver(table("trips")).catch_up()
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, awkward):
     before = spark.conf.getAll
     counts.stream_hourly_counts(spark, awkward.folder)
