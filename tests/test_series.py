@@ -17,6 +17,7 @@ from hourcast.operators.metrics import summarize_errors
 from hourcast.operators.shapes import require_schema
 from hourcast.operators.windows import cut_windows, raw_windows
 from hourcast.plans.datasets import dataset_sizes
+from hourcast.plans.forecasting import event_series_forecast
 from hourcast.schema import AREA, COUNTS, RAW_SCHEMA, SERVING_SCHEMA
 from hourcast.spec import EVAL, TRAIN, DatasetSpec, Hours, slot_at
 
@@ -93,6 +94,19 @@ def test_forecast_windows_skip_gaps(events):
     assert summarize_errors(forecasts).first() == (2, 6.5, pytest.approx(6.5 / 9))
 
 
+@pytest.mark.parametrize(
+    ("scale", "errors"),
+    [
+        ("sf0.001", (134, 0.231343, 0.115760)),
+        ("sf0.01", (1013, 4.772952, 0.747383)),
+        ("sf0.1", (1075, 55.315349, 1.452080)),
+    ],
+)
+def test_known_errors_of_the_last_value_forecast(spark, data_root, scale, errors):
+    forecasts = event_series_forecast(spark, f"{data_root}/{scale}")
+    assert summarize_errors(forecasts).first() == pytest.approx(errors, abs=1e-6)
+
+
 @pytest.mark.parametrize(("steps", "windows"), [(1, 0), (3, 0), (4, 0), (5, 1)])
 def test_short_series(spark, steps, windows):
     rows = spark.createDataFrame([(1, slot, 1) for slot in range(steps)], COUNTS_SCHEMA)
