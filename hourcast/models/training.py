@@ -2,7 +2,7 @@
 
 Windows are divided into *shards* by area. During a *leg*, every shard makes its own minibatch
 updates, starting from the shared weights; Spark then averages weights and optimiser moments
-(local SGD: Zinkevich et al. 2010, Stich 2019). A leg ends with the epoch or at a checkpoint step.
+(local SGD: Zinkevich et al. 2010, Stich 2019). A leg is an epoch or a part of one, and ends in a checkpoint.
 
 An area's embedding is only ever updated by the shard that holds the area, so embeddings need no
 averaging and stay in a table from leg to leg. Only the few thousand shared weights are fetched.
@@ -42,6 +42,7 @@ class TrainingOptions:
 
     Attributes:
         max_steps: stop after this many steps even if epochs remain.
+        checkpoint_steps: the most steps between two checkpoints; every epoch also ends with one.
         shards: how many shards train side by side; by default it follows data and cluster size.
     """
 
@@ -161,11 +162,7 @@ def _open_checkpoint(windows: DataFrame, options: TrainingOptions, folder: str)
 
 def _next_leg(checkpoint: Checkpoint, options: TrainingOptions, per_epoch: int, last_step: int) -> Leg:
     epoch, first_batch = divmod(checkpoint.step, per_epoch)
-    length = min(
-        per_epoch - first_batch,
-        options.checkpoint_steps - checkpoint.step % options.checkpoint_steps,
-        last_step - checkpoint.step,
-    )
+    length = min(per_epoch - first_batch, options.checkpoint_steps, last_step - checkpoint.step)
     return Leg(
         shared=np.array(checkpoint.shared, np.float32),
         steps_done=checkpoint.step,
