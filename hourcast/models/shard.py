@@ -1,16 +1,19 @@
-"""What one task does during one leg of training: minibatch updates on a single shard."""
+"""What one task does in training: it packs a shard once, and makes minibatch updates on it in every leg."""
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from hourcast.functions.vectors import as_lists, as_matrix, flat_values
+from hourcast.functions.vectors import as_lists, as_matrix
 from hourcast.models.network import DROPOUT, UNITS, Adam, squared_error_gradient
 from hourcast.models.steps import embedding_width
-from hourcast.schema import AREA, CHANNELS, TARGET
+from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, COUNTS, TARGET
+
+PACKED_SCHEMA = "shard int, windows bigint, packed binary"
 
 # A shard reports one row per area, with its embedding, and one row without an area, with the
 # shared weights and the shard's mean loss. `state` holds values and both Adam moments end to end.
@@ -20,6 +23,60 @@ _INITIAL_EMBEDDING_RANGE = 0.05
 _EMBEDDINGS, _ORDER, _DROPOUT = range(3)
 
 
+@dataclass(frozen=True, eq=False)
+class Shard:
+    """A shard's windows, ordered by area and hour however they reached the task.
+
+    Ten of the eleven channels encode the calendar, and are the same in all areas' windows of one
+    hour. Keeping each distinct calendar once makes a shard about a tenth of the size, both in the
+    cache and on its way to Python in every leg.
+
+    Attributes:
+        area_of, calendar_of: each window's place in ``areas`` and in ``calendars``.
+    """
+
+    areas: np.ndarray
+    area_of: np.ndarray
+    calendars: np.ndarray
+    calendar_of: np.ndarray
+    counts: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def of(cls, windows: pa.Table) -> Shard:
+        """From rows with the area, ``slot``, the ``calendar`` channels end to end, counts and target."""
+        order = np.lexsort((windows["slot"].to_numpy(), windows[AREA].to_numpy()))
+        areas, area_of = np.unique(windows[AREA].to_numpy()[order], return_inverse=True)
+        calendars, counts = as_matrix(windows["calendar"]), as_matrix(windows[COUNTS])
+        as_bytes = calendars.view(f"V{calendars[0].nbytes}").ravel()
+        _, firsts, calendar_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+        distinct = calendars[firsts].reshape(len(firsts), -1, counts.shape[1])
+        return cls(areas, area_of, distinct, calendar_of[order], counts[order], windows[TARGET].to_numpy()[order])
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Shard:
+        return cls(**np.load(io.BytesIO(packed)))
+
+    def to_bytes(self) -> bytes:
+        packed = io.BytesIO()
+        np.savez(packed, **vars(self))
+        return packed.getvalue()
+
+    def block(self, rows: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
+        """The network's inputs for some of the windows, given the vector of each of ``areas``."""
+        block = np.empty((self.counts.shape[1], len(CHANNELS) + embeddings.shape[1], len(rows)), np.float32)
+        block[:, : len(CALENDAR_CHANNELS)] = self.calendars[self.calendar_of[rows]].T
+        block[:, CHANNELS.index(COUNTS)] = self.counts[rows].T
+        block[:, len(CHANNELS) :] = embeddings[self.area_of[rows]].T
+        return block
+
+
+def pack_shard(windows: pa.Table) -> pa.Table:
+    """The windows of one ``shard`` as a single row of ``PACKED_SCHEMA``."""
+    packed = Shard.of(windows).to_bytes()
+    return pa.table({"shard": windows["shard"][:1], "windows": [len(windows)], "packed": [packed]})
+
+
 @dataclass(frozen=True, eq=False)
 class Leg:
     """The ``batches`` of one ``epoch`` that every shard trains on before the next averaging."""
@@ -32,34 +89,26 @@ class Leg:
     learning_rate: float
     seed: int
 
-    def run(self, windows: pa.Table, known: pa.Table) -> pa.Table:
-        """Train on a shard's ``windows``, given the embedding rows of the leg before, if any."""
-        shard = windows["shard"][0].as_py()
-        areas, area_of = np.unique(windows[AREA].to_numpy(), return_inverse=True)
-        inputs = flat_values(windows["inputs"]).reshape(len(windows), len(CHANNELS), -1)
-        targets = windows[TARGET].to_numpy()
+    def run(self, packed: pa.Table, known: pa.Table) -> pa.Table:
+        """Train on a ``packed`` shard, given the embedding rows of the leg before, if any."""
+        shard, windows = packed["shard"][0].as_py(), Shard.from_bytes(packed["packed"][0].as_py())
+        areas = windows.areas
         shared, embeddings = Adam(self.shared.copy()), self._embeddings(shard, len(areas), known)
-
-        # Sorting first makes the shuffle independent of the order in which rows reached the task.
-        order = np.lexsort((windows["slot"].to_numpy(), area_of))
-        self._random(_ORDER, shard, self.epoch).shuffle(order)
+        order = self._random(_ORDER, shard, self.epoch).permutation(len(windows.targets))
 
         error, seen = 0.0, 0
         for step, batch in enumerate(self.batches, self.steps_done + 1):
             rows = order[batch * self.batch_size : (batch + 1) * self.batch_size]
             if not len(rows):
                 break
-            vectors = embeddings.values[area_of[rows]].T
-            block = np.empty((inputs.shape[2], len(CHANNELS) + len(vectors), len(rows)), np.float32)
-            block[:, : len(CHANNELS)] = inputs[rows].T
-            block[:, len(CHANNELS) :] = vectors
+            block = windows.block(rows, embeddings.values)
             kept = self._random(_DROPOUT, shard, step).random((UNITS, len(rows))) >= DROPOUT
 
             batch_error, by_weight, by_input = squared_error_gradient(
-                shared.values, block, targets[rows], kept * np.float32(1 / (1 - DROPOUT))
+                shared.values, block, windows.targets[rows], kept * np.float32(1 / (1 - DROPOUT))
             )
             by_embedding = np.zeros_like(embeddings.values)
-            np.add.at(by_embedding, area_of[rows], by_input[len(CHANNELS) :].T)
+            np.add.at(by_embedding, windows.area_of[rows], by_input[len(CHANNELS) :].T)
             shared.update(by_weight / len(rows), step, self.learning_rate)
             embeddings.update(by_embedding / len(rows), step, self.learning_rate)
             error, seen = error + batch_error, seen + len(rows)

@@ -25,9 +25,9 @@ from hourcast.functions.clock import slot_of_hour
 from hourcast.functions.vectors import sum_vectors
 from hourcast.models.network import Adam, initial_weights
 from hourcast.models.recurrent import RecurrentModel
-from hourcast.models.shard import LEG_SCHEMA, Leg
+from hourcast.models.shard import LEG_SCHEMA, PACKED_SCHEMA, Leg, pack_shard
 from hourcast.runtime import cached, ship_package
-from hourcast.schema import AREA, CHANNELS, TARGET
+from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, COUNTS, TARGET
 from hourcast.sources import files
 from hourcast.spec import SPARE_AREAS
 
@@ -102,20 +102,11 @@ def train_recurrent(
     """Train on encoded ``windows``, continuing from the checkpoint in ``folder`` if there is one."""
     spark = windows.sparkSession
     ship_package(spark)
-    examples = windows.select(
-        AREA,
-        slot_of_hour(F.col("target_date"), F.col("target_hour")).alias("slot"),
-        F.concat(*CHANNELS).cast("array<float>").alias("inputs"),
-        F.col(TARGET).cast("float"),
-        # Spark shares one cache among equal plans, and a run must not release that of another.
-        F.hash(F.lit(folder)).alias("run"),
-    )
     checkpoint = _open_checkpoint(windows, options, folder)
-    shard = F.pmod(F.xxhash64(AREA), F.lit(checkpoint.shards)).cast("int")
-    by_shard = examples.withColumn("shard", shard).repartitionById(checkpoint.shards, "shard")
 
-    with cached(by_shard.sortWithinPartitions("shard")) as shards:
-        largest = shards.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
+    # Spark shares one cache among equal plans, and a run must not release that of another.
+    with cached(_pack_shards(windows, checkpoint.shards).withColumn("run", F.lit(folder))) as shards:
+        largest = shards.agg(F.max("windows")).first()[0] or 0
         per_epoch = math.ceil(largest / options.batch_size)
         last_step = min(options.epochs * per_epoch, options.max_steps or math.inf)
         superseded = None
@@ -132,13 +123,27 @@ def train_recurrent(
     return RecurrentModel(checkpoint.shared[0], embeddings), checkpoint
 
 
+def _pack_shards(windows: DataFrame, count: int) -> DataFrame:
+    """One row per shard, each in a partition of its own, so that no leg has to shuffle it."""
+    examples = windows.select(
+        F.pmod(F.xxhash64(AREA), F.lit(count)).cast("int").alias("shard"),
+        AREA,
+        slot_of_hour(F.col("target_date"), F.col("target_hour")).alias("slot"),
+        F.concat(*CALENDAR_CHANNELS).cast("array<float>").alias("calendar"),
+        F.col(COUNTS).cast("array<float>"),
+        F.col(TARGET).cast("float"),
+    )
+    packed = examples.repartitionById(count, "shard").groupBy("shard").applyInArrow(pack_shard, PACKED_SCHEMA)
+    return packed.repartitionById(count, "shard").sortWithinPartitions("shard")
+
+
 def _open_checkpoint(windows: DataFrame, options: TrainingOptions, folder: str) -> Checkpoint:
     """The stored checkpoint, or a fresh one. Files that no checkpoint names are never read."""
     spark = windows.sparkSession
     digest = F.xxhash64(AREA, "target_date", "target_hour", F.round(F.col(TARGET).cast("double"), 3))
     per_area = windows.groupBy(AREA).agg(
         F.count("*").alias("windows"),
-        F.max(F.size(CHANNELS[-1])).alias("window"),
+        F.max(F.size(COUNTS)).alias("window"),
         F.bit_xor(digest).alias("digest"),
     )
     data = per_area.agg(

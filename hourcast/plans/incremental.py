@@ -147,8 +147,8 @@ def merge_forecasts(forecasts: DataFrame, folder: str) -> KeyedTable:
     a run is offered again, or in parts. Both steps can be repeated without effect.
     """
     spark, cell = forecasts.sparkSession, list(CELL_KEY)
-    ledger = KeyedTable(spark, f"{folder}/ledger", f"{CELL_SCHEMA}, run_id bigint", [*cell, "run_id"])
-    table = KeyedTable(spark, f"{folder}/latest", _LATEST_FORECASTS_SCHEMA, cell)
+    ledger = KeyedTable(spark, f"{folder}/ledger", f"{CELL_SCHEMA}, run_id bigint", [*cell, "run_id"], sort_by="date")
+    table = KeyedTable(spark, f"{folder}/latest", _LATEST_FORECASTS_SCHEMA, cell, sort_by="date")
     forecast = ("written_at", "run_id", "target", "prediction")
     offered = materialize(forecasts.where(F.col("prediction").isNotNull()).select(*cell, *forecast).distinct())
 

@@ -22,7 +22,7 @@ from hourcast.operators.metrics import summarize_loss
 from hourcast.operators.series import full_panel, split_series
 from hourcast.plans.datasets import Datasets, dataset_windows, write_datasets
 from hourcast.plans.publishing import publish_versions
-from hourcast.runtime import materialize, scratch_folder, together
+from hourcast.runtime import materialize, scratch_folder, small_report, together
 from hourcast.schema import AREA, TARGET, WINDOW_KEY
 from hourcast.sources import files
 from hourcast.sources.outputs import store
@@ -98,7 +98,7 @@ def fine_tune_default_version(
     model, history = fine_tune(origin.model, series, folder, steps, spec.window, spec.drop_last)
     if history:
         registry.publish(Bundle(model, origin.transform), model_name, versions["result"])
-    return spark.createDataFrame(history, "step bigint, train_loss double, eval_loss double")
+    return small_report(spark, history, "step bigint, train_loss double, eval_loss double")
 
 
 def _stored_datasets(spark: SparkSession, data_dir: str, spec: DatasetSpec, folder: str) -> Datasets:

@@ -21,7 +21,7 @@ from hourcast.operators.features import FeatureTransform
 from hourcast.operators.metrics import squared_error
 from hourcast.operators.series import filled_series, panel_with_stats
 from hourcast.plans.datasets import dataset_windows
-from hourcast.runtime import materialize, no_rows, scratch_folder, together
+from hourcast.runtime import materialize, no_rows, scratch_folder, small_report, together
 from hourcast.schema import AREA
 from hourcast.sources import files
 from hourcast.sources.tables import read_pickups
@@ -76,7 +76,7 @@ def search_grid(
         (str(rate), window, *(result[name] for name in _MEASURES), trial == best)
         for trial, ((window, rate), result) in enumerate(zip(grid, results))
     ]
-    return spark.createDataFrame(rows, _TRIALS_SCHEMA)
+    return small_report(spark, rows, _TRIALS_SCHEMA)
 
 
 def _diverged_last(loss: float) -> float:

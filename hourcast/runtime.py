@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
@@ -13,6 +13,7 @@ from pathlib import Path
 from threading import Lock
 from typing import Any
 
+import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -108,6 +109,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
+def small_report(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few result rows as a table. Sent as Arrow, they need no Python workers to be read."""
+    if not rows:
+        return no_rows(spark, schema)
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=fields.names), fields)
+
+
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All of ``rows`` if there are at most ``limit``, otherwise ``None``."""
     head = rows.take(limit + 1)

@@ -22,7 +22,8 @@ ENCODINGS = tuple(f"{field}_{wave}" for field in CALENDAR for wave in ("sin", "c
 ENCODED_LISTS = (*ENCODINGS, COUNTS, AREA_STEPS)
 
 # What the network reads at each step, before the area's embedding.
-CHANNELS = (*(f"{field}_{wave}" for wave in ("sin", "cos") for field in CALENDAR), COUNTS)
+CALENDAR_CHANNELS = tuple(f"{field}_{wave}" for wave in ("sin", "cos") for field in CALENDAR)
+CHANNELS = (*CALENDAR_CHANNELS, COUNTS)
 
 FLOAT_FEATURES = (COUNTS, TARGET, *ENCODINGS)
 

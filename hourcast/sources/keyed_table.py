@@ -21,7 +21,7 @@ class KeyedTable:
     An upsert writes only its own rows, into a new folder, and then replaces the manifest that
     lists the folders. Until then readers see the previous table, so a stop at any point loses
     nothing. The manifest also carries the writer's ``notes``, such as which input it has applied,
-    which thus change together with the rows. After ``max_parts`` upserts the folders are merged.
+    which thus change together with the rows. Beyond ``max_parts`` folders, the newest are merged.
 
     ``sort_by`` names a key with few values, such as a date. Files are sorted by it, so that lookups
     skip the pages of all other values.
@@ -71,7 +71,7 @@ class KeyedTable:
         parts = [*manifest["parts"], self._write(rows)]
         self._commit(parts, manifest["notes"] | notes)
         if len(parts) > self._max_parts:
-            self.replace(self.read())
+            self._compact(parts)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
@@ -83,22 +83,38 @@ class KeyedTable:
         self.upsert(combine(rows), **notes)
 
     def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table.
+        """Make ``rows`` the whole table."""
+        self._replace_from(0, rows, notes)
 
-        The table being replaced stays on disk for readers in flight. Older folders are removed
-        if this object wrote them.
+    def annotate(self, **notes) -> None:
+        """Change notes and leave the rows as they are."""
+        manifest = self._manifest()
+        self._commit(manifest["parts"], manifest["notes"] | notes)
+
+    def _compact(self, parts: list[str]) -> None:
+        """Merge the newest folders, and an older one only once they add up to half of its size.
+
+        A steady trickle of upserts thus never rewrites a large table, and a row is rewritten only
+        a logarithmic number of times.
+        """
+        sizes = [files.size(self._spark, f"{self.path}/{name}") for name in parts]
+        first = len(parts) - 2
+        while first > 0 and 2 * sum(sizes[first:]) >= sizes[first - 1]:
+            first -= 1
+        self._replace_from(first, self._newest(self._parts()[first:]) if first else self.read(), {})
+
+    def _replace_from(self, first: int, rows: DataFrame, notes: dict) -> None:
+        """Put ``rows`` in place of the folders from number ``first`` on.
+
+        Those stay on disk for readers in flight. Folders that were replaced before are removed if
+        this object wrote them.
         """
         manifest, part = self._manifest(), self._write(rows)
-        self._commit([part], manifest["notes"] | notes)
+        self._commit([*manifest["parts"][:first], part], manifest["notes"] | notes)
         for folder in [own for own in self._written if own.name not in (*manifest["parts"], part)]:
             folder.remove()
             self._written.remove(folder)
 
-    def annotate(self, **notes) -> None:
-        """Change notes and leave the rows as they are."""
-        manifest = self._manifest()
-        self._commit(manifest["parts"], manifest["notes"] | notes)
-
     def _shares_sort_value(self, wanted: DataFrame) -> Column:
         """A filter for the scan. Values travel as text, since date literals would shift before 1583."""
         column, data_type = F.col(self._sort_by), self.schema[self._sort_by].dataType

@@ -89,10 +89,10 @@ def frame(payloads: Sequence[bytes]) -> bytes:
     return b"".join(record_header(len(p)) + p + check for p, check in zip(payloads, checksums(payloads)))
 
 
-def unframe(content: bytes, start: int, limit: int) -> tuple[list[bytes], str | None]:
-    """Up to ``limit`` intact payloads from ``start`` on, and the fault that follows them, if any."""
-    payloads, stored, fault = [], [], None
-    while start < len(content) and len(payloads) < limit and fault is None:
+def unframe(content: bytes) -> tuple[list[bytes], str | None]:
+    """The intact payloads that ``content`` begins with, and the fault that follows them, if any."""
+    payloads, stored, start, fault = [], [], 0, None
+    while start < len(content) and fault is None:
         header = content[start : start + HEADER_BYTES]
         length = int.from_bytes(header[:8], "little")
         end = start + HEADER_BYTES + length

@@ -1,12 +1,18 @@
-"""Reading and writing windows as sharded TFRecord files. Files are the unit of parallelism."""
+"""Reading and writing windows as sharded TFRecord files.
+
+An ordinary file is decoded by the task that reads it. A file has no marks at which a second task
+could begin, so an *oversized* one is only checked and cut into records where it is read, and the
+far costlier decoding of its records is spread over the cluster.
+"""
 
 from __future__ import annotations
 
 import itertools
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from hourcast.functions.vectors import flat_values, list_lengths
-from hourcast.runtime import materialize, ship_package, widen
+from hourcast.runtime import materialize, ship_package, spread, widen
 from hourcast.schema import RAW_SCHEMA
 from hourcast.sources import files
 from hourcast.sources import record_codec as codec
@@ -24,9 +30,23 @@ from hourcast.sources import record_codec as codec
 SHARD_BYTES = 64 * 1024 * 1024
 CONFORMING = "conforming"
 
+# The sizes above which a file on disk, or one that is a value in a table, is oversized.
+MAX_FILE_BYTES = 4 * SHARD_BYTES
+MAX_VALUE_BYTES = 4 * 1024 * 1024
+
+_READ_BYTES = 128 * 1024
 _RECORDS_PER_BATCH = 4096
 _DRAFTS_PER_FETCH = 10_000
 _SCAN_SCHEMA = "file_path string, record_index bigint, n_bytes bigint, outcome string"
+_RECORD_FIELDS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "record_index": pa.int64(),
+        "n_bytes": pa.int64(),
+        "outcome": pa.string(),
+        "payload": pa.binary(),
+    }
+)
 
 
 def shard_pattern(dataset: str) -> str:
@@ -35,9 +55,16 @@ def shard_pattern(dataset: str) -> str:
 
 
 def read_shard_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_path`` and ``content`` of the non-empty files below ``folder`` whose name matches."""
+    """``file_path`` and ``content`` of the non-empty files below ``folder`` whose name matches.
+
+    An ``oversized`` file comes without content. ``scan_shards`` reads it block by block, so it may
+    be larger than any value that Spark can hold.
+    """
     found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return found.select(F.col("path").alias("file_path"), "content")
+    path, fits = F.col("path").alias("file_path"), F.col("length") <= MAX_FILE_BYTES
+    loaded = found.where(fits).select(path, "content", F.lit(False).alias("oversized"))
+    listed = found.where(~fits).select(path, F.lit(True).alias("oversized"))
+    return loaded.unionByName(listed, allowMissingColumns=True)
 
 
 def matching_files(shards: DataFrame, pattern: str) -> DataFrame:
@@ -55,15 +82,16 @@ def scan_shards(shards: DataFrame, window: int, schema: StructType = RAW_SCHEMA)
     whose outcome is ``ok``, ``empty``, ``truncated`` or ``corrupt``.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = (pair for batch in batches for pair in zip(batch["file_path"], batch["content"]))
-        records = (row for path, content in contents for row in _file_rows(path.as_py(), content.as_py()))
-        while chunk := list(itertools.islice(records, _RECORDS_PER_BATCH)):
-            yield _decode_rows(chunk, schema, window)
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_decode_records(batch, schema, window) for batch in batches if len(batch))
 
     ship_package(shards.sparkSession)
     result = StructType([*StructType.fromDDL(_SCAN_SCHEMA), *schema])
-    return widen(shards.select("file_path", "content"), "file_path").mapInArrow(scan, result)
+    oversized = F.col("oversized") if "oversized" in shards.columns else F.length("content") > MAX_VALUE_BYTES
+    ordinary, large = (shards.where(kind).select("file_path", "content") for kind in (~oversized, oversized))
+    in_place = widen(ordinary, "file_path").mapInArrow(lambda batches: decode(_cut_records(batches)), result)
+    records = large.mapInArrow(_cut_records, f"{_SCAN_SCHEMA}, payload binary")
+    return in_place.unionByName(spread(records, "file_path", "record_index").mapInArrow(decode, result))
 
 
 def conforming_records(scanned: DataFrame) -> DataFrame:
@@ -89,19 +117,32 @@ def file_summaries(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _file_rows(path: str, content: bytes) -> Iterator[tuple[str, int | None, int, bytes | str]]:
-    """Path, index, size and payload of each intact record; then the closing row with its status."""
-    start, index, fault = 0, 0, None
-    while start < len(content) and fault is None:
-        payloads, fault = codec.unframe(content, start, _RECORDS_PER_BATCH)
-        for payload in payloads:
-            size = len(payload) + codec.FRAMING_BYTES
-            yield path, index, size, payload
-            start, index = start + size, index + 1
-    yield path, None, len(content) - start, fault or ("ok" if content else "empty")
-
-
-def _decode_rows(rows: list[tuple], schema: StructType, window: int) -> pa.RecordBatch:
+def _cut_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of files as batches of their still encoded records."""
+    contents = (pair for batch in batches for pair in zip(batch["file_path"], batch["content"]))
+    records = (row for path, content in contents for row in _file_rows(path.as_py(), content.as_py()))
+    while rows := list(itertools.islice(records, _RECORDS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=_RECORD_FIELDS)
+
+
+def _file_rows(path: str, content: bytes | None) -> Iterator[tuple]:
+    """The ``_RECORD_FIELDS`` of each intact record; then the closing row with the file's status."""
+    with _open(path) if content is None else pa.BufferReader(content) as stream:
+        size, start, index, fault, wanted = stream.size(), 0, 0, None, _READ_BYTES
+        while start < size and fault is None:
+            payloads, fault = codec.unframe(stream.read_at(min(wanted, size - start), start))
+            if fault == "truncated" and start + wanted < size:
+                # Only the block has ended. It must grow if it did not hold a single record.
+                fault, wanted = None, _READ_BYTES if payloads else 2 * wanted
+            for payload in payloads:
+                n_bytes = len(payload) + codec.FRAMING_BYTES
+                yield path, index, n_bytes, None, payload
+                start, index = start + n_bytes, index + 1
+    yield path, None, size - start, fault or ("ok" if size else "empty"), None
+
+
+def _decode_records(records: pa.RecordBatch, schema: StructType, window: int) -> pa.RecordBatch:
+    """Replace each record's payload by its outcome and, if it conforms, its features."""
     expected = []
     for field in schema:
         is_list = isinstance(field.dataType, ArrayType)
@@ -127,14 +168,10 @@ def _decode_rows(rows: list[tuple], schema: StructType, window: int) -> pa.Recor
         accepted.append([entry[3] for entry in entries])
         return CONFORMING
 
-    paths, indexes, sizes, contents = zip(*rows)
-    outcomes = [content if index is None else classify(content) for index, content in zip(indexes, contents)]
-    columns = {
-        "file_path": pa.array(paths, pa.string()),
-        "record_index": pa.array(indexes, pa.int64()),
-        "n_bytes": pa.array(sizes, pa.int64()),
-        "outcome": pa.array(outcomes, pa.string()),
-    }
+    statuses, payloads = (records[name].to_pylist() for name in ("outcome", "payload"))
+    outcomes = [status or classify(payload) for status, payload in zip(statuses, payloads)]
+    columns = {name: records[name] for name in ("file_path", "record_index", "n_bytes")}
+    columns["outcome"] = pa.array(outcomes, pa.string())
     conforms = np.array([outcome == CONFORMING for outcome in outcomes])
     places = pa.array(np.cumsum(conforms) - 1, mask=~conforms)
     for position, (name, kind, length) in enumerate(expected):
@@ -198,9 +235,18 @@ def _encode_batch(batch: pa.RecordBatch) -> bytes:
     return codec.frame(codec.encode_examples(features))
 
 
-def _create(uri: str) -> pa.NativeFile:
-    """Open a Hadoop-style URI for writing from a Python worker."""
+def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path by which a Python worker reaches a Hadoop-style URI."""
     if uri.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem().open_output_stream(uri.removeprefix("file:"))
-    file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+        return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe="/:@"))
+
+
+def _open(uri: str) -> pa.NativeFile:
+    file_system, path = _locate(uri)
+    return file_system.open_input_file(path)
+
+
+def _create(uri: str) -> pa.NativeFile:
+    file_system, path = _locate(uri)
     return file_system.open_output_stream(path)

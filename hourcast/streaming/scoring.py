@@ -11,7 +11,7 @@ from hourcast.models.bundle import Bundle
 from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
 from hourcast.models.recurrent import VERSION
 from hourcast.operators.cleaning import OK
-from hourcast.operators.counts import has_stats, slotted, sum_counts
+from hourcast.operators.counts import count_hourly, has_stats
 from hourcast.operators.features import FeatureTransform, encode
 from hourcast.operators.metrics import error, squared_error
 from hourcast.operators.shapes import is_scorable, rejections, screen
@@ -84,6 +84,7 @@ class ForecastMatches(StreamJob):
     """
 
     tables = ("scoring_requests", "trips")
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, bundle: Bundle) -> None:
         super().__init__(spark, folder)
@@ -95,18 +96,18 @@ class ForecastMatches(StreamJob):
 
     def prepare(self, requests: DataFrame, trips: DataFrame) -> DataFrame:
         accepted = first_deliveries(requests.where(is_scorable(self.bundle.transform.window)), ["request_id"])
-        rides = slotted(as_pickups(trips), [AREA]).select(*self._cell)
+        rides = count_hourly(as_pickups(trips), [AREA])
         return accepted.withColumn("slot", slot_of(F.col("requested_at"))).unionByName(rides, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_ride = F.col("request_id").isNull()
+        is_count = F.col("request_id").isNull()
         with self.staged(batch) as rows:
-            added = rows.where(is_ride).groupBy(*self._cell).agg(F.count("*").alias("n"))
+            changed = rows.where(is_count)
             if not is_applied(self._counts, batch_id):
-                self._counts.merge(added, lambda counts: sum_counts(counts, [AREA]), batch=batch_id)
+                self._counts.upsert(changed, batch=batch_id)
             if not is_applied(self.matches, batch_id):
-                outdated = self.matches.lookup(added, self._cell).drop("actual")
-                with self.staged(self._forecast(rows.where(~is_ride)).unionByName(outdated)) as pending:
+                outdated = self.matches.lookup(changed, self._cell).drop("actual")
+                with self.staged(self._forecast(rows.where(~is_count)).unionByName(outdated)) as pending:
                     matched = pending.join(lookup_side(self._counts.lookup(pending)), self._cell, "left")
                     self.matches.upsert(matched.withColumn("actual", F.coalesce("n", F.lit(0))), batch=batch_id)
 

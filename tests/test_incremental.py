@@ -11,6 +11,7 @@ from hourcast.operators.windows import raw_windows
 from hourcast.plans import incremental, incremental_sql
 from hourcast.plans.incremental import loaded_before
 from hourcast.schema import AREA
+from hourcast.sources import files
 from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.tables import read_table
 from hourcast.spec import DEFAULT_SPEC, TRAIN
@@ -39,6 +40,16 @@ def test_keyed_table_keeps_the_newest_row_through_compactions(spark, folder):
     assert len(list(Path(folder).glob("part-*"))) < 8 and inherited <= data_files(folder)
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, folder):
+    table = KeyedTable(spark, folder, "id bigint, value bigint", ["id"], max_parts=3)
+    table.upsert(spark.range(100_000).withColumn("value", F.xxhash64("id")))
+    large, size = data_files(folder), files.size(spark, folder)
+    for number in range(8):
+        table.upsert(spark.range(number, 8, numPartitions=1).withColumn("value", F.lit(number)))
+    assert large <= data_files(folder) and files.size(spark, folder) < 1.05 * size
+    assert_same_rows(table.read(), spark.range(100_000).selectExpr("id", "IF(id < 8, id, xxhash64(id)) AS value"))
+
+
 @pytest.mark.parametrize(("wanted", "pushed"), [(3, True), (500, False)])
 def test_lookups_push_a_few_sorted_values_to_the_scan(spark, folder, wanted, pushed):
     table = KeyedTable(spark, folder, "id bigint", ["id"], sort_by="id")

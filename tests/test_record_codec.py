@@ -66,5 +66,5 @@ def test_every_cut_and_every_flipped_byte_is_found():
     for place in range(1, len(content)):
         flipped = content[:place] + bytes([content[place] ^ 1]) + content[place + 1 :]
         for damaged in (content[:place], flipped):
-            found, fault = codec.unframe(damaged, 0, limit=10)
+            found, fault = codec.unframe(damaged)
             assert (found, fault or "ok") == records.read_file(damaged)

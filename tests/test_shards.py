@@ -10,10 +10,12 @@ from hourcast.plans import examples
 from hourcast.schema import AREA, ENCODED_SCHEMA, RAW_SCHEMA
 from hourcast.sources import shards
 from hourcast.sources.record_codec import frame
+from hourcast.sources.tables import read_table
 from hourcast.spec import DEFAULT_SPEC
 from tests.support import records
 from tests.support.awkward import START, raw_lists
 from tests.support.comparing import assert_same_rows
+from tests.support.plans import plan_of
 from tests.support.stopping import failing_once
 
 
@@ -52,6 +54,43 @@ def test_mutated_records_are_read_as_the_protobuf_library_reads_them(spark):
     assert_same_rows(shards.conforming_records(shards.scan_shards(archive, 24)).drop("file_path"), expected)
 
 
+def test_oversized_values_give_the_same_rows(spark, awkward, monkeypatch):
+    archive = read_table(spark, awkward.folder, "example_shards")
+    expected = shards.scan_shards(archive, 24)
+    monkeypatch.setattr(shards, "MAX_VALUE_BYTES", 20)
+    assert_same_rows(shards.scan_shards(archive, 24), expected)
+
+
+@pytest.mark.parametrize("status", ["ok", "truncated", "corrupt"])
+def test_an_oversized_file_is_read_in_blocks_and_decoded_by_all_tasks(spark, folder, monkeypatch, status):
+    # The records are made up, and damaged on purpose. One is longer than two blocks.
+    rng = random.Random(2)
+    features = [raw_lists(8, START, rng) | {AREA: [8], "target": [float(n)]} for n in range(800)]
+    features[5]["x"] = [bytes(300_000)]
+    content = bytearray(frame([records.example(window) for window in features]))
+    if status == "truncated":
+        del content[-7:]
+    if status == "corrupt":
+        content[-100_000] ^= 1
+    Path(folder).mkdir()
+    Path(folder, "100% of it.tfrecords").write_bytes(content)
+    monkeypatch.setattr(shards, "MAX_FILE_BYTES", 1000)
+
+    scanned = shards.scan_shards(shards.read_shard_files(spark, folder), 24)
+    payloads, expected_status = records.read_file(bytes(content))
+    summary = shards.file_summaries(scanned).first()
+    assert summary.status == expected_status == status
+    assert summary.intact_bytes + summary.lost_bytes == len(content)
+    expected = [{"record_index": n, **records.raw_window(payload)} for n, payload in enumerate(payloads)]
+    assert_same_rows(shards.conforming_records(scanned).drop("file_path"), expected)
+    assert scanned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(payloads) / 5
+
+
+def test_a_folder_of_shards_is_read_only_once(spark, awkward):
+    plan = plan_of(shards.scan_shards(shards.read_shard_files(spark, awkward.folder), 24))
+    assert plan.count("content:binary") == 1
+
+
 def test_a_rerun_leaves_no_stale_shard(spark, windows, folder):
     shards.write_shards(windows.repartition(5), folder, "eval_raw")
     assert shard_names(folder) == [f"eval_raw-{number:05d}-of-00005.tfrecords" for number in range(5)]
