@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -11,11 +12,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.models.bundle import Bundle
-from hourcast.models.catalog import LIVE_MODEL
+from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
 from hourcast.models.recurrent import SCORING_BATCH, RecurrentModel
 from hourcast.models.registry import ModelRegistry
 from hourcast.models.training import TrainingOptions
 from hourcast.models.zoo import MODEL_KINDS
+from hourcast.operators.series import holdout_series
 from hourcast.plans import (
     datasets,
     evaluation,
@@ -24,12 +26,15 @@ from hourcast.plans import (
     incremental,
     ingest,
     metadata,
+    promotion,
     serving,
     training,
     validation,
     workflow,
 )
-from hourcast.runtime import SESSION_SETTINGS
+from hourcast.runtime import SESSION_SETTINGS, materialize
+from hourcast.schema import AREA
+from hourcast.sources import shards
 from hourcast.sources.outputs import read_predictions, store
 from hourcast.sources.tables import PICKUP_AREA, START_TIME, as_pickups, read_source
 from hourcast.spec import DEFAULT_SPEC, EVAL, DatasetSpec
@@ -38,6 +43,13 @@ from hourcast.streaming.job import read_inbox
 
 Arguments = argparse.Namespace
 
+_OPTION_TYPES = {
+    "as-of": date.fromisoformat,
+    "before": date.fromisoformat,
+    "run-time": datetime.fromisoformat,
+    "version": int,
+}
+
 
 def _settings(kind: type, args: Arguments):
     """A settings dataclass from the options of the same names."""
@@ -63,6 +75,11 @@ def _export_shards(spark: SparkSession, args: Arguments) -> None:
     examples.export_shards(_pickups(spark, args), args.spec, args.output)
 
 
+def _import_shards(spark: SparkSession, args: Arguments) -> None:
+    """Decode a folder of raw TFRecord shards, and quarantine what is damaged."""
+    examples.import_shards(shards.read_shard_files(spark, args.shards, examples.RAW_SHARDS), args.window, args.output)
+
+
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Profile stored raw windows and infer their schema."""
     validation.validate_dataset(spark, args.pattern, args.output).show(truncate=False)
@@ -78,6 +95,25 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     print(ModelRegistry(spark, args.registry).publish(Bundle.load(spark, args.export), args.name))
 
 
+def _promote(spark: SparkSession, args: Arguments) -> None:
+    """Publish an export only if it beats the default version on the hold-out, and print the decision."""
+    series = materialize(holdout_series(_pickups(spark, args), [AREA], args.spec))
+    candidate, registry = Bundle.load(spark, args.export), ModelRegistry(spark, args.registry)
+    print(promotion.promote_if_better(series, candidate, registry, args.name, min_gain=args.min_gain))
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Make a version that was published earlier the default again."""
+    ModelRegistry(spark, args.registry).set_default(args.name, args.version)
+
+
+def _versions(spark: SparkSession, args: Arguments) -> None:
+    """Print every published version of a model as a line of JSON."""
+    versions = ModelRegistry(spark, args.registry).describe()
+    for version in versions.where(versions.model_name == args.name).orderBy("version_id").toLocalIterator():
+        print(json.dumps(version.asDict()))
+
+
 def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Forecast the hold-out with a model's default version, and print the path of the CSV."""
     pickups, registry = _pickups(spark, args), ModelRegistry(spark, args.registry)
@@ -90,8 +126,8 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
 
 def _next_hour(spark: SparkSession, args: Arguments) -> None:
     """Upsert every area's forecast for the hour of the run time."""
-    model, run_time = ModelRegistry(spark, args.registry).load(args.name).model, datetime.fromisoformat(args.run_time)
-    forecasting.issue_next_hour_forecast(_pickups(spark, args), args.spec, model, run_time, args.output)
+    model = ModelRegistry(spark, args.registry).load(args.name).model
+    forecasting.issue_next_hour_forecast(_pickups(spark, args), args.spec, model, args.run_time, args.output)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
@@ -124,8 +160,18 @@ def _land_messages(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_loads(spark: SparkSession, args: Arguments) -> None:
     """Merge the complete daily loads that are new into a stored table of hourly counts."""
-    complete = incremental.loaded_before(date.fromisoformat(args.before))
-    incremental.merge_loads(_pickups(spark, args).where(complete), args.output)
+    incremental.merge_loads(_pickups(spark, args).where(incremental.loaded_before(args.before)), args.output)
+
+
+def _upsert_trips(spark: SparkSession, args: Arguments) -> None:
+    """Keep one current record per ride, from a Parquet table of deliveries."""
+    incremental.upsert_trips(read_source(spark, args.deliveries), args.output)
+
+
+def _refresh_stats(spark: SparkSession, args: Arguments) -> None:
+    """Store one date's stats, over as many days before it as the training range has."""
+    days = (args.spec.split - args.spec.start).days
+    incremental.write_rolling_stats(_pickups(spark, args), args.as_of, args.as_of, days, args.output)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -139,12 +185,17 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         "windows": lambda: closing.TrainingWindows(spark, folder, spec.hours(), spec.window),
         "errors": lambda: scoring.ErrorMonitor(spark, folder),
         "forecasts": lambda: closing.NextHourForecasts(spark, folder, spec.hours(EVAL), registry.load(args.name)),
+        "scores": lambda: scoring.RequestScores(
+            spark, folder, ModelCatalog.read(spark, args.catalog), registry.load(args.name).transform, args.name
+        ),
         "matches": lambda: scoring.ForecastMatches(spark, folder, registry.load(args.name)),
         "training": lambda: learning.OnlineTraining(spark, folder, spec.hours(EVAL), registry, args.name),
     }[args.job]
     job = make_job()
     streams = (read_inbox(spark, f"{args.inbox}/{table}", table) for table in job.tables)
     job.start(*streams, **({"processingTime": args.every} if args.every else {})).awaitTermination()
+    if args.finish:
+        job.finish()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -184,26 +235,42 @@ def _registry_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--name", default=LIVE_MODEL, help="name of the model in the registry")
 
 
+def _promotion_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--min-gain", type=float, default=0.0, help="share by which the error must fall")
+
+
 def _scoring_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--scoring-batch", type=int, default=SCORING_BATCH)
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True)
-    with_model = ("forecasts", "matches", "training")
+    with_model = ("forecasts", "scores", "matches", "training")
     for name in ("counts", "messages", "stats", "windows", "errors", *with_model):
         job = jobs.add_parser(name)
         job.add_argument("--inbox", required=True)
         job.add_argument("--output", required=True)
-        job.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+        ending = job.add_mutually_exclusive_group()
+        ending.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+        ending.add_argument("--finish", action="store_true", help="no more rows will come: close the open hours too")
         _dataset_options(job)
         if name in with_model:
             _registry_options(job)
+        if name == "scores":
+            job.add_argument("--catalog", required=True, help="folder with model_versions and area_embeddings")
+
+
+def _spark_setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, named after its function and described by its docstring."""
     parser = argparse.ArgumentParser(prog="hourcast", description=__doc__)
+    parser.add_argument("--conf", type=_spark_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, required: Sequence[str], *groups: Callable) -> None:
@@ -211,16 +278,20 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for option in required:
-            options.add_argument(f"--{option}", required=True)
+            options.add_argument(f"--{option}", required=True, type=_OPTION_TYPES.get(option, str))
         for add_options in groups:
             add_options(options)
 
     command(_metadata, ["output"], _ride_options)
     command(_datasets, ["metadata", "output"], _ride_options)
     command(_export_shards, ["output"], _ride_options)
+    command(_import_shards, ["shards", "output"], _dataset_options)
     command(_validate, ["pattern", "output"])
     command(_train, ["datasets", "output"], _training_options)
     command(_publish, ["export"], _registry_options)
+    command(_promote, ["export"], _ride_options, _registry_options, _promotion_options)
+    command(_roll_back, ["version"], _registry_options)
+    command(_versions, [], _registry_options)
     command(_forecast, ["metadata", "output"], _ride_options, _registry_options, _scoring_options)
     command(_next_hour, ["run-time", "output"], _ride_options, _registry_options)
     command(_score, ["requests", "output"], _registry_options)
@@ -229,6 +300,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_workflow, ["output"], _ride_options, _training_options, _registry_options, _scoring_options)
     command(_land_messages, ["messages", "output"])
     command(_merge_loads, ["before", "output"], _ride_options)
+    command(_upsert_trips, ["deliveries", "output"])
+    command(_refresh_stats, ["as-of", "output"], _ride_options)
     command(_stream, [], _stream_options)
     command(_query, ["function", "data", "output"])
     return parser
@@ -243,4 +316,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.options = _settings(TrainingOptions, args) if "epochs" in args else None
     except ValueError as error:
         parser.error(str(error))
-    args.run(SparkSession.builder.appName("hourcast").config(map=SESSION_SETTINGS).getOrCreate(), args)
+    settings = SESSION_SETTINGS | {"spark.ui.enabled": "false"} | dict(args.conf)
+    args.run(SparkSession.builder.appName("hourcast").config(map=settings).getOrCreate(), args)

@@ -42,11 +42,11 @@ class ModelRegistry:
         """
         if version_id is None:
             version_id = self.reserve_id(model_name)
-        index = self._index(model_name)
-        if any(version["version_id"] == version_id for version in index["versions"]):
+        if self.is_published(model_name, version_id):
             return version_id
 
         bundle.save(self._version_folder(model_name, version_id))
+        index = self._index(model_name)
         index["versions"].append(
             {
                 "version_id": version_id,
@@ -59,7 +59,11 @@ class ModelRegistry:
 
     def set_default(self, model_name: str, version_id: int) -> None:
         """Serve an earlier version again."""
-        self._write_index(self._index_with(model_name, version_id), version_id)
+        self._require(model_name, version_id)
+        self._write_index(self._index(model_name), version_id)
+
+    def is_published(self, model_name: str, version_id: int | None) -> bool:
+        return any(version["version_id"] == version_id for version in self._index(model_name)["versions"])
 
     def default_version(self, model_name: str) -> int | None:
         return self._index(model_name)["default_version_id"]
@@ -75,7 +79,7 @@ class ModelRegistry:
         """A named version, or the default one."""
         if version_id is None:
             version_id = self.default_version(model_name)
-        self._index_with(model_name, version_id)
+        self._require(model_name, version_id)
         return Bundle.load(self._spark, self._version_folder(model_name, version_id))
 
     def describe(self) -> DataFrame:
@@ -126,11 +130,9 @@ class ModelRegistry:
         empty = {"model_name": model_name, "default_version_id": None, "reserved_id": 0, "versions": []}
         return files.read_json(self._spark, f"{self._model_folder(model_name)}/index.json", default=empty)
 
-    def _index_with(self, model_name: str, version_id: int | None) -> dict:
-        index = self._index(model_name)
-        if all(version["version_id"] != version_id for version in index["versions"]):
+    def _require(self, model_name: str, version_id: int | None) -> None:
+        if not self.is_published(model_name, version_id):
             raise LookupError(f"model {model_name!r} has no published version {version_id or ''}".rstrip())
-        return index
 
     def _write_index(self, index: dict, default: int) -> None:
         path = f"{self._model_folder(index['model_name'])}/index.json"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,6 +108,27 @@ def worst_areas(forecasts: DataFrame, top: int) -> DataFrame:
     )
 
 
+def with_intervals(forecasts: DataFrame, keys: Sequence[str], first_slot: int, coverage: float) -> DataFrame:
+    """The forecasts from ``first_slot`` on, with a ``low`` and ``high`` count from their key's earlier errors.
+
+    Of n earlier absolute errors, the margin is the one of rank ceil((n + 1) * coverage) (split
+    conformal prediction: Lei et al. 2018). If there are too few, the range is from 0 to null.
+    A group has one row per hour, whatever the key's traffic.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError(f"coverage must lie between 0 and 1, got {coverage}")
+    is_earlier, prediction = F.col("slot") < first_slot, F.col("prediction")
+    per_key = forecasts.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(is_earlier, F.abs(prediction - F.col("target"))))).alias("misses"),
+        F.collect_list(F.when(~is_earlier, F.struct("slot", "target", "prediction"))).alias("issued"),
+    )
+    # In decimal, a product that is a whole number cannot come out just above it.
+    rank = F.ceil((F.size("misses") + 1) * F.lit(Decimal(str(coverage)))).cast("int")
+    issued = per_key.withColumn("margin", F.try_element_at("misses", rank)).select(*keys, "margin", F.inline("issued"))
+    low, high = (F.greatest(prediction + sign * F.col("margin"), F.lit(0)) for sign in (-1, 1))
+    return issued.withColumns({"low": low, "high": F.when(F.col("margin").isNotNull(), high)}).drop("margin")
+
+
 def chart_series(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each area's actual and forecast counts as aligned lists in time order.
 

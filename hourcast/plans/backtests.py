@@ -1,4 +1,4 @@
-"""Backtests that compare models, baselines, split dates and window sizes. Each scans the rides once."""
+"""Backtests that compare models, baselines, split dates, window sizes and horizons. Each scans the rides once."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ from hourcast.operators.series import (
     panel_with_stats,
     skip_steps,
 )
+from hourcast.plans.forecasting import forecast_ahead
 from hourcast.runtime import materialize
 from hourcast.schema import AREA
 from hourcast.sources.tables import DROPOFF_AREA, PICKUP_AREA, read_pickups
@@ -118,6 +119,12 @@ def window_size_sweep(
     return summarize_errors(reduce(DataFrame.unionByName, forecasts), "window_size")
 
 
+def horizon_backtest(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
+    """The live model's error by hours ahead, when each hold-out day is forecast at its beginning."""
+    model, days = ModelCatalog.read(spark, data_dir).load(), (spec.end - spec.split).days
+    return summarize_errors(forecast_ahead(read_pickups(spark, data_dir), spec, model, HOURS_PER_DAY, days), "horizon")
+
+
 def route_series_backtest(
     spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC, window: int = 6
 ) -> DataFrame:

@@ -1,22 +1,31 @@
-"""Forecast jobs: the whole hold-out, the coming hour, and a day ahead."""
+"""Forecast jobs: the whole hold-out, the coming hour, a day ahead, and ranges around forecasts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import area_hour, clock_literal, date_and_hour
-from hourcast.functions.scaling import denormalize
+from hourcast.functions.clock import DATE_SQL, area_hour, clock_literal, date_and_hour
+from hourcast.functions.scaling import denormalize, normalize
 from hourcast.models.base import FORECAST_VALUES, Forecaster, LearnedModel
 from hourcast.models.baselines import LastValue
 from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
 from hourcast.models.recurrent import SCORING_BATCH, RecurrentModel
 from hourcast.models.registry import ModelRegistry
 from hourcast.operators.counts import EVENT_TIME, count_hourly, fit_stats, has_stats, join_stats
-from hourcast.operators.series import filled_series, full_panel, holdout_series, observed_series, pack, panel_with_stats
+from hourcast.operators.metrics import with_intervals
+from hourcast.operators.series import (
+    filled_between,
+    filled_series,
+    full_panel,
+    holdout_series,
+    observed_series,
+    pack,
+    panel_with_stats,
+)
 from hourcast.operators.windows import step_after, window_count
 from hourcast.runtime import materialize, scratch_folder
 from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA
@@ -92,21 +101,48 @@ def issue_next_hour_forecast(
     return table.read()
 
 
-def forecast_ahead(pickups: DataFrame, spec: DatasetSpec, model: RecurrentModel, horizon: int) -> DataFrame:
-    """Forecast the ``horizon`` hours from the split on, feeding each forecast into the next window."""
-    origin = slot_at(spec.split)
-    hours = Hours(origin - spec.window, origin + horizon)
-    series = filled_series(panel_with_stats(pickups, [AREA], spec, hours).where(has_stats()), hours)
+def forecast_ahead(
+    pickups: DataFrame, spec: DatasetSpec, model: RecurrentModel, horizon: int, days: int = 1
+) -> DataFrame:
+    """Forecast ``horizon`` hours ahead, feeding each forecast into the next window.
+
+    Forecasts start at midnight on each ``origin``: the first ``days`` dates from the split on.
+    """
+    if horizon < 1 or days < 1:
+        raise ValueError("horizon and days must be at least 1")
+    first, last = slot_at(spec.split), slot_at(spec.split + timedelta(days=days - 1))
+    panel = panel_with_stats(pickups, [AREA], spec, Hours(first - spec.window, last + horizon)).where(has_stats())
+    origins = panel.withColumn("slot", F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(HOURS_PER_DAY))))
+    bounds = {"first_slot": F.col("slot") - spec.window, "end_slot": F.col("slot") + horizon}
+    series = filled_between(origins.withColumns(bounds), *bounds)
     steps = model.roll_forward(series, spec.window).select("*", F.posexplode("scores").alias("offset", "score"))
+    target = step_after("counts", spec.window)
     return steps.select(
+        F.expr(DATE_SQL).alias("origin"),
         F.col(AREA).alias("community_area"),
         (F.col("offset") + 1).cast("long").alias("horizon"),
         F.col("score").alias("prediction_norm"),
         denormalize(F.col("score")).alias("prediction"),
-        step_after("counts", spec.window).alias("target"),
+        target.alias("target"),
+        normalize(target).alias("target_norm"),
     )
 
 
+def forecast_with_intervals(
+    pickups: DataFrame, spec: DatasetSpec, model: Forecaster, coverage: float, calibration_days: int
+) -> DataFrame:
+    """Forecast the hold-out with a range that should hold the real count in ``coverage`` of the hours.
+
+    The first ``calibration_days`` of the hold-out only serve to measure each area's errors. They
+    cannot be training hours, on which a model's errors are too small.
+    """
+    issued = Hours.between(spec.split + timedelta(days=calibration_days), spec.end)
+    hours = spec.hours(EVAL).widened(before=spec.window)
+    series = filled_series(panel_with_stats(pickups, [AREA], spec, hours).where(has_stats()), hours)
+    ranged = with_intervals(model.forecast(series, spec.window, drop_last=False), [AREA], issued.first, coverage)
+    return ranged.select(*area_hour(), "target", "prediction", "low", "high")
+
+
 def forecast_events(
     events: DataFrame, keys: Sequence[str], time: str, forecaster: Forecaster, spec: DatasetSpec, folder: str
 ) -> DataFrame:
@@ -139,7 +175,15 @@ def next_hour_forecast(spark: SparkSession, data_dir: str, spec: DatasetSpec = D
 def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The live model's forecast of the whole first hold-out day, made at its beginning."""
     model = ModelCatalog.read(spark, data_dir).load()
-    return forecast_ahead(read_pickups(spark, data_dir), spec, model, HOURS_PER_DAY)
+    return forecast_ahead(read_pickups(spark, data_dir), spec, model, HOURS_PER_DAY).drop("origin", "target_norm")
+
+
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC, coverage: float = 0.9
+) -> DataFrame:
+    """The live model's forecasts of the second half of the hold-out, with ranges learned on the first."""
+    model, half = ModelCatalog.read(spark, data_dir).load(), (spec.end - spec.split).days // 2
+    return forecast_with_intervals(read_pickups(spark, data_dir), spec, model, coverage, half)
 
 
 def event_series_forecast(spark: SparkSession, data_dir: str, spec: DatasetSpec = EVENTS_SPEC) -> DataFrame:

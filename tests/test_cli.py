@@ -1,3 +1,4 @@
+import json
 import shutil
 from pathlib import Path
 
@@ -6,7 +7,8 @@ import pytest
 from hourcast import cli
 from hourcast.plans import incremental, incremental_sql, ingest, ingest_sql
 from hourcast.sources.outputs import read_predictions
-from hourcast.streaming import counts, counts_sql
+from hourcast.spec import DEFAULT_SPEC
+from hourcast.streaming import closing, closing_sql, counts, counts_sql
 from tests.support.comparing import assert_same_rows
 
 
@@ -35,12 +37,23 @@ def test_single_stages_equal_the_workflow(spark, awkward, folder, command):
     command("next-hour", run_time="2019-04-25T09:00", registry=registry, output=folder, **rides)
     command("score", requests=f"{awkward.folder}/scoring_requests.parquet", registry=registry, output=folder)
     command("export-shards", output=f"{folder}/shards", **rides)
+    command("import-shards", shards=f"{folder}/shards", window=6, output=f"{folder}/imported")
+    assert spark.read.parquet(f"{folder}/imported/records").where("outcome = 'conforming'").count() == 9 * (13 * 24 - 7)
     assert "no_stats" in command("query", function="plans.series.series_coverage", data=awkward.folder, output=folder)
 
     command("workflow", output=f"{folder}/run", registry=registry, epochs=1, **rides)
     assert_same_rows(read_predictions(spark, f"{folder}/run/forecast/predictions"), read_predictions(spark, path), 1e-6)
 
 
+def test_registry_commands(awkward, bundle, registry, folder, command):
+    served = {"export": bundle.export(folder), "registry": registry.root}
+    assert "promoted=False" in command("promote", source=f"{awkward.folder}/trips.parquet", **served)
+    newer = int(command("publish", **served))
+    command("roll-back", version=1, registry=registry.root)
+    listed = map(json.loads, command("versions", registry=registry.root).splitlines())
+    assert [(version["version_id"], version["is_default"]) for version in listed] == [(1, True), (newer, False)]
+
+
 def test_the_command_line_refuses_dates_out_of_order(folder, capsys):
     with pytest.raises(SystemExit):
         cli.main(["metadata", "--source", "anywhere", "--output", folder, "--split", "2019-05-01"])
@@ -54,6 +67,11 @@ def test_maintenance_commands(spark, awkward, pickups, folder, command):
         command("merge-loads", source=f"{awkward.folder}/trips.parquet", before=before, output=folder)
     table = incremental.merge_loads(pickups.limit(0), folder)
     assert_same_rows(table.read(), awkward.query(incremental_sql.COUNTS_BY_LOAD))
+    command("upsert-trips", deliveries=f"{awkward.folder}/trips.parquet", output=folder)
+    assert spark.read.parquet(f"{folder}/trips/part-*").count() == pickups.select("trip_id").distinct().count()
+    command("refresh-stats", source=f"{awkward.folder}/trips.parquet", as_of="2019-04-23", output=folder)
+    expected = awkward.query(f"SELECT * FROM ({incremental_sql.ROLLING_STATS}) WHERE as_of = '2019-04-23'")
+    assert_same_rows(spark.read.parquet(f"{folder}/area_stats").select(*expected.column_names), expected)
 
 
 def test_stream_commands(spark, awkward, registry, tmp_path, command):
@@ -63,9 +81,14 @@ def test_stream_commands(spark, awkward, registry, tmp_path, command):
         command("stream", job, inbox=tmp_path / "inbox", output=tmp_path / job)
     for job in ("forecasts", "matches", "training"):
         command("stream", job, inbox=tmp_path / "inbox", output=tmp_path / job, registry=registry.root)
-    assert len(list(tmp_path.glob("*/checkpoint"))) == 8
+    models = {"registry": registry.root, "catalog": awkward.folder}
+    command("stream", "scores", inbox=tmp_path / "inbox", output=tmp_path / "scores", **models)
+    assert len(list(tmp_path.glob("*/checkpoint"))) == 9
 
     shutil.copyfile(Path(awkward.folder, "trips.parquet"), tmp_path / "inbox" / "trips" / "first.parquet")
     command("stream", "counts", inbox=tmp_path / "inbox", output=tmp_path / "counts")
     stored = counts.HourlyCounts(spark, str(tmp_path / "counts")).result()
     assert_same_rows(stored, awkward.query(counts_sql.COUNTS_WITH_LATE_RIDES))
+    command("stream", "windows", "--finish", inbox=tmp_path / "inbox", output=tmp_path / "windows")
+    emitted = closing.TrainingWindows(spark, str(tmp_path / "windows"), DEFAULT_SPEC.hours(), 24).result()
+    assert_same_rows(emitted, awkward.query(closing_sql.TIMELY_WINDOWS))

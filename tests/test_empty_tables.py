@@ -20,6 +20,7 @@ FIXED_ROWS = {
     "mse_norm": 1,
     "nan_audit": 11,
     "pack_stats": 1,
+    "promote_better_version": 2,
     "publish_model_versions": 6,
 }
 

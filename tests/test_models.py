@@ -1,4 +1,4 @@
-"""Scoring paths and the registry."""
+"""Scoring paths, the registry and the gate in front of it."""
 
 import numpy as np
 import pytest
@@ -9,9 +9,12 @@ from hourcast.models import recurrent
 from hourcast.models.bundle import Bundle
 from hourcast.models.catalog import LIVE_MODEL
 from hourcast.models.linear import LinearModel
-from hourcast.operators.series import grid_series
+from hourcast.operators.features import FeatureTransform
+from hourcast.operators.metrics import with_intervals
+from hourcast.operators.series import grid_series, holdout_series
 from hourcast.operators.shapes import is_scorable
 from hourcast.operators.windows import raw_windows
+from hourcast.plans.promotion import promote_if_better
 from hourcast.schema import AREA, WINDOW_KEY
 from hourcast.sources.tables import read_requests
 from hourcast.spec import DEFAULT_SPEC, EVAL
@@ -75,6 +78,36 @@ def test_a_reserved_id_is_not_given_to_another_publisher(registry, bundle):
     assert registry.load(LIVE_MODEL).model.name == LINEAR.name
 
 
+def constant_model(level, stats, window):
+    return Bundle(LinearModel([level, *[0] * (window + 4)]), FeatureTransform(stats, window))
+
+
+def test_promotion_compares_unlike_versions_on_the_hours_they_share(pickups, bundle, registry):
+    series, stats = holdout_series(pickups, [AREA], DEFAULT_SPEC), bundle.transform.stats
+
+    def offer(candidate, **options):
+        return promote_if_better(series, candidate, registry, "gated", **options)
+
+    assert offer(constant_model(9, stats, 24)) == (1, None, 0, None, None, True)
+    equal = offer(constant_model(9, stats.where(f"{AREA} = 8"), 6))
+    assert not equal.promoted and equal.mse == equal.default_mse
+    assert equal.n_forecasts == len(series.where(f"{AREA} = 8").first().slots) - 25
+    assert offer(constant_model(0, stats.limit(0), 24))[2:] == (0, None, None, False)
+    assert not offer(constant_model(8, stats, 24), min_gain=0.5).promoted
+    assert registry.default_version("gated") == 1
+
+    assert offer(constant_model(0, stats, 6), version_id=20, min_gain=0.5).promoted
+    assert registry.load("gated").transform.window == 6
+    registry.set_default("gated", 1)
+    assert not offer(constant_model(0, stats, 6), version_id=20).promoted
+
+
+@pytest.mark.parametrize(("earlier", "ends"), [(99, (93, 107)), (14, (98, 102)), (0, (0, None))])
+def test_interval_margins_at_exact_ranks_and_without_history(spark, earlier, ends):
+    forecasts = spark.range(earlier + 1).selectExpr("1 AS key", "id AS slot", "100L AS prediction", "99 - id AS target")
+    assert with_intervals(forecasts, ["key"], earlier, 0.07).select("low", "high").collect() == [ends]
+
+
 def test_unknown_models_and_versions_are_refused(registry, catalog):
     for load in (lambda: registry.load("Area_demand"), lambda: registry.load(LIVE_MODEL, 5), lambda: catalog.load("x")):
         with pytest.raises(LookupError):

@@ -10,7 +10,17 @@ import pytest
 
 from hourcast.inspection import modelling
 from hourcast.models import network
-from hourcast.plans import backtests, datasets, estimates, evaluation, examples, forecasting, serving, training
+from hourcast.plans import (
+    backtests,
+    datasets,
+    estimates,
+    evaluation,
+    examples,
+    forecasting,
+    promotion,
+    serving,
+    training,
+)
 from hourcast.streaming import closing, scoring
 from tests.support import brute_force as bf
 from tests.support import records
@@ -65,16 +75,42 @@ def test_next_hour_forecast(run, world):
     assert_same_rows(run(forecasting.next_hour_forecast), expected)
 
 
-def test_recursive_day_ahead_forecast(run, world):
-    expected = []
+def day_ahead_forecasts(world, origin):
     for area, (mean, std) in world.stats.items():
-        times, ns = zip(*bf.filled(world.counts[area], SPLIT - DAY, SPLIT + DAY))
+        times, ns = zip(*bf.filled(world.counts[area], origin - DAY, origin + DAY))
         values = [(n - mean) / std for n in ns[:24]]
         for ahead in range(24):
             values.append(world.live.score(times[ahead : ahead + 24], values[-24:], area))
             forecast = {"prediction_norm": values[-1], "prediction": round(std * values[-1] + mean)}
-            expected.append({"community_area": area, "horizon": ahead + 1, **forecast, "target": ns[24 + ahead]})
-    assert_same_rows(run(forecasting.recursive_day_ahead_forecast), expected)
+            yield {"community_area": area, "horizon": ahead + 1, **forecast, "target": ns[24 + ahead]}
+
+
+def test_recursive_day_ahead_forecast(run, world):
+    assert_same_rows(run(forecasting.recursive_day_ahead_forecast), list(day_ahead_forecasts(world, SPLIT)))
+
+
+def test_horizon_backtest(run, world):
+    by_horizon = defaultdict(list)
+    for day in range(10):
+        for row in day_ahead_forecasts(world, SPLIT + day * DAY):
+            mean, std = world.stats[row["community_area"]]
+            by_horizon[row["horizon"]].append(row | {"target_norm": (row["target"] - mean) / std})
+    expected = [{"horizon": horizon, **bf.errors(rows)} for horizon, rows in by_horizon.items()]
+    assert_same_rows(run(backtests.horizon_backtest), expected)
+
+
+def test_forecast_intervals(run, world):
+    expected = []
+    for area, scale in world.stats.items():
+        rows = bf.forecast_rows(world.live, area, bf.filled(world.counts[area], SPLIT - DAY, END), *scale)
+        # The 109th of 120 errors, since 0.9 * 121 is 108.9.
+        margin = sorted(abs(row["prediction"] - row["target"]) for row in rows[:120])[108]
+        for row in rows[120:]:
+            ends = {"low": max(row["prediction"] - margin, 0), "high": max(row["prediction"] + margin, 0)}
+            expected.append({name: value for name, value in row.items() if not name.endswith("_norm")} | ends)
+    found = run(forecasting.forecast_intervals).toPandas()
+    assert_same_rows(found, expected)
+    assert found.target.between(found.low, found.high).mean() >= 0.85
 
 
 def test_compare_model_versions(run, world):
@@ -84,6 +120,17 @@ def test_compare_model_versions(run, world):
     assert_same_rows(run(backtests.compare_model_versions), expected)
 
 
+def test_promote_better_version(run, world):
+    served, expected = world.live, []
+    for version in world.versions:
+        if version not in world.live_history:
+            own, bar = (bf.errors(world.holdout_forecasts(model)) for model in (version, served))
+            pair = {"version_id": version.id, "default_version_id": served.id, "n_forecasts": own["n_forecasts"]}
+            expected.append(pair | {"mse": own["mse"], "default_mse": bar["mse"], "promoted": own["mse"] < bar["mse"]})
+            served = version if expected[-1]["promoted"] else served
+    assert_same_rows(run(promotion.promote_better_version), expected)
+
+
 def test_window_size_sweep(run, world):
     expected = [{"window_size": size, **bf.errors(world.holdout_forecasts(world.live, size))} for size in (6, 12, 24)]
     assert_same_rows(run(backtests.window_size_sweep), expected)
