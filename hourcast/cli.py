@@ -126,8 +126,8 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
 
 def _next_hour(spark: SparkSession, args: Arguments) -> None:
     """Upsert every area's forecast for the hour of the run time."""
-    model = ModelRegistry(spark, args.registry).load(args.name).model
-    forecasting.issue_next_hour_forecast(_pickups(spark, args), args.spec, model, args.run_time, args.output)
+    bundle = ModelRegistry(spark, args.registry).load(args.name)
+    forecasting.serve_next_hour_forecast(_pickups(spark, args), bundle, args.run_time, args.output)
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:

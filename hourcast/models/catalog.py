@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.models.network import WEIGHT_SHAPES
-from hourcast.models.recurrent import VERSION, RecurrentModel, VersionSet
+from hourcast.models.recurrent import VERSION, WEIGHTS, RecurrentModel, VersionSet
 from hourcast.runtime import collect_if_small
 from hourcast.schema import AREA
 from hourcast.sources.tables import read_table
@@ -19,22 +19,22 @@ from hourcast.sources.tables import read_table
 LIVE_MODEL = "area_demand"
 
 # The catalog has one row per training run, so it does not grow with the rides. A job that needs
-# many versions at once still checks how many before it fetches them; this many take about 60 MB.
-MAX_VERSIONS = 4096
+# many versions at once still fetches their weights only up to this many, which take about 16 MB.
+MAX_FETCHED_VERSIONS = 1024
 
 
 @dataclass(frozen=True, eq=False)
 class Version:
-    """One row of the catalog, with its weight lists joined into the network's flat vector."""
+    """One row of the catalog, with the network's flat vector of weights if that has been fetched."""
 
     version_id: int
     model_name: str
     created_at: datetime
-    weights: np.ndarray
+    weights: np.ndarray | None
 
     @classmethod
     def of(cls, row: Row) -> Version:
-        weights = np.concatenate([row[name] for name in WEIGHT_SHAPES], dtype=np.float64)
+        weights = np.array(row[WEIGHTS]) if WEIGHTS in row else None
         return cls(row.version_id, row.model_name, row.created_at, weights)
 
 
@@ -42,7 +42,8 @@ class ModelCatalog:
     """A model's default version is its newest; of versions created together, the greatest id."""
 
     def __init__(self, versions: DataFrame, embeddings: DataFrame) -> None:
-        self._versions = versions
+        weights = F.expr(f"CAST(concat({', '.join(WEIGHT_SHAPES)}) AS array<double>) AS {WEIGHTS}")
+        self._versions = versions.select(VERSION, "model_name", "created_at", weights)
         self._embeddings = embeddings.withColumnRenamed("community_area", AREA)
 
     @classmethod
@@ -57,14 +58,16 @@ class ModelCatalog:
 
     def history(self, model_name: str | None = None) -> list[Version]:
         """The versions of one model, or of all, oldest first."""
-        rows = collect_if_small(self._named(model_name), MAX_VERSIONS)
+        rows = collect_if_small(self._named(model_name), MAX_FETCHED_VERSIONS)
         if rows is None:
-            raise ValueError(f"more than {MAX_VERSIONS} model versions; pass the catalog in parts")
+            rows = self._named(model_name).drop(WEIGHTS).toLocalIterator()
         return sorted(map(Version.of, rows), key=lambda version: (version.created_at, version.version_id))
 
     def model(self, version: Version) -> RecurrentModel:
-        embeddings = self._embeddings.where(F.col(VERSION) == version.version_id)
-        return RecurrentModel(version.weights, embeddings)
+        is_version = F.col(VERSION) == version.version_id
+        if version.weights is None:
+            version = Version.of(self._versions.where(is_version).first())
+        return RecurrentModel(version.weights, self._embeddings.where(is_version))
 
     def load(self, model_name: str = LIVE_MODEL) -> RecurrentModel:
         """The model's default version."""
@@ -72,7 +75,10 @@ class ModelCatalog:
 
     def version_set(self, versions: Sequence[Version]) -> VersionSet:
         weights = {version.version_id: version.weights for version in versions}
-        return VersionSet(weights, self._embeddings.where(F.col(VERSION).isin(list(weights))))
+        is_member = F.col(VERSION).isin(list(weights))
+        if any(vector is None for vector in weights.values()):
+            weights = self._versions.where(is_member).select(VERSION, WEIGHTS)
+        return VersionSet(weights, self._embeddings.where(is_member))
 
     def _named(self, model_name: str | None) -> DataFrame:
         return self._versions if model_name is None else self._versions.where(F.col("model_name") == model_name)

@@ -26,6 +26,7 @@ from hourcast.runtime import lookup_side, ship_package
 from hourcast.schema import AREA, AREA_STEPS, ENCODED_LISTS, PERIODS
 
 VERSION = "version_id"
+WEIGHTS = "weights"
 EMBEDDINGS_SCHEMA = f"{AREA} bigint, embedding array<float>"
 SCORING_BATCH = 512
 
@@ -38,12 +39,13 @@ class VersionSet(Forecaster):
     """Several versions of the network. Each row is scored by the one that its ``version_id`` names.
 
     Attributes:
-        weights: the flat weight vector of each version.
+        weights: the flat weight vector of each version. Versions that are too many to send to every
+            task come as a table of ``version_id`` and ``weights`` instead, which is joined.
         embeddings: ``version_id``, the area and its ``embedding``.
         batch_size: windows per block inside a task; it does not affect results.
     """
 
-    weights: Mapping[int, np.ndarray]
+    weights: Mapping[int, np.ndarray] | DataFrame
     embeddings: DataFrame
     batch_size: int = SCORING_BATCH
 
@@ -84,6 +86,8 @@ class VersionSet(Forecaster):
     @cached_property
     def _small_embeddings(self) -> dict[int, Embeddings] | None:
         """Every version's embeddings, or ``None`` if they are too many to send to each task."""
+        if isinstance(self.weights, DataFrame):
+            return None
         widths = {version: embedding_width(weights) for version, weights in self.weights.items()}
         limit = MAX_SHIPPED_NUMBERS // max(widths.values(), default=1)
         table = self.embeddings.limit(limit + 1).toArrow()
@@ -125,7 +129,9 @@ class VersionSet(Forecaster):
         inputs = {*ENCODED_LISTS, JOINED_AREAS, JOINED_VECTORS}
         kept = [field for field in rows.schema if field.name not in inputs]
         names = [field.name for field in kept]
-        weights, batch_size, shipped = dict(self.weights), self.batch_size, shipped or {}
+        sent, batch_size, shipped = self.weights, self.batch_size, shipped or {}
+        if isinstance(sent, DataFrame):
+            rows, sent = rows.join(sent, VERSION, "left").sortWithinPartitions(VERSION), None
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches):
@@ -136,7 +142,8 @@ class VersionSet(Forecaster):
                     if version is None:
                         scores = pa.nulls(len(part), pa.list_(pa.float64()))
                     else:
-                        scores = compute(Steps(part, weights[version], window, batch_size, shipped.get(version)))
+                        weights = flat_values(part[WEIGHTS][:1]) if sent is None else sent[version]
+                        scores = compute(Steps(part, weights, window, batch_size, shipped.get(version)))
                     yield part.select(names).append_column("scores", scores)
 
         ship_package(rows.sparkSession)

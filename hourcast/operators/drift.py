@@ -35,7 +35,7 @@ def find_anomalies(requests: DataFrame, schema: DataFrame, vocabulary: DataFrame
     tests = {
         "missing": "length IS NULL",
         "wrong_length": "length != coalesce(fixed_length, declared_length)",
-        "invalid_value": "has_invalid",
+        "invalid_value": "length IS NOT NULL AND has_invalid",
         "below_min": "areas IS NULL AND least < min_value",
         "above_max": "areas IS NULL AND greatest > max_value",
     }

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from hourcast.functions.scaling import is_finite
 from hourcast.schema import AREA, COUNTS, RAW_LISTS, SERVING_FEATURES
 
 # Each kind of unusable element, with the SQL test for an element `x`.
@@ -28,11 +29,12 @@ def require_columns(rows: DataFrame, schema: StructType, allow_others: bool = Tr
 
 
 def no_nulls_sql(numbers: str) -> str:
-    """SQL for whether a list of numbers has no null element.
+    """SQL for whether a list of numbers is present and has no null element.
 
-    A search that fails is false only in such a list, which spares most rows the slower lambda.
+    A lambda would take the whole filter out of generated code. A search that fails is false only
+    in such a list, which settles most rows; the others are sorted, which puts any null first.
     """
-    return f"(array_contains({numbers}, -1Y) IS FALSE OR forall({numbers}, x -> x IS NOT NULL))"
+    return f"(array_contains({numbers}, -1Y) IS FALSE OR get(sort_array({numbers}), 0) IS NOT NULL)"
 
 
 def has_shape(window: int) -> Column:
@@ -43,7 +45,8 @@ def has_shape(window: int) -> Column:
 
 def is_scorable(window: int) -> Column:
     """``has_shape``, and all counts are finite. Never null."""
-    return has_shape(window) & F.expr(f"forall({COUNTS}, x -> abs(x) < double('inf'))")
+    # NaN is greater than any number, so the extremes speak for all elements.
+    return has_shape(window) & is_finite(F.array_min(COUNTS)) & is_finite(F.array_max(COUNTS))
 
 
 def shape_problems(window: int) -> Column:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import DATE_SQL, area_hour, clock_literal, date_and_hour
+from hourcast.functions.clock import DATE_SQL, area_hour, date_and_hour
 from hourcast.functions.scaling import denormalize, normalize
 from hourcast.models.base import FORECAST_VALUES, Forecaster, LearnedModel
 from hourcast.models.baselines import LastValue
+from hourcast.models.bundle import Bundle
 from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
 from hourcast.models.recurrent import SCORING_BATCH, RecurrentModel
 from hourcast.models.registry import ModelRegistry
@@ -27,8 +28,9 @@ from hourcast.operators.series import (
     panel_with_stats,
 )
 from hourcast.operators.windows import step_after, window_count
+from hourcast.plans.incremental import loaded_before
 from hourcast.runtime import materialize, scratch_folder
-from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA
+from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA, PERIODS
 from hourcast.sources.artifacts import read_stats, write_stats
 from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.outputs import read_predictions, store, write_predictions
@@ -83,13 +85,27 @@ def issue_next_hour_forecast(
 
     Only rows loaded before ``run_time`` are used, so a rerun gives the same forecast.
     """
-    slot = slot_at(run_time)
-    hours = Hours(slot - spec.window, slot)
-    arrived = pickups.where(F.col("loaded_at") < clock_literal(run_time))
-    panel = set_aside_without_stats(full_panel(arrived, [AREA], spec, hours), [AREA], folder)
-    scored = model.score_series(filled_series(panel, hours), spec.window).withColumn("slot", F.lit(slot))
+    hours = Hours(slot_at(run_time) - spec.window, slot_at(run_time))
+    panel = full_panel(pickups.where(loaded_before(run_time)), [AREA], spec, hours)
+    return _upsert_hour_after(panel, hours, model, PERIODS, folder)
+
+
+def serve_next_hour_forecast(pickups: DataFrame, bundle: Bundle, run_time: date | datetime, folder: str) -> DataFrame:
+    """``issue_next_hour_forecast`` with a published version's own stats, so that only one window of rides is read."""
+    transform = bundle.transform
+    hours = Hours(slot_at(run_time) - transform.window, slot_at(run_time))
+    recent = pack(count_hourly(pickups.where(loaded_before(run_time)), [AREA], hours), [AREA], hours)
+    panel = recent.join(transform.stats, AREA, "full").withColumn("cells", F.coalesce("cells", F.array()))
+    return _upsert_hour_after(panel, hours, bundle.model, transform.periods, folder)
+
+
+def _upsert_hour_after(
+    panel: DataFrame, hours: Hours, model: LearnedModel, periods: Mapping[str, float], folder: str
+) -> DataFrame:
+    series = filled_series(set_aside_without_stats(panel, [AREA], folder), hours)
+    scored = model.score_series(series, len(hours), periods).withColumn("slot", F.lit(hours.end))
     score = F.col("scores")[0]
-    table = KeyedTable(pickups.sparkSession, f"{folder}/forecasts", _NEXT_HOUR_SCHEMA, CELL_KEY)
+    table = KeyedTable(panel.sparkSession, f"{folder}/forecasts", _NEXT_HOUR_SCHEMA, CELL_KEY)
     table.upsert(
         scored.select(
             *area_hour(),

@@ -11,7 +11,7 @@ import itertools
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from urllib.parse import quote
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
 from hourcast.functions.vectors import flat_values, list_lengths
-from hourcast.runtime import materialize, ship_package, spread, widen
+from hourcast.runtime import materialize, ship_package, small_report, spread, widen
 from hourcast.schema import RAW_SCHEMA
 from hourcast.sources import files
 from hourcast.sources import record_codec as codec
@@ -36,7 +36,7 @@ MAX_VALUE_BYTES = 4 * 1024 * 1024
 
 _READ_BYTES = 128 * 1024
 _RECORDS_PER_BATCH = 4096
-_DRAFTS_PER_FETCH = 10_000
+_DRAFTS_SCHEMA = "stem string, n_shards bigint, n_records bigint"
 _SCAN_SCHEMA = "file_path string, record_index bigint, n_bytes bigint, outcome string"
 _RECORD_FIELDS = pa.schema(
     {
@@ -186,42 +186,63 @@ def _decode_records(records: pa.RecordBatch, schema: StructType, window: int) ->
 def write_shards(examples: DataFrame, folder: str, dataset: str, shard_bytes: int = SHARD_BYTES) -> str:
     """Write every column of ``examples`` as a feature, and return the folder with the shards.
 
-    Shards are named ``<dataset>-NNNNN-of-NNNNN.tfrecords``. Tasks write drafts under names of
-    their own, and only the drafts that Spark accepted are numbered, so a lost or repeated task
-    does no harm. ``<folder>/<dataset>`` is then replaced by the shard index, and all shards
-    appear in it through one rename.
+    Shards are named ``<dataset>-NNNNN-of-NNNNN.tfrecords``. Each attempt of a task writes drafts
+    under a name of its own, and only the drafts that Spark accepted are numbered, so a lost or
+    repeated task does no harm. ``<folder>/<dataset>`` is then replaced by the shard index, and all
+    shards appear in it through one rename.
     """
     spark = examples.sparkSession
     staging = files.OwnFolder(spark, files.qualified(spark, folder), ".staging")
     drafts, ready = staging.path, f"{staging.path}/shards"
     files.make_folder(spark, ready)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ((len(batch), _encode_batch(batch)) for batch in batches if len(batch))
-        for first in chunks:
-            draft, records = f"{uuid.uuid4().hex}.tmp", 0
-            with _create(f"{drafts}/{draft}") as stream:
-                for count, chunk in itertools.chain([first], chunks):
-                    stream.write(chunk)
-                    records += count
-                    if stream.tell() >= shard_bytes:
-                        break
-            yield pa.record_batch({"draft": [draft], "n_records": [records]})
-
     ship_package(spark)
     try:
-        written = materialize(examples.mapInArrow(write, "draft string, n_records bigint"))
-        total = written.count()
-        for number, shard in enumerate(written.coalesce(total // _DRAFTS_PER_FETCH + 1).toLocalIterator()):
-            files.move(spark, f"{drafts}/{shard.draft}", f"{ready}/{dataset}-{number:05d}-of-{total:05d}.tfrecords")
-        index = written.agg(F.count("*").alias("n_shards"), F.sum("n_records").alias("n_records"))
-        index.write.json(f"{folder}/{dataset}", mode="overwrite")
+        # Each task reports a single row, however much it has written.
+        tasks = examples.mapInArrow(partial(_write_drafts, drafts, shard_bytes), _DRAFTS_SCHEMA).collect()
+        *firsts, total = itertools.accumulate((task.n_shards for task in tasks), initial=0)
+        numbered = [(*task, first) for task, first in zip(tasks, firsts)]
+        renames = small_report(spark, numbered, f"{_DRAFTS_SCHEMA}, first bigint")
+        named = renames.mapInArrow(partial(_name_drafts, f"{ready}/{dataset}", total), renames.schema)
+        index = named.agg(F.sum("n_shards").alias("n_shards"), F.sum("n_records").alias("n_records")).fillna(0)
+        # The earlier shards must stay until all new ones have their names.
+        materialize(index).write.json(f"{folder}/{dataset}", mode="overwrite")
         files.move(spark, ready, f"{folder}/{dataset}/shards")
     finally:
         staging.remove()
     return f"{folder}/{dataset}/shards"
 
 
+def _write_drafts(folder: str, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write one task's examples to ``<stem>-0.tmp``, ``<stem>-1.tmp`` and so on."""
+    stem, n_shards, n_records = f"{folder}/{uuid.uuid4().hex}", 0, 0
+    chunks = ((len(batch), _encode_batch(batch)) for batch in batches if len(batch))
+    for first in chunks:
+        with _create(f"{stem}-{n_shards}.tmp") as stream:
+            for count, chunk in itertools.chain([first], chunks):
+                stream.write(chunk)
+                n_records += count
+                if stream.tell() >= shard_bytes:
+                    break
+        n_shards += 1
+    yield pa.record_batch({"stem": [stem], "n_shards": [n_shards], "n_records": [n_records]})
+
+
+def _name_drafts(prefix: str, total: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number each task's drafts from its ``first``. An earlier attempt may have renamed some already."""
+    file_system, prefix = _locate(prefix)
+    for batch in batches:
+        for task in batch.to_pylist():
+            _, stem = _locate(task["stem"])
+            for place in range(task["n_shards"]):
+                name = f"{prefix}-{task['first'] + place:05d}-of-{total:05d}.tfrecords"
+                try:
+                    file_system.move(f"{stem}-{place}.tmp", name)
+                except OSError:
+                    if not file_system.get_file_info(name).is_file:
+                        raise
+        yield batch
+
+
 def _encode_batch(batch: pa.RecordBatch) -> bytes:
     features = []
     for name, column in zip(batch.schema.names, batch.columns):

@@ -101,21 +101,22 @@ class ForecastMatches(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_count = F.col("request_id").isNull()
-        with self.staged(batch) as rows:
+        with self.staged(self._forecast(self.adopt(batch))) as rows:
             changed = rows.where(is_count)
             if not is_applied(self._counts, batch_id):
                 self._counts.upsert(changed, batch=batch_id)
             if not is_applied(self.matches, batch_id):
                 outdated = self.matches.lookup(changed, self._cell).drop("actual")
-                with self.staged(self._forecast(rows.where(~is_count)).unionByName(outdated)) as pending:
+                with self.staged(rows.where(~is_count).drop("n").unionByName(outdated)) as pending:
                     matched = pending.join(lookup_side(self._counts.lookup(pending)), self._cell, "left")
                     self.matches.upsert(matched.withColumn("actual", F.coalesce("n", F.lit(0))), batch=batch_id)
 
-    def _forecast(self, requests: DataFrame) -> DataFrame:
+    def _forecast(self, batch: DataFrame) -> DataFrame:
+        """Reduce the requests that have stats to their forecast. Counts pass through without one."""
         transform = self.bundle.transform
-        encoded = encode(transform.with_stats(requests).where(has_stats()), transform.periods)
-        return self.bundle.model.score_windows(encoded, transform.window).select(
-            "request_id", *self._cell, denormalize(F.col("prediction_norm")).alias("prediction")
+        usable = transform.with_stats(batch).where(has_stats() | F.col("request_id").isNull())
+        return self.bundle.model.score_windows(encode(usable, transform.periods), transform.window).select(
+            "request_id", *self._cell, "n", denormalize(F.col("prediction_norm")).alias("prediction")
         )
 
     def result(self) -> DataFrame:

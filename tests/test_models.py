@@ -14,10 +14,12 @@ from hourcast.operators.metrics import with_intervals
 from hourcast.operators.series import grid_series, holdout_series
 from hourcast.operators.shapes import is_scorable
 from hourcast.operators.windows import raw_windows
+from hourcast.plans import backtests
 from hourcast.plans.promotion import promote_if_better
 from hourcast.schema import AREA, WINDOW_KEY
 from hourcast.sources.tables import read_requests
 from hourcast.spec import DEFAULT_SPEC, EVAL
+from hourcast.streaming import scoring
 from tests.support.comparing import assert_same_rows
 from tests.support.plans import plan_of
 from tests.support.stopping import stopped_at
@@ -114,8 +116,17 @@ def test_unknown_models_and_versions_are_refused(registry, catalog):
             load()
 
 
-def test_the_catalog_checks_its_size_before_fetching_versions(catalog, monkeypatch):
-    monkeypatch.setattr(catalogs, "MAX_VERSIONS", 3)
-    with pytest.raises(ValueError, match="more than 3"):
-        catalog.history()
+@pytest.mark.parametrize("query", [backtests.compare_model_versions, scoring.stream_score_requests])
+def test_the_weights_of_a_large_catalog_are_joined_with_the_same_scores(spark, awkward, monkeypatch, query):
+    expected = query(spark, awkward.folder)
+    monkeypatch.setattr(catalogs, "MAX_FETCHED_VERSIONS", 3)
+    assert_same_rows(query(spark, awkward.folder), expected)
+
+
+def test_the_catalog_checks_its_size_before_fetching_weights(catalog, monkeypatch):
+    oldest = catalog.history()[0]
+    monkeypatch.setattr(catalogs, "MAX_FETCHED_VERSIONS", 3)
+    history = catalog.history()
+    assert [version.weights for version in history] == [None] * 6
+    np.testing.assert_array_equal(catalog.model(history[0]).weights, oldest.weights)
     assert catalog.default_version().version_id == 3

@@ -13,10 +13,12 @@ from hourcast.models import recurrent
 from hourcast.models.bundle import Bundle
 from hourcast.operators import ordering, profile, sketches
 from hourcast.operators.cleaning import parse_messages
+from hourcast.operators.features import FeatureScaler
 from hourcast.operators.series import grid_series, holdout_series
-from hourcast.operators.shapes import is_scorable
+from hourcast.operators.shapes import is_scorable, no_nulls_sql
 from hourcast.operators.windows import raw_windows
 from hourcast.plans import backtests, datasets, evaluation, forecasting, series, serving
+from hourcast.plans.incremental import loaded_before
 from hourcast.schema import AREA, RAW_FEATURES
 from hourcast.sources.tables import as_pickups, read_requests, read_table
 from hourcast.spec import DEFAULT_SPEC, EVAL
@@ -91,6 +93,13 @@ def test_date_partitions_outside_the_range_are_pruned(spark, pickups, folder):
     assert_same_rows(holdout, holdout_series(pickups, [AREA], DEFAULT_SPEC))
 
 
+def test_the_served_next_hour_forecast_needs_only_one_window_of_rides(spark, awkward, pickups, catalog, folder):
+    run_time = DEFAULT_SPEC.end
+    bundle = Bundle(catalog.load(), FeatureScaler(DEFAULT_SPEC).fit(pickups.where(loaded_before(run_time))))
+    served = forecasting.serve_next_hour_forecast(pickups.where("event_time >= '2019-04-29'"), bundle, run_time, folder)
+    assert_same_rows(served, forecasting.next_hour_forecast(spark, awkward.folder))
+
+
 def test_the_joins_of_a_hot_area_are_split(spark, awkward, catalog, bundle, monkeypatch):
     request = read_requests(spark, awkward.folder).where(is_scorable(24)).limit(1)
     flood = request.withColumn("request_id", F.explode(F.sequence(F.lit(1), F.lit(4000)))).repartition(8)
@@ -125,6 +134,12 @@ def test_batching_never_sorts_in_one_task(spark, awkward):
     assert "SinglePartition" not in plan_of(datasets.training_minibatches(spark, awkward.folder))
 
 
+def test_requests_are_screened_without_lambdas(spark, awkward):
+    assert "lambda" not in plan_of(read_requests(spark, awkward.folder).where(is_scorable(24)))
+    lists = spark.sql("VALUES (array()), (array(2, -1)), (array(-1, NULL)), (array(2, NULL)), (NULL) AS lists(xs)")
+    assert lists.where(no_nulls_sql("xs")).collect() == [([],), ([2, -1],)]
+
+
 def test_messages_are_parsed_once(spark, awkward):
     parsed = parse_messages(read_table(spark, awkward.folder, "trip_messages")).where("status = 'ok'")
     assert plan_of(parsed).count("from_json") == 1

@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hourcast.operators.series import grid_series
@@ -115,6 +116,20 @@ def test_repeated_tasks_lose_and_double_nothing(spark, windows, folder):
     assert_same_rows(read_back(spark, folder), windows)
 
 
+def test_a_repeated_renaming_task_finds_its_work_done(spark, windows, folder, monkeypatch):
+    name_drafts = shards._name_drafts
+
+    def die_after_renaming(*arguments):
+        yield from name_drafts(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of a task")
+
+    monkeypatch.setattr(shards, "_name_drafts", die_after_renaming)
+    shards.write_shards(windows.repartition(3), folder, "eval_raw")
+    assert shard_names(folder) == [f"eval_raw-{number:05d}-of-00003.tfrecords" for number in range(3)]
+    assert_same_rows(read_back(spark, folder), windows)
+
+
 def test_a_task_starts_a_new_shard_when_one_is_full(spark, folder):
     shards.write_shards(spark.range(25_000, numPartitions=1), folder, "ids", shard_bytes=1)
     assert len(shard_names(folder)) == 3
