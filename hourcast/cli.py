@@ -11,6 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourcast.functions.clock import loaded_before
 from hourcast.models.bundle import Bundle
 from hourcast.models.catalog import LIVE_MODEL, ModelCatalog
 from hourcast.models.recurrent import SCORING_BATCH, RecurrentModel
@@ -160,7 +161,7 @@ def _land_messages(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_loads(spark: SparkSession, args: Arguments) -> None:
     """Merge the complete daily loads that are new into a stored table of hourly counts."""
-    incremental.merge_loads(_pickups(spark, args).where(incremental.loaded_before(args.before)), args.output)
+    incremental.merge_loads(_pickups(spark, args).where(loaded_before(args.before)), args.output)
 
 
 def _upsert_trips(spark: SparkSession, args: Arguments) -> None:

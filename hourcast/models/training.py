@@ -2,7 +2,7 @@
 
 Windows are divided into *shards* by area. During a *leg*, every shard makes its own minibatch
 updates, starting from the shared weights; Spark then averages weights and optimiser moments
-(local SGD: Zinkevich et al. 2010, Stich 2019). A leg is an epoch or a part of one, and ends in a checkpoint.
+(local SGD: Zinkevich et al. 2010, Stich 2019). A leg is at most an epoch, and ends in a checkpoint.
 
 An area's embedding is only ever updated by the shard that holds the area, so embeddings need no
 averaging and stay in a table from leg to leg. Only the few thousand shared weights are fetched.

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import DATE_SQL, area_hour, date_and_hour
+from hourcast.functions.clock import DATE_SQL, area_hour, date_and_hour, loaded_before
 from hourcast.functions.scaling import denormalize, normalize
 from hourcast.models.base import FORECAST_VALUES, Forecaster, LearnedModel
 from hourcast.models.baselines import LastValue
@@ -28,7 +28,6 @@ from hourcast.operators.series import (
     panel_with_stats,
 )
 from hourcast.operators.windows import step_after, window_count
-from hourcast.plans.incremental import loaded_before
 from hourcast.runtime import materialize, scratch_folder
 from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA, PERIODS
 from hourcast.sources.artifacts import read_stats, write_stats

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import DATE_SQL, area_hour, clock_literal
+from hourcast.functions.clock import DATE_SQL, area_hour, loaded_before
 from hourcast.operators.counts import count_hourly, count_hourly_with_vocabulary, stats_aggregates
 from hourcast.operators.ordering import arrival_slices
 from hourcast.operators.series import grid_series, pack, split_series
@@ -27,11 +27,6 @@ _LATEST_FORECASTS_SCHEMA = (
 )
 
 
-def loaded_before(moment: date | datetime) -> Column:
-    """Whether a row had arrived before ``moment``."""
-    return F.col("loaded_at") < clock_literal(moment)
-
-
 def merge_loads(pickups: DataFrame, folder: str) -> KeyedTable:
     """Add the daily loads in ``pickups`` to the table ``<folder>/hourly_counts``.
 

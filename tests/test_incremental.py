@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hourcast.functions.clock import loaded_before
 from hourcast.operators.series import grid_series
 from hourcast.operators.windows import raw_windows
 from hourcast.plans import incremental, incremental_sql
-from hourcast.plans.incremental import loaded_before
 from hourcast.schema import AREA
 from hourcast.sources import files
 from hourcast.sources.keyed_table import KeyedTable

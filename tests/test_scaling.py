@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast import runtime
+from hourcast.functions.clock import loaded_before
 from hourcast.models import recurrent
 from hourcast.models.bundle import Bundle
 from hourcast.operators import ordering, profile, sketches
@@ -18,7 +19,6 @@ from hourcast.operators.series import grid_series, holdout_series
 from hourcast.operators.shapes import is_scorable, no_nulls_sql
 from hourcast.operators.windows import raw_windows
 from hourcast.plans import backtests, datasets, evaluation, forecasting, series, serving
-from hourcast.plans.incremental import loaded_before
 from hourcast.schema import AREA, RAW_FEATURES
 from hourcast.sources.tables import as_pickups, read_requests, read_table
 from hourcast.spec import DEFAULT_SPEC, EVAL
