@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import secret_scan
+from hourcast.llm.bpe import BpeTokenizer
 from hourcast.llm.columns import or_empty, word_count
+from hourcast.llm.context_mixing import ContextMixingModel
+from hourcast.llm.embedding_dedup import group_similar_vectors
 from hourcast.llm.mixing import mix_sources
+from hourcast.llm.pre_tokens import tokenizer_path
+from hourcast.llm.quality import QualityModel, classify, with_statistics
 from hourcast.llm.randomness import RandomnessModel, labelled_samples
 from hourcast.llm.sharding import assign_shards
+from hourcast.llm.simhash import near_duplicate_groups
+from hourcast.llm.token_counts import TokenizerFile, count_tokens
+from hourcast.llm.unigrams import UnigramModel
 from hourcast.runtime import materialize
 from hourcast.sources.tables import table_path
 
@@ -17,12 +29,47 @@ SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_PASSES = 2
+ENCODING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+TOKEN_LIMIT = 4096
+QUALITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, "documents"))
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document lies in the one fold that models do not learn from. One without an id does not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1, F.lit(False))
+
+
+def fit_quality_model(described: DataFrame, sf_dir: str) -> QualityModel:
+    """Learn from the documents that have a quality label and are not held out."""
+    labels = described.sparkSession.read.parquet(table_path(sf_dir, "labels")).where(~is_held_out(QUALITY_FOLDS))
+    marks = labels.select("doc_id", F.col("quality").alias("label")).distinct()
+    return QualityModel.fit(described.select("doc_id", "statistics").join(marks, "doc_id"))
+
+
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """Each document's ``token_ids``, their number, and digests of them and of the text they decode to."""
+
+    @F.arrow_udf("string")
+    def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], "string")
+
+    tokenizer = BpeTokenizer(docs.sparkSession, tokenizer_path(ENCODING_TOKENIZER))
+    return docs.select("doc_id", tokenizer.encode("text").alias("token_ids")).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in a uniform shuffle into eight shards with equal numbers of rows."""
     content = or_empty("text").cast("binary")
@@ -35,6 +82,30 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_shards(described, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links to others with a cosine of at least 0.95, and the group that they form."""
+    grouped = group_similar_vectors(spark.read.parquet(table_path(sf_dir, "embeddings")))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of each document's tokens and of the text that they decode to."""
+    return encode_documents(read_documents(spark, sf_dir)).drop("token_ids")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be good, as learned from two thirds of the labels."""
+    described = materialize(with_statistics(read_documents(spark, sf_dir)).select("doc_id", "statistics"))
+    scored = classify(described, fit_quality_model(described, sf_dir))
+    return scored.select("doc_id", is_held_out(QUALITY_FOLDS).alias("held_out"), "score", "predicted")
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document of its group of near duplicates."""
+    groups = near_duplicate_groups(read_documents(spark, sf_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a weighted mix of all sources takes from each document."""
     sized = materialize(read_documents(spark, sf_dir).select("doc_id", "source", word_count("text").alias("size")))
@@ -43,12 +114,19 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
+    counted = count_tokens(read_documents(spark, sf_dir), TokenizerFile.read(tokenizer_path(COUNTING_TOKENIZER)))
+    n_bytes = F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that the fixed rules find, and all spans."""
     docs = read_documents(spark, sf_dir)
     scanned = secret_scan.find_secrets(docs, RandomnessModel.fit(labelled_samples(docs)))
 
-    def of_kinds(*kinds: str):
+    def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     return scanned.select(
@@ -57,3 +135,14 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secret_scan.describe(of_kinds(*secret_scan.RULE_KINDS)), 256).alias("base_sha256"),
         secret_scan.describe("secrets").alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability under context mixing and under unigrams, both learned from four fifths."""
+    docs = read_documents(spark, sf_dir).withColumn("held_out", is_held_out(LANGUAGE_MODEL_FOLDS))
+    training = docs.where(~F.col("held_out"))
+    unigrams, mixing = UnigramModel.fit(training), ContextMixingModel.fit(training)
+    train_tokens = F.lit(unigrams.total).cast("long").alias("train_tokens")
+    return unigrams.score(mixing.score(docs)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
+    )
