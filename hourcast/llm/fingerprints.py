@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.columns import bind, shingle_hashes
+from hourcast.llm.columns import shingle_hashes
 from hourcast.runtime import lookup_side
 
 SHINGLE_WORDS = 5
@@ -46,8 +46,7 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
     """The estimated Jaccard similarity of two texts. Two empty sketches are equal, and give 1."""
-    both = F.size(F.array_intersect(first, second))
-    share = bind(both, lambda shared: F.try_divide(shared, F.size(first) + F.size(second) - shared))
+    share = F.try_divide(F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second)))
     return F.coalesce(share, F.lit(1.0))
 
 

@@ -25,6 +25,7 @@ PATTERNS = {
 }
 RULE_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED_LENGTH = 6
+MIN_DISTINCT_CHARACTERS = 6
 MIN_LOG_RATIO = 8.0
 MIN_LOG_RATIO_PER_CHARACTER = 0.3
 PLACEHOLDER = "[REDACTED]"
@@ -39,9 +40,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each span, ordered by start.
 
-    A token of 16 or more characters is ``random`` if its score reaches both minimums. Spans of one
-    kind never overlap; spans of different kinds may. Null and empty texts have no spans. Each row
-    is scanned whole and on its own, and a column named ``secrets`` is replaced.
+    A token of 16 or more characters is ``random`` if its score reaches both minimums, unless it only
+    repeats a few characters, as rulers and masks do. Spans of one kind never overlap; spans of different
+    kinds may. Null and empty texts have no spans. Each row is scanned whole and on its own, and a column
+    named ``secrets`` is replaced.
     """
 
     def has_long_value(match: Column) -> Column:
@@ -49,7 +51,8 @@ def find_secrets(
 
     def looks_random(match: Column) -> Column:
         token = F.replace(match, F.lit("="))
-        return model.score(token) >= F.greatest(F.lit(min_log_ratio), min_per_character * F.length(token))
+        unlikely = model.score(token) >= F.greatest(F.lit(min_log_ratio), min_per_character * F.length(token))
+        return unlikely & (F.size(F.array_distinct(F.split(token, ""))) >= MIN_DISTINCT_CHARACTERS)
 
     conditions = {"assign": has_long_value, "random": looks_random}
     found = [
