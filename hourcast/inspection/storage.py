@@ -23,7 +23,7 @@ from hourcast.spec import DEFAULT_SPEC, EVAL, DatasetSpec
 
 def collect_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary as the sorted list of strings that its file is made of."""
-    return artifacts.vocabulary_lines(materialize(distinct_keys(spark, data_dir)))
+    return artifacts.vocabulary_list(materialize(distinct_keys(spark, data_dir)))
 
 
 def vocabulary_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def vocabulary_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_stats(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The stats as the three aligned lists that their file is made of."""
-    return artifacts.stats_lines(materialize(znorm_stats(spark, data_dir, spec)))
+    return artifacts.stats_lists(materialize(znorm_stats(spark, data_dir, spec)))
 
 
 def unpack_stats(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """The aligned lists zipped back into one row per area."""
-    return artifacts.stats_from_lines(pack_stats(spark, data_dir, spec))
+    return artifacts.stats_from_lists(pack_stats(spark, data_dir, spec))
 
 
 def stats_json_roundtrip(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:

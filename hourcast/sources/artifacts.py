@@ -1,71 +1,130 @@
 """The vocabulary and stats files that the metadata stage hands to later stages.
 
-Both formats put a whole list on one line. That suits any ordinary number of areas, and then each
-file has exactly one line. Beyond ``AREAS_PER_LINE`` the areas are dealt over several lines of the
-same form, so that no task has to hold them all. The readers accept any number of lines.
+The vocabulary is one comma-joined line and the stats are one JSON object of aligned lists, for any
+number of areas. No task holds a whole list: tasks write ordered fragments whose bytes are joined,
+and the readers cut the files at their commas.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.runtime import materialize
 from hourcast.schema import AREA
+from hourcast.sources import files
 from hourcast.sources.tables import PICKUP_AREA
 
-AREAS_PER_LINE = 250_000
+VOCABULARY_FILE = "vocabulary.txt"
+STATS_FILE = "stats.json"
 
+# A list in a result row has to fit into one task. The files have no such limit.
+MAX_LISTED_AREAS = 5_000_000
+
+_STATS_LISTS = (PICKUP_AREA, "mean", "std")
 _STATS_FILE_SCHEMA = f"{PICKUP_AREA} array<string>, mean array<double>, std array<double>"
 
 
-def _as_lines(rows: DataFrame, areas_per_line: int) -> DataFrame:
-    """``rows`` as ``entries``: lists of structs in area order, so that their fields stay aligned."""
-    entries = F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("entries")
-    lines = math.ceil(rows.count() / areas_per_line)
-    if lines <= 1:
-        return rows.agg(entries)
-    return rows.groupBy(F.pmod(F.xxhash64(AREA), F.lit(lines))).agg(entries)
+def _as_one_row(rows: DataFrame) -> DataFrame:
+    """``rows`` as ``entries``: a list of structs in area order, so that their fields stay aligned."""
+    if (count := rows.count()) > MAX_LISTED_AREAS:
+        raise ValueError(f"{count} areas are too many for one row; write them to a file or keep them as a table")
+    return rows.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("entries"))
 
 
-def vocabulary_lines(areas: DataFrame, areas_per_line: int = AREAS_PER_LINE) -> DataFrame:
-    """The areas as sorted lists of strings."""
-    lines = _as_lines(areas.select(AREA), areas_per_line)
-    return lines.select(F.col(f"entries.{AREA}").cast("array<string>").alias("areas"))
+def vocabulary_list(areas: DataFrame) -> DataFrame:
+    """One row with the areas as a sorted list of strings."""
+    return _as_one_row(areas.select(AREA)).select(F.col(f"entries.{AREA}").cast("array<string>").alias("areas"))
 
 
-def stats_lines(stats: DataFrame, areas_per_line: int = AREAS_PER_LINE) -> DataFrame:
-    """The stats as three aligned lists."""
-    return _as_lines(stats.select(AREA, "mean", "std"), areas_per_line).select(
+def stats_lists(stats: DataFrame) -> DataFrame:
+    """One row with the stats as three aligned lists."""
+    return _as_one_row(stats.select(AREA, "mean", "std")).select(
         F.col(f"entries.{AREA}").cast("array<string>").alias(PICKUP_AREA), "entries.mean", "entries.std"
     )
 
 
-def stats_from_lines(lines: DataFrame) -> DataFrame:
-    """The inverse of ``stats_lines``."""
-    rows = lines.select(F.inline(F.arrays_zip(PICKUP_AREA, "mean", "std")))
-    return rows.select(F.col(PICKUP_AREA).cast("long").alias(AREA), "mean", "std")
+def stats_from_lists(lists: DataFrame) -> DataFrame:
+    """The inverse of ``stats_lists``."""
+    return _keyed_by_area(lists.select(F.inline(F.arrays_zip(*_STATS_LISTS))))
 
 
-def write_vocabulary(areas: DataFrame, folder: str, areas_per_line: int = AREAS_PER_LINE) -> None:
-    """Replace ``<folder>/vocabulary`` by the areas as comma-joined text."""
-    text = vocabulary_lines(areas, areas_per_line).select(F.array_join("areas", ","))
-    text.write.mode("overwrite").text(f"{folder}/vocabulary")
+def write_vocabulary(areas: DataFrame, folder: str) -> None:
+    """Replace the vocabulary file in ``folder``. ``areas`` are read twice, to sort them."""
+    spark = areas.sparkSession
+    with _fragment_folder(spark, folder) as fragments:
+        areas.orderBy(AREA).select(F.col(AREA).cast("string")).write.text(fragments, lineSep=",")
+        files.write_joined(spark, f"{folder}/{VOCABULARY_FILE}", _without_last_comma(spark, fragments))
 
 
 def read_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per area of the saved vocabulary."""
-    lines = spark.read.schema("value string").text(f"{folder}/vocabulary").where(F.trim("value") != "")
-    words = lines.select(F.explode(F.split(F.trim("value"), ",")).alias("word"))
-    return words.select(F.col("word").cast("long").alias(AREA))
+    words = spark.read.schema("value string").text(f"{folder}/{VOCABULARY_FILE}", lineSep=",")
+    return words.where(F.col("value").rlike(r"\S")).select(F.col("value").cast("long").alias(AREA))
 
 
-def write_stats(stats: DataFrame, folder: str, areas_per_line: int = AREAS_PER_LINE) -> None:
-    """Replace ``<folder>/stats`` by the stats as a JSON object of aligned lists."""
-    stats_lines(stats, areas_per_line).write.json(f"{folder}/stats", mode="overwrite")
+def write_stats(stats: DataFrame, folder: str) -> None:
+    """Replace the stats file in ``folder``. ``stats`` are read twice, to sort them."""
+    spark = stats.sparkSession
+    numbers = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in ("mean", "std"))
+    entries = stats.select(AREA, F.posexplode(F.array(F.format_string('"%d"', AREA), *numbers)).alias("list", "value"))
+    with _fragment_folder(spark, folder) as fragments:
+        entries.orderBy("list", AREA).drop(AREA).write.partitionBy("list").text(fragments, lineSep=",")
+        pieces = []
+        for number, name in enumerate(_STATS_LISTS):
+            opening = f'],"{name}":[' if number else f'{{"{name}":['
+            pieces += [opening.encode(), *_without_last_comma(spark, f"{fragments}/list={number}")]
+        files.write_joined(spark, f"{folder}/{STATS_FILE}", [*pieces, b"]}"])
 
 
 def read_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per area of the saved stats."""
-    return stats_from_lines(spark.read.json(f"{folder}/stats", schema=_STATS_FILE_SCHEMA, mode="FAILFAST"))
+    """One row per area of the saved stats. Each entry is parsed on its own, as a list of one."""
+    pieces = spark.read.schema("value string").text(f"{folder}/{STATS_FILE}", lineSep=",")
+    places = {"block": F.col("_metadata.file_block_start"), "row": F.monotonically_increasing_id()}
+    pieces = materialize(pieces.withColumns(places))
+    name, index = _list_and_index(pieces)
+    entry = F.regexp_replace("value", r"(?s)^.*\[|\].*$", "")
+    parsed = F.from_json(F.format_string('{"%s":[%s]}', name, entry), _STATS_FILE_SCHEMA, {"mode": "FAILFAST"})
+    by_area = pieces.select(index.alias("index"), parsed.alias("lists")).groupBy("index")
+    rows = by_area.agg(*(F.max(F.get(f"lists.{listed}", 0)).alias(listed) for listed in _STATS_LISTS))
+    return _keyed_by_area(rows.where(F.col(PICKUP_AREA).isNotNull()))
+
+
+def _list_and_index(pieces: DataFrame) -> tuple[Column, Column]:
+    """The list that each piece of the stats file lies in, and its index there. One row per block is fetched."""
+    opened = F.regexp_extract("value", r'"(\w+)"\s*:\s*\[', 1)
+    openings = F.collect_list(F.when(opened != "", F.struct("row", opened)))
+    shifts, firsts, position = [], [], 0
+    for block, first_row, rows, lists in sorted(pieces.groupBy("block").agg(F.min("row"), F.count("*"), openings).collect()):
+        shifts.append(f"{block}L, {position - first_row}L")
+        firsts += [(row - first_row + position, name) for row, name in lists]
+        position += rows
+    if sorted(name for _, name in firsts) != sorted(_STATS_LISTS) or len({first % (position / 3) for first, _ in firsts}) > 1:
+        raise ValueError(f"a stats file must hold the lists {_STATS_LISTS}, all of one length")
+    place, length = F.expr(f"row + map({', '.join(shifts)})[block]"), position // len(firsts)
+    names = F.lit([name for _, name in sorted(firsts)])
+    return names[F.floor(place / length).cast("int")], place % length
+
+
+def _keyed_by_area(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(PICKUP_AREA).cast("long").alias(AREA), "mean", "std")
+
+
+@contextmanager
+def _fragment_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    fragments = files.OwnFolder(spark, folder, ".fragments")
+    try:
+        yield fragments.path
+    finally:
+        fragments.remove()
+
+
+def _without_last_comma(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The fragments in ``folder``, in order, each with the number of its bytes that belong to the list."""
+    sizes = files.listing(spark, folder)
+    names = [name for name in sizes if name.startswith("part-") and sizes[name]]
+    names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
+    return [(f"{folder}/{name}", sizes[name] - (name == names[-1])) for name in names]

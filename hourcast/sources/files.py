@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from typing import Any
 
@@ -32,12 +32,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files below ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def listing(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The name and size of everything directly in ``folder``; nothing if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -58,16 +71,28 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     hadoop.FileContext.getFileContext(new.toUri(), file_system.getConf()).rename(old, new, options)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a file under a hidden name and rename it, so that readers never see a part of it."""
-    content = json.dumps(document, default=str).encode()
+def write_joined(spark: SparkSession, path: str, pieces: Iterable[bytes | tuple[str, int]]) -> None:
+    """Write a file under a hidden name and rename it, so that readers never see a part of it.
+
+    A piece is either bytes, or a file and how many of its bytes to copy through a small buffer.
+    """
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, draft)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(content)
+        for piece in pieces:
+            if isinstance(piece, bytes):
+                stream.write(piece)
+                continue
+            with closing(file_system.open(_locate(spark, piece[0])[1])) as source:
+                getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge(source, stream, 0, piece[1])
     move(spark, draft, path)
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Replace the file at ``path`` by a JSON document, in one step."""
+    write_joined(spark, path, [json.dumps(document, default=str).encode()])
+
+
 def read_json(spark: SparkSession, path: str, default: Any = None) -> Any:
     """The document at ``path``. A missing file gives ``default``, or is an error without one."""
     file_system, location = _locate(spark, path)
