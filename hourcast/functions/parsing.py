@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -10,6 +15,10 @@ _AREA = r"[0-9]{1,18}"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _UTC_TIME = _DAY + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] UTC"
 
+# Spark's JSON parser has limits on digits, names and nesting, which no text of this length can exceed.
+_WITHIN_PARSER_LIMITS = 900
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[][{}]', re.DOTALL)
+
 _END_MARK = "_end_of_text"
 _CORRUPT = "corrupt"
 _STANDARD_JSON = {
@@ -45,6 +54,8 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     first element of a list whose second element holds the text's own hash: the parser reaches
     that mark in second place only if the text was one complete value. It also reads on after a
     broken field, which only the corrupt-record field reveals.
+
+    A text beyond the parser's limits gives null too; ``reparse_if_refused`` covers those.
     """
     mark = F.xxhash64(text).cast("string")
     # The parser would print the integer -0 as "0", which hides its sign from the field checks.
@@ -59,3 +70,51 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
 
     # Binding the result to a lambda variable keeps it to one parse.
     return F.transform(F.array(F.from_json(wrapped, wrapper, _STANDARD_JSON)), only_value)[0]
+
+
+def reparse_if_refused(parsed: Column, text: Column, fields: Sequence[str]) -> Column:
+    """The text ``fields`` of ``parsed``, or of a second parse without limits if a long ``text`` was refused.
+
+    Only those rare texts are sent to Python.
+    """
+    result = pa.struct([(name, pa.string()) for name in fields])
+
+    @F.arrow_udf(", ".join(f"{name} string" for name in fields))
+    def parse_without_limits(texts: pa.Array) -> pa.Array:
+        found = pa.array([_text_fields(text, fields) for text in texts.drop_null().to_pylist()], result)
+        given = texts.is_valid().to_numpy(zero_copy_only=False)
+        return found.take(pa.array(given.cumsum() - 1, mask=~given))
+
+    refused = F.when(parsed.isNull() & (F.length(text) > _WITHIN_PARSER_LIMITS), F.make_valid_utf8(text))
+    declared = F.when(parsed.isNotNull(), F.struct(*(parsed[name].alias(name) for name in fields)))
+    return F.coalesce(declared, parse_without_limits(refused))
+
+
+def _text_fields(text: str, fields: Sequence[str]) -> dict[str, str] | None:
+    try:
+        value = _load_outermost(text)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(value, dict):
+        return None
+    return {name: value[name].encode(errors="replace").decode() for name in fields if isinstance(value.get(name), str)}
+
+
+def _load_outermost(text: str) -> object:
+    """A JSON value with its numbers as text. What is nested in it is checked from the inside out, and emptied."""
+    decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant).decode
+    unfinished, done = [[]], 0
+    for mark in _STRING_OR_BRACKET.finditer(text):
+        if mark[0] in ("[", "{"):
+            unfinished[-1].append(text[done : mark.start()])
+            unfinished.append([])
+            done = mark.start()
+        elif mark[0] in ("]", "}") and len(unfinished) > 2:
+            decode("".join(unfinished.pop()) + text[done : mark.end()])
+            unfinished[-1].append("[]")
+            done = mark.end()
+    return decode("".join(piece for pieces in unfinished for piece in pieces) + text[done:])
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not standard JSON")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hourcast.functions.clock import slot_of_hour
-from hourcast.functions.parsing import parse_area, parse_day, parse_json_object, parse_utc_time
+from hourcast.functions.parsing import parse_area, parse_day, parse_json_object, parse_utc_time, reparse_if_refused
 from hourcast.functions.scaling import is_finite
+from hourcast.runtime import ship_package
 from hourcast.schema import AREA
 from hourcast.sources.tables import PICKUP_AREA, START_TIME
 from hourcast.spec import HOURS_PER_DAY
@@ -24,6 +25,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The other statuses are ``bad_json``, ``bad_area`` and ``bad_time``; the first that applies counts.
     """
+    ship_package(messages.sparkSession)
     ride = F.col("ride")
     fields = {PICKUP_AREA: parse_area(ride[PICKUP_AREA]), START_TIME: parse_utc_time(ride[START_TIME])}
     status = (
@@ -36,6 +38,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = F.explode(F.array(parse_json_object(F.col("payload"), MESSAGE_SCHEMA)))
     return (
         messages.withColumn("ride", parsed)
+        .withColumn("ride", F.explode(F.array(reparse_if_refused(ride, F.col("payload"), MESSAGE_SCHEMA.names))))
         .withColumns(fields)
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in fields})

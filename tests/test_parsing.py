@@ -16,6 +16,16 @@ STATUSES = {
     GOOD: "ok",
     f'{{"pickup_community_area":"x","pickup_community_area":8,{TIME}}}': "ok",
     f'{{"pickup_community_area" : 8 , "tip":-0, "note":"a:-0", "_end_of_text":[1], {TIME}}}': "ok",
+    GOOD[:-1] + f',"fare":{"9" * 5001}}}': "ok",
+    GOOD[:-1] + f',"{"n" * 50_001}":"]"}}': "ok",
+    GOOD[:-1] + f',"deep":{"[" * 1001}{"]" * 1001}}}': "ok",
+    GOOD[:-1] + ',"deep":' + '{"a":[' * 20_000 + "]}" * 20_000 + "}": "ok",
+    GOOD[:-1] + f',"deep":{"[" * 1001}1,{"]" * 1001}}}': "bad_json",
+    GOOD[:-1] + f',"deep":{"[" * 50_000}}}': "bad_json",
+    GOOD[:-1] + f',"fare":{"9" * 1001},"tip":NaN}}': "bad_json",
+    f'[{"9" * 1001}]': "bad_json",
+    f'{{"pickup_community_area":{"9" * 1001},{TIME}}}': "bad_area",
+    f'{{"pickup_community_area":"\\ud800","fare":{"9" * 1001},{TIME}}}': "bad_area",
     GOOD + "]": "bad_json",
     GOOD + ",": "bad_json",
     f"{GOOD},{GOOD}": "bad_json",
@@ -61,7 +71,7 @@ def test_mutated_messages_are_valid_exactly_when_the_standard_library_says_so(sp
         text = ride_message(rng.choice(["5", 5]), fare=6.75, meter={"flags": [1, None, True]})
         for place in rng.choices(range(len(text) + 1), k=rng.choice([1, 2])):
             text = text[:place] + rng.choice(pieces) + text[place + rng.choice([0, 1]) :]
-        payloads.append((text,))
+        payloads += [(text,), (text.replace("6.75", "6" * 1001),)]
     parsed = parse_messages(spark.createDataFrame(payloads, "payload string")).collect()
     assert [row.payload for row in parsed if (row.status != "bad_json") != is_json_object(row.payload)] == []
 
