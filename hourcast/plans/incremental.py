@@ -5,19 +5,20 @@ All of them can be stopped at any point and run again with the same input.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import DATE_SQL, area_hour, loaded_before
-from hourcast.operators.counts import count_hourly, count_hourly_with_vocabulary, stats_aggregates
+from hourcast.operators.counts import EVENT_TIME, count_hourly, count_hourly_with_vocabulary, stats_aggregates
 from hourcast.operators.ordering import arrival_slices
 from hourcast.operators.series import grid_series, pack, split_series
 from hourcast.operators.windows import raw_windows
-from hourcast.runtime import materialize, scratch_folder, spread, together
+from hourcast.runtime import materialize, no_rows, scratch_folder, spread
 from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA, COUNTS, TARGET, WINDOW_KEY
-from hourcast.sources.keyed_table import KeyedTable
+from hourcast.sources.keyed_table import AccumulatingTable, KeyedTable
+from hourcast.sources.outputs import store
 from hourcast.sources.tables import PICKUP_AREA, START_TIME, as_pickups, read_pickups, read_table
 from hourcast.spec import DEFAULT_SPEC, HOURS_PER_DAY, TRAIN, DatasetSpec, Hours, slot_at
 
@@ -27,31 +28,36 @@ _LATEST_FORECASTS_SCHEMA = (
 )
 
 
+def _add_up_loads(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*CELL_KEY).agg(
+        F.sum("n_trips").alias("n_trips"),
+        F.sum("n_loads").alias("n_loads"),
+        F.max("last_load_date").alias("last_load_date"),
+    )
+
+
 def merge_loads(pickups: DataFrame, folder: str) -> KeyedTable:
-    """Add the daily loads in ``pickups`` to the table ``<folder>/hourly_counts``.
+    """Add the daily loads in ``pickups`` to the table ``<folder>/hourly_counts``, without reading it.
 
     A load is all rows with one date of ``loaded_at``, and must be offered whole. The dates applied
     are committed together with the counts, so a load that is offered again is skipped.
     """
-    spark = pickups.sparkSession
-    table = KeyedTable(spark, f"{folder}/hourly_counts", _LOADED_COUNTS_SCHEMA, CELL_KEY, sort_by="date")
+    path = f"{folder}/hourly_counts"
+    table = AccumulatingTable(pickups.sparkSession, path, _LOADED_COUNTS_SCHEMA, CELL_KEY, _add_up_loads)
     applied = [date.fromisoformat(day) for day in table.notes.get("loads", [])]
     pending = pickups.withColumn("load", F.col("loaded_at").cast("date")).where(~F.col("load").isin(applied))
 
-    def combine(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(*CELL_KEY).agg(
-            F.sum("n_trips").alias("n_trips"),
-            F.sum("n_loads").alias("n_loads"),
-            F.max("last_load_date").alias("last_load_date"),
-        )
-
-    cells = count_hourly(pending, [AREA, "load"]).select(
+    # Rows without an area or time are counted under stand-ins, so that one scan also finds every load.
+    usable = F.col(AREA).isNotNull() & F.col(EVENT_TIME).isNotNull()
+    any_time = F.col("load").cast(pickups.schema[EVENT_TIME].dataType)
+    filled = {"usable": usable, AREA: F.coalesce(AREA, F.lit(0)), EVENT_TIME: F.coalesce(EVENT_TIME, any_time)}
+    counts = materialize(count_hourly(pending.withColumns(filled), [AREA, "load", "usable"]))
+    cells = counts.where("usable").select(
         *area_hour(), F.col("n").alias("n_trips"), F.lit(1).alias("n_loads"), F.col("load").alias("last_load_date")
     )
     # There is one load per calendar day, so their list is short.
-    loads, cells = together(spark, pending.select("load").distinct().collect, lambda: materialize(cells))
-    if loads:
-        table.merge(cells, combine, loads=sorted(applied + [row.load for row in loads]))
+    if loads := counts.select("load").distinct().collect():
+        table.upsert(cells, loads=sorted(applied + [row.load for row in loads]))
     return table
 
 
@@ -59,7 +65,7 @@ def upsert_trips(deliveries: DataFrame, folder: str) -> KeyedTable:
     """Keep each ride's current record in ``<folder>/trips``.
 
     That is its latest delivery; ties go to the later start, then the greater area, nulls lowest.
-    The other columns settle what is left, so the order of upserts never matters.
+    The other columns settle what is left, so the order of upserts never matters and none reads the table.
     """
     ranking = ["loaded_at", START_TIME, PICKUP_AREA]
     record = F.struct(*ranking, *(name for name in deliveries.columns if name not in ("trip_id", *ranking)))
@@ -67,8 +73,8 @@ def upsert_trips(deliveries: DataFrame, folder: str) -> KeyedTable:
     def current(rows: DataFrame) -> DataFrame:
         return rows.groupBy("trip_id").agg(F.max(record).alias("record")).select("trip_id", "record.*")
 
-    table = KeyedTable(deliveries.sparkSession, f"{folder}/trips", deliveries.schema, ["trip_id"])
-    table.merge(deliveries, current)
+    table = AccumulatingTable(deliveries.sparkSession, f"{folder}/trips", deliveries.schema, ["trip_id"], current)
+    table.upsert(deliveries)
     return table
 
 
@@ -94,15 +100,23 @@ def write_rolling_stats(pickups: DataFrame, first: date, last: date, days: int,
         .agg(F.count("*").alias("n_hours"), *stats_aggregates())
         .selectExpr("date_from_unix_date(day) AS as_of", f"{AREA} AS community_area", "n_hours", "mean", "std")
     )
-    path = f"{folder}/area_stats"
+    spark, path, stats = pickups.sparkSession, f"{folder}/area_stats", materialize(stats)
     stats.hint("rebalance", "as_of").write.save(path, "parquet", "overwrite", "as_of", partitionOverwriteMode="dynamic")
-    return pickups.sparkSession.read.schema(stats.schema).parquet(path).select(*stats.columns)
+    # That leaves a date alone if it has no rows now, although it may have had some before.
+    requested = {first + timedelta(days=step) for step in range((last - first).days + 1)}
+    for as_of in requested - {row.as_of for row in stats.select("as_of").distinct().collect()}:
+        store(no_rows(spark, stats.drop("as_of").schema), path, f"as_of={as_of}")
+    return spark.read.schema(stats.schema).parquet(path).select(*stats.columns)
+
+
+def _window_table(windows: DataFrame, folder: str) -> KeyedTable:
+    return KeyedTable(windows.sparkSession, f"{folder}/windows", windows.schema, WINDOW_KEY, F.unix_date("target_date"))
 
 
 def write_training_windows(pickups: DataFrame, spec: DatasetSpec, folder: str) -> KeyedTable:
     """Store the raw training windows in ``<folder>/windows``, in a form that can be repaired."""
     windows = raw_windows(grid_series(pickups, [AREA], spec, [TRAIN]), spec.window, spec.drop_last)
-    table = KeyedTable(pickups.sparkSession, f"{folder}/windows", windows.schema, WINDOW_KEY)
+    table = _window_table(windows, folder)
     table.replace(windows)
     return table
 
@@ -122,7 +136,7 @@ def repair_training_windows(pickups: DataFrame, since: date | datetime, spec: Da
     windows = raw_windows(split_series(touched, spec, [TRAIN]), spec.window, spec.drop_last, keep=(AREA, affected))
     candidates = materialize(windows.where("affected").drop("affected"))
 
-    table = KeyedTable(pickups.sparkSession, f"{folder}/windows", candidates.schema, WINDOW_KEY)
+    table = _window_table(candidates, folder)
     stored = table.lookup(candidates).select(
         *WINDOW_KEY, F.col(COUNTS).alias("old_counts"), F.col(TARGET).alias("old_target")
     )
@@ -141,9 +155,9 @@ def merge_forecasts(forecasts: DataFrame, folder: str) -> KeyedTable:
     A ledger remembers which runs have forecast which hours, so that ``n_runs`` stays right when
     a run is offered again, or in parts. Both steps can be repeated without effect.
     """
-    spark, cell = forecasts.sparkSession, list(CELL_KEY)
-    ledger = KeyedTable(spark, f"{folder}/ledger", f"{CELL_SCHEMA}, run_id bigint", [*cell, "run_id"], sort_by="date")
-    table = KeyedTable(spark, f"{folder}/latest", _LATEST_FORECASTS_SCHEMA, cell, sort_by="date")
+    spark, cell, day = forecasts.sparkSession, list(CELL_KEY), F.unix_date("date")
+    ledger = KeyedTable(spark, f"{folder}/ledger", f"{CELL_SCHEMA}, run_id bigint", [*cell, "run_id"], day)
+    table = KeyedTable(spark, f"{folder}/latest", _LATEST_FORECASTS_SCHEMA, cell, day)
     forecast = ("written_at", "run_id", "target", "prediction")
     offered = materialize(forecasts.where(F.col("prediction").isNotNull()).select(*cell, *forecast).distinct())
 

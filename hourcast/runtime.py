@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 # The jobs run many short queries, and repeat them in every epoch or batch. These settings keep the
-# generated code of all of them, and spare each column expression a capture of its call site.
+# generated code of all of them, and spare each column expression a capture of its call site. They also
+# let Spark release what ``materialize`` stored, once nothing refers to it.
 SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -9,10 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourcast.runtime import collect_if_small, lookup_side, no_rows
+from hourcast.runtime import lookup_side, no_rows
 from hourcast.sources import files
 
-_MAX_PUSHED_VALUES = 128
+_PARTITION = "partition"
+_IDS_PER_RANGE_BITS = 12
+_ID_RANGES = 1024
+
+# The folders that this process has written and not yet removed, by table.
+_written: dict[str, list[files.OwnFolder]] = defaultdict(list)
+
+
+def id_range(key: str) -> Column:
+    """A partition for each 4,096 consecutive ids. Ranges wrap around, so scattered ids make few folders."""
+    return F.pmod(F.shiftright(key, _IDS_PER_RANGE_BITS), F.lit(_ID_RANGES))
 
 
 class KeyedTable:
@@ -23,8 +34,8 @@ class KeyedTable:
     nothing. The manifest also carries the writer's ``notes``, such as which input it has applied,
     which thus change together with the rows. Beyond ``max_parts`` folders, the newest are merged.
 
-    ``sort_by`` names a key with few values, such as a date. Files are sorted by it, so that lookups
-    skip the pages of all other values.
+    ``partition`` is an integer that follows from the columns that rows are looked up by, such as a day
+    number or an ``id_range``. A lookup opens only the partitions that it touches, however many they are.
     """
 
     def __init__(
@@ -33,28 +44,26 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        sort_by: str | None = None,
+        partition: Column | None = None,
         max_parts: int = 16,
     ) -> None:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = list(keys)
         self._spark = spark
-        self._sort_by = sort_by
+        self._partition = partition
         self._max_parts = max_parts
-        self._written: list[files.OwnFolder] = []
 
     @property
     def notes(self) -> dict:
         return self._manifest()["notes"]
 
-    def read(self) -> DataFrame:
-        """The current rows. The oldest and largest folder is filtered, never aggregated."""
-        base, *changes = self._parts()
-        if not changes:
-            return base
-        newer = self._newest(changes)
-        return base.join(newer, self.keys, "left_anti").unionByName(newer).select(*self.schema.names)
+    def read(self, lasting: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a ``lasting`` condition: one that no update makes false again.
+
+        Such a condition is applied in the scans, before the versions of a row are compared.
+        """
+        return self._current([part if lasting is None else part.where(lasting) for part in self._parts()])
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that match ``wanted`` on the keys, or on other columns that never change."""
@@ -62,8 +71,7 @@ class KeyedTable:
         values = wanted.select(*on).distinct()
         if on != self.keys:
             values = lookup_side(values)
-        may_match = self._shares_sort_value(wanted) if self._sort_by in on else F.lit(True)
-        return self._newest(self._parts(), lambda rows: rows.where(may_match).join(values, on, "left_semi"))
+        return self._resolve(self._parts(wanted), lambda rows: rows.join(values, on, "left_semi"))
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
@@ -76,7 +84,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
-        ``rows`` are read twice, so they should be cheap to compute or already stored.
+        ``rows`` are read several times, so they should be cheap to compute or already stored.
         """
         if self._manifest()["parts"]:
             rows = self.lookup(rows).unionByName(rows, allowMissingColumns=True)
@@ -101,25 +109,19 @@ class KeyedTable:
         first = len(parts) - 2
         while first > 0 and 2 * sum(sizes[first:]) >= sizes[first - 1]:
             first -= 1
-        self._replace_from(first, self._newest(self._parts()[first:]) if first else self.read(), {})
+        self._replace_from(first, self._resolve(self._parts()[first:]) if first else self.read(), {})
 
     def _replace_from(self, first: int, rows: DataFrame, notes: dict) -> None:
         """Put ``rows`` in place of the folders from number ``first`` on.
 
         Those stay on disk for readers in flight. Folders that were replaced before are removed if
-        this object wrote them.
+        this process wrote them.
         """
         manifest, part = self._manifest(), self._write(rows)
         self._commit([*manifest["parts"][:first], part], manifest["notes"] | notes)
-        for folder in [own for own in self._written if own.name not in (*manifest["parts"], part)]:
+        for folder in [own for own in _written[self.path] if own.name not in (*manifest["parts"], part)]:
             folder.remove()
-            self._written.remove(folder)
-
-    def _shares_sort_value(self, wanted: DataFrame) -> Column:
-        """A filter for the scan. Values travel as text, since date literals would shift before 1583."""
-        column, data_type = F.col(self._sort_by), self.schema[self._sort_by].dataType
-        texts = collect_if_small(wanted.select(column).distinct().select(column.cast("string")), _MAX_PUSHED_VALUES)
-        return F.lit(True) if texts is None else column.isin([F.lit(text).cast(data_type) for (text,) in texts])
+            _written[self.path].remove(folder)
 
     def _manifest(self) -> dict:
         return files.read_json(self._spark, f"{self.path}/manifest.json", default={"parts": [], "notes": {}})
@@ -129,22 +131,75 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = files.OwnFolder(self._spark, self.path, "part")
+        _written[self.path].append(folder)
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(folder.path)
-        self._written.append(folder)
+        if self._partition is None:
+            rows.write.parquet(folder.path)
+        else:
+            gathered = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            gathered.write.parquet(folder.path, partitionBy=_PARTITION)
         return folder.name
 
-    def _parts(self) -> list[DataFrame]:
-        reader = self._spark.read.schema(self.schema)
-        stored = [reader.parquet(f"{self.path}/{name}") for name in self._manifest()["parts"]]
-        return stored or [no_rows(self._spark, self.schema)]
+    def _parts(self, touched_by: DataFrame | None = None) -> list[DataFrame]:
+        """The stored folders, oldest first; of each only the partitions that some rows touch, if given."""
+        paths = [[f"{self.path}/{name}"] for name in self._manifest()["parts"]]
+        if paths and touched_by is not None and self._partition is not None:
+            touched = {f"{_PARTITION}={value}" for (value,) in touched_by.select(self._partition).distinct().collect()}
+            paths = [
+                [f"{part}/{name}" for name in files.listing(self._spark, part) if name in touched or name.startswith("part-")]
+                for (part,) in paths
+            ]
+        reader = self._spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return [reader.parquet(*part) for part in paths if part] or [no_rows(self._spark, self.schema)]
+
+    def _current(self, parts: list[DataFrame]) -> DataFrame:
+        """The oldest and largest folder is filtered, never aggregated."""
+        base, *changes = parts
+        if not changes:
+            return base
+        newer = self._resolve(changes)
+        return base.join(newer, self.keys, "left_anti").unionByName(newer).select(*self.schema.names)
 
-    def _newest(
+    def _resolve(
         self, parts: list[DataFrame], select: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
         rows = select(reduce(DataFrame.unionByName, numbered))
-        if len(parts) > 1:
-            values = [F.max_by(name, "_part").alias(name) for name in rows.columns if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*values)
-        return rows.select(*self.schema.names)
+        return (self._one_per_key(rows) if len(parts) > 1 else rows).select(*self.schema.names)
+
+    def _one_per_key(self, versions: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "_part").alias(name) for name in versions.columns if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*values)
+
+
+class AccumulatingTable(KeyedTable):
+    """A ``KeyedTable`` whose rows of one key are combined instead of replaced, as sums and maxima can be.
+
+    ``combine`` gives one row per key, and must not depend on how rows are grouped or ordered. An
+    upsert then reads nothing: its rows meet the stored ones when the table is read or compacted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        max_parts: int = 16,
+    ) -> None:
+        super().__init__(spark, path, schema, keys, max_parts=max_parts)
+        self._combine = combine
+
+    def upsert(self, rows: DataFrame, **notes) -> None:
+        """Add ``rows``, whose keys may repeat, to the stored rows with those keys."""
+        super().upsert(self._combine(rows), **notes)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes) -> None:
+        raise TypeError("every upsert into an accumulating table is a merge")
+
+    def _current(self, parts: list[DataFrame]) -> DataFrame:
+        return self._resolve(parts)
+
+    def _one_per_key(self, versions: DataFrame) -> DataFrame:
+        return self._combine(versions)

@@ -11,7 +11,7 @@ from hourcast.operators.counts import count_hourly, count_hourly_with_vocabulary
 from hourcast.operators.series import cells_aggregate, pack
 from hourcast.runtime import scratch_folder, spread, together
 from hourcast.schema import AREA, CELL_KEY, CELL_SCHEMA
-from hourcast.sources.keyed_table import KeyedTable
+from hourcast.sources.keyed_table import AccumulatingTable, KeyedTable, id_range
 from hourcast.sources.tables import START_TIME, as_pickups
 from hourcast.spec import DEFAULT_SPEC, TRAIN, DatasetSpec
 from hourcast.streaming.job import STREAM_SCHEMAS, BatchLog, StreamJob, first_deliveries, is_applied
@@ -57,7 +57,8 @@ class MessageCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_hours: int = 48) -> None:
         super().__init__(spark, folder)
         self.late_hours = late_hours
-        self.counts = KeyedTable(spark, f"{folder}/counts", f"{AREA} bigint, slot bigint, n bigint", [AREA, "slot"])
+        schema, cell = f"{AREA} bigint, slot bigint, n bigint", [AREA, "slot"]
+        self.counts = AccumulatingTable(spark, f"{folder}/counts", schema, cell, lambda rows: sum_counts(rows, [AREA]))
         set_aside = f"{STREAM_SCHEMAS['trip_messages']}, reason string"
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", set_aside)
         self.late = BatchLog(spark, f"{folder}/late", set_aside)
@@ -77,8 +78,7 @@ class MessageCounts(StreamJob):
 
             def count() -> None:
                 if not is_applied(self.counts, batch_id):
-                    added = count_hourly(as_pickups(messages.where(status == OK)), [AREA])
-                    self.counts.merge(added, lambda rows: sum_counts(rows, [AREA]), batch=batch_id)
+                    self.counts.upsert(count_hourly(as_pickups(messages.where(status == OK)), [AREA]), batch=batch_id)
 
             together(
                 self.spark,
@@ -104,7 +104,7 @@ class AreaStats(StreamJob):
         schema = f"""
             {AREA} bigint, n_trips bigint, n_hours bigint, mean double, std double,
             cells array<struct<slot bigint, n bigint>>"""
-        self.areas = KeyedTable(spark, f"{folder}/areas", schema, [AREA])
+        self.areas = KeyedTable(spark, f"{folder}/areas", schema, [AREA], id_range(AREA))
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         return as_pickups(trips)

@@ -21,10 +21,12 @@ from hourcast.runtime import lookup_side, scratch_folder, together
 from hourcast.schema import AREA, CELL_KEY
 from hourcast.sources.keyed_table import KeyedTable
 from hourcast.sources.tables import as_pickups
-from hourcast.spec import DEFAULT_SPEC, DatasetSpec
+from hourcast.spec import DEFAULT_SPEC, HOURS_PER_DAY, DatasetSpec
 from hourcast.streaming.job import STREAM_SCHEMAS, BatchLog, StreamJob, first_deliveries, is_applied
 from hourcast.streaming.replay import replay
 
+_HOURS_PER_PARTITION = 28 * HOURS_PER_DAY
+
 
 class RequestScores(StreamJob):
     """Scores each request once, with the version that was the default when it was sent.
@@ -90,9 +92,11 @@ class ForecastMatches(StreamJob):
         super().__init__(spark, folder)
         self.bundle = bundle
         self._cell = [AREA, "slot"]
-        self._counts = KeyedTable(spark, f"{folder}/counts", f"{AREA} bigint, slot bigint, n bigint", self._cell)
+        period = F.floor(F.col("slot") / _HOURS_PER_PARTITION)
+        schema = f"{AREA} bigint, slot bigint, n bigint"
+        self._counts = KeyedTable(spark, f"{folder}/counts", schema, self._cell, period)
         schema = f"request_id bigint, {AREA} bigint, slot bigint, prediction bigint, actual bigint"
-        self.matches = KeyedTable(spark, f"{folder}/matches", schema, ["request_id"])
+        self.matches = KeyedTable(spark, f"{folder}/matches", schema, ["request_id"], period)
 
     def prepare(self, requests: DataFrame, trips: DataFrame) -> DataFrame:
         accepted = first_deliveries(requests.where(is_scorable(self.bundle.transform.window)), ["request_id"])

@@ -2,6 +2,8 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +14,10 @@ from hourcast.operators.windows import raw_windows
 from hourcast.plans import incremental, incremental_sql
 from hourcast.schema import AREA
 from hourcast.sources import files
-from hourcast.sources.keyed_table import KeyedTable
+from hourcast.sources.keyed_table import AccumulatingTable, KeyedTable
 from hourcast.sources.tables import read_table
 from hourcast.spec import DEFAULT_SPEC, TRAIN
 from tests.support.comparing import assert_same_rows
-from tests.support.plans import plan_of
 from tests.support.stopping import stopped_at
 
 SPLIT = DEFAULT_SPEC.split
@@ -27,10 +28,11 @@ def data_files(folder):
 
 
 def test_keyed_table_keeps_the_newest_row_through_compactions(spark, folder):
-    KeyedTable(spark, folder, "id bigint, value bigint", ["id"]).upsert(spark.range(1).withColumn("value", F.lit(-1)))
-    inherited = data_files(folder)
-    table, expected = KeyedTable(spark, folder, "id bigint, value bigint", ["id"], max_parts=2), {}
+    spark.range(1).selectExpr("id", "-1L AS value").write.parquet(f"{folder}/part-of-an-earlier-run")
+    files.write_json(spark, f"{folder}/manifest.json", {"parts": ["part-of-an-earlier-run"], "notes": {}})
+    inherited, expected = data_files(folder), {}
     for number in range(7):
+        table = KeyedTable(spark, folder, "id bigint, value bigint", ["id"], max_parts=2)
         value = None if number % 3 == 2 else number
         table.upsert(spark.range(number, number + 3).withColumn("value", F.lit(value).cast("long")), last=number)
         expected |= dict.fromkeys(range(number, number + 3), value)
@@ -50,13 +52,29 @@ def test_small_upserts_never_rewrite_a_large_table(spark, folder):
     assert_same_rows(table.read(), spark.range(100_000).selectExpr("id", "IF(id < 8, id, xxhash64(id)) AS value"))
 
 
-@pytest.mark.parametrize(("wanted", "pushed"), [(3, True), (500, False)])
-def test_lookups_push_a_few_sorted_values_to_the_scan(spark, folder, wanted, pushed):
-    table = KeyedTable(spark, folder, "id bigint", ["id"], sort_by="id")
-    table.upsert(spark.range(1000))
-    found = table.lookup(spark.range(wanted))
-    assert_same_rows(found, spark.range(wanted))
-    assert ("In(id" in plan_of(found)) == pushed
+def test_a_lookup_reads_no_more_from_a_table_ten_times_larger(spark, folder):
+    wanted, bytes_read = spark.range(0, 1300, 10), []
+    for size in (1300, 13_000):
+        table = KeyedTable(spark, f"{folder}/{size}", "id bigint", ["id"], F.least(F.expr("id div 10"), F.lit(140)))
+        table.upsert(spark.range(size, numPartitions=1))
+        found = table.lookup(wanted)
+        assert_same_rows(found, wanted)
+        bytes_read.append(sum(files.size(spark, unquote(path)) for path in found.inputFiles()))
+    assert 0 < bytes_read[0] == bytes_read[1] < files.size(spark, table.path)
+
+
+def test_an_accumulating_table_adds_up_without_reading_what_it_holds(spark, folder):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = AccumulatingTable(spark, folder, "id bigint, n bigint", ["id"], add_up, max_parts=3)
+    with mock.patch.object(table, "_parts", side_effect=AssertionError):
+        for size in (1, 2, 3):
+            table.upsert(spark.range(size).withColumn("n", F.lit(1)))
+    for _ in range(3):
+        table.upsert(spark.range(4).selectExpr("id % 2 AS id", "5 AS n"))
+    assert sorted(table.read().collect()) == [(0, 33), (1, 32), (2, 1)]
+    assert table.lookup(spark.range(1, 2)).collect() == [(1, 32)]
 
 
 def test_an_empty_keyed_table_has_its_schema(spark, folder):
@@ -95,6 +113,8 @@ def test_rerunning_a_date_of_stats_replaces_only_that_date(awkward, pickups, fol
     stats = incremental.write_rolling_stats(pickups.where(loaded_before(day)), day, day, 19, folder)
     assert {path.parent.name for path, _ in before ^ data_files(folder)} == {"as_of=2019-04-23"}
     assert_same_rows(stats, awkward.query(incremental_sql.ROLLING_STATS))
+    emptied = incremental.write_rolling_stats(pickups.limit(0), day, day, 19, folder)
+    assert_same_rows(emptied, awkward.query(f"SELECT * FROM ({incremental_sql.ROLLING_STATS}) WHERE as_of != '{day}'"))
 
 
 def test_repaired_windows_equal_a_rebuild(pickups, folder):
