@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache, lru_cache, reduce
 
 import numpy as np
 
@@ -53,7 +53,7 @@ def crc32c(messages: Sequence[bytes]) -> np.ndarray:
     by_place, initial = _crc_tables()
 
     def block_sums(blocks: np.ndarray) -> np.ndarray:
-        return np.bitwise_xor.reduce(by_place[np.arange(blocks.shape[1]), blocks], axis=1)
+        return reduce(np.bitwise_xor, map(np.take, by_place, blocks.T))
 
     lengths = np.array([len(message) for message in messages], dtype=np.int64)
     counts = lengths // _BLOCK + 1
@@ -89,8 +89,17 @@ def frame(payloads: Sequence[bytes]) -> bytes:
     return b"".join(record_header(len(p)) + p + check for p, check in zip(payloads, checksums(payloads)))
 
 
-def unframe(content: bytes) -> tuple[list[bytes], str | None]:
-    """The intact payloads that ``content`` begins with, and the fault that follows them, if any."""
+def unframe(contents: Sequence[bytes]) -> Iterator[tuple[list[bytes], str | None]]:
+    """For each content, the intact payloads that it begins with, and the fault that follows them, if any."""
+    frames = list(map(_split_records, contents))
+    computed = iter(checksums([payload for payloads, _, _ in frames for payload in payloads]))
+    for payloads, stored, fault in frames:
+        agree = [found == expected for found, expected in zip(stored, computed)]
+        yield (payloads, fault) if all(agree) else (payloads[: agree.index(False)], "corrupt")
+
+
+def _split_records(content: bytes) -> tuple[list[bytes], list[bytes], str | None]:
+    """Payloads and their stored checksums, as far as the headers lead."""
     payloads, stored, start, fault = [], [], 0, None
     while start < len(content) and fault is None:
         header = content[start : start + HEADER_BYTES]
@@ -104,10 +113,7 @@ def unframe(content: bytes) -> tuple[list[bytes], str | None]:
             payloads.append(content[end - length : end])
             start = end + CHECKSUM_BYTES
             stored.append(content[end:start])
-    for index, (expected, found) in enumerate(zip(checksums(payloads), stored)):
-        if expected != found:
-            return payloads[:index], "corrupt"
-    return payloads, fault
+    return payloads, stored, fault
 
 
 def pack_varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -123,6 +129,8 @@ def pack_varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
 def unpack_varints(packed: bytes) -> np.ndarray:
     """The 64-bit integers in consecutive, complete varints."""
     digits = np.frombuffer(packed, np.uint8)
+    if packed.isascii():
+        return digits.astype(np.int64)
     sizes = np.diff(np.flatnonzero(digits < 0x80), prepend=-1)
     starts = np.cumsum(sizes) - sizes
     shifts = 7 * (np.arange(len(digits)) - np.repeat(starts, sizes))
@@ -207,7 +215,7 @@ def feature_entries(payload: bytes) -> list[bytes]:
 
 
 def decode_entry(entry: bytes) -> tuple[str, int | None, int, bytes]:
-    """A feature's name, its kind, how many numbers it holds, and those numbers in packed form."""
+    """A feature's name, its kind, how many values it holds, and its numbers in packed form."""
     kind, pieces = None, []
     for feature in _nested(entry, 2):
         for number, wire, values in _fields(feature):
@@ -227,4 +235,4 @@ def decode_entry(entry: bytes) -> tuple[str, int | None, int, bytes]:
         return name, kind, len(packed.translate(None, _CONTINUATION_BYTES)), packed
     if kind in _UNPACKED:
         raise MalformedMessage("unfinished number")
-    return name, kind, 0, b""
+    return name, kind, len(pieces), b""

@@ -1,8 +1,8 @@
 """Reading and writing windows as sharded TFRecord files.
 
-An ordinary file is decoded by the task that reads it. A file has no marks at which a second task
-could begin, so an *oversized* one is only checked and cut into records where it is read, and the
-far costlier decoding of its records is spread over the cluster.
+An ordinary file is decoded block by block in the task that reads it, and so is a file that is a value
+in a table, whose size Spark limits. A file has no marks at which a second task could begin, so an
+*oversized* one is only checked and cut into records where it is read, and the cluster decodes them.
 """
 
 from __future__ import annotations
@@ -10,31 +10,33 @@ from __future__ import annotations
 import itertools
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from functools import cache, partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
-from hourcast.functions.vectors import flat_values, list_lengths
-from hourcast.runtime import materialize, ship_package, small_report, spread, widen
+from hourcast.functions.vectors import as_lists, flat_values, list_lengths
+from hourcast.runtime import ship_package, small_report, spread, widen
 from hourcast.schema import RAW_SCHEMA
 from hourcast.sources import files
 from hourcast.sources import record_codec as codec
+from hourcast.sources.example_batches import decode_features, unpack_numbers
 
 SHARD_BYTES = 64 * 1024 * 1024
 CONFORMING = "conforming"
+FEATURE_TYPES = {codec.BYTES_LIST: "BYTES", codec.FLOAT_LIST: "FLOAT", codec.INT64_LIST: "INT"}
 
-# The sizes above which a file on disk, or one that is a value in a table, is oversized.
+# The size above which a file on disk is oversized.
 MAX_FILE_BYTES = 4 * SHARD_BYTES
-MAX_VALUE_BYTES = 4 * 1024 * 1024
 
-_READ_BYTES = 128 * 1024
+_READ_BYTES = 256 * 1024
 _RECORDS_PER_BATCH = 4096
 _DRAFTS_SCHEMA = "stem string, n_shards bigint, n_records bigint"
 _SCAN_SCHEMA = "file_path string, record_index bigint, n_bytes bigint, outcome string"
@@ -57,6 +59,8 @@ def shard_pattern(dataset: str) -> str:
 def read_shard_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``file_path`` and ``content`` of the non-empty files below ``folder`` whose name matches.
 
+    ``folder`` may also be a path with wildcards, which must match something.
+
     An ``oversized`` file comes without content. ``scan_shards`` reads it block by block, so it may
     be larger than any value that Spark can hold.
     """
@@ -81,17 +85,34 @@ def scan_shards(shards: DataFrame, window: int, schema: StructType = RAW_SCHEMA)
     file also gives a closing row without an index, whose ``n_bytes`` are those left unread and
     whose outcome is ``ok``, ``empty``, ``truncated`` or ``corrupt``.
     """
+    return _scan(shards, partial(_decode_records, schema=schema, window=window), schema)
+
+
+def scan_features(shards: DataFrame) -> DataFrame:
+    """The rows of ``scan_shards`` without a schema, under which every record that decodes conforms.
+
+    Further rows, without an outcome, give the distinct lists that those records hold: their
+    ``feature``, ``feature_type``, ``length``, ``numbers``, and how often they occur as ``n_lists``.
+    """
+    lists = "feature string, feature_type string, length bigint, numbers array<double>, n_lists bigint"
+    return _scan(shards, _list_features, StructType.fromDDL(lists))
+
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_decode_records(batch, schema, window) for batch in batches if len(batch))
+def _scan(shards: DataFrame, decode: Callable[[pa.RecordBatch], pa.RecordBatch], decoded: StructType) -> DataFrame:
+    def decode_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(decode, filter(len, batches))
+
+    def in_place(found: DataFrame) -> DataFrame:
+        contents = widen(found.select("file_path", "content"), "file_path")
+        return contents.mapInArrow(lambda batches: decode_all(_cut_records(batches)), result)
 
     ship_package(shards.sparkSession)
-    result = StructType([*StructType.fromDDL(_SCAN_SCHEMA), *schema])
-    oversized = F.col("oversized") if "oversized" in shards.columns else F.length("content") > MAX_VALUE_BYTES
-    ordinary, large = (shards.where(kind).select("file_path", "content") for kind in (~oversized, oversized))
-    in_place = widen(ordinary, "file_path").mapInArrow(lambda batches: decode(_cut_records(batches)), result)
-    records = large.mapInArrow(_cut_records, f"{_SCAN_SCHEMA}, payload binary")
-    return in_place.unionByName(spread(records, "file_path", "record_index").mapInArrow(decode, result))
+    result = StructType([*StructType.fromDDL(_SCAN_SCHEMA), *decoded])
+    if "oversized" not in shards.columns:
+        return in_place(shards)
+    records = shards.where("oversized").mapInArrow(_cut_records, f"{_SCAN_SCHEMA}, payload binary")
+    dealt_out = spread(records, "file_path", "record_index").mapInArrow(decode_all, result)
+    return in_place(shards.where("NOT oversized")).unionByName(dealt_out)
 
 
 def conforming_records(scanned: DataFrame) -> DataFrame:
@@ -120,67 +141,107 @@ def file_summaries(scanned: DataFrame) -> DataFrame:
 def _cut_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of files as batches of their still encoded records."""
     contents = (pair for batch in batches for pair in zip(batch["file_path"], batch["content"]))
-    records = (row for path, content in contents for row in _file_rows(path.as_py(), content.as_py()))
+    records = _rows_of_files((path.as_py(), content.as_py()) for path, content in contents)
     while rows := list(itertools.islice(records, _RECORDS_PER_BATCH)):
         yield pa.record_batch(list(map(list, zip(*rows))), schema=_RECORD_FIELDS)
 
 
-def _file_rows(path: str, content: bytes | None) -> Iterator[tuple]:
+def _rows_of_files(contents: Iterable[tuple[str, bytes | None]]) -> Iterator[tuple]:
+    """Files smaller than a block wait for one another, so that their checksums are computed together."""
+    waiting, waiting_bytes = [], 0
+
+    def waiting_rows() -> Iterator[tuple]:
+        for (path, content), block in zip(waiting, codec.unframe([content for _, content in waiting])):
+            yield from _file_rows(path, len(content), [block])
+
+    for path, content in contents:
+        if content is None or len(content) > _READ_BYTES:
+            with _open(path) if content is None else pa.BufferReader(content) as stream:
+                yield from _file_rows(path, stream.size(), _read_blocks(stream))
+            continue
+        waiting.append((path, content))
+        if (waiting_bytes := waiting_bytes + len(content)) >= _READ_BYTES:
+            yield from waiting_rows()
+            waiting, waiting_bytes = [], 0
+    yield from waiting_rows()
+
+
+def _read_blocks(stream: pa.NativeFile) -> Iterator[tuple[list[bytes], str | None]]:
+    """The intact payloads of each block of a file, up to the first fault."""
+    size, start, fault, wanted = stream.size(), 0, None, _READ_BYTES
+    while start < size and fault is None:
+        ((payloads, fault),) = codec.unframe([stream.read_at(min(wanted, size - start), start)])
+        if fault == "truncated" and start + wanted < size:
+            # Only the block has ended. It must grow if it did not hold a single record.
+            fault, wanted = None, _READ_BYTES if payloads else 2 * wanted
+        start += sum(map(len, payloads)) + len(payloads) * codec.FRAMING_BYTES
+        yield payloads, fault
+
+
+def _file_rows(path: str, size: int, blocks: Iterable[tuple[list[bytes], str | None]]) -> Iterator[tuple]:
     """The ``_RECORD_FIELDS`` of each intact record; then the closing row with the file's status."""
-    with _open(path) if content is None else pa.BufferReader(content) as stream:
-        size, start, index, fault, wanted = stream.size(), 0, 0, None, _READ_BYTES
-        while start < size and fault is None:
-            payloads, fault = codec.unframe(stream.read_at(min(wanted, size - start), start))
-            if fault == "truncated" and start + wanted < size:
-                # Only the block has ended. It must grow if it did not hold a single record.
-                fault, wanted = None, _READ_BYTES if payloads else 2 * wanted
-            for payload in payloads:
-                n_bytes = len(payload) + codec.FRAMING_BYTES
-                yield path, index, n_bytes, None, payload
-                start, index = start + n_bytes, index + 1
-    yield path, None, size - start, fault or ("ok" if size else "empty"), None
+    unread, index, status = size, 0, "ok" if size else "empty"
+    for payloads, fault in blocks:
+        for payload in payloads:
+            n_bytes = len(payload) + codec.FRAMING_BYTES
+            yield path, index, n_bytes, None, payload
+            unread, index = unread - n_bytes, index + 1
+        status = fault or status
+    yield path, None, unread, status, None
+
+
+def _with_outcomes(records: pa.RecordBatch, problems: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Replace each record's payload by the first of the ``problems`` that it has, or by ``conforming``."""
+    first = np.argmax([*problems.values(), np.ones(len(records), dtype=bool)], axis=0)
+    outcomes = pc.coalesce(records["outcome"], pa.array([*problems, CONFORMING]).take(first))
+    return records.drop_columns(["outcome", "payload"]).append_column("outcome", outcomes)
 
 
 def _decode_records(records: pa.RecordBatch, schema: StructType, window: int) -> pa.RecordBatch:
     """Replace each record's payload by its outcome and, if it conforms, its features."""
-    expected = []
+    features, decodes = decode_features(records["payload"])
+    owners = features["record"].to_numpy()
+    kinds, lengths = (np.append(features[name].to_numpy(), -1) for name in ("kind", "length"))
+    problems, expected = {"undecodable": ~decodes}, []
     for field in schema:
         is_list = isinstance(field.dataType, ArrayType)
         is_float = isinstance(field.dataType.elementType if is_list else field.dataType, FloatType)
-        expected.append((field.name, codec.FLOAT_LIST if is_float else codec.INT64_LIST, window if is_list else 1))
-    # Calendar and area lists recur in many records, and are decoded once per batch.
-    decode_entry = cache(codec.decode_entry)
-    accepted: list[list[bytes]] = []
-
-    def classify(payload: bytes) -> str:
-        try:
-            found = {entry[0]: entry for entry in map(decode_entry, codec.feature_entries(payload))}
-        except codec.MalformedMessage:
-            return "undecodable"
-        entries = [found.get(name) for name, _, _ in expected]
-        for (name, kind, length), entry in zip(expected, entries):
-            if entry is None:
-                return f"{name}:missing"
-            if entry[1] != kind:
-                return f"{name}:wrong_type"
-            if entry[2] != length:
-                return f"{name}:wrong_length"
-        accepted.append([entry[3] for entry in entries])
-        return CONFORMING
-
-    statuses, payloads = (records[name].to_pylist() for name in ("outcome", "payload"))
-    outcomes = [status or classify(payload) for status, payload in zip(statuses, payloads)]
-    columns = {name: records[name] for name in ("file_path", "record_index", "n_bytes")}
-    columns["outcome"] = pa.array(outcomes, pa.string())
-    conforms = np.array([outcome == CONFORMING for outcome in outcomes])
+        kind = codec.FLOAT_LIST if is_float else codec.INT64_LIST
+        named = np.flatnonzero(pc.equal(features["name"], field.name.encode()))
+        entries = np.full(len(records), -1)
+        entries[owners[named]] = named
+        problems[f"{field.name}:missing"] = entries < 0
+        problems[f"{field.name}:wrong_type"] = kinds[entries] != kind
+        problems[f"{field.name}:wrong_length"] = lengths[entries] != (window if is_list else 1)
+        expected.append((field.name, is_list, kind, entries))
+
+    result, conforms = _with_outcomes(records, problems), ~np.any(list(problems.values()), axis=0)
     places = pa.array(np.cumsum(conforms) - 1, mask=~conforms)
-    for position, (name, kind, length) in enumerate(expected):
-        packed = b"".join(record[position] for record in accepted)
-        values = pa.array(np.frombuffer(packed, "<f4") if kind == codec.FLOAT_LIST else codec.unpack_varints(packed))
-        if isinstance(schema[name].dataType, ArrayType):
-            values = pa.ListArray.from_arrays(np.arange(len(accepted) + 1, dtype=np.int32) * length, values)
-        columns[name] = values.take(places)
-    return pa.record_batch(columns)
+    for name, is_list, kind, entries in expected:
+        numbers = unpack_numbers(features["packed"].take(entries[conforms]), kind)
+        values = as_lists(numbers, np.full(len(numbers) // window, window)) if is_list else pa.array(numbers)
+        result = result.append_column(name, values.take(places))
+    return result
+
+
+def _list_features(records: pa.RecordBatch) -> pa.RecordBatch:
+    """Each record's outcome, and then each distinct list of the batch."""
+    features, decodes = decode_features(records["payload"])
+    equal_lists = pa.table(features).group_by(["name", "kind", "length", "packed"], use_threads=False)
+    distinct = equal_lists.aggregate([("record", "count")])
+    parts = [pa.table(_with_outcomes(records, {"undecodable": ~decodes}))]
+    for kind, feature_type in FEATURE_TYPES.items():
+        lists = distinct.filter(pc.field("kind") == kind)
+        numbers = unpack_numbers(lists["packed"].combine_chunks(), kind).astype(np.float64)
+        columns = {
+            "feature": lists["name"].cast(pa.string()),
+            "feature_type": pa.repeat(feature_type, len(lists)),
+            "length": lists["length"],
+            "numbers": as_lists(numbers, lists["length"].to_numpy() * (kind != codec.BYTES_LIST)),
+            "n_lists": lists["record_count"],
+        }
+        parts.append(pa.table(columns))
+    return pa.concat_batches(pa.concat_tables(parts, promote_options="default").to_batches())
 
 
 def write_shards(examples: DataFrame, folder: str, dataset: str, shard_bytes: int = SHARD_BYTES) -> str:
@@ -188,10 +249,11 @@ def write_shards(examples: DataFrame, folder: str, dataset: str, shard_bytes: in
 
     Shards are named ``<dataset>-NNNNN-of-NNNNN.tfrecords``. Each attempt of a task writes drafts
     under a name of its own, and only the drafts that Spark accepted are numbered, so a lost or
-    repeated task does no harm. ``<folder>/<dataset>`` is then replaced by the shard index, and all
-    shards appear in it through one rename.
+    repeated task does no harm. The finished set takes over in one step, when ``<dataset>.json`` names
+    it; only then is ``<folder>/<dataset>`` replaced, and the set renamed into it. ``current_shards``
+    therefore finds a whole set wherever a write has stopped.
     """
-    spark = examples.sparkSession
+    spark, final = examples.sparkSession, f"{dataset}/shards"
     staging = files.OwnFolder(spark, files.qualified(spark, folder), ".staging")
     drafts, ready = staging.path, f"{staging.path}/shards"
     files.make_folder(spark, ready)
@@ -202,14 +264,22 @@ def write_shards(examples: DataFrame, folder: str, dataset: str, shard_bytes: in
         *firsts, total = itertools.accumulate((task.n_shards for task in tasks), initial=0)
         numbered = [(*task, first) for task, first in zip(tasks, firsts)]
         renames = small_report(spark, numbered, f"{_DRAFTS_SCHEMA}, first bigint")
-        named = renames.mapInArrow(partial(_name_drafts, f"{ready}/{dataset}", total), renames.schema)
-        index = named.agg(F.sum("n_shards").alias("n_shards"), F.sum("n_records").alias("n_records")).fillna(0)
-        # The earlier shards must stay until all new ones have their names.
-        materialize(index).write.json(f"{folder}/{dataset}", mode="overwrite")
-        files.move(spark, ready, f"{folder}/{dataset}/shards")
-    finally:
+        renames.mapInArrow(partial(_name_drafts, f"{ready}/{dataset}", total), renames.schema).collect()
+    except BaseException:
         staging.remove()
-    return f"{folder}/{dataset}/shards"
+        raise
+    files.write_json(spark, f"{folder}/{dataset}.json", {"places": [f"{staging.name}/shards", final]})
+    index = small_report(spark, [(total, sum(task.n_records for task in tasks))], "n_shards bigint, n_records bigint")
+    index.write.json(f"{folder}/{dataset}", mode="overwrite")
+    files.move(spark, ready, f"{folder}/{final}")
+    staging.remove()
+    return current_shards(spark, folder, dataset)
+
+
+def current_shards(spark: SparkSession, folder: str, dataset: str) -> str:
+    """The folder with the newest whole set of shards that ``write_shards`` has made of a dataset."""
+    places = (f"{folder}/{place}" for place in files.read_json(spark, f"{folder}/{dataset}.json")["places"])
+    return next(place for place in places if files.exists(spark, place))
 
 
 def _write_drafts(folder: str, shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

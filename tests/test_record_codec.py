@@ -1,9 +1,13 @@
+from unittest import mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hourcast.sources import record_codec as codec
+from hourcast.sources.example_batches import decode_features
 from tests.support import records
 
 int64s = st.integers(-(2**63), 2**63 - 1)
@@ -66,5 +70,34 @@ def test_every_cut_and_every_flipped_byte_is_found():
     for place in range(1, len(content)):
         flipped = content[:place] + bytes([content[place] ^ 1]) + content[place + 1 :]
         for damaged in (content[:place], flipped):
-            found, fault = codec.unframe(damaged)
+            (found, fault), whole = codec.unframe([damaged, content])
+            assert whole == (payloads, None)
             assert (found, fault or "ok") == records.read_file(damaged)
+
+
+def test_regular_records_are_decoded_without_walking_their_fields():
+    payloads = [records.example({"b": [1.5] * 5000, "a": [-1, 300, 0]}), None, records.example({"a": [7]})]
+    with mock.patch.object(codec, "decode_entry", side_effect=AssertionError):
+        features, decodes = decode_features(pa.array(payloads))
+    found = sorted(zip(*(features[name].to_pylist() for name in ("record", "name", "length"))))
+    assert found == [(0, b"a", 3), (0, b"b", 5000), (2, b"a", 1)] and decodes.all()
+
+
+def test_batches_are_decoded_as_single_records_are():
+    # Every byte of a made-up record is damaged on purpose, in several ways.
+    whole = records.example({"ab": [1, -2, 200], "ac": [0.5], "d": [2**62, 3]})
+    payloads = [
+        whole[:at] + bytes([byte]) + whole[at + 1 :]
+        for at in range(len(whole))
+        for byte in (0, 0x0A, 0x12, 0x1A, 0xFF, whole[at] ^ 1, whole[at] ^ 0x80)
+    ]
+    features, decodes = decode_features(pa.array(payloads))
+    rows = list(zip(*features.to_pydict().values()))
+    for number, payload in enumerate(payloads):
+        try:
+            entries = map(codec.decode_entry, codec.feature_entries(payload))
+            expected = {name.encode(): [kind or 0, *rest] for name, kind, *rest in entries}
+        except codec.MalformedMessage:
+            expected = None
+        assert decodes[number] == (expected is not None)
+        assert {name: rest for record, name, *rest in rows if record == number} == (expected or {})

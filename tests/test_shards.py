@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -9,7 +10,7 @@ from hourcast.operators.series import grid_series
 from hourcast.operators.windows import raw_windows
 from hourcast.plans import examples
 from hourcast.schema import AREA, ENCODED_SCHEMA, RAW_SCHEMA
-from hourcast.sources import shards
+from hourcast.sources import files, shards
 from hourcast.sources.record_codec import frame
 from hourcast.sources.tables import read_table
 from hourcast.spec import DEFAULT_SPEC
@@ -17,7 +18,7 @@ from tests.support import records
 from tests.support.awkward import START, raw_lists
 from tests.support.comparing import assert_same_rows
 from tests.support.plans import plan_of
-from tests.support.stopping import failing_once
+from tests.support.stopping import failing_once, stopped_at
 
 
 @pytest.fixture(scope="module")
@@ -55,11 +56,9 @@ def test_mutated_records_are_read_as_the_protobuf_library_reads_them(spark):
     assert_same_rows(shards.conforming_records(shards.scan_shards(archive, 24)).drop("file_path"), expected)
 
 
-def test_oversized_values_give_the_same_rows(spark, awkward, monkeypatch):
-    archive = read_table(spark, awkward.folder, "example_shards")
-    expected = shards.scan_shards(archive, 24)
-    monkeypatch.setattr(shards, "MAX_VALUE_BYTES", 20)
-    assert_same_rows(shards.scan_shards(archive, 24), expected)
+def test_a_table_of_shards_is_scanned_only_once(spark, awkward):
+    plan = plan_of(shards.scan_shards(read_table(spark, awkward.folder, "example_shards"), 24))
+    assert plan.count("content:binary") == 1
 
 
 @pytest.mark.parametrize("status", ["ok", "truncated", "corrupt"])
@@ -67,7 +66,7 @@ def test_an_oversized_file_is_read_in_blocks_and_decoded_by_all_tasks(spark, fol
     # The records are made up, and damaged on purpose. One is longer than two blocks.
     rng = random.Random(2)
     features = [raw_lists(8, START, rng) | {AREA: [8], "target": [float(n)]} for n in range(800)]
-    features[5]["x"] = [bytes(300_000)]
+    features[5]["x"] = [bytes(600_000)]
     content = bytearray(frame([records.example(window) for window in features]))
     if status == "truncated":
         del content[-7:]
@@ -86,6 +85,9 @@ def test_an_oversized_file_is_read_in_blocks_and_decoded_by_all_tasks(spark, fol
     assert_same_rows(shards.conforming_records(scanned).drop("file_path"), expected)
     assert scanned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(payloads) / 5
 
+    as_value = spark.createDataFrame([("file", bytes(content))], "file_path string, content binary")
+    assert_same_rows(shards.scan_shards(as_value, 24).drop("file_path"), scanned.drop("file_path"))
+
 
 def test_a_folder_of_shards_is_read_only_once(spark, awkward):
     plan = plan_of(shards.scan_shards(shards.read_shard_files(spark, awkward.folder), 24))
@@ -110,6 +112,26 @@ def test_a_failed_write_leaves_the_earlier_shards(spark, windows, folder):
     assert read_back(spark, folder).count() == windows.count()
 
 
+def test_a_stop_at_any_step_of_the_switch_leaves_a_whole_set(spark, windows, folder):
+    def current():
+        place = shards.current_shards(spark, folder, "eval_raw")
+        return len(shard_names(place)), read_back(spark, place).count()
+
+    def stop_before_the_rename(spark, source, target):
+        if target.endswith("shards"):
+            raise RuntimeError("simulated stop")
+        move(spark, source, target)
+
+    some, move = windows.limit(100), files.move
+    shards.write_shards(some.repartition(2), folder, "eval_raw")
+    with stopped_at("eval_raw.json"):
+        shards.write_shards(some.repartition(3), folder, "eval_raw")
+    assert current() == (2, 100)
+    with mock.patch.object(files, "move", stop_before_the_rename), pytest.raises(RuntimeError):
+        shards.write_shards(some.repartition(4), folder, "eval_raw")
+    assert current() == (4, 100)
+
+
 def test_repeated_tasks_lose_and_double_nothing(spark, windows, folder):
     shards.write_shards(failing_once(windows.repartition(3)), folder, "eval_raw")
     assert len(shard_names(folder)) == 3
