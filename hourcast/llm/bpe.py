@@ -9,6 +9,7 @@ The ``tokenizers`` library only normalises and splits a word, since results must
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from array import array
@@ -61,7 +62,8 @@ class BpeTokenizer:
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(load_codec(definition.value).encode, in_pieces(batches, _PIECE_SIZE))
 
-        return bpe_encode(or_empty(text).cast("binary"))
+        # Otherwise the optimiser repeats the encoding inside every function that reads its result.
+        return bpe_encode.asNondeterministic()(or_empty(text).cast("binary"))
 
     def decode(self, ids: Column | str) -> Column:
         """The vocabulary strings of ``ids``, joined; null and unknown ids are skipped, and no ids give ``""``.
@@ -77,6 +79,24 @@ class BpeTokenizer:
 
         return F.make_valid_utf8(bpe_decode(ids).cast("string"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``encode`` and ``decode`` in one pass of one worker: a struct of ``ids`` and ``decoded``.
+
+        Its ``checksum`` is the SHA-256 of the ids as a trainer's token file holds them, in 32 bits
+        little-endian, and so lets a reader verify such a file.
+        """
+        definition = self._definition
+
+        @F.arrow_udf("ids array<int>, decoded string, checksum string")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = load_codec(definition.value)
+            for ids in map(codec.encode, in_pieces(batches, _PIECE_SIZE)):
+                packed = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
+                columns = ids, codec.decode(ids).view(pa.string()), [hashlib.sha256(row).hexdigest() for row in packed]
+                yield pa.StructArray.from_arrays(columns, ["ids", "decoded", "checksum"])
+
+        return bpe_round_trip(or_empty(text).cast("binary"))
+
 
 def merge_symbols(
     symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], rules: Sequence[tuple[int, int, int]]

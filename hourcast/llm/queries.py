@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,19 +50,13 @@ def fit_quality_model(described: DataFrame, sf_dir: str) -> QualityModel:
 
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, their number, and digests of them and of the text they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], "string")
-
     tokenizer = BpeTokenizer(docs.sparkSession, tokenizer_path(ENCODING_TOKENIZER))
-    return docs.select("doc_id", tokenizer.encode("text").alias("token_ids")).select(
+    return docs.select("doc_id", tokenizer.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.col("coded.checksum").alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        F.col("coded.ids").alias("token_ids"),
     )
 
 
