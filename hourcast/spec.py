@@ -57,6 +57,10 @@ class Hours:
     def between(cls, start: date | datetime, end: date | datetime) -> Hours:
         return cls(slot_at(start), slot_at(end))
 
+    def onwards(self) -> Hours:
+        """These hours and all later ones."""
+        return Hours(self.first, slot_at(date.max))
+
     def widened(self, before: int = 0, after: int = 0) -> Hours:
         return Hours(self.first - before, self.end + after)
 

@@ -13,12 +13,12 @@ from hourcast.models.bundle import Bundle
 from hourcast.models.catalog import ModelCatalog
 from hourcast.operators.counts import EVENT_TIME, count_hourly, has_stats, slotted, sum_counts
 from hourcast.operators.features import FeatureTransform
-from hourcast.operators.series import cells_aggregate, filled_between, observed_series
+from hourcast.operators.series import cells_aggregate, filled_between, observed_series, pack
 from hourcast.operators.windows import cut_windows
 from hourcast.plans.publishing import saved_transform
 from hourcast.runtime import scratch_folder, spread, together
 from hourcast.schema import AREA, CELL_SCHEMA, COUNTS
-from hourcast.sources.keyed_table import KeyedTable
+from hourcast.sources.keyed_table import KeyedTable, id_range
 from hourcast.sources.tables import as_pickups
 from hourcast.spec import DEFAULT_SPEC, EVAL, DatasetSpec, Hours
 from hourcast.streaming.job import STREAM_SCHEMAS, BatchLog, StreamJob, is_applied
@@ -36,9 +36,15 @@ class HourCloser(StreamJob):
     that cannot be counted are kept in ``set_aside`` with the reason.
 
     The state is a table with one row per area: its open hours and its last ``window`` closed ones.
-    Batches are counted before they meet it, so a busy area costs no more than a quiet one.
+    A batch is counted before it meets the state, so a busy area costs no more than a quiet one, and
+    it rewrites only the rows of its own areas.
+
+    Attributes:
+        max_lead_hours: if set, rides that start more than this long after their load are set aside.
     """
 
+    max_lead_hours: int | None = None
+
     def __init__(
         self, spark: SparkSession, folder: str, hours: Hours, window: int, transform: FeatureTransform | None = None
     ) -> None:
@@ -48,9 +54,8 @@ class HourCloser(StreamJob):
         self.window = window
         self.transform = transform
         self.set_aside = BatchLog(spark, f"{folder}/set_aside", f"{STREAM_SCHEMAS['trips']}, reason string")
-        self._state = KeyedTable(
-            spark, f"{folder}/state", f"{AREA} bigint, cells array<struct<slot bigint, n bigint>>", [AREA]
-        )
+        schema = f"{AREA} bigint, cells array<struct<slot bigint, n bigint>>, last_slot bigint"
+        self._state = KeyedTable(spark, f"{folder}/state", schema, [AREA], id_range(AREA))
 
     @abstractmethod
     def emit(self, panel: DataFrame, closed: Hours) -> None:
@@ -70,14 +75,20 @@ class HourCloser(StreamJob):
 
     def finish(self) -> None:
         self._emit_closed_hours()
-        self._state.annotate(closed_until=self.hours.end)
-        self._emit_closed_hours()
+        open_from = self._state.notes.get("closed_until", self.hours.first)
+        (last_open,) = self._state.read(F.col("last_slot") >= open_from).agg(F.max("last_slot")).first()
+        if last_open is not None:
+            self._state.annotate(closed_until=last_open + 1)
+            self._emit_closed_hours()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to the state, and commit it together with the hours that the batch closes."""
         open_from = self._state.notes.get("closed_until", self.hours.first)
-        timely = slot_of(F.col("loaded_at")) < slot_of(F.col(EVENT_TIME)) + OPEN_HOURS
-        rides = as_pickups(batch).withColumn("timely", timely)
+        delay = slot_of(F.col("loaded_at")) - slot_of(F.col(EVENT_TIME))
+        fault = F.when(F.coalesce(delay >= OPEN_HOURS, F.lit(True)), "not_timely")
+        if self.max_lead_hours is not None:
+            fault = fault.when(-delay > self.max_lead_hours, "in_the_future")
+        rides = as_pickups(batch).withColumn("reason", fault)
         refused = self._with_reason(slotted(rides, [AREA], self.hours), open_from).where(F.col("reason").isNotNull())
         clock, _ = together(
             self.spark,
@@ -86,27 +97,31 @@ class HourCloser(StreamJob):
         )
         closed_until = open_from if clock is None else min(max(clock - OPEN_HOURS + 1, open_from), self.hours.end)
 
-        counts = count_hourly(rides.where("timely"), [AREA], self.hours).withColumn("timely", F.lit(True))
-        added = self._with_reason(counts, open_from).where(F.col("reason").isNull()).select(AREA, "slot", "n")
-        kept = self._state.read().select(AREA, F.inline(self._cells_from(open_from, self.hours.end)))
-        cells = sum_counts(spread(kept.unionByName(added), AREA), [AREA])
-        panel = cells.groupBy(AREA).agg(cells_aggregate(self.hours))
-        self._state.replace(panel, batch=batch_id, closed_until=closed_until)
+        counts = count_hourly(rides.where(fault.isNull()), [AREA], self.hours).withColumn("reason", F.lit(None))
+        added = self._with_reason(counts, open_from).where(F.col("reason").isNull())
+
+        def combine(panels: DataFrame) -> DataFrame:
+            cells = spread(panels, AREA).select(AREA, F.inline(self._cells_from(open_from, self.hours.end)))
+            by_area = sum_counts(cells, [AREA]).groupBy(AREA)
+            return by_area.agg(cells_aggregate(self.hours), F.max("slot").alias("last_slot"))
+
+        with self.staged(pack(added, [AREA], self.hours)) as news:
+            self._state.merge(news, combine, batch=batch_id, closed_until=closed_until)
 
     def _with_reason(self, rows: DataFrame, open_from: int) -> DataFrame:
-        """Add the ``reason`` why rides, or counts of them, cannot be used; it is null if they can."""
-        reason = F.when(~F.col("timely"), "not_timely").when(F.col("slot") < open_from, "out_of_order")
+        """Complete the ``reason`` why rides, or counts of them, cannot be used; it stays null if they can."""
+        reason = F.when(F.col("slot") < open_from, "out_of_order")
         if self.transform is not None:
             rows, reason = self.transform.with_stats(rows), reason.when(~has_stats(), "no_stats")
-        return rows.withColumn("reason", reason)
+        return rows.withColumn("reason", F.coalesce("reason", reason))
 
     def _emit_closed_hours(self) -> None:
         notes = self._state.notes
         first, end = (notes.get(name, self.hours.first) for name in ("emitted_until", "closed_until"))
         if first < end:
             has_news = F.expr(f"exists(cells, cell -> cell.slot >= {first} AND cell.slot < {end})")
-            panel = self._state.read().where(has_news).withColumn("cells", self._cells_from(first, end))
-            self.emit(spread(panel, AREA), Hours(first, end))
+            panel = self._state.read(F.col("last_slot") >= first).where(has_news)
+            self.emit(spread(panel.select(AREA, self._cells_from(first, end).alias("cells")), AREA), Hours(first, end))
             self._state.annotate(emitted_until=end)
 
     def _cells_from(self, first: int, end: int) -> Column:

@@ -15,7 +15,7 @@ from hourcast.models.registry import ModelRegistry
 from hourcast.plans.publishing import live_registry
 from hourcast.runtime import cached, scratch_folder
 from hourcast.sources import files
-from hourcast.spec import DEFAULT_SPEC, EVAL, TRAIN, DatasetSpec, Hours, moment_of
+from hourcast.spec import DEFAULT_SPEC, EVAL, HOURS_PER_DAY, TRAIN, DatasetSpec, Hours, moment_of
 from hourcast.streaming.closing import HourCloser, newly_closed_series
 from hourcast.streaming.replay import replay_in_load_order
 
@@ -30,8 +30,13 @@ class OnlineTraining(HourCloser):
     ``loss_before`` is measured on windows that the model has not seen yet, so it tracks the served
     model's true error. Updates that fail to lower it are discarded and publish nothing. While it
     runs, the job is the model's only publisher.
+
+    ``hours`` may be open-ended. A ride whose clock is far ahead would then stretch its area's series
+    by years of zeros, and is set aside.
     """
 
+    max_lead_hours = HOURS_PER_DAY
+
     def __init__(
         self,
         spark: SparkSession,
@@ -97,7 +102,7 @@ class OnlineTraining(HourCloser):
 
 
 def stream_online_training(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
-    """The live model's losses and new versions while the hold-out of ``trips`` streams in."""
+    """The live model's losses and new versions while ``trips`` streams in, from the split date on."""
     hours = spec.hours(EVAL).widened(before=spec.window)
-    job = OnlineTraining(spark, scratch_folder(spark, "stream"), hours, live_registry(spark, data_dir, spec))
+    job = OnlineTraining(spark, scratch_folder(spark, "stream"), hours.onwards(), live_registry(spark, data_dir, spec))
     return replay_in_load_order(job, data_dir, hours)

@@ -15,7 +15,9 @@ from hourcast.sources.tables import table_path
 from hourcast.spec import Hours
 from hourcast.streaming.job import STREAM_SCHEMAS, StreamJob, read_inbox
 
+# A table is replayed in at least this many batches, and in more if they would exceed this size.
 BATCHES = 3
+BATCH_BYTES = 64 << 30
 
 # Dividing a batch into files smaller than this costs more than the parallelism gains.
 _MIN_FILE_ROWS = 10_000
@@ -29,10 +31,14 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     return job.result()
 
 
+def _batch_count(job: StreamJob, folder: str, fewest: int) -> int:
+    return max(fewest, math.ceil(files.size(job.spark, folder) / BATCH_BYTES))
+
+
 def _stream_table(job: StreamJob, data_dir: str, table: str, batches: int) -> DataFrame:
     """A table of many files is streamed where it lies. A single file is first copied into several."""
     spark, folder = job.spark, table_path(data_dir, table)
-    reader = spark.read.schema(STREAM_SCHEMAS[table])
+    batches, reader = _batch_count(job, folder, batches), spark.read.schema(STREAM_SCHEMAS[table])
     rows = reader.parquet(folder)
     n_files = len(rows.inputFiles())
     if n_files < max(batches, 2):
@@ -52,6 +58,7 @@ def replay_in_load_order(job: StreamJob, data_dir: str, hours: Hours, batches: i
     The job runs only between deliveries, so it never sees a part of one.
     """
     spark, waiting, inbox = job.spark, f"{job.folder}/waiting", f"{job.folder}/inbox"
+    batches = _batch_count(job, table_path(data_dir, "trips"), batches)
     share = F.floor((slot_of(F.col("loaded_at")) - hours.first) * batches / len(hours))
     trips = spark.read.schema(STREAM_SCHEMAS["trips"]).parquet(table_path(data_dir, "trips"))
     delivery = F.least(F.greatest(share, F.lit(0)), F.lit(batches - 1))

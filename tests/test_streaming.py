@@ -21,7 +21,7 @@ from hourcast.sources.tables import read_table
 from hourcast.spec import DEFAULT_SPEC, EVAL, Hours
 from hourcast.streaming import closing, closing_sql, counts, counts_sql, learning, scoring, scoring_sql
 from hourcast.streaming.job import STREAM_SCHEMAS, read_inbox
-from hourcast.streaming.replay import replay
+from hourcast.streaming.replay import replay, replay_in_load_order
 from tests.support.comparing import assert_same_rows
 from tests.support.stopping import stopped_at
 
@@ -138,6 +138,27 @@ def test_an_hour_is_emitted_as_soon_as_it_closes_and_no_sooner(spark, folder):
     assert emitted(job) == [(2, [1, 0], 2), (3, [0, 2], 0), (4, [2, 0], 0), (5, [0, 0], 1)]
 
 
+def test_a_batch_rewrites_only_the_state_of_its_own_areas(spark, folder):
+    feed = Feed(spark, folder, lambda: closing.TrainingWindows(spark, folder, DEFAULT_SPEC.hours(), 1), "trips")
+
+    def deliver(*rides):
+        rows = [(1, area, datetime(2019, 4, 1, hour), datetime(2019, 4, 1, hour)) for area, hour in rides]
+        before = set(Path(folder, "state").glob("part-*"))
+        job = feed.deliver(spark.createDataFrame(rows, STREAM_SCHEMAS["trips"])).catch_up()
+        (written,) = set(Path(folder, "state").glob("part-*")) - before
+        return [sorted(row[AREA] for row in rows.collect()) for rows in (spark.read.parquet(str(written)), job.result())]
+
+    assert deliver((7, 0), (7, 1), (8, 0), (9, 0)) == [[7, 8, 9], []]
+    assert deliver((8, 6)) == [[8], [7]]
+
+
+def test_windows_do_not_depend_on_the_size_of_the_batches(spark, awkward, folder, monkeypatch):
+    monkeypatch.setattr("hourcast.streaming.replay.BATCH_BYTES", Path(awkward.folder, "trips.parquet").stat().st_size / 29.5)
+    job = closing.TrainingWindows(spark, folder, DEFAULT_SPEC.hours(), 24)
+    assert_same_rows(replay_in_load_order(job, awkward.folder, job.hours), awkward.query(closing_sql.TIMELY_WINDOWS))
+    assert len(list(Path(folder, "checkpoint", "commits").glob("[0-9]*"))) == 30
+
+
 def test_forecasts_survive_stops(spark, awkward, table, bundle, folder):
     hours = DEFAULT_SPEC.hours(EVAL)
     feed = Feed(spark, folder, lambda: closing.NextHourForecasts(spark, folder, hours, bundle), "trips")
@@ -195,10 +216,12 @@ def test_online_training_learns_and_resumes(spark, table, pickups, bundle, regis
     assert learned.mse_norm < original.mse_norm
 
 
-def test_online_training_sees_each_closed_window_once(spark, awkward):
-    lessons = learning.stream_online_training(spark, awkward.folder).collect()
-    from_the_eve = closing_sql.TIMELY_WINDOWS.replace("2019-04-01", "2019-04-19")
-    windows = awkward.query(f"SELECT * FROM ({from_the_eve}) JOIN ({counting_sql.STATS}) USING (community_area_code)")
+def test_online_training_sees_each_closed_window_once(spark, tables):
+    lessons = learning.stream_online_training(spark, tables.folder).collect()
+    unbounded = closing_sql.TIMELY_WINDOWS.replace("t < '2019-04-30'", "t <= loaded_at + INTERVAL 24 HOUR")
+    from_the_eve = unbounded.replace("2019-04-01", "2019-04-19")
+    windows = tables.query(f"SELECT * FROM ({from_the_eve}) JOIN ({counting_sql.STATS}) USING (community_area_code)")
+    assert max(lesson.closed_until for lesson in lessons) > datetime(2019, 4, 30)
     assert sum(lesson.n_windows for lesson in lessons) == len(windows)
     assert len(lessons) > 1 and all(lesson.loss_after < lesson.loss_before for lesson in lessons)
 
