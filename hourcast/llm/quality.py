@@ -22,7 +22,7 @@ from hourcast.llm.text_statistics import STATISTICS, text_statistics
 from hourcast.runtime import materialize, ship_package
 
 FREQUENCIES = 128
-BANDWIDTH = 4.0
+BANDWIDTH = 7.0
 PENALTY = 0.01
 ACCEPT_FROM = 0.5
 
