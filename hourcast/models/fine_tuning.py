@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hourcast.functions.vectors import as_lists, sum_vectors
 from hourcast.models.network import Adam
 from hourcast.models.recurrent import SCORING_BATCH, RecurrentModel
 from hourcast.models.steps import JOINED_AREAS, JOINED_VECTORS, Steps, pieces
 from hourcast.runtime import cached, ship_package
-from hourcast.schema import ENCODED_LISTS
+from hourcast.schema import AREA_STEPS, COUNTS, ENCODED_LISTS, ENCODINGS
 from hourcast.sources import files
 from hourcast.spec import EVAL, SPLITS, TRAIN
 
@@ -63,6 +64,12 @@ def measure(
     )
 
 
+def _digest(inputs: DataFrame) -> int | None:
+    """Identifies the series. Counts are rounded, since refitted stats may differ in their last digits."""
+    counts = F.transform(COUNTS, lambda count: F.round(count, 3))
+    return inputs.agg(F.bit_xor(F.xxhash64("split", AREA_STEPS, counts, *ENCODINGS))).first()[0]
+
+
 def fine_tune(
     model: RecurrentModel,
     series: DataFrame,
@@ -77,15 +84,16 @@ def fine_tune(
     Returns the new model and ``(step, training loss, hold-out loss)`` from step 0 on.
     """
     spark, path = series.sparkSession, f"{folder}/checkpoint.json"
-    setup = {"origin": model.weights.tolist(), "window": window, "learning_rate": learning_rate}
-    fresh = {"setup": setup, "step": 0, "state": Adam.starting_at(model.weights).state, "history": []}
-    checkpoint = files.read_json(spark, path, default=fresh)
-    if checkpoint["setup"] != setup or checkpoint["step"] > steps:
-        raise ValueError(f"{folder} holds a checkpoint of another model, other settings or more steps")
-    optimiser = Adam(np.array(checkpoint["state"]))
-    history = [tuple(entry) for entry in checkpoint["history"]]
-
     with cached(tuning_inputs(model, series)) as inputs:
+        settings = {"window": window, "drop_last": drop_last, "learning_rate": learning_rate}
+        setup = {"origin": model.weights.tolist(), "data": _digest(inputs), **settings}
+        fresh = {"setup": setup, "step": 0, "state": Adam.starting_at(model.weights).state, "history": []}
+        checkpoint = files.read_json(spark, path, default=fresh)
+        if checkpoint["setup"] != setup or checkpoint["step"] > steps:
+            raise ValueError(f"{folder} holds a checkpoint of another model, other data, other settings or more steps")
+        optimiser = Adam(np.array(checkpoint["state"]))
+        history = [tuple(entry) for entry in checkpoint["history"]]
+
         for step in range(checkpoint["step"], steps + 1):
             found = measure(inputs, optimiser.values, window, drop_last, with_gradient=step < steps)
             if not found.windows[TRAIN]:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hourcast.functions.vectors import as_lists, as_matrix
 from hourcast.models.network import DROPOUT, UNITS, Adam, squared_error_gradient
@@ -28,8 +29,8 @@ class Shard:
     """A shard's windows, ordered by area and hour however they reached the task.
 
     Ten of the eleven channels encode the calendar, and are the same in all areas' windows of one
-    hour. Keeping each distinct calendar once makes a shard about a tenth of the size, both in the
-    cache and on its way to Python in every leg.
+    hour. Keeping each distinct calendar once makes a shard about a tenth of the size, in the shuffle,
+    in the cache and on its way to Python in every leg.
 
     Attributes:
         area_of, calendar_of: each window's place in ``areas`` and in ``calendars``.
@@ -43,15 +44,16 @@ class Shard:
     targets: np.ndarray
 
     @classmethod
-    def of(cls, windows: pa.Table) -> Shard:
-        """From rows with the area, ``slot``, the ``calendar`` channels end to end, counts and target."""
-        order = np.lexsort((windows["slot"].to_numpy(), windows[AREA].to_numpy()))
-        areas, area_of = np.unique(windows[AREA].to_numpy()[order], return_inverse=True)
-        calendars, counts = as_matrix(windows["calendar"]), as_matrix(windows[COUNTS])
-        as_bytes = calendars.view(f"V{calendars[0].nbytes}").ravel()
-        _, firsts, calendar_of = np.unique(as_bytes, return_index=True, return_inverse=True)
-        distinct = calendars[firsts].reshape(len(firsts), -1, counts.shape[1])
-        return cls(areas, area_of, distinct, calendar_of[order], counts[order], windows[TARGET].to_numpy()[order])
+    def of(cls, rows: pa.Table) -> Shard:
+        """From rows that are either a window with its ``calendar_id``, or that ``calendar``'s channels end to end."""
+        is_calendar = pc.field("calendar").is_valid()
+        calendars = rows.filter(is_calendar).sort_by("calendar_id")
+        windows = rows.filter(~is_calendar).sort_by([(AREA, "ascending"), ("place", "ascending")])
+        areas, area_of = np.unique(windows[AREA].to_numpy(), return_inverse=True)
+        calendar_of = np.searchsorted(calendars["calendar_id"].to_numpy(), windows["calendar_id"].to_numpy())
+        counts = as_matrix(windows[COUNTS])
+        channels = as_matrix(calendars["calendar"]).reshape(len(calendars), -1, counts.shape[1])
+        return cls(areas, area_of, channels, calendar_of, counts, windows[TARGET].to_numpy())
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Shard:
@@ -71,10 +73,10 @@ class Shard:
         return block
 
 
-def pack_shard(windows: pa.Table) -> pa.Table:
-    """The windows of one ``shard`` as a single row of ``PACKED_SCHEMA``."""
-    packed = Shard.of(windows).to_bytes()
-    return pa.table({"shard": windows["shard"][:1], "windows": [len(windows)], "packed": [packed]})
+def pack_shard(rows: pa.Table) -> pa.Table:
+    """The windows and calendars of one ``shard`` as a single row of ``PACKED_SCHEMA``."""
+    shard = Shard.of(rows)
+    return pa.table({"shard": rows["shard"][:1], "windows": [len(shard.targets)], "packed": [shard.to_bytes()]})
 
 
 @dataclass(frozen=True, eq=False)

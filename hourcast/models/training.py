@@ -15,10 +15,11 @@ losing an executor, and a new run may continue from the checkpoint, with the sam
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import slot_of_hour
@@ -26,14 +27,15 @@ from hourcast.functions.vectors import sum_vectors
 from hourcast.models.network import Adam, initial_weights
 from hourcast.models.recurrent import RecurrentModel
 from hourcast.models.shard import LEG_SCHEMA, PACKED_SCHEMA, Leg, pack_shard
+from hourcast.models.steps import embedding_width
 from hourcast.runtime import cached, ship_package
 from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, COUNTS, TARGET
 from hourcast.sources import files
+from hourcast.sources.outputs import store
 from hourcast.spec import SPARE_AREAS
 
-# A shard should be large enough to make progress between averagings, and must fit in one task.
-MIN_SHARD_WINDOWS = 8_192
-MAX_SHARD_WINDOWS = 65_536
+# Where a run leaves its last embeddings, in place of those of the run that it continued.
+_FINAL_TABLE = "embeddings"
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,10 @@ class TrainingOptions:
     Attributes:
         max_steps: stop after this many steps even if epochs remain.
         checkpoint_steps: the most steps between two checkpoints; every epoch also ends with one.
-        shards: how many shards train side by side; by default it follows data and cluster size.
+        shard_windows: the windows per shard. Smaller shards use more tasks and make fewer steps per
+            epoch. The model depends on this size, and not on the cluster.
+        shards: a fixed number of shards instead.
+        vocabulary_size: the areas that embeddings are sized for; by default those that have windows.
     """
 
     epochs: int = 10
@@ -52,7 +57,9 @@ class TrainingOptions:
     max_steps: int | None = None
     checkpoint_steps: int = 1000
     seed: int = 0
+    shard_windows: int = 8192
     shards: int | None = None
+    vocabulary_size: int | None = None
 
     def __post_init__(self) -> None:
         for name, value in asdict(self).items():
@@ -90,57 +97,92 @@ def embedding_size(n_areas: int) -> int:
     return math.ceil((n_areas + SPARE_AREAS) ** 0.25) + 1
 
 
-def shard_count(n_windows: int, cores: int) -> int:
-    """One shard per core, unless that would make them too small or too large."""
-    fewest, most = math.ceil(n_windows / MAX_SHARD_WINDOWS), math.ceil(n_windows / MIN_SHARD_WINDOWS)
-    return max(min(cores, most), fewest, 1)
-
-
 def train_recurrent(
-    windows: DataFrame, options: TrainingOptions, folder: str
+    windows: DataFrame,
+    options: TrainingOptions,
+    folder: str,
+    observe: Callable[[RecurrentModel, int, int | None], None] | None = None,
 ) -> tuple[RecurrentModel, Checkpoint]:
-    """Train on encoded ``windows``, continuing from the checkpoint in ``folder`` if there is one."""
+    """Train on encoded ``windows``, continuing from the checkpoint in ``folder`` if there is one.
+
+    ``observe`` is shown the model where this run starts and at every checkpoint, with the steps made
+    and the epochs finished, or ``None`` in the middle of one.
+    """
     spark = windows.sparkSession
     ship_package(spark)
-    checkpoint = _open_checkpoint(windows, options, folder)
+    checkpoint, own_tables = _open_checkpoint(windows, options, folder), []
+
+    def commit() -> None:
+        files.write_json(spark, f"{folder}/checkpoint.json", asdict(checkpoint))
+        while own_tables and own_tables[0].name != checkpoint.table:
+            own_tables.pop(0).remove()
+
+    def show(per_epoch: int) -> None:
+        if observe and checkpoint.table:
+            epochs, into_epoch = divmod(checkpoint.step, per_epoch)
+            observe(_model_of(spark, checkpoint, folder), checkpoint.step, None if into_epoch else epochs)
 
     # Spark shares one cache among equal plans, and a run must not release that of another.
     with cached(_pack_shards(windows, checkpoint.shards).withColumn("run", F.lit(folder))) as shards:
         largest = shards.agg(F.max("windows")).first()[0] or 0
         per_epoch = math.ceil(largest / options.batch_size)
         last_step = min(options.epochs * per_epoch, options.max_steps or math.inf)
-        superseded = None
+        show(per_epoch)
         while checkpoint.step < last_step:
-            output = files.OwnFolder(spark, folder, "embeddings")
-            _run_leg(shards, checkpoint, _next_leg(checkpoint, options, per_epoch, last_step), folder, output)
-            files.write_json(spark, f"{folder}/checkpoint.json", asdict(checkpoint))
-            if superseded is not None:
-                superseded.remove()
-            superseded = output
+            leg = _next_leg(checkpoint, options, per_epoch, last_step)
+            if observe and not checkpoint.table:
+                # A leg without steps only draws the embeddings, so that the untrained model can be shown.
+                leg = replace(leg, batches=range(0))
+            own_tables.append(files.OwnFolder(spark, folder, _FINAL_TABLE))
+            _run_leg(shards, checkpoint, leg, folder, own_tables[-1])
+            commit()
+            show(per_epoch)
+
+    if checkpoint.table not in (None, _FINAL_TABLE):
+        store(_embedding_states(spark, checkpoint, folder), folder, _FINAL_TABLE)
+        checkpoint.table = _FINAL_TABLE
+        commit()
+    return _model_of(spark, checkpoint, folder), checkpoint
 
-    width = embedding_size(checkpoint.setup["areas"])
-    embeddings = _embedding_states(spark, checkpoint, folder).withColumn("embedding", F.slice("state", 1, width))
-    return RecurrentModel(checkpoint.shared[0], embeddings), checkpoint
+
+def _model_of(spark: SparkSession, checkpoint: Checkpoint, folder: str) -> RecurrentModel:
+    weights, states = np.array(checkpoint.shared[0]), _embedding_states(spark, checkpoint, folder)
+    return RecurrentModel(weights, states.withColumn("embedding", F.slice("state", 1, embedding_width(weights))))
+
+
+def _place(windows: DataFrame) -> Column:
+    """What orders an area's windows: their target hour or, if they do not name it, a hash of their values."""
+    if "target_date" in windows.columns:
+        return slot_of_hour(F.col("target_date"), F.col("target_hour"))
+    return F.xxhash64(*CHANNELS, TARGET)
 
 
 def _pack_shards(windows: DataFrame, count: int) -> DataFrame:
-    """One row per shard, each in a partition of its own, so that no leg has to shuffle it."""
+    """One row per shard, each in a partition of its own, so that no leg has to shuffle it.
+
+    A window travels with only the hash of its calendar channels, which reach each shard once.
+    """
+    calendar = F.concat(*CALENDAR_CHANNELS).cast("array<float>")
     examples = windows.select(
         F.pmod(F.xxhash64(AREA), F.lit(count)).cast("int").alias("shard"),
         AREA,
-        slot_of_hour(F.col("target_date"), F.col("target_hour")).alias("slot"),
-        F.concat(*CALENDAR_CHANNELS).cast("array<float>").alias("calendar"),
+        _place(windows).alias("place"),
+        F.xxhash64(calendar).alias("calendar_id"),
         F.col(COUNTS).cast("array<float>"),
         F.col(TARGET).cast("float"),
+        calendar.alias("calendar"),
     )
-    packed = examples.repartitionById(count, "shard").groupBy("shard").applyInArrow(pack_shard, PACKED_SCHEMA)
+    calendars = examples.select("calendar_id", "calendar").distinct()
+    needed = examples.select("shard", "calendar_id").distinct().join(calendars, "calendar_id")
+    rows = examples.drop("calendar").unionByName(needed, allowMissingColumns=True)
+    packed = rows.repartitionById(count, "shard").groupBy("shard").applyInArrow(pack_shard, PACKED_SCHEMA)
     return packed.repartitionById(count, "shard").sortWithinPartitions("shard")
 
 
 def _open_checkpoint(windows: DataFrame, options: TrainingOptions, folder: str) -> Checkpoint:
     """The stored checkpoint, or a fresh one. Files that no checkpoint names are never read."""
     spark = windows.sparkSession
-    digest = F.xxhash64(AREA, "target_date", "target_hour", F.round(F.col(TARGET).cast("double"), 3))
+    digest = F.xxhash64(AREA, _place(windows), F.round(F.col(TARGET).cast("double"), 3))
     per_area = windows.groupBy(AREA).agg(
         F.count("*").alias("windows"),
         F.max(F.size(COUNTS)).alias("window"),
@@ -160,8 +202,8 @@ def _open_checkpoint(windows: DataFrame, options: TrainingOptions, folder: str)
         if stored["setup"] != setup:
             raise ValueError(f"{folder} holds a checkpoint of other data or settings: {stored['setup']}")
         return Checkpoint(**stored)
-    weights = initial_weights(len(CHANNELS) + embedding_size(data.areas), options.seed)
-    shards = options.shards or shard_count(data.windows, spark.sparkContext.defaultParallelism)
+    weights = initial_weights(len(CHANNELS) + embedding_size(options.vocabulary_size or data.areas), options.seed)
+    shards = options.shards or max(math.ceil(data.windows / options.shard_windows), 1)
     return Checkpoint(setup, shards, Adam.starting_at(weights.astype(np.float32)).state.tolist())
 
 
@@ -191,6 +233,9 @@ def _run_leg(shards: DataFrame, checkpoint: Checkpoint, leg: Leg, folder: str, o
     states = _embedding_states(spark, checkpoint, folder).repartitionById(checkpoint.shards, "shard")
     paired = shards.groupBy("shard").cogroup(states.groupBy("shard"))
     paired.applyInArrow(lambda windows, known: leg.run(windows, known), LEG_SCHEMA).write.parquet(output.path)
+    checkpoint.table = output.name
+    if not leg.batches:
+        return
 
     # Weighted by the windows that each shard saw, the leading 1 adds up to their number.
     reports = spark.read.schema(LEG_SCHEMA).parquet(output.path).where(F.col(AREA).isNull())
@@ -202,5 +247,4 @@ def _run_leg(shards: DataFrame, checkpoint: Checkpoint, leg: Leg, folder: str, o
         checkpoint.epochs.append([0.0, 0.0])
     checkpoint.epochs[-1] = [checkpoint.epochs[-1][0] + error, checkpoint.epochs[-1][1] + windows]
     checkpoint.shared = shared.astype(np.float32).reshape(3, -1).tolist()
-    checkpoint.table = output.name
     checkpoint.step += len(leg.batches)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from hourcast.models import network
-from hourcast.models.training import MAX_SHARD_WINDOWS, embedding_size, shard_count
+from hourcast.models.training import embedding_size
 from tests.support.brute_force import network_output
 
 
@@ -63,9 +63,3 @@ def test_first_adam_update_moves_by_the_rate_against_the_gradient():
 @pytest.mark.parametrize(("areas", "width"), [(0, 3), (14, 3), (15, 4), (77, 4), (79, 4), (80, 5)])
 def test_embedding_size(areas, width):
     assert embedding_size(areas) == width
-
-
-def test_shards_grow_in_number_and_not_in_size():
-    assert shard_count(0, cores=8) == shard_count(100, cores=8) == 1
-    assert shard_count(100_000, cores=8) == 8
-    assert 10**11 / shard_count(10**11, cores=8) <= MAX_SHARD_WINDOWS
