@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +23,36 @@ from hourcast.operators.metrics import summarize_loss
 from hourcast.operators.series import full_panel, split_series
 from hourcast.plans.datasets import Datasets, dataset_windows, write_datasets
 from hourcast.plans.publishing import publish_versions
-from hourcast.runtime import materialize, scratch_folder, small_report, together
+from hourcast.runtime import materialize, no_rows, scratch_folder, small_report, together
 from hourcast.schema import AREA, TARGET, WINDOW_KEY
 from hourcast.sources import files
 from hourcast.sources.outputs import store
 from hourcast.sources.tables import read_pickups
 from hourcast.spec import DEFAULT_SPEC, EVAL, SPLITS, TRAIN, DatasetSpec
 
+SCORES_SCHEMA = f"{AREA} bigint, target_date date, target_hour bigint, target_norm double, prediction_norm double"
+
 _SCORES = "holdout_scores"
 
 
+class NoTrainingWindows(ValueError):
+    """There is nothing to learn from, so no model may be exported, let alone served."""
+
+
+def require_windows(training: DataFrame) -> DataFrame:
+    if training.isEmpty():
+        raise NoTrainingWindows("there are no training windows: the source is empty, or the window exceeds the range")
+    return training
+
+
+def unless_untrained(spark: SparkSession, run: Callable[[], DataFrame], schema: str = SCORES_SCHEMA) -> DataFrame:
+    """The result of a job that trains a model, or no rows if it had nothing to train on."""
+    try:
+        return run()
+    except NoTrainingWindows:
+        return no_rows(spark, schema)
+
+
 def score_dataset(model: LearnedModel, windows: DataFrame, window: int) -> DataFrame:
     """The normalised target and the model's output for each encoded window."""
     return model.score_windows(windows, window).select(
@@ -47,13 +68,21 @@ def train_and_export(
     model_name: str = RecurrentModel.name,
     options: TrainingOptions = TrainingOptions(),
 ) -> str:
-    """Train a model by name and export it with its transform; return the export's folder.
+    """Train a model by name and ``export_model`` it. Without training windows the job is refused."""
+    train = model_kind(model_name).train
+    model, losses = train(require_windows(training), transform.window, options, f"{folder}/checkpoint")
+    return export_model(model, losses, holdout, transform, folder)
+
+
+def export_model(
+    model: LearnedModel, training_losses: list[float], holdout: DataFrame, transform: FeatureTransform, folder: str
+) -> str:
+    """Export a model with its transform, and return the export's folder.
 
     The export is then loaded again and measured on the hold-out. Its scores and the losses are
     stored beside it, in ``holdout_scores`` and ``losses.json``.
     """
-    spark = training.sparkSession
-    model, training_losses = model_kind(model_name).train(training, transform.window, options, f"{folder}/checkpoint")
+    spark = holdout.sparkSession
     export = Bundle(model, transform).export(f"{folder}/export")
     scores = store(score_dataset(Bundle.load(spark, export).model, holdout, transform.window), export, _SCORES)
     losses = {"training": training_losses, "holdout": summarize_loss(scores).first().mse_norm}
@@ -101,7 +130,8 @@ def fine_tune_default_version(
     return small_report(spark, history, "step bigint, train_loss double, eval_loss double")
 
 
-def _stored_datasets(spark: SparkSession, data_dir: str, spec: DatasetSpec, folder: str) -> Datasets:
+def stored_datasets(spark: SparkSession, data_dir: str, spec: DatasetSpec, folder: str) -> Datasets:
+    """The training and hold-out windows of ``trips``, written to ``folder``."""
     return write_datasets(full_panel(read_pickups(spark, data_dir), [AREA], spec), spec, folder, SPLITS)
 
 
@@ -110,7 +140,8 @@ def train_forecaster(
 ) -> DataFrame:
     """Train the recurrent model on all areas, and return the export's scores on the hold-out."""
     folder = scratch_folder(spark, "training")
-    return holdout_scores(spark, train_model(_stored_datasets(spark, data_dir, spec, folder), folder, options=options))
+    datasets = stored_datasets(spark, data_dir, spec, folder)
+    return unless_untrained(spark, lambda: holdout_scores(spark, train_model(datasets, folder, options=options)))
 
 
 def resume_training(
@@ -121,7 +152,7 @@ def resume_training(
 ) -> DataFrame:
     """Hold-out scores of a run stopped after one epoch, of its continuation, and of an unbroken run."""
     folder = scratch_folder(spark, "resume")
-    datasets = _stored_datasets(spark, data_dir, spec, folder)
+    datasets = stored_datasets(spark, data_dir, spec, folder)
 
     def run(checkpoint: str, epochs: int, column: str) -> DataFrame:
         model, _ = train_recurrent(datasets.read(TRAIN), replace(options, epochs=epochs), f"{folder}/{checkpoint}")
@@ -153,9 +184,10 @@ def linear_forecaster(spark: SparkSession, data_dir: str, spec: DatasetSpec = DE
     """Hold-out scores of one linear model for all areas. One pass suffices, so no windows are stored."""
     panel = materialize(full_panel(read_pickups(spark, data_dir), [AREA], spec))
     training, holdout = (dataset_windows(panel, spec, split) for split in SPLITS)
-    transform = FeatureTransform(panel.where(has_stats()), spec.window)
-    export = train_and_export(training, holdout, transform, scratch_folder(spark, "linear"), LinearModel.name)
-    return holdout_scores(spark, export)
+    transform, folder = FeatureTransform(panel.where(has_stats()), spec.window), scratch_folder(spark, "linear")
+    return unless_untrained(
+        spark, lambda: holdout_scores(spark, train_and_export(training, holdout, transform, folder, LinearModel.name))
+    )
 
 
 def per_area_forecasters(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:

@@ -17,11 +17,11 @@ from hourcast.plans.datasets import EVAL_RAW, Datasets, build_datasets
 from hourcast.plans.evaluation import evaluate_predictions, write_forecast_series
 from hourcast.plans.forecasting import write_holdout_forecast
 from hourcast.plans.metadata import write_metadata
-from hourcast.plans.training import train_model
+from hourcast.plans.training import train_model, unless_untrained
 from hourcast.plans.validation import validate_dataset
 from hourcast.runtime import scratch_folder, together
 from hourcast.sources import files
-from hourcast.sources.outputs import read_predictions
+from hourcast.sources.outputs import PREDICTION_TYPES, read_predictions
 from hourcast.sources.tables import read_pickups
 from hourcast.spec import DEFAULT_SPEC, DatasetSpec
 
@@ -39,7 +39,8 @@ def run_workflow(
     """Run every stage, each on the stored outputs of those before it, and return the predictions.
 
     A run keeps its artifacts in ``run_folder`` and marks each stage there when it has finished.
-    Calling it again with that folder runs only the stages that are left.
+    Calling it again with that folder runs only the stages that are left. Without training windows it
+    stops with ``NoTrainingWindows``, and the registry stays as it was.
     """
     model_kind(model_name)
     if scoring_batch < 1:
@@ -85,5 +86,6 @@ def run_workflow(
 
 def end_to_end_backtest(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Run the whole workflow on ``trips``, and return the newly trained model's forecasts."""
-    folder = scratch_folder(spark, "workflow")
-    return run_workflow(read_pickups(spark, data_dir), spec, f"{folder}/run", f"{folder}/registry")
+    pickups, folder = read_pickups(spark, data_dir), scratch_folder(spark, "workflow")
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in PREDICTION_TYPES.items())
+    return unless_untrained(spark, lambda: run_workflow(pickups, spec, f"{folder}/run", f"{folder}/registry"), schema)

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -9,6 +10,7 @@ import pytest
 from hourcast.models.catalog import LIVE_MODEL
 from hourcast.models.registry import ModelRegistry
 from hourcast.plans import workflow
+from hourcast.plans.training import NoTrainingWindows
 from hourcast.sources.tables import read_pickups
 from hourcast.spec import DEFAULT_SPEC
 from tests.support import brute_force as bf
@@ -48,6 +50,14 @@ def test_a_restart_runs_only_unfinished_stages(spark, pickups, folder):
         run("rnn_v1")
 
 
+@pytest.mark.parametrize(("condition", "window"), [("false", 24), ("true", 500)], ids=["empty", "long window"])
+def test_an_untrained_model_never_displaces_the_default(pickups, registry, folder, condition, window):
+    with pytest.raises(NoTrainingWindows):
+        workflow.run_workflow(pickups.where(condition), replace(DEFAULT_SPEC, window=window), folder, registry.root)
+    assert registry.default_version(LIVE_MODEL) == registry.describe().count() == 1
+    assert not Path(folder, "training", "export").exists()
+
+
 @pytest.mark.parametrize("bad", [{"model_name": "other"}, {"scoring_batch": 0}])
 def test_bad_parameters_are_refused_before_any_write(pickups, folder, bad):
     with pytest.raises(ValueError):
