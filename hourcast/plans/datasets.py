@@ -44,10 +44,16 @@ class Datasets:
 
     @property
     def transform(self) -> FeatureTransform:
-        return FeatureTransform.load(self.folder, self.spark)
+        return FeatureTransform.load(self._place, self.spark)
+
+    @property
+    def _place(self) -> str:
+        """Where the data lies: in the folder itself, or in a stand-in below it while that is being replaced."""
+        stand_in = files.read_json(self.spark, f"{self.folder}/manifest.json", default={}).get("stand_in")
+        return f"{self.folder}/{stand_in}" if stand_in else self.folder
 
     def pattern(self, name: str) -> str:
-        return f"{self.folder}/{name}/part-*.parquet"
+        return _shard_pattern(self._place, name)
 
     def read(self, name: str, pattern: str | None = None) -> DataFrame:
         """A dataset's shards, or other files of the same kind, under the saved schema."""
@@ -55,6 +61,10 @@ class Datasets:
         return self.spark.read.schema(schema).parquet(pattern or self.pattern(name))
 
 
+def _shard_pattern(folder: str, name: str) -> str:
+    return f"{folder}/{name}/part-*.parquet"
+
+
 def dataset_schema(name: str) -> StructType:
     """The fixed features of one of the ``DATASET_NAMES``."""
     return RAW_SCHEMA if name == EVAL_RAW else ENCODED_SCHEMA
@@ -110,9 +120,22 @@ def write_datasets(
 
     Only the compact panel is kept between the outputs. Windows go from the task that cuts them
     straight to disk, unless a number of ``shards`` asks for them to be dealt out afresh.
+
+    Earlier datasets are not touched until a whole new set stands in for them, so ``Datasets`` finds
+    the old or the new set wherever a rerun stops. A fresh folder saves that second copy.
     """
-    spark, panel = panel.sparkSession, materialize(panel)
-    datasets = Datasets(spark, folder)
+    spark, panel, path = panel.sparkSession, materialize(panel), f"{folder}/manifest.json"
+    stand_in = files.OwnFolder(spark, folder, "stand-in")
+    if files.exists(spark, path):
+        manifest = _write_set(panel, spec, stand_in.path, names, shards)
+        files.write_json(spark, path, manifest | {"stand_in": stand_in.name})
+    files.write_json(spark, path, _write_set(panel, spec, folder, names, shards))
+    stand_in.remove()
+    return Datasets(spark, folder)
+
+
+def _write_set(panel: DataFrame, spec: DatasetSpec, folder: str, names: Sequence[str], shards: int | None) -> dict:
+    """Write the datasets, their sizes and the transform, and return their manifest."""
 
     def write(name: str) -> dict:
         schema = dataset_schema(name)
@@ -120,19 +143,17 @@ def write_datasets(
         return store(windows.repartition(shards, *WINDOW_KEY) if shards else windows, folder, name).schema.jsonValue()
 
     *schemas, sizes, _ = together(
-        spark,
+        panel.sparkSession,
         *(partial(write, name) for name in names),
         lambda: store_report(dataset_sizes(split_series(panel, spec), spec), folder, "sizes").collect(),
         lambda: FeatureTransform(panel.where(has_stats()), spec.window).save(folder),
     )
-    manifest = {
-        "paths": {name: datasets.pattern(name) for name in names},
+    return {
+        "paths": {name: _shard_pattern(folder, name) for name in names},
         "schemas": dict(zip(names, schemas)),
         "n_areas": sizes[0].n_areas,
         "windows": {row.split: {"reported": row.reported_windows, "actual": row.actual_windows} for row in sizes},
     }
-    files.write_json(spark, f"{folder}/manifest.json", manifest)
-    return datasets
 
 
 def build_datasets(
