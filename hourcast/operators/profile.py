@@ -23,10 +23,11 @@ from hourcast.runtime import materialize
 from hourcast.schema import AREA, AREA_STEPS, COUNTS, FLOAT_FEATURES, TARGET
 
 
-def tally_windows(windows: DataFrame, features: Sequence[str]) -> DataFrame:
+def tally_windows(windows: DataFrame, features: Sequence[str], recurring: bool = False) -> DataFrame:
     """The tally of stored or received windows. A scalar counts as a list of one.
 
-    ``length`` is null for a missing feature, and ``value`` for an element that is not finite.
+    ``length`` is null for a missing feature, and ``value`` for an element that is not finite. Lists that
+    are ``recurring``, as calendars are in every area, are counted whole before they are taken apart.
     """
 
     def as_list(name: str) -> str:
@@ -34,17 +35,20 @@ def tally_windows(windows: DataFrame, features: Sequence[str]) -> DataFrame:
         return f"CAST({name if is_list else f'IF({name} IS NULL, NULL, array({name}))'} AS array<double>)"
 
     pairs = ", ".join(f"{number}, {as_list(name)}" for number, name in enumerate(features))
-    elements = windows.selectExpr(f"stack({len(features)}, {pairs}) AS (feature, list)").select(
-        "feature",
-        F.array_size("list").cast("long").alias("length"),
-        F.posexplode_outer("list").alias("position", "element"),
-    )
+    lists = windows.selectExpr(f"stack({len(features)}, {pairs}) AS (feature, numbers)", "1L AS n_lists")
+    if recurring:
+        lists = lists.groupBy("feature", "numbers").agg(F.count("*").alias("n_lists"))
+    return _name_features(tally_lists(lists.withColumn("length", F.array_size("numbers").cast("long"))), features)
+
+
+def tally_lists(lists: DataFrame) -> DataFrame:
+    """The tally of rows with a ``feature``, a list's ``length`` and ``numbers``, and the ``n_lists`` equal to it."""
+    elements = lists.select("feature", "length", "n_lists", F.posexplode_outer("numbers").alias("position", "element"))
     value = F.when(is_finite(F.col("element")), F.col("element")).alias("value")
-    tally = elements.groupBy("feature", "length", value).agg(
-        F.count("position").alias("n"),
-        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_lists"),
+    return elements.groupBy("feature", "length", value).agg(
+        _sum_where(F.col("position").isNotNull(), "n_lists").alias("n"),
+        _sum_where(F.coalesce("position", F.lit(0)) == 0, "n_lists").alias("n_lists"),
     )
-    return _name_features(tally, features)
 
 
 def tally_series(series: DataFrame, window: int, drop_last: bool, features: Sequence[str]) -> DataFrame:
@@ -130,6 +134,28 @@ def profile_features(tally: DataFrame) -> DataFrame:
     return infer_schema(ranked).join(spread, "feature")
 
 
+def profile_undeclared(lists: DataFrame, n_records: int) -> DataFrame:
+    """``profile_features`` by name and ``feature_type``, for whatever lists ``n_records`` records hold.
+
+    ``lists`` are as for ``tally_lists``. Those of type ``BYTES`` have a length but no numbers.
+    """
+    typed = lists.withColumn("feature", F.concat_ws(":", "feature_type", "feature"))
+    # Byte strings are tallied as elements without a value, which would otherwise mean invalid ones.
+    is_bytes = F.col("feature").startswith("BYTES:")
+    elements = F.when(is_bytes, F.col("length") * F.col("n_lists")).otherwise(F.col("n"))
+    type_and_name = F.split("feature", ":", 2)
+    return profile_features(tally_lists(typed).withColumn("n", elements)).withColumns(
+        {
+            "feature": type_and_name[1],
+            "feature_type": type_and_name[0],
+            "required": F.col("n_present") == n_records,
+            "n_missing": n_records - F.col("n_present"),
+            "n_values": F.when(is_bytes, F.col("n_invalid")).otherwise(F.col("n_values")),
+            "n_invalid": F.when(is_bytes, 0).otherwise(F.col("n_invalid")),
+        }
+    )
+
+
 def histograms(tally: DataFrame, buckets: int = 10) -> DataFrame:
     """Equal-width buckets between each feature's extremes; a constant feature has only one."""
     values = materialize(_value_counts(tally))

@@ -2,34 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hourcast.functions.scaling import is_finite
+from hourcast.operators.counts import has_stats
 from hourcast.operators.features import FeatureScaler, FeatureTransform
 from hourcast.operators.series import full_panel
 from hourcast.plans.datasets import DATASET_NAMES, EVAL_RAW, dataset_schema, dataset_windows
 from hourcast.runtime import materialize, scratch_folder, together
-from hourcast.schema import AREA, CHANNELS, RAW_SCHEMA, TARGET
+from hourcast.schema import AREA, CHANNELS, ENCODED_SCHEMA, RAW_SCHEMA, TARGET, WINDOW_KEY
 from hourcast.sources import shards
+from hourcast.sources.artifacts import write_vocabulary
 from hourcast.sources.outputs import store
 from hourcast.sources.tables import read_pickups, read_table
-from hourcast.spec import DEFAULT_SPEC, DatasetSpec
+from hourcast.spec import DEFAULT_SPEC, EVAL, DatasetSpec
 
 RAW_SHARDS = shards.shard_pattern(EVAL_RAW)
 
+# A transformed hold-out record also names its window. The date counts days from 1970-01-01.
+KEYED_SCHEMA = StructType([*ENCODED_SCHEMA, *(StructField(name, LongType()) for name in WINDOW_KEY)])
 
-def export_shards(pickups: DataFrame, spec: DatasetSpec, folder: str) -> dict[str, str]:
-    """Write every dataset as TFRecord shards, and return the folder of each."""
+
+def export_shards(
+    pickups: DataFrame, spec: DatasetSpec, folder: str, names: Sequence[str] = DATASET_NAMES
+) -> dict[str, str]:
+    """Write datasets as TFRecord shards, beside their transform and vocabulary; return the folder of each."""
     panel = materialize(full_panel(pickups, [AREA], spec))
 
     def export(name: str) -> str:
-        features = dataset_schema(name).names
-        return shards.write_shards(dataset_windows(panel, spec, name).select(*features), folder, name)
-
-    return dict(zip(DATASET_NAMES, together(pickups.sparkSession, *(partial(export, name) for name in DATASET_NAMES))))
+        windows = dataset_windows(panel, spec, name).withColumn("target_date", F.unix_date("target_date"))
+        features = (KEYED_SCHEMA if name == EVAL else dataset_schema(name)).names
+        return shards.write_shards(windows.select(*features), folder, name)
+
+    written = together(
+        pickups.sparkSession,
+        *(partial(export, name) for name in names),
+        lambda: FeatureTransform(panel.where(has_stats()), spec.window).save(folder),
+        lambda: write_vocabulary(panel, folder),
+    )
+    return dict(zip(names, written))
 
 
 def import_shards(shard_files: DataFrame, window: int, folder: str) -> DataFrame:

@@ -12,8 +12,20 @@ from hourcast.operators.series import grid_series
 from hourcast.operators.shapes import is_scorable, require_columns, shape_problems
 from hourcast.operators.windows import raw_windows
 from hourcast.plans.datasets import EVAL_RAW, Datasets
+from hourcast.plans.examples import archived_raw_shards
 from hourcast.runtime import materialize, scratch_folder, together
-from hourcast.schema import AREA, COUNTS, RAW_FEATURES, RAW_SCHEMA, SERVING_FEATURES, SERVING_SCHEMA
+from hourcast.schema import (
+    AREA,
+    AREA_STEPS,
+    CALENDAR,
+    COUNTS,
+    RAW_FEATURES,
+    RAW_SCHEMA,
+    SERVING_FEATURES,
+    SERVING_SCHEMA,
+    TARGET,
+)
+from hourcast.sources import shards
 from hourcast.sources.artifacts import read_vocabulary, write_vocabulary
 from hourcast.sources.outputs import store, store_report
 from hourcast.sources.tables import distinct_requests, read_pickups, read_requests
@@ -35,6 +47,7 @@ STATISTICS_COLUMNS = (
     "median",
     "max_value",
 )
+_UNDECLARED_STATISTICS = (*STATISTICS_COLUMNS[:7], "fixed_length", "n_values", "n_invalid", *STATISTICS_COLUMNS[8:])
 _SAVED_SCHEMA = {
     "feature": "string",
     "feature_type": "string",
@@ -59,11 +72,30 @@ def read_schema(spark: SparkSession, folder: str) -> DataFrame:
 def validate_dataset(spark: SparkSession, pattern: str, folder: str) -> DataFrame:
     """Profile the raw windows in the files of ``pattern``; write their statistics and their schema."""
     windows = spark.read.schema(RAW_SCHEMA).parquet(pattern)
-    statistics = store(profile.profile_features(profile.tally_windows(windows, RAW_FEATURES)), folder, "statistics")
+    recurring = profile.tally_windows(windows, [*CALENDAR, AREA_STEPS], recurring=True)
+    tally = recurring.unionByName(profile.tally_windows(windows, [COUNTS, AREA, TARGET]))
+    statistics = store(profile.profile_features(tally), folder, "statistics")
     write_schema(statistics, folder)
     return statistics.select(*STATISTICS_COLUMNS)
 
 
+def profile_shards(spark: SparkSession, source: str | DataFrame, folder: str) -> DataFrame:
+    """Profile TFRecord files, given as a pattern or as a table, without assuming what features they have.
+
+    A missing, mistyped or unexpected feature thus shows as a row. Writes the ``statistics``, the
+    inferred ``schema``, and the ``faults``: damaged files and records that do not decode.
+    """
+    found = shards.read_shard_files(spark, source) if isinstance(source, str) else source
+    scanned = materialize(shards.scan_features(found))
+    n_records, _ = together(
+        spark, shards.conforming_records(scanned).count, lambda: store(shards.faults(scanned), folder, "faults")
+    )
+    profiled = profile.profile_undeclared(scanned.where(F.col("outcome").isNull()), n_records)
+    statistics = store(profiled.select(*_UNDECLARED_STATISTICS), folder, "statistics")
+    write_schema(statistics, folder)
+    return statistics
+
+
 def write_training_schema(pickups: DataFrame, spec: DatasetSpec, folder: str) -> None:
     """Save the schema of the training windows, with the vocabulary as the domain of the areas."""
     series = materialize(grid_series(pickups, [AREA], spec, [TRAIN]))
@@ -105,6 +137,11 @@ def validate_holdout_dataset(spark: SparkSession, data_dir: str, spec: DatasetSp
     return validate_dataset(spark, Datasets(spark, folder).pattern(EVAL_RAW), folder)
 
 
+def profile_example_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature that the archived raw shards really hold, by name and type, with its statistics."""
+    return profile_shards(spark, archived_raw_shards(spark, data_dir), scratch_folder(spark, "profile"))
+
+
 def feature_histograms(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
     """Ten equal-width buckets for each feature of the raw hold-out windows."""
     return profile.histograms(window_tally(spark, data_dir, spec, [EVAL]))
