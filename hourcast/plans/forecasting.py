@@ -69,11 +69,16 @@ def write_holdout_forecast(
     return write_predictions(forecasts.select(*area_hour(), *FORECAST_VALUES), folder)
 
 
-def write_gap_filled_forecast(pickups: DataFrame, spec: DatasetSpec, model: Forecaster, folder: str) -> DataFrame:
+def forecast_every_hour(pickups: DataFrame, spec: DatasetSpec, model: Forecaster, folder: str) -> DataFrame:
     """Forecast every hold-out hour from zero-filled history, which reaches back before the split."""
     hours = spec.hours(EVAL).widened(before=spec.window)
     panel = set_aside_without_stats(full_panel(pickups, [AREA], spec, hours), [AREA], folder)
-    forecasts = model.forecast(filled_series(panel, hours), spec.window, drop_last=False)
+    return model.forecast(filled_series(panel, hours), spec.window, drop_last=False)
+
+
+def write_gap_filled_forecast(pickups: DataFrame, spec: DatasetSpec, model: Forecaster, folder: str) -> DataFrame:
+    """Store the result of ``forecast_every_hour`` in ``<folder>/forecasts``."""
+    forecasts = forecast_every_hour(pickups, spec, model, folder)
     return store(forecasts.select(*area_hour(), *FORECAST_VALUES), folder, "forecasts")
 
 

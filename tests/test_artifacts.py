@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from hourcast.models.baselines import MovingAverage
 from hourcast.models.catalog import LIVE_MODEL
-from hourcast.plans import datasets, evaluation, forecasting, ingest, metadata, series, serving, validation
+from hourcast.operators.series import full_panel
+from hourcast.plans import anomalies, datasets, evaluation, forecasting, ingest, metadata, series, serving, validation
 from hourcast.schema import AREA
 from hourcast.sources import artifacts, outputs
 from hourcast.sources.tables import as_pickups, read_requests, read_source, read_table
 from hourcast.spec import DEFAULT_SPEC
 from tests.support.awkward import BUSY, OPENS_LATE, RETIRED, TIMELESS, WIDE
 from tests.support.comparing import assert_same_rows
+from tests.support.stopping import stopped_at
 
 
 def lines(folder):
@@ -33,20 +35,42 @@ def test_metadata_files_are_single_lines_that_a_rerun_replaces(pickups, folder):
     Path(folder, "notes.txt").write_text("not the job's")
     metadata.write_metadata(pickups, DEFAULT_SPEC, folder)
     metadata.write_metadata(pickups.where(F.col(AREA).isin(BUSY, RETIRED, WIDE)), DEFAULT_SPEC, folder)
-    assert lines(f"{folder}/vocabulary") == ["8,77,9000000001"]
-    (stats,) = map(json.loads, lines(f"{folder}/stats"))
+    assert Path(folder, "vocabulary.txt").read_text() == "8,77,9000000001"
+    stats = json.loads(Path(folder, "stats.json").read_text())
     assert list(stats) == ["pickup_community_area", "mean", "std"]
     assert stats["pickup_community_area"] == ["8", "9000000001"]
-    assert Path(folder, "notes.txt").exists()
-
-
-def test_many_areas_are_dealt_over_several_lines(spark, folder):
-    stats = spark.range(1000).selectExpr(f"id - 5 AS {AREA}", "id / 7 AS mean", "1 + id / 3 AS std")
-    artifacts.write_vocabulary(stats, folder, areas_per_line=100)
-    artifacts.write_stats(stats, folder, areas_per_line=100)
-    assert len(lines(f"{folder}/vocabulary")) == len(lines(f"{folder}/stats")) == 10
+    assert {path.name for path in Path(folder).iterdir()} == {"notes.txt", "stats.json", "vocabulary.txt"}
+
+
+def test_very_many_areas_still_make_one_line_and_one_object(spark, folder):
+    ids = range(250_001)
+    stats = spark.range(len(ids)).selectExpr(f"id - 5 AS {AREA}", "id * 1e9 / 7 AS mean", "1 + id / 3 AS std")
+    artifacts.write_vocabulary(stats.repartition(3), folder)
+    artifacts.write_stats(stats.repartition(3), folder)
+    areas = [str(number - 5) for number in ids]
+    assert Path(folder, "vocabulary.txt").read_text().split(",") == areas
+    expected = {"pickup_community_area": areas, "mean": [n * 1e9 / 7 for n in ids], "std": [1 + n / 3 for n in ids]}
+    assert json.loads(Path(folder, "stats.json").read_text()) == expected
+    assert spark.read.text(f"{folder}/stats.json", lineSep=",").rdd.getNumPartitions() > 1
     assert_same_rows(artifacts.read_vocabulary(spark, folder), stats.select(AREA))
     assert_same_rows(artifacts.read_stats(spark, folder), stats, tolerance=0)
+    assert artifacts.vocabulary_list(stats).count() == artifacts.stats_lists(stats).count() == 1
+
+
+def test_too_many_areas_for_one_row_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(artifacts, "MAX_LISTED_AREAS", 9)
+    with pytest.raises(ValueError, match="10 areas are too many"):
+        artifacts.vocabulary_list(spark.range(10).toDF(AREA))
+
+
+def test_stats_files_from_elsewhere_are_read_or_refused(spark, tmp_path):
+    lists = {"std": [1, 2.5], "pickup_community_area": ["8", "3"], "mean": [0.5, 1e-3]}
+    (tmp_path / "stats.json").write_text(json.dumps(lists, indent=2))
+    assert sorted(artifacts.read_stats(spark, str(tmp_path)).collect()) == [(3, 1e-3, 2.5), (8, 0.5, 1)]
+    for broken in (lists | {"std": [1]}, lists | {"std": [1], "mean": [1, 2, 3]}, {"mean": [1]}):
+        (tmp_path / "stats.json").write_text(json.dumps(broken))
+        with pytest.raises(ValueError, match="all of one length"):
+            artifacts.read_stats(spark, str(tmp_path))
 
 
 def test_rebuilt_datasets_have_no_stale_shards(pickups, folder):
@@ -59,6 +83,16 @@ def test_rebuilt_datasets_have_no_stale_shards(pickups, folder):
     assert [rebuilt.read(name).count() for name in rebuilt.manifest["paths"]] == [9 * 473, 9 * 257, 9 * 257]
 
 
+def test_a_stopped_rebuild_leaves_the_old_or_the_new_datasets_whole(pickups, folder):
+    panel = full_panel(pickups, [AREA], DEFAULT_SPEC)
+    stored = datasets.write_datasets(panel, DEFAULT_SPEC, folder, ["train"])
+    for occurrence, window in ((1, 24), (2, 6)):
+        with stopped_at("settings.json", occurrence):
+            datasets.write_datasets(panel, replace(DEFAULT_SPEC, window=6), folder, ["train"])
+        assert stored.transform.window == window
+        assert stored.read("train").count() == stored.manifest["windows"]["train"]["actual"] == 9 * (479 - window)
+
+
 def test_counts_of_any_source_are_stored_by_date_in_order(spark, pickups, folder):
     pickups.selectExpr(f"{AREA} AS zone", "event_time AS began").createOrReplaceTempView("other_rides")
     rides = as_pickups(read_source(spark, "other_rides", "table"), "zone", "began")
@@ -114,6 +148,12 @@ def test_gap_filled_forecast_reports_every_area_left_out(spark, pickups, bundle,
     assert column(spark, f"{folder}/missing_stats", AREA) == [OPENS_LATE, RETIRED, TIMELESS]
 
 
+def test_a_rerun_replaces_the_episodes(spark, pickups, bundle, folder):
+    sizes = [anomalies.write_episodes(pickups, DEFAULT_SPEC, bundle, folder, limit).count() for limit in (0.5, 1e9)]
+    assert sizes[0] > 0 == sizes[1] == spark.read.parquet(f"{folder}/episodes").count()
+    assert column(spark, f"{folder}/missing_stats", AREA) == [OPENS_LATE, RETIRED, TIMELESS]
+
+
 def test_scheduled_forecasts_accumulate_by_hour(pickups, bundle, folder):
     sizes = [
         forecasting.issue_next_hour_forecast(pickups, DEFAULT_SPEC, bundle.model, run_time, folder).count()

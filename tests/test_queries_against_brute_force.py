@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,9 @@ import pytest
 
 from hourcast.inspection import modelling
 from hourcast.models import network
+from hourcast.models.catalog import ModelCatalog
 from hourcast.plans import (
+    anomalies,
     backtests,
     datasets,
     estimates,
@@ -65,6 +68,34 @@ def test_gap_filled_forecast(run, world):
     assert_same_rows(run(forecasting.gap_filled_forecast), expected)
 
 
+def test_demand_anomalies(run, world):
+    def score(row):
+        return row["target_norm"] - row["prediction_norm"]
+
+    expected = []
+    for area, scale in world.stats.items():
+        rows = bf.forecast_rows(world.live, area, bf.filled(world.counts[area], SPLIT - DAY, END), *scale)
+        for side, episode in groupby(rows, lambda row: int(score(row) > 0.6) - int(score(row) < -0.6)):
+            if side and (hours := list(episode)):
+                start = {"community_area": area, "start_date": hours[0]["date"], "start_hour": hours[0]["hour"]}
+                totals = {
+                    "kind": "surge" if side > 0 else "drop",
+                    "n_hours": len(hours),
+                    "actual_trips": sum(row["target"] for row in hours),
+                    "predicted_trips": sum(row["prediction"] for row in hours),
+                    "peak_score": max(map(score, hours), key=abs),
+                }
+                expected.append(start | totals)
+    assert max(row["n_hours"] for row in expected) > 1
+    assert_same_rows(run(anomalies.detect_demand_anomalies, threshold=0.6), expected)
+
+
+def test_backtest_of_the_recurrent_model(spark, run, world):
+    errors = bf.errors(world.holdout_forecasts(world.live))
+    found = run(modelling.backtest, forecaster=ModelCatalog.read(spark, world.tables.folder).load())
+    assert dict(found.collect()) == pytest.approx({"mse": errors["mse"], "mse-norm": errors["mse_norm"]})
+
+
 def test_next_hour_forecast(run, world):
     counts, expected = world.count(f"loaded_at < '{END}'"), []
     for area, (mean, std) in bf.fit(counts).items():
