@@ -20,15 +20,19 @@ from hourcast.models.training import TrainingOptions
 from hourcast.models.zoo import MODEL_KINDS
 from hourcast.operators.series import holdout_series
 from hourcast.plans import (
+    anomalies,
     datasets,
     evaluation,
     examples,
     forecasting,
     incremental,
     ingest,
+    learning_curve,
     metadata,
     promotion,
+    series,
     serving,
+    shard_training,
     training,
     validation,
     workflow,
@@ -38,7 +42,7 @@ from hourcast.schema import AREA
 from hourcast.sources import shards
 from hourcast.sources.outputs import read_predictions, store
 from hourcast.sources.tables import PICKUP_AREA, START_TIME, as_pickups, read_source
-from hourcast.spec import DEFAULT_SPEC, EVAL, DatasetSpec
+from hourcast.spec import DEFAULT_SPEC, EVAL, TRAIN, DatasetSpec
 from hourcast.streaming import closing, counts, learning, scoring
 from hourcast.streaming.job import read_inbox
 
@@ -58,7 +62,14 @@ def _settings(kind: type, args: Arguments):
 
 
 def _pickups(spark: SparkSession, args: Arguments) -> DataFrame:
-    return as_pickups(read_source(spark, args.source, args.format), args.key_column, args.time_column, args.date_column)
+    options = dict(args.option) | ({"schema": args.schema} if args.schema else {})
+    rides = read_source(spark, args.source, args.format, **options)
+    return as_pickups(rides, args.key_column, args.time_column, args.date_column)
+
+
+def _counts(spark: SparkSession, args: Arguments) -> None:
+    """Store the hourly counts of both splits by date."""
+    series.write_hourly_counts(_pickups(spark, args), args.spec, args.output)
 
 
 def _metadata(spark: SparkSession, args: Arguments) -> None:
@@ -86,11 +97,29 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     validation.validate_dataset(spark, args.pattern, args.output).show(truncate=False)
 
 
+def _profile_shards(spark: SparkSession, args: Arguments) -> None:
+    """Profile TFRecord shards without a declared schema, and infer one."""
+    validation.profile_shards(spark, args.pattern, args.output).show(truncate=False)
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train a model on stored datasets, and print the folder of its export."""
     print(training.train_model(datasets.Datasets(spark, args.datasets), args.output, args.model, args.options))
 
 
+def _train_and_watch(spark: SparkSession, args: Arguments) -> None:
+    """Train the recurrent model, writing both losses to <output>/losses at every checkpoint."""
+    stored = datasets.Datasets(spark, args.datasets)
+    splits = stored.read(TRAIN), stored.read(EVAL)
+    print(learning_curve.train_with_evaluation(*splits, stored.transform, args.output, args.options))
+
+
+def _train_on_shards(spark: SparkSession, args: Arguments) -> None:
+    """Train a model on transformed TFRecord shards, and print the folder of its export."""
+    places = args.train_pattern, args.eval_pattern, args.artifacts, args.output
+    print(shard_training.train_on_shards(spark, *places, args.window, args.model, args.options))
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Make an export the default version of a model, and print its version id."""
     print(ModelRegistry(spark, args.registry).publish(Bundle.load(spark, args.export), args.name))
@@ -125,6 +154,12 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _anomalies(spark: SparkSession, args: Arguments) -> None:
+    """Write the surges and drops of the hold-out, as measured against a model's default version."""
+    bundle = ModelRegistry(spark, args.registry).load(args.name)
+    anomalies.write_episodes(_pickups(spark, args), args.spec, bundle, args.output, args.threshold).show()
+
+
 def _next_hour(spark: SparkSession, args: Arguments) -> None:
     """Upsert every area's forecast for the hour of the run time."""
     bundle = ModelRegistry(spark, args.registry).load(args.name)
@@ -190,7 +225,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
             spark, folder, ModelCatalog.read(spark, args.catalog), registry.load(args.name).transform, args.name
         ),
         "matches": lambda: scoring.ForecastMatches(spark, folder, registry.load(args.name)),
-        "training": lambda: learning.OnlineTraining(spark, folder, spec.hours(EVAL), registry, args.name),
+        "training": lambda: learning.OnlineTraining(spark, folder, spec.hours(EVAL).onwards(), registry, args.name),
     }[args.job]
     job = make_job()
     streams = (read_inbox(spark, f"{args.inbox}/{table}", table) for table in job.tables)
@@ -209,7 +244,9 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _ride_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="path of the rides, or a table name")
     parser.add_argument("--format", default="parquet", help="any Spark file format, or 'table'")
-    parser.add_argument("--key-column", default=PICKUP_AREA)
+    parser.add_argument("--schema", help="columns and types of text files, such as 'zone bigint, began timestamp_ntz'")
+    parser.add_argument("--option", type=_setting, action="append", default=[], help="a reader option, NAME=VALUE")
+    parser.add_argument("--key-column", default=PICKUP_AREA, help="a column of integer ids")
     parser.add_argument("--time-column", default=START_TIME)
     parser.add_argument("--date-column", help="the date of the time column, if the source is partitioned by it")
     _dataset_options(parser)
@@ -226,6 +263,10 @@ def _dataset_options(parser: argparse.ArgumentParser) -> None:
 
 def _training_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--model", choices=sorted(MODEL_KINDS), default=RecurrentModel.name)
+    _optimiser_options(parser)
+
+
+def _optimiser_options(parser: argparse.ArgumentParser) -> None:
     for field in fields(TrainingOptions):
         number = float if isinstance(field.default, float) else int
         parser.add_argument(f"--{field.name.replace('_', '-')}", type=number, default=field.default)
@@ -240,6 +281,10 @@ def _promotion_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--min-gain", type=float, default=0.0, help="share by which the error must fall")
 
 
+def _anomaly_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--threshold", type=float, default=anomalies.THRESHOLD, help="in normalised units")
+
+
 def _scoring_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--scoring-batch", type=int, default=SCORING_BATCH)
 
@@ -261,7 +306,7 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
             job.add_argument("--catalog", required=True, help="folder with model_versions and area_embeddings")
 
 
-def _spark_setting(text: str) -> tuple[str, str]:
+def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
@@ -271,7 +316,7 @@ def _spark_setting(text: str) -> tuple[str, str]:
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, named after its function and described by its docstring."""
     parser = argparse.ArgumentParser(prog="hourcast", description=__doc__)
-    parser.add_argument("--conf", type=_spark_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, required: Sequence[str], *groups: Callable) -> None:
@@ -283,17 +328,23 @@ def build_parser() -> argparse.ArgumentParser:
         for add_options in groups:
             add_options(options)
 
+    command(_counts, ["output"], _ride_options)
     command(_metadata, ["output"], _ride_options)
     command(_datasets, ["metadata", "output"], _ride_options)
     command(_export_shards, ["output"], _ride_options)
     command(_import_shards, ["shards", "output"], _dataset_options)
     command(_validate, ["pattern", "output"])
+    command(_profile_shards, ["pattern", "output"])
     command(_train, ["datasets", "output"], _training_options)
+    command(_train_and_watch, ["datasets", "output"], _optimiser_options)
+    shard_places = ["train-pattern", "eval-pattern", "artifacts", "output"]
+    command(_train_on_shards, shard_places, _dataset_options, _training_options)
     command(_publish, ["export"], _registry_options)
     command(_promote, ["export"], _ride_options, _registry_options, _promotion_options)
     command(_roll_back, ["version"], _registry_options)
     command(_versions, [], _registry_options)
     command(_forecast, ["metadata", "output"], _ride_options, _registry_options, _scoring_options)
+    command(_anomalies, ["output"], _ride_options, _registry_options, _anomaly_options)
     command(_next_hour, ["run-time", "output"], _ride_options, _registry_options)
     command(_score, ["requests", "output"], _registry_options)
     command(_evaluate, ["predictions", "output"])

@@ -31,7 +31,7 @@ _SECONDS_PER_HOUR = 3600
 def _is_zoned(events: DataFrame) -> bool:
     time_type = events.schema[EVENT_TIME].dataType
     if not isinstance(time_type, (TimestampType, TimestampNTZType)):
-        raise TypeError(f"the time column must be a timestamp, not {time_type.simpleString()}")
+        raise TypeError(f"the time column must be a timestamp, not {time_type.simpleString()}: declare its type")
     return isinstance(time_type, TimestampType)
 
 

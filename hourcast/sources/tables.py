@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from hourcast.operators.counts import EVENT_DATE, EVENT_TIME
 from hourcast.operators.shapes import require_columns
@@ -59,8 +59,14 @@ def as_pickups(trips: DataFrame, key: str = PICKUP_AREA, time: str = START_TIME,
     """Name the key and time columns of any ride table as the operators expect them.
 
     If the table is partitioned by the date of ``time``, name that column as ``day``: jobs that need
-    a range of dates then open only those partitions.
+    a range of dates then open only those partitions. Text files need a declared schema for these columns.
     """
+    key_type = trips.select(key).schema[0].dataType
+    if not isinstance(key_type, IntegralType):
+        raise TypeError(
+            f"the key column {key} must hold integer ids, not {key_type.simpleString()}: declare the source's "
+            "schema, or use plans.forecasting.forecast_events for keys of other types"
+        )
     pickups = trips.withColumns({AREA: F.col(key).cast("long"), EVENT_TIME: F.col(time)})
     return pickups.withColumn(EVENT_DATE, F.col(day)) if day else pickups.drop(EVENT_DATE)
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from hourcast import cli
-from hourcast.plans import incremental, incremental_sql, ingest, ingest_sql
+from hourcast.plans import incremental, incremental_sql, ingest, ingest_sql, series_sql
 from hourcast.sources.outputs import read_predictions
 from hourcast.spec import DEFAULT_SPEC
 from hourcast.streaming import closing, closing_sql, counts, counts_sql
@@ -45,6 +45,32 @@ def test_single_stages_equal_the_workflow(spark, awkward, folder, command):
     assert_same_rows(read_predictions(spark, f"{folder}/run/forecast/predictions"), read_predictions(spark, path), 1e-6)
 
 
+@pytest.mark.parametrize("kind", ["csv", "json"])
+def test_text_sources_are_counted_under_a_declared_schema(spark, awkward, pickups, folder, command, kind):
+    rides = pickups.selectExpr("pickup_community_area AS zone", "trip_start_timestamp AS began")
+    rides.write.save(f"{folder}/rides", kind, header=True, sep=";")
+    source = {"source": f"{folder}/rides", "format": kind, "key_column": "zone", "time_column": "began", "output": folder}
+    options = "--option=header=true", "--option=sep=;"
+    command("counts", *options, schema="zone bigint, began timestamp_ntz", **source)
+    expected = awkward.query(series_sql.HOURLY_COUNTS)
+    assert_same_rows(spark.read.parquet(f"{folder}/hourly_counts").select(*expected.column_names), expected)
+    with pytest.raises(TypeError, match="zone must hold integer ids"):
+        command("counts", *options, schema="zone string, began timestamp_ntz", **source)
+
+
+def test_shard_and_monitoring_commands(spark, awkward, registry, folder, command):
+    rides = {"source": f"{awkward.folder}/trips.parquet", "output": folder}
+    assert "surge" in command("anomalies", registry=registry.root, threshold=0.1, **rides)
+    command("export-shards", window=6, **rides)
+    assert "hour_sin" in command("profile-shards", pattern=f"{folder}/train/shards/*", output=folder)
+    patterns = {f"{name}_pattern": f"{folder}/{name}/shards/*.tfrecords" for name in ("train", "eval")}
+    export = command("train-on-shards", artifacts=folder, output=folder, window=6, model="linear_v1", **patterns)
+    assert json.loads(Path(export, "records.json").read_text()) == {"train": 9 * 473}
+    command("datasets", metadata=folder, window=6, **rides | {"output": f"{folder}/sets"})
+    command("train-and-watch", datasets=f"{folder}/sets", output=f"{folder}/watched", max_steps=1)
+    assert len(list(Path(folder, "watched", "losses").iterdir())) == 2
+
+
 def test_registry_commands(awkward, bundle, registry, folder, command):
     served = {"export": bundle.export(folder), "registry": registry.root}
     assert "promoted=False" in command("promote", source=f"{awkward.folder}/trips.parquet", **served)
