@@ -66,6 +66,7 @@ def test_shard_and_monitoring_commands(spark, awkward, registry, folder, command
     patterns = {f"{name}_pattern": f"{folder}/{name}/shards/*.tfrecords" for name in ("train", "eval")}
     export = command("train-on-shards", artifacts=folder, output=folder, window=6, model="linear_v1", **patterns)
     assert json.loads(Path(export, "records.json").read_text()) == {"train": 9 * 473}
+    command("metadata", **rides)
     command("datasets", metadata=folder, window=6, **rides | {"output": f"{folder}/sets"})
     command("train-and-watch", datasets=f"{folder}/sets", output=f"{folder}/watched", max_steps=1)
     assert len(list(Path(folder, "watched", "losses").iterdir())) == 2
