@@ -52,6 +52,8 @@ _BLOCK_BYTES = 256
 _CACHE_BITS = 20
 _FIXED_POINT = 1024
 _START_WEIGHTS = (0.5, 0.5, 0.0)
+_MAX_STEP = 0.1
+_MAX_EXPONENT = 80
 
 
 @dataclass(frozen=True)
@@ -94,27 +96,14 @@ class ContextMixingModel:
         return docs.withColumn(name, code_length(or_empty(text))).withColumns(results).drop(name)
 
     def code_lengths(self, texts: pa.Array, learning_rate: float = LEARNING_RATE) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text costs, and the bytes that they code.
-
-        All texts advance together, a block at a time. A block is priced before its gradient moves its
-        text's weights, as a decoder could do it, so the probabilities of all texts add up to 1.
-        """
+        """The bits that each text costs, and the bytes that they code. A long text is predicted part by part."""
         events, lengths = _events(texts)
-        agreements, starts = self._agreements(events), offsets_of(lengths)[:-1]
-        weights = np.tile(np.float32(_START_WEIGHTS), (len(texts), 1))
-        nats = np.zeros(len(texts))
-        for done in range(0, lengths.max(), _BLOCK_BYTES):
-            active = np.flatnonzero(lengths > done)
-            at = done + np.arange(_BLOCK_BYTES)
-            inside = at < lengths[active, None]
-            block = agreements.take(np.where(inside, starts[active, None] + at, -1), axis=1)
-            inputs = block.reshape(len(block), len(active), -1).astype(np.float32).transpose(1, 0, 2)
-            against = (weights[active, None] / -_FIXED_POINT @ inputs)[:, 0]
-            odds = np.exp(np.minimum(against, 80, out=against), out=against)
-            # Beyond a text's end all inputs are 0: no gradient, and exactly one bit per bit.
-            nats[active] += np.log1p(odds).sum(axis=1) - (~inside).sum(axis=1) * 8 * math.log(2)
-            gradient = (inputs @ (odds / (1 + odds))[:, :, None])[:, :, 0]
-            weights[active] += np.clip(learning_rate / _FIXED_POINT * gradient, -0.1, 0.1)
+        by_text = np.split(events, offsets_of(lengths)[1:-1])
+        weights, nats = np.tile(np.float32(_START_WEIGHTS), (len(texts), 1)), np.zeros(len(texts))
+        for done in range(0, lengths.max(), _PIECE_SIZE):
+            parts = [own[done : done + _PIECE_SIZE] for own in by_text]
+            agreements = self._agreements(np.concatenate(parts))
+            nats += _mix_online(agreements, np.array(list(map(len, parts))), weights, learning_rate)
         return nats / math.log(2), lengths
 
     def _agreements(self, events: np.ndarray) -> np.ndarray:
@@ -137,6 +126,27 @@ class ContextMixingModel:
         return np.full(1 << _CACHE_BITS, -1), np.zeros((len(_START_WEIGHTS), (1 << _CACHE_BITS) + 1), "V16")
 
 
+def _mix_online(agreements: np.ndarray, lengths: np.ndarray, weights: np.ndarray, learning_rate: float) -> np.ndarray:
+    """What each text's bytes cost in nats, while its row of ``weights`` learns from them.
+
+    All texts advance together, a block at a time. A block is priced before its gradient moves the
+    weights, as a decoder could do it, so the probabilities of all texts add up to 1.
+    """
+    starts, nats = offsets_of(lengths)[:-1], np.zeros(len(lengths))
+    for done in range(0, lengths.max(), _BLOCK_BYTES):
+        active, at = np.flatnonzero(lengths > done), done + np.arange(_BLOCK_BYTES)
+        inside = at < lengths[active, None]
+        block = agreements.take(np.where(inside, starts[active, None] + at, -1), axis=1)
+        inputs = block.reshape(len(block), len(active), -1).astype(np.float32).transpose(1, 0, 2)
+        against = (weights[active, None] / -_FIXED_POINT @ inputs)[:, 0]
+        odds = np.exp(np.minimum(against, _MAX_EXPONENT, out=against), out=against)
+        # Beyond a text's end all inputs are 0: no gradient, and exactly one bit per bit.
+        nats[active] += np.log1p(odds).sum(axis=1) - (~inside).sum(axis=1) * 8 * math.log(2)
+        gradient = (inputs @ (odds / (1 + odds))[:, :, None])[:, :, 0]
+        weights[active] += np.clip(learning_rate / _FIXED_POINT * gradient, -_MAX_STEP, _MAX_STEP)
+    return nats
+
+
 def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The events of all texts, end to end, and how many each has. A line break is the end mark."""
     coded = pc.binary_join_element_wise(pc.binary_join(split_words(texts.cast(pa.string())), " "), "\n", "")

@@ -68,7 +68,9 @@ def test_every_training_bit_is_counted(spark):
     np.testing.assert_array_equal(counters.ravel(), expected)
 
 
-def test_scores_match_a_coder_that_goes_bit_by_bit(model):
+@pytest.mark.parametrize("part_size", [512, 1 << 20])
+def test_scores_match_a_coder_that_goes_bit_by_bit(model, monkeypatch, part_size):
+    monkeypatch.setattr("hourcast.llm.context_mixing._PIECE_SIZE", part_size)
     texts = [UNSEEN[0], "", "Zq9#" * 200]
     for text, bits in zip(texts, model.code_lengths(pa.array(texts))[0]):
         weights, gradient, expected = np.array([0.5, 0.5, 0.0]), np.zeros(3), 0.0
