@@ -7,10 +7,12 @@ Checksums and numbers are handled for many records at once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache, reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, lru_cache, partial, reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # CRC-32C: its reflected polynomial, and the constant that masks it in a record.
 _POLYNOMIAL = 0x82F63B78
@@ -153,19 +155,31 @@ def _entry_opening(name: str, kind: int, size: int) -> bytes:
     return _opening(1, len(opening) + size) + opening
 
 
-def encode_feature(name: str, values: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+def encode_feature(name: str, values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """One feature of many examples, from their values end to end and the number that each has."""
     if values.dtype.kind == "f":
         kind, packed, sizes = FLOAT_LIST, values.astype("<f4").tobytes(), np.full(len(values), 4)
     else:
         kind, (packed, sizes) = INT64_LIST, pack_varints(values)
-    bounds = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(lengths))].tolist()
-    return [_entry_opening(name, kind, end - start) + packed[start:end] for start, end in zip(bounds, bounds[1:])]
+    bounds = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(lengths))]
+    lists = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
+    return _with_openings(lists, partial(_entry_opening, name, kind))
 
 
-def encode_examples(features: Sequence[Sequence[bytes]]) -> list[bytes]:
+def encode_examples(features: Sequence[pa.Array]) -> list[bytes]:
     """Example payloads from the results of ``encode_feature``."""
-    return [_opening(1, len(body)) + body for body in map(b"".join, zip(*features))]
+    return _with_openings(_joined(*features), partial(_opening, 1)).to_pylist()
+
+
+def _with_openings(values: pa.Array, opening: Callable[[int], bytes]) -> pa.Array:
+    """Each value behind the opening for its size, which is worked out once per distinct size."""
+    sizes = pc.dictionary_encode(pc.binary_length(values))
+    openings = pa.array([opening(size) for size in sizes.dictionary.to_pylist()], pa.large_binary())
+    return _joined(openings.take(sizes.indices), values)
+
+
+def _joined(*columns: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*columns, pa.scalar(b"", pa.large_binary()))
 
 
 def _varint_at(message: bytes, start: int) -> tuple[int, int]:
