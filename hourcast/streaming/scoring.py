@@ -25,7 +25,8 @@ from hourcast.spec import DEFAULT_SPEC, HOURS_PER_DAY, DatasetSpec
 from hourcast.streaming.job import STREAM_SCHEMAS, BatchLog, StreamJob, first_deliveries, is_applied
 from hourcast.streaming.replay import replay
 
-_HOURS_PER_PARTITION = 28 * HOURS_PER_DAY
+# Late rides reach years back. Days this far apart share a partition, so that a batch writes few folders.
+_COUNT_PARTITIONS = 64
 
 
 class RequestScores(StreamJob):
@@ -92,11 +93,11 @@ class ForecastMatches(StreamJob):
         super().__init__(spark, folder)
         self.bundle = bundle
         self._cell = [AREA, "slot"]
-        period = F.floor(F.col("slot") / _HOURS_PER_PARTITION)
+        day = F.floor(F.col("slot") / HOURS_PER_DAY)
         schema = f"{AREA} bigint, slot bigint, n bigint"
-        self._counts = KeyedTable(spark, f"{folder}/counts", schema, self._cell, period)
+        self._counts = KeyedTable(spark, f"{folder}/counts", schema, self._cell, F.pmod(day, _COUNT_PARTITIONS))
         schema = f"request_id bigint, {AREA} bigint, slot bigint, prediction bigint, actual bigint"
-        self.matches = KeyedTable(spark, f"{folder}/matches", schema, ["request_id"], period)
+        self.matches = KeyedTable(spark, f"{folder}/matches", schema, ["request_id"], day)
 
     def prepare(self, requests: DataFrame, trips: DataFrame) -> DataFrame:
         accepted = first_deliveries(requests.where(is_scorable(self.bundle.transform.window)), ["request_id"])
