@@ -21,6 +21,8 @@ LIVE_MODEL = "area_demand"
 # The catalog has one row per training run, so it does not grow with the rides. A job that needs
 # many versions at once still fetches their weights only up to this many, which take about 16 MB.
 MAX_FETCHED_VERSIONS = 1024
+# Jobs that list the versions refuse a catalog that is larger than a decade of hourly training would make it.
+MAX_LISTED_VERSIONS = 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,7 +62,9 @@ class ModelCatalog:
         """The versions of one model, or of all, oldest first."""
         rows = collect_if_small(self._named(model_name), MAX_FETCHED_VERSIONS)
         if rows is None:
-            rows = self._named(model_name).drop(WEIGHTS).toLocalIterator()
+            rows = collect_if_small(self._named(model_name).drop(WEIGHTS), MAX_LISTED_VERSIONS)
+        if rows is None:
+            raise ValueError(f"more than {MAX_LISTED_VERSIONS} versions cannot be listed; archive the old ones")
         return sorted(map(Version.of, rows), key=lambda version: (version.created_at, version.version_id))
 
     def model(self, version: Version) -> RecurrentModel:
