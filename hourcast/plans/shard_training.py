@@ -63,7 +63,9 @@ def train_on_shards(
     return export
 
 
-def _decode_all(spark: SparkSession, pattern: str, window: int, schema: StructType, folder: str, name: str) -> DataFrame:
+def _decode_all(
+    spark: SparkSession, pattern: str, window: int, schema: StructType, folder: str, name: str
+) -> DataFrame:
     """Every record of the matching files, decoded once into a table that training can scan by column."""
     if not files.matches_any(spark, pattern):
         return no_rows(spark, schema)

@@ -97,14 +97,17 @@ def _list_and_index(pieces: DataFrame) -> tuple[Column, Column]:
     """The list that each piece of the stats file lies in, and its index there. One row per block is fetched."""
     opened = F.regexp_extract("value", r'"(\w+)"\s*:\s*\[', 1)
     openings = F.collect_list(F.when(opened != "", F.struct("row", opened)))
+    blocks = pieces.groupBy("block").agg(F.min("row"), F.count("*"), openings).collect()
     shifts, firsts, position = [], [], 0
-    for block, first_row, rows, lists in sorted(pieces.groupBy("block").agg(F.min("row"), F.count("*"), openings).collect()):
+    for block, first_row, rows, lists in sorted(blocks):
         shifts.append(f"{block}L, {position - first_row}L")
         firsts += [(row - first_row + position, name) for row, name in lists]
         position += rows
-    if sorted(name for _, name in firsts) != sorted(_STATS_LISTS) or len({first % (position / 3) for first, _ in firsts}) > 1:
+    length = position // len(_STATS_LISTS)
+    bounds = [*sorted(first for first, _ in firsts), position]
+    if {name for _, name in firsts} != set(_STATS_LISTS) or bounds != [length * n for n in range(len(bounds))]:
         raise ValueError(f"a stats file must hold the lists {_STATS_LISTS}, all of one length")
-    place, length = F.expr(f"row + map({', '.join(shifts)})[block]"), position // len(firsts)
+    place = F.expr(f"row + map({', '.join(shifts)})[block]")
     names = F.lit([name for _, name in sorted(firsts)])
     return names[F.floor(place / length).cast("int")], place % length
 

@@ -14,7 +14,13 @@ import pyarrow.compute as pc
 from hourcast.sources import record_codec as codec
 
 _FEATURES = pa.schema(
-    {"record": pa.int64(), "name": pa.large_binary(), "kind": pa.int64(), "length": pa.int64(), "packed": pa.large_binary()}
+    {
+        "record": pa.int64(),
+        "name": pa.large_binary(),
+        "kind": pa.int64(),
+        "length": pa.int64(),
+        "packed": pa.large_binary(),
+    }
 )
 _NO_LIST = 0
 _MOST_REGULAR_ENTRIES = 64
@@ -66,7 +72,8 @@ def _regular_features(payloads: pa.Array) -> tuple[pa.RecordBatch, np.ndarray]:
         kind, start, list_end = _delimited_fields(data, start, feature_end)
         values, start, values_end = _delimited_fields(data, start, list_end)
         holds_numbers = (kind == codec.INT64_LIST) | (kind == codec.FLOAT_LIST) & ((end - start) % 4 == 0)
-        regular[records] = (entry == 1) & (key == 1) & (feature == 2) & holds_numbers & (values == 1) & (values_end == end)
+        is_nested = (entry == 1) & (key == 1) & (feature == 2) & (values == 1) & (values_end == end)
+        regular[records] = is_nested & holds_numbers
         at[records] = end
         found.append(np.column_stack([records, kind, name_start, name_end, start, end])[regular[records]])
     regular &= at == ends

@@ -145,13 +145,15 @@ class KeyedTable:
         paths = [[f"{self.path}/{name}"] for name in self._manifest()["parts"]]
         if paths and touched_by is not None and self._partition is not None:
             touched = {f"{_PARTITION}={value}" for (value,) in touched_by.select(self._partition).distinct().collect()}
-            paths = [
-                [f"{part}/{name}" for name in files.listing(self._spark, part) if name in touched or name.startswith("part-")]
-                for (part,) in paths
-            ]
+            paths = [self._within(part, touched) for (part,) in paths]
         reader = self._spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return [reader.parquet(*part) for part in paths if part] or [no_rows(self._spark, self.schema)]
 
+    def _within(self, part: str, partitions: set[str]) -> list[str]:
+        """The named partitions of a folder, or all its files if it was written without partitions."""
+        names = files.listing(self._spark, part)
+        return [f"{part}/{name}" for name in names if name in partitions or name.startswith("part-")]
+
     def _current(self, parts: list[DataFrame]) -> DataFrame:
         """The oldest and largest folder is filtered, never aggregated."""
         base, *changes = parts

@@ -49,8 +49,8 @@ def test_single_stages_equal_the_workflow(spark, awkward, folder, command):
 def test_text_sources_are_counted_under_a_declared_schema(spark, awkward, pickups, folder, command, kind):
     rides = pickups.selectExpr("pickup_community_area AS zone", "trip_start_timestamp AS began")
     rides.write.save(f"{folder}/rides", kind, header=True, sep=";")
-    source = {"source": f"{folder}/rides", "format": kind, "key_column": "zone", "time_column": "began", "output": folder}
-    options = "--option=header=true", "--option=sep=;"
+    source = {"source": f"{folder}/rides", "format": kind, "output": folder}
+    options = "--key-column=zone", "--time-column=began", "--option=header=true", "--option=sep=;"
     command("counts", *options, schema="zone bigint, began timestamp_ntz", **source)
     expected = awkward.query(series_sql.HOURLY_COUNTS)
     assert_same_rows(spark.read.parquet(f"{folder}/hourly_counts").select(*expected.column_names), expected)

@@ -72,7 +72,7 @@ def test_files_of_a_pattern_are_profiled_whatever_they_hold(spark, tmp_path, fol
     payloads = [
         records.example({"x": [0, 4, -1], "X": [1.5, math.nan, -0.0], "a:b": [b"", b"c"], "é": [2**40]}),
         records.example({"x": [9]}) + records.example({"x": [math.inf]}),
-        records.example({"x": [7], "gone": [1]}, packed=False) + entry(b"gone", b"") + entry(b"", records.field(3, b"")),
+        records.example({"x": [7], "gone": [1]}, packed=False) + entry(b"gone", b"") + entry(b"", b"\x1a\x00"),
         b"",
         b"\x0a\x05 cut",
     ]
@@ -80,7 +80,8 @@ def test_files_of_a_pattern_are_profiled_whatever_they_hold(spark, tmp_path, fol
     for number, content in enumerate([*contents, contents[0]]):
         (tmp_path / f"{number}.{'tmp' if number == 2 else 'tfrecords'}").write_bytes(content)
     assert_same_rows(validation.profile_shards(spark, f"{tmp_path}/*.tfrecords", folder), list(profile_of(contents)))
-    assert sorted(row.reason for row in spark.read.parquet(f"{folder}/faults").collect()) == ["truncated", "undecodable"]
+    faults = spark.read.parquet(f"{folder}/faults").collect()
+    assert sorted(row.reason for row in faults) == ["truncated", "undecodable"]
     assert validation.read_schema(spark, folder).count() == 6
 
 
@@ -88,7 +89,8 @@ def test_a_model_trained_from_shards_explains_the_holdout(spark, data_root):
     data = f"{data_root}/sf0.01"
     pickups, scores = read_pickups(spark, data), shard_training.train_from_shards(spark, data)
     windows = dataset_windows(full_panel(pickups, [AREA], DEFAULT_SPEC), DEFAULT_SPEC, EVAL)
-    assert_same_rows(scores.select(*WINDOW_KEY, "target_norm"), windows.selectExpr(*WINDOW_KEY, "target AS target_norm"))
+    targets = windows.selectExpr(*WINDOW_KEY, "target AS target_norm")
+    assert_same_rows(scores.select(*targets.columns), targets)
     assert scores.select("n_train_records").distinct().collect() == [(scores.count() // 239 * 455,)]
     fitted = scores.join(fit_stats(pickups, [AREA], DEFAULT_SPEC), AREA).toPandas()
     assert np.square(fitted.prediction_norm - fitted.target_norm).mean() <= 0.7 * fitted.target_norm.var(ddof=0)

@@ -146,14 +146,16 @@ def test_a_batch_rewrites_only_the_state_of_its_own_areas(spark, folder):
         before = set(Path(folder, "state").glob("part-*"))
         job = feed.deliver(spark.createDataFrame(rows, STREAM_SCHEMAS["trips"])).catch_up()
         (written,) = set(Path(folder, "state").glob("part-*")) - before
-        return [sorted(row[AREA] for row in rows.collect()) for rows in (spark.read.parquet(str(written)), job.result())]
+        state = spark.read.parquet(str(written))
+        return [sorted(row[AREA] for row in rows.collect()) for rows in (state, job.result())]
 
     assert deliver((7, 0), (7, 1), (8, 0), (9, 0)) == [[7, 8, 9], []]
     assert deliver((8, 6)) == [[8], [7]]
 
 
 def test_windows_do_not_depend_on_the_size_of_the_batches(spark, awkward, folder, monkeypatch):
-    monkeypatch.setattr("hourcast.streaming.replay.BATCH_BYTES", Path(awkward.folder, "trips.parquet").stat().st_size / 29.5)
+    table_bytes = Path(awkward.folder, "trips.parquet").stat().st_size
+    monkeypatch.setattr("hourcast.streaming.replay.BATCH_BYTES", table_bytes / 29.5)
     job = closing.TrainingWindows(spark, folder, DEFAULT_SPEC.hours(), 24)
     assert_same_rows(replay_in_load_order(job, awkward.folder, job.hours), awkward.query(closing_sql.TIMELY_WINDOWS))
     assert len(list(Path(folder, "checkpoint", "commits").glob("[0-9]*"))) == 30

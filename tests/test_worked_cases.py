@@ -18,7 +18,8 @@ DAY_1, DAY_2, DAY_4 = (date(2019, 4, day) for day in (1, 2, 4))
 
 
 def test_ordered_counts_come_in_order(spark, awkward):
-    keys = [(row.date, row.hour, row.community_area) for row in counting.ordered_counts(spark, awkward.folder).collect()]
+    rows = counting.ordered_counts(spark, awkward.folder).collect()
+    keys = [(row.date, row.hour, row.community_area) for row in rows]
     assert len(keys) > 1000 and keys == sorted(keys)
 
 
@@ -47,7 +48,8 @@ def test_quantile_edges(spark):
 def test_skew_between_splits(spark):
     # The shares of 0, 1 and 2 are (1/2, 1/2, 0) and (0, 1/2, 1/2).
     rows = [("x", "a", 0, 1), ("x", "a", 1, 1), ("x", "b", 1, 3), ("x", "b", 2, 3)]
-    (found,) = profile.compare_splits(spark.createDataFrame(rows, ["feature", "split", "value", "n"]), "a", "b").collect()
+    tally = spark.createDataFrame(rows, ["feature", "split", "value", "n"])
+    (found,) = profile.compare_splits(tally, "a", "b").collect()
     distances = {"linf_distance": 0.5, "js_divergence": 0.5, "unseen_share": 0.5}
     assert found.asDict() == pytest.approx({"feature": "x", "a_mean": 0.5, "b_mean": 1.5, **distances})
 
