@@ -37,7 +37,10 @@ def slices_by_size(values: pa.Array, size: int) -> Iterator[slice]:
 
 
 def in_pieces(batches: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
-    return (batch[rows] for batch in batches for rows in slices_by_size(batch, size))
+    """``slices_by_size`` of each batch. After a batch, Arrow hands back the memory that it would hoard."""
+    for batch in batches:
+        yield from (batch[rows] for rows in slices_by_size(batch, size))
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(strings: pa.Array) -> np.ndarray:

@@ -13,10 +13,9 @@ import hashlib
 import json
 import re
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,8 +33,11 @@ from hourcast.runtime import ship_package
 CACHED_WORDS = 1 << 19
 ID_BYTES = 4
 
-_PIECE_SIZE = 4 << 20
+_PIECE_SIZE = 2 << 20
 _GONE = -1
+# Cutting these off spares each word a cache entry for every mark that may follow it.
+_SENTENCE_MARKS = b".,;:!?"
+_PROBE = "Then, 12 words...  won't:\n\n stay é. whole!?\n"
 
 
 class BpeTokenizer:
@@ -99,36 +101,46 @@ class BpeTokenizer:
 
 
 def merge_symbols(
-    symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], rules: Sequence[tuple[int, int, int]]
+    symbols: Sequence[int], ranks: Sequence[Mapping[int, int]], rules: Sequence[tuple[int, int, int]]
 ) -> list[int]:
     """Merge neighbours until no rule applies: the lowest rank first, and the leftmost among equals.
 
-    ``rules[rank]`` holds two symbols and the one they become. The queue is never searched; an entry
-    whose symbols have changed since it was pushed is skipped when it comes up.
+    ``rules[rank]`` holds two symbols and the one they become, and ``ranks`` comes from ``index_rules``.
+    The queue is never searched; an entry whose symbols have changed since is skipped when it comes up.
     """
-    queue = [(rank, at) for at, rank in enumerate(map(ranks.get, pairwise(symbols))) if rank is not None]
-    heapify(queue)
     # The extra symbol is both the one before the first (index -1) and the one after the last.
-    chain = [*symbols, _GONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(chain) + 1))
+    chain, size = [*symbols, _GONE], len(symbols)
+    before, after = list(range(-1, size)), list(range(1, size + 2))
+    # An entry is rank * size + position, which orders like the pair and compares faster.
+    queue = [rank * size + at for at in range(size - 1) if (rank := ranks[chain[at]].get(chain[at + 1])) is not None]
+    heapify(queue)
     while queue:
-        rank, left = heappop(queue)
-        first, second, merged = rules[rank]
-        right = after[left]
-        if chain[left] != first or chain[right] != second:
+        entry = heappop(queue)
+        first, second, merged = rules[entry // size]
+        left = entry % size
+        if chain[left] != first or chain[right := after[left]] != second:
             continue
         chain[left], chain[right] = merged, _GONE
         previous, following = before[left], after[right]
         after[left], before[following] = following, left
-        if (rank := ranks.get((chain[previous], merged))) is not None:
-            heappush(queue, (rank, previous))
-        if (rank := ranks.get((merged, chain[following]))) is not None:
-            heappush(queue, (rank, left))
+        if (rank := ranks[chain[previous]].get(merged)) is not None:
+            heappush(queue, rank * size + previous)
+        if (rank := ranks[merged].get(chain[following])) is not None:
+            heappush(queue, rank * size + left)
     return [symbol for symbol in chain if symbol != _GONE]
 
 
+def index_rules(rules: Sequence[tuple[int, int, int]], n_symbols: int) -> list[Mapping[int, int]]:
+    """The rank of each rule by its left and then its right symbol. The last entry, for no symbol, has none."""
+    by_left: dict[int, dict[int, int]] = {}
+    for rank, (left, right, _) in enumerate(rules):
+        by_left.setdefault(left, {})[right] = rank
+    no_rules: dict[int, int] = {}
+    return [by_left.get(symbol, no_rules) for symbol in range(n_symbols + 1)]
+
+
 class Codec:
-    """One vocabulary and its caches, as a worker holds them. Ids are cached as packed 32-bit integers."""
+    """One vocabulary and its cache, as a worker holds them. Ids are cached as packed 32-bit integers."""
 
     def __init__(self, definition: dict) -> None:
         model = definition["model"]
@@ -136,16 +148,13 @@ class Codec:
         self._word_end = model.get("end_of_word_suffix") or ""
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._rules = [(self._ids[left], self._ids[right], self._ids[left + right]) for left, right in merges]
-        self._ranks = {rule[:2]: rank for rank, rule in enumerate(self._rules)}
+        self._ranks = index_rules(self._rules, max(self._ids.values()) + 1)
 
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        steps = Tokenizer.from_str(json.dumps(definition | {"model": model | {"vocab": {}, "merges": []}}))
-        self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        self._split = steps.pre_tokenizer.pre_tokenize_str
+        self._normalize, self._split = _library_steps(definition)
         self._words = WorkerCache(self.encode_word, CACHED_WORDS)
-        self._parts = WorkerCache(self._encode_part, CACHED_WORDS)
 
         byte_level = definition["decoder"] is not None
         spelled = {index: _unmap_bytes(token) if byte_level else token.encode() for token, index in self._ids.items()}
@@ -154,7 +163,7 @@ class Codec:
         self._separator = b"" if byte_level else b" "
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words, word_offsets = cut_before_spaces(texts)
+        words, word_offsets = cut_before_spaces(texts, _SENTENCE_MARKS)
         numbered = pc.dictionary_encode(words)
         distinct = pa.array(list(map(self._words.__getitem__, numbered.dictionary.to_pandas())), pa.large_binary())
         packed = distinct.take(numbered.indices)
@@ -172,23 +181,22 @@ class Codec:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), strings), self._separator)
 
     def encode_word(self, word: bytes) -> bytes:
-        packed = []
-        for stretch in self._special_pattern.split(word.decode(errors="replace")):
+        ids = array("i")
+        for stretch in self._special_pattern.split(word.decode("utf-8", "replace")):
             if stretch in self._special:
-                packed.append(array("i", [self._special[stretch]]).tobytes())
-            else:
-                packed += [self._parts[part] for part, _ in self._split(self._normalize(stretch))]
-        return b"".join(packed)
-
-    def _encode_part(self, part: str) -> bytes:
-        characters = [*part[:-1], part[-1] + self._word_end]
-        symbols = [symbol for symbol in map(self._ids.get, characters) if symbol is not None]
-        return array("i", merge_symbols(symbols, self._ranks, self._rules)).tobytes()
+                ids.append(self._special[stretch])
+                continue
+            for part, _ in self._split(self._normalize(stretch)):
+                symbols = [*map(self._ids.get, part[:-1]), self._ids.get(part[-1] + self._word_end)]
+                if None in symbols:
+                    symbols = [symbol for symbol in symbols if symbol is not None]
+                ids.fromlist(merge_symbols(symbols, self._ranks, self._rules))
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=1)
 def load_codec(definition: bytes) -> Codec:
-    """The codec of a vocabulary file, built once per worker so that its caches outlive a task."""
+    """The codec of a vocabulary file, built once per worker so that its cache outlives a task."""
     return Codec(json.loads(definition))
 
 
@@ -205,16 +213,34 @@ def require_supported(definition: dict) -> None:
     supported = (
         model["type"] == "BPE"
         and not any(map(model.get, options))
-        and not any(" " in token["content"] or any(map(token.get, matching)) for token in definition["added_tokens"])
+        and not any(token.get(option) for token in definition["added_tokens"] for option in matching)
+        and all(len(_words_of(token["content"])) == 1 for token in definition["added_tokens"])
         and {step["type"] for step in steps(definition["normalizer"], "normalizers")} <= {"NFC", "Replace", "Lowercase"}
         and {step["type"] for step in splitters} in ({"ByteLevel"}, {"Split", "ByteLevel"})
         and not any(step.get("add_prefix_space") for step in splitters)
         and {step["type"] for step in steps(definition["decoder"], "decoders")} <= {"ByteLevel"}
+        and _splits_between_words(definition)
     )
     if not supported:
         raise ValueError("only plain byte-level BPE vocabularies that split texts into words are supported")
 
 
+def _library_steps(definition: dict) -> tuple[Callable[[str], str], Callable[[str], list]]:
+    """The normaliser and the splitter of a vocabulary file, loaded without its tokens and merges."""
+    bare = Tokenizer.from_str(json.dumps(definition | {"model": definition["model"] | {"vocab": {}, "merges": []}}))
+    return bare.normalizer.normalize_str if bare.normalizer else str, bare.pre_tokenizer.pre_tokenize_str
+
+
+def _splits_between_words(definition: dict) -> bool:
+    normalize, split = _library_steps(definition)
+    by_word = [part for word in _words_of(_PROBE) for part, _ in split(normalize(word))]
+    return by_word == [part for part, _ in split(normalize(_PROBE))]
+
+
+def _words_of(text: str) -> list[str]:
+    return [word.decode() for word in cut_before_spaces(pa.array([text]), _SENTENCE_MARKS)[0].to_pylist()]
+
+
 def _byte_of_character() -> dict[int, int]:
     """Byte-level vocabularies write the bytes that are not visible Latin-1 as the characters from U+0100 on."""
     invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]

@@ -11,6 +11,7 @@ import pyarrow as pa
 from hourcast.llm.batches import flat_bytes, lengths_of, offsets_of
 
 _SPACE = ord(" ")
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -18,11 +19,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_before_spaces(texts: pa.Array, marks: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     """The pre-tokens of all texts, end to end, and the offsets at which each text's begin.
 
     A pre-token is a word with the spaces before it. No cut is made within white space, because some
-    vocabularies have tokens for its runs.
+    vocabularies have tokens for its runs. Any of the ASCII ``marks`` is also cut off an ASCII letter.
     """
     data, text_offsets = flat_bytes(texts), offsets_of(lengths_of(texts))
     # White space beyond ASCII has the lead byte C2 in two bytes of UTF-8, and E1 to E3 in three.
@@ -30,6 +31,9 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[1:] &= data > _SPACE
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    for mark in marks:
+        before = np.flatnonzero(data[1:] == mark)
+        cuts[before[_IS_LETTER[data[before]]] + 1] = True
     cuts[text_offsets] = True
     bounds = np.flatnonzero(cuts)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
