@@ -24,8 +24,8 @@ Weights = Sequence[float] | Mapping[str | None, float]
 
 BROADCAST_BYTES = 16 << 20
 
-_DRAW_BITS = 60
-_BUCKET_BITS = 12
+_DRAW_BITS = 56
+_BUCKET_BITS = 8
 _BYTES_PER_SOURCE = 64
 
 
