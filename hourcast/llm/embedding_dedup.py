@@ -29,8 +29,8 @@ from hourcast.runtime import materialize, ship_package, spread
 
 MIN_COSINE = 0.95
 RECALL = 0.99
-PROJECTIONS = 18
 
+_SPARE_PROJECTIONS = 4
 _WIDTH_PER_DISTANCE = 6.5
 _GRID = 2.0**18
 
@@ -45,13 +45,14 @@ class StableHashes:
     seed: int = 0
 
     @classmethod
-    def for_recall(
-        cls, min_cosine: float, recall: float = RECALL, projections: int = PROJECTIONS, seed: int = 0
-    ) -> StableHashes:
-        """Each further projection halves the unrelated pairs in a bucket, and costs a seventh more tables."""
-        if not (0 < min_cosine < 1 and 0 < recall < 1 and projections > 0):
-            raise ValueError("cosine and recall must lie between 0 and 1, and projections be positive")
-        ratio = _WIDTH_PER_DISTANCE
+    def for_recall(cls, min_cosine: float, n_vectors: int, recall: float = RECALL, seed: int = 0) -> StableHashes:
+        """Hashes with the same ``recall``, and equally few strangers per bucket, for any number of vectors.
+
+        Each projection halves the chance that unrelated vectors meet, and costs a seventh more tables.
+        """
+        if not (0 < min_cosine < 1 and 0 < recall < 1):
+            raise ValueError("cosine and recall must lie between 0 and 1")
+        ratio, projections = _WIDTH_PER_DISTANCE, n_vectors.bit_length() + _SPARE_PROJECTIONS
         same_interval = math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(same_interval**projections)))
         return cls(tables, projections, ratio * math.sqrt(2 - 2 * min_cosine), seed)
@@ -78,7 +79,8 @@ def group_similar_vectors(
     min_cosine: float = MIN_COSINE,
     key: str = "vec_id",
     vector: str = "embedding",
-    hashes: StableHashes | None = None,
+    recall: float = RECALL,
+    seed: int = 0,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``n_links``, the other rows found within ``min_cosine``; ``component_id``, the smallest key that
@@ -98,7 +100,8 @@ def group_similar_vectors(
             "node", F.monotonically_increasing_id()
         )
     )
-    found = materialize(_neighbours(nodes, min_cosine, hashes or StableHashes.for_recall(min_cosine), block_rows))
+    hashes = StableHashes.for_recall(min_cosine, nodes.count(), recall, seed)
+    found = materialize(_neighbours(nodes, min_cosine, hashes, block_rows))
 
     digest, group = spare_names(rows, "digest", "group")
     named = nodes.withColumn("digest", _digest(F.col("vector"))).drop("vector")
@@ -153,17 +156,17 @@ def _verify(tiles: pa.RecordBatch, vectors: np.ndarray, min_cosine: float, hashe
         return vectors[left] @ vectors[right].mT / (norms[left][:, :, None] * norms[right][:, None, :]) >= min_cosine
 
     first, second = verified_pairs(tiles, are_linked)
-    nodes, number = np.unique(tiles["node"].to_numpy(), return_inverse=True)
-    roots = nodes[local_roots(len(nodes), number[first], number[second])]
+    nodes, rows, number = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
+    met_in, first, second = tiles["table"].to_numpy()[first], number[first], number[second]
+    roots = nodes[local_roots(len(nodes), first, second)]
 
     # A pair is counted only in the first table that brings it together, so pairs need no shuffle.
-    tables, copies = tiles["table"].to_numpy(), tiles["copies"].to_numpy()
-    for table, buckets in enumerate(hashes.buckets(vectors).T.copy() if len(first) else ()):
-        is_first = (tables[first] <= table) | (buckets[first] != buckets[second])
-        first, second = first[is_first], second[is_first]
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, number[first], copies[second])
-    np.add.at(links, number[second], copies[first])
+    for table, buckets in enumerate(hashes.buckets(vectors[rows]).T.copy() if len(first) else ()):
+        is_first = (met_in <= table) | (buckets[first] != buckets[second])
+        met_in, first, second = met_in[is_first], first[is_first], second[is_first]
+    links, copies = np.zeros(len(nodes), np.int64), tiles["copies"].to_numpy()[rows]
+    np.add.at(links, first, copies[second])
+    np.add.at(links, second, copies[first])
     return pa.record_batch({"node": nodes, "root": roots, "links": links}).filter((links > 0) | (nodes != roots))
 
 

@@ -20,8 +20,9 @@ def turned(vectors, cosines, rng):
     return (cosines * units.T + np.sqrt(1 - cosines**2) * across.T).T
 
 
-def test_pairs_at_the_threshold_collide_as_promised_and_unrelated_ones_do_not():
-    rng, hashes = np.random.default_rng(0), StableHashes.for_recall(0.95)
+@pytest.mark.parametrize("n_vectors", [4000, 10**9])
+def test_pairs_at_the_threshold_collide_as_promised_and_unrelated_ones_do_not(n_vectors):
+    rng, hashes = np.random.default_rng(0), StableHashes.for_recall(0.95, n_vectors)
     vectors = rng.normal(size=(4000, 64))
     own, near = hashes.buckets(vectors), hashes.buckets(turned(vectors, 0.95, rng))
     assert (own == near).any(axis=1).mean() >= 0.98
@@ -39,7 +40,7 @@ def test_links_match_brute_force_with_a_third_of_the_rows_in_one_group(spark):
     components = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
 
-    thorough = group_similar_vectors(rows, hashes=StableHashes.for_recall(0.95, 1 - 1e-9, 6), block_rows=64)
+    thorough = group_similar_vectors(rows, recall=1 - 1e-7, block_rows=64)
     expected = [(n, linked[n].sum(), components[n], components[n] == n) for n in range(len(units))]
     assert sorted(thorough.drop("embedding").collect()) == expected
 
@@ -75,4 +76,4 @@ def test_odd_vectors(spark):
 def test_an_empty_table_and_a_bad_threshold(spark):
     assert group_similar_vectors(spark.createDataFrame([], SCHEMA)).select("n_links", "kept").collect() == []
     with pytest.raises(ValueError):
-        StableHashes.for_recall(1.5)
+        StableHashes.for_recall(1.5, 10)
