@@ -72,10 +72,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
 
 
 def tally(pieces: Iterable[pa.Array], limit: int) -> Iterator[pa.Table]:
-    """``values`` with their ``counts``. A table is given out, and a new one begun, beyond ``limit`` values."""
+    """The distinct ``values`` of the pieces with their ``counts``, in tables as ``add_up`` gives them."""
+    return add_up((pa.Table.from_struct_array(pc.value_counts(piece)) for piece in pieces), limit)
+
+
+def add_up(tallies: Iterable[pa.Table], limit: int) -> Iterator[pa.Table]:
+    """Sum the ``counts`` of equal ``values``. A table is given out, and a new one begun, beyond ``limit`` values."""
     held: list[pa.Table] = []
-    for piece in pieces:
-        held.append(pa.Table.from_struct_array(pc.value_counts(piece)))
+    for counted in tallies:
+        held.append(counted)
         if sum(map(len, held)) > 2 * limit:
             held = [add_counts(held)]
             if len(held[0]) > limit:

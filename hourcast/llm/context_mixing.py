@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from hourcast.llm import bit_models
 from hourcast.llm.batches import (
+    add_up,
     flat_bytes,
     in_pieces,
     lengths_of,
     offsets_of,
     run_starts,
     sum_matrices,
-    tally,
     whole_groups,
 )
 from hourcast.llm.bit_models import Mixer, MixerLearner, Predictions
@@ -50,6 +50,7 @@ _EVENTS_PER_STEP = 2048
 _STEPS_PER_LEARNER = 64
 _BLOCK_BYTES = 256
 _CACHE_BITS = 20
+_BLANK_ROW = 1 << _CACHE_BITS
 _FIXED_POINT = 1024
 _START_WEIGHTS = (0.5, 0.5, 0.0)
 _MAX_STEP = 0.1
@@ -102,48 +103,67 @@ class ContextMixingModel:
         weights, nats = np.tile(np.float32(_START_WEIGHTS), (len(texts), 1)), np.zeros(len(texts))
         for done in range(0, lengths.max(), _PIECE_SIZE):
             parts = [own[done : done + _PIECE_SIZE] for own in by_text]
-            agreements = self._agreements(np.concatenate(parts))
-            nats += _mix_online(agreements, np.array(list(map(len, parts))), weights, learning_rate)
+            places = self._recent.locate(np.concatenate(parts))
+            nats += _mix_online(self._recent.rows, places, np.array(list(map(len, parts))), weights, learning_rate)
         return nats / math.log(2), lengths
 
-    def _agreements(self, events: np.ndarray) -> np.ndarray:
-        """``Mixer.agreements`` in fixed point, shaped (inputs, events + 1, 8), with zeros for the extra event."""
-        held, values = self._recent_events
-        slots = bit_models.hashed(events, _CACHE_BITS)
-        missed = np.flatnonzero(held.take(slots) != events)
-        new, number = np.unique(events[missed], return_inverse=True)
-        computed = self.mixer.agreements(Predictions.look_up(new, self.counters))
-        fresh = np.rint(_FIXED_POINT * computed).astype(np.int16).view(values.dtype)[:, :, 0].T
-        found = values.take(np.append(slots, -1), axis=1)
-        found[:, missed] = fresh.take(number, axis=1)
-        homes, winners = np.unique(bit_models.hashed(new, _CACHE_BITS), return_index=True)
-        held[homes], values[:, homes] = new[winners], fresh.take(winners, axis=1)
-        return found.view(np.int16).reshape(len(found), -1, 8)
-
     @cached_property
-    def _recent_events(self) -> tuple[np.ndarray, np.ndarray]:
-        """A worker's direct-mapped cache. The eight values of an event and input move as one 16-byte item."""
-        return np.full(1 << _CACHE_BITS, -1), np.zeros((len(_START_WEIGHTS), (1 << _CACHE_BITS) + 1), "V16")
+    def _recent(self) -> _RecentEvents:
+        return _RecentEvents(self.counters, self.mixer)
+
 
+class _RecentEvents:
+    """A worker's direct-mapped cache of ``Mixer.agreements``, in fixed point.
+
+    ``rows`` has one row per slot, then a row of zeros, then the events that the last call missed.
+    """
 
-def _mix_online(agreements: np.ndarray, lengths: np.ndarray, weights: np.ndarray, learning_rate: float) -> np.ndarray:
+    def __init__(self, counters: np.ndarray, mixer: Mixer) -> None:
+        self._counters, self._mixer = counters, mixer
+        self._held, self._missed = np.full(_BLANK_ROW, -1), np.empty(0, np.int64)
+        self.rows = np.zeros((_BLANK_ROW + 1, len(_START_WEIGHTS), 8), np.int16)
+
+    def locate(self, events: np.ndarray) -> np.ndarray:
+        """The row of each event, valid until the next call."""
+        spare = _BLANK_ROW + 1
+        homes, winners = np.unique(bit_models.hashed(self._missed, _CACHE_BITS), return_index=True)
+        self._held[homes], self.rows[homes] = self._missed[winners], self.rows[spare + winners]
+
+        places = bit_models.hashed(events, _CACHE_BITS)
+        absent = np.flatnonzero(self._held.take(places) != events)
+        self._missed, number = np.unique(events[absent], return_inverse=True)
+        places[absent], end = spare + number, spare + len(self._missed)
+        if end > len(self.rows):
+            self.rows = np.pad(self.rows[:spare], ((0, len(self._missed)), (0, 0), (0, 0)))
+        predictions = Predictions.look_up(self._missed, self._counters)
+        self.rows[spare:end] = np.rint(_FIXED_POINT * self._mixer.agreements(predictions))
+        return places
+
+
+def _mix_online(
+    agreements: np.ndarray, places: np.ndarray, lengths: np.ndarray, weights: np.ndarray, learning_rate: float
+) -> np.ndarray:
     """What each text's bytes cost in nats, while its row of ``weights`` learns from them.
 
-    All texts advance together, a block at a time. A block is priced before its gradient moves the
-    weights, as a decoder could do it, so the probabilities of all texts add up to 1.
+    ``places`` are the bytes' rows in ``agreements``. All texts advance together, a block at a time. A
+    block is priced before its gradient moves the weights, as a decoder could do it, so the
+    probabilities of all texts add up to 1.
     """
     starts, nats = offsets_of(lengths)[:-1], np.zeros(len(lengths))
+    same_bit = np.eye(8, dtype=np.float32) / -_FIXED_POINT
     for done in range(0, lengths.max(), _BLOCK_BYTES):
         active, at = np.flatnonzero(lengths > done), done + np.arange(_BLOCK_BYTES)
-        inside = at < lengths[active, None]
-        block = agreements.take(np.where(inside, starts[active, None] + at, -1), axis=1)
-        inputs = block.reshape(len(block), len(active), -1).astype(np.float32).transpose(1, 0, 2)
-        against = (weights[active, None] / -_FIXED_POINT @ inputs)[:, 0]
+        beyond = at >= lengths[active, None]
+        block = np.where(beyond, _BLANK_ROW, places.take(starts[active, None] + at, mode="clip"))
+        inputs = agreements.take(block, axis=0).reshape(*block.shape, -1).astype(np.float32)
+        against = inputs @ (weights[active, :, None, None] * same_bit).reshape(len(active), -1, 8)
         odds = np.exp(np.minimum(against, _MAX_EXPONENT, out=against), out=against)
+        surprise = 1 + odds
+        pulls = inputs.mT @ np.divide(odds, surprise, out=odds)
+        gradient = pulls.reshape(len(active), -1, 8, 8).trace(axis1=2, axis2=3)
+        weights[active] += (learning_rate / _FIXED_POINT * gradient).clip(-_MAX_STEP, _MAX_STEP)
         # Beyond a text's end all inputs are 0: no gradient, and exactly one bit per bit.
-        nats[active] += np.log1p(odds).sum(axis=1) - (~inside).sum(axis=1) * 8 * math.log(2)
-        gradient = (inputs @ (odds / (1 + odds))[:, :, None])[:, :, 0]
-        weights[active] += np.clip(learning_rate / _FIXED_POINT * gradient, -_MAX_STEP, _MAX_STEP)
+        nats[active] += np.log(surprise, out=surprise).sum(axis=(1, 2)) - beyond.sum(axis=1) * 8 * math.log(2)
     return nats
 
 
@@ -157,7 +177,8 @@ def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_events(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = in_pieces((batch[0] for batch in batches), 2 * _PIECE_SIZE)
-        for table in tally((pa.array(_events(piece)[0]) for piece in pieces), _EVENTS_PER_TALLY):
+        counted = (list(np.unique(_events(piece)[0], return_counts=True)) for piece in pieces)
+        for table in add_up((pa.table(columns, ["values", "counts"]) for columns in counted), _EVENTS_PER_TALLY):
             yield from table.to_batches()
 
     partial = texts.mapInArrow(count, "values long, counts long")

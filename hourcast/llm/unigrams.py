@@ -27,7 +27,7 @@ BROADCAST_BYTES = 16 << 20
 # No word holds white space, so a space can stand for the end mark.
 _END = b" "
 _BYTES_PER_ENTRY = 12
-_PIECE_SIZE = 8 << 20
+_PIECE_SIZE = 6 << 20
 _WORDS_PER_TALLY = 1 << 19
 
 
