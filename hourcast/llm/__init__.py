@@ -2,8 +2,8 @@
 
 They share these conventions:
 
-- An operator returns every input row, repeated rows included, with its result columns added. A
-  result column replaces an input column of the same name; all other columns pass through untouched.
+- Unless it says otherwise, an operator returns every input row, repeated rows included, with its result
+  columns added. These replace input columns of the same name; all other columns pass through untouched.
 - A null text is an empty text, and texts of any length are processed whole.
 - An empty table gives an empty result with the usual columns.
 - Intermediate results that are read twice lie in the folder that ``spark.checkpoint.dir`` names.

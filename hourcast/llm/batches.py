@@ -119,8 +119,8 @@ def sum_matrices(
 
     ship_package(rows.sparkSession)
     schema = "line long, values binary"
-    total = np.zeros(shape)
-    for index, values in spread(rows.mapInArrow(sum_of_task, schema), "line").mapInArrow(sum_of_lines, schema).collect():
+    total, by_line = np.zeros(shape), spread(rows.mapInArrow(sum_of_task, schema), "line")
+    for index, values in by_line.mapInArrow(sum_of_lines, schema).collect():
         total[index] = np.frombuffer(values)
     return total
 

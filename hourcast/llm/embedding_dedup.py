@@ -117,7 +117,8 @@ def group_similar_vectors(
         "component_id": component_id,
         "kept": F.coalesce(component_id == F.col(key), F.lit(False)),
     }
-    return rows.withColumn(digest, _digest(values)).join(groups, digest, "left").withColumns(results).drop(digest, group)
+    joined = rows.withColumn(digest, _digest(values)).join(groups, digest, "left")
+    return joined.withColumns(results).drop(digest, group)
 
 
 def _digest(vector: Column) -> Column:

@@ -23,7 +23,7 @@ from hourcast.llm.batches import lengths_of, offsets_of, slices_by_size
 from hourcast.llm.columns import shingle_hashes, spare_names
 from hourcast.llm.components import local_roots, with_component_ids
 from hourcast.llm.tiles import BLOCK_ROWS, into_tiles, map_tiles, verified_pairs
-from hourcast.runtime import lookup_side, materialize, ship_package, spread
+from hourcast.runtime import materialize, ship_package, spread
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -85,9 +85,11 @@ def close_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE, block
     def verify(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         values = tiles["node"].to_numpy()
         bits = values.view(np.uint64)
-        first, second = verified_pairs(
-            tiles, lambda left, right: np.bitwise_count(bits[left][:, :, None] ^ bits[right][:, None, :]) <= max_distance
-        )
+
+        def are_close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.bitwise_count(bits[left][:, :, None] ^ bits[right][:, None, :]) <= max_distance
+
+        first, second = verified_pairs(tiles, are_close)
         distinct, number = np.unique(values, return_inverse=True)
         roots = distinct[local_roots(len(distinct), number[first], number[second])]
         yield pa.record_batch({"node": distinct, "root": roots}).filter(distinct != roots)

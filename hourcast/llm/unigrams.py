@@ -98,8 +98,8 @@ class UnigramModel:
         # A text's first row carries its frequent tokens, under a token that no word equals.
         carrier = F.concat(F.lit(_END), "digest")
         rows = looked_up.select("*", F.posexplode(F.concat(F.array(carrier), "rare")).alias("at", "token"))
-        first = F.col("at") == 0
-        slim = rows.select("digest", "token", *(F.when(first, F.col(name)).alias(name) for name in ("frequent", "logs")))
+        carried = (F.when(F.col("at") == 0, F.col(name)).alias(name) for name in ("frequent", "logs"))
+        slim = rows.select("digest", "token", *carried)
         logs = F.coalesce("logs", F.log10(F.coalesce(count, F.lit(0)) + SMOOTHING))
         copies = F.count("frequent")
         sums = F.struct(

@@ -20,7 +20,7 @@ def test_a_sketch_holds_every_hash_below_the_threshold(odd_docs):
 def test_containment_is_found_between_very_unequal_texts(spark):
     passage, other = prose("passage", 600), prose("other", 600)
     book = f"{prose('front', 20_000)} {passage} {prose('back', 20_000)}"
-    texts = spark.createDataFrame([(passage, f"{passage} {other}", other, book, "")], "a string, b string, c string, d string, e string")
+    texts = spark.createDataFrame([(passage, f"{passage} {other}", other, book, "")])
     sketches = texts.select(*map(sketch, texts.columns)).toDF("passage", "half", "other", "book", "blank")
     found = sketches.select(
         *(containment(name, "book").alias(name) for name in ("passage", "half", "other", "blank")),

@@ -41,7 +41,8 @@ def test_summed_equations_solve_the_whole_ridge_problem(examples, model):
     features = model.features(np.stack(rows.statistics))
     gradient = features.T @ (features @ model.weights - rows.label) + 0.01 * model.weights
     assert np.abs(gradient).max() < 1e-6
-    np.testing.assert_allclose(QualityModel.fit(failing_once(training.repartition(5))).weights, model.weights, atol=1e-6)
+    again = QualityModel.fit(failing_once(training.repartition(5)))
+    np.testing.assert_allclose(again.weights, model.weights, atol=1e-6)
 
 
 def test_features_approximate_the_gaussian_kernel():

@@ -81,8 +81,8 @@ def test_the_model_follows_its_labels(spark):
     rows = [("abab" * 50, True), ("aabb" * 50, False), (None, True), ("abab", None), ("", False)]
     samples = spark.createDataFrame(rows, "sample string, is_random boolean")
     both, one_sided = RandomnessModel.fit(samples), RandomnessModel.fit(samples.where("is_random"))
-    scores = spark.range(1).select(*(fit.score(F.lit(text)) for fit in (both, one_sided) for text in ("ababab", "aaabbb")))
-    alternating, doubled, *untrained = scores.first()
+    scores = [fit.score(F.lit(text)) for fit in (both, one_sided) for text in ("ababab", "aaabbb")]
+    alternating, doubled, *untrained = spark.range(1).select(*scores).first()
     assert alternating > 0 > doubled and untrained == [0, 0]
 
 
