@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and correct ``n_chars``. Other rows, with null texts too, stay as they are."""
+    """Replace each secret by a placeholder and correct ``n_chars``. Other rows, null texts too, are unchanged."""
     scanned = find_secrets(_beside_whole_row(docs, "text"), RandomnessModel.fit(labelled_samples(docs)))
     cleaned = scanned.withColumn("clean", redact("text", F.col("secrets")))
     row = F.col("row").withField("text", F.col("clean"))
