@@ -49,7 +49,9 @@ def _solve(products: np.ndarray, penalty: float) -> np.ndarray:
     """Intercept and coefficients from the cross-products of observations; zeros if there are none."""
     ridge = penalty * np.eye(len(products) - 1)
     ridge[0, 0] = 0 if products[0, 0] else 1
-    return np.linalg.solve(products[:-1, :-1] + ridge, products[:-1, -1])
+    # Not ``solve``: for long windows OpenBLAS's threaded LU can deadlock in a process that has forked.
+    strengths, axes = np.linalg.eigh(products[:-1, :-1] + ridge)
+    return axes @ (products[:-1, -1] @ axes / strengths)
 
 
 class LinearModel(LearnedModel):
