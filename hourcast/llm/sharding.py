@@ -6,8 +6,8 @@
 3. Each partition permutes its rows and cuts them by its row of the matrix.
 4. The rows are exchanged, and each shard permutes what it received.
 
-Partitions and permutations come from seeded hashes, not from the layout of files or tasks, so a
-retried task or another cluster gives the same result. Rows are handled by built-in functions only.
+Partitions and permutations come from seeded hashes of a key, so a retried task or another cluster
+gives the same result. Rows are handled by built-in functions only.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.columns import count_at_most, number_list, spare_names
+from hourcast.runtime import materialize
 
 PARTITIONS = 4096
 MAX_MATRIX_CELLS = 1 << 22
 
 _NUMPY_POPULATION_LIMIT = 10**9
+# Distinct keys never put this many rows more than twice the mean into one partition.
+_CROWD_ROWS = 1000
 
 
 def assign_shards(
@@ -35,9 +38,9 @@ def assign_shards(
     broadcast, so ``partitions * shards`` may not exceed ``MAX_MATRIX_CELLS``.
 
     Every row gets its own slot, also a repeated one. A null ``key`` counts as a value. Rows with equal
-    keys start in one partition and are ordered by their other columns, so add columns to ``key`` if
-    it repeats often. With fewer rows than shards the last shards stay empty. Columns with the two
-    new names are replaced.
+    keys start in one partition and are ordered by their other columns. If they would crowd it, the
+    rows are stored and their positions serve as the key; the order then follows the input's layout too.
+    With fewer rows than shards the last shards stay empty. Columns with the two new names are replaced.
     """
     if shards < 1 or partitions < 1 or shards * partitions > MAX_MATRIX_CELLS:
         raise ValueError(f"shards and partitions must be positive, with a product of at most {MAX_MATRIX_CELLS}")
@@ -50,6 +53,10 @@ def assign_shards(
     sizes = np.zeros(partitions, dtype=np.int64)
     for index, size in drawn.groupBy(partition).count().collect():
         sizes[index] = size
+    if sizes.max() > 2 * sizes.mean() + _CROWD_ROWS:
+        numbered = materialize(rows.withColumn(rank, F.monotonically_increasing_id()))
+        return assign_shards(numbered, shards, [rank], seed, partitions).drop(rank)
+
     matrix = communication_matrix(sizes, shards, np.random.default_rng(seed))
     cuts = F.broadcast(_cumulative_rows(rows.sparkSession, matrix).toDF(partition, ends))
 

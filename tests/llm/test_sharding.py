@@ -37,6 +37,27 @@ def test_the_shuffle_is_even_and_depends_only_on_the_seed(spark):
     assert np.abs(np.corrcoef([np.arange(len(first)), *first.T]) - np.eye(3)).max() < 0.03
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_copies_that_fill_a_third_of_the_table_are_shuffled_like_other_rows(spark, hot_key):
+    rows = spark.range(12_000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id + 8) AS doc_id", "id % 3 = 0 AS is_copy")
+    assigned = assign_shards(failing_once(rows), 8).toPandas()
+    assert list(assigned.columns) == ["doc_id", "is_copy", "shard", "slot"]
+    assert sorted(zip(assigned.shard, assigned.slot)) == exact_places(12_000, 8)
+    assert assigned.groupby("shard").is_copy.mean().tolist() == pytest.approx([1 / 3] * 8, abs=0.05)
+
+
+def test_no_partition_is_left_with_a_hot_key(spark, monkeypatch):
+    largest = []
+
+    def observed(sizes, *rest):
+        largest.append(sizes.max())
+        return communication_matrix(sizes, *rest)
+
+    monkeypatch.setattr("hourcast.llm.sharding.communication_matrix", observed)
+    assign_shards(spark.range(12_000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id"), 8, partitions=100)
+    assert largest == [pytest.approx(150, abs=30)]
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     sizes, random = np.array([3, 0, 2, 1]), np.random.default_rng(0)
     seen = Counter(tuple(communication_matrix(sizes, 2, random)[:, 1]) for _ in range(3000))
