@@ -27,6 +27,7 @@ from hourcast.runtime import materialize, ship_package, spread
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
+BROADCAST_ROWS = 1 << 19
 
 # The lowest bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -57,20 +58,29 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     key: str = "doc_id",
     text: str = "text",
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``, unchanged: one with its smallest key."""
+    """Exactly one row of each group of ``near_duplicate_groups``, unchanged: one with its smallest key.
+
+    Rows that repeat both key and text are thinned out within each task before they meet, so there may
+    be any number of them. Their hashes are broadcast if there are at most ``broadcast_rows``.
+    """
     grouped = _grouped(docs, shingle_words, max_distance, key, text)
     *identity, copy = spare_names(docs, "key", "content", "copy")
     leading = grouped.where(F.col("id").eqNullSafe(F.col("component_id")))
-    survivors = leading.groupBy("root", "id").agg(F.min("content").alias("content"))
+    chosen = leading.groupBy("root", "id").agg(F.min("content").alias("content"), F.count("*").alias("rivals"))
+    survivors = materialize(chosen.select(F.xxhash64("id"), "content", "rivals").toDF(*identity, "rivals"))
+    single, repeated = (survivors.where(rivals).drop("rivals") for rivals in ("rivals = 1", "rivals > 1"))
+
     marked = docs.withColumns(dict(zip(identity, (F.xxhash64(key), F.xxhash64(text)))))
-    among_repeats = Window.partitionBy(*identity).orderBy(F.xxhash64(F.struct(docs["*"]).cast("string")))
-    return (
-        marked.join(survivors.select(F.xxhash64("id"), "content").toDF(*identity), identity, "left_semi")
-        .withColumn(copy, F.row_number().over(among_repeats))
-        .where(F.col(copy) == 1)
-        .drop(*identity, copy)
-    )
+    kept = marked.join(single, identity, "left_semi")
+    if n_repeated := repeated.count():
+        copies = marked.join(F.broadcast(repeated) if n_repeated <= broadcast_rows else repeated, identity, "left_semi")
+        # As a struct, the window's key is not the join's, which leaves Spark free to split a skewed join.
+        among_copies = Window.partitionBy(F.struct(*identity)).orderBy(F.xxhash64(F.struct(docs["*"]).cast("string")))
+        firsts = copies.withColumn(copy, F.row_number().over(among_copies)).where(F.col(copy) == 1)
+        kept = kept.union(firsts.drop(copy))
+    return kept.drop(*identity)
 
 
 def close_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:

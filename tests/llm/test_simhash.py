@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,6 +9,7 @@ import pytest
 from hourcast.llm import golay, simhash
 from hourcast.llm.components import connected_components, local_roots
 from tests.llm.corpus import documents, prose, shingle_hashes_of, smallest_reachable
+from tests.support.plans import plan_of
 
 
 def fingerprint_of(text):
@@ -80,6 +82,15 @@ def test_groups_of_odd_rows_and_near_copies(spark, stored, odd_docs):
     assert all(row in [original for original, _ in given] for row in kept)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_row_that_repeats_is_thinned_out_before_its_copies_meet(spark, stored, broadcast_rows):
+    distinct = documents(spark, [prose(seed) for seed in range(40)])
+    repeats = distinct.selectExpr("*", "explode(sequence(1, IF(doc_id = 7, 500, 1))) AS repeat").drop("repeat")
+    kept = simhash.drop_near_duplicates(stored(repeats), broadcast_rows=broadcast_rows)
+    assert re.search(r"row_number\(\), 1, Partial\s+\(\d+\) Exchange", plan_of(kept))
+    assert sorted(kept.collect()) == sorted(distinct.collect())
+
+
 def test_an_empty_table_and_a_distance_that_the_keys_do_not_cover(no_docs):
     assert simhash.near_duplicate_groups(no_docs).collect() == simhash.drop_near_duplicates(no_docs).collect() == []
     with pytest.raises(ValueError, match="distances"):
