@@ -55,17 +55,25 @@ def as_text(hashes: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), _DIGITS, "0")), ""))
 
 
+def likeness(first: Column | str, second: Column | str) -> Column:
+    """The ``resemblance`` of two texts, from their stored fingerprints."""
+    return resemblance(*(F.regexp_extract_all(one, F.lit(f".{{{_DIGITS}}}"), 0) for one in (first, second)))
+
+
 def with_fingerprints(
     docs: DataFrame, text: str = "text", fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """Add each text's ``sketch``, and its ``fingerprint``: the same hashes as a string.
 
-    Equal texts get equal fingerprints. Null, empty and blank texts get an empty one, and so may a
-    text of a few words; raise ``fraction`` if those must be told apart. Each row is treated alone,
-    whatever its length, and columns with the two new names are replaced.
+    Equal texts get equal fingerprints; null, empty and blank texts get an empty one. A text of a few
+    words may have no hash below the threshold. Its fingerprint is then its smallest hash, so that
+    unrelated short texts do not look alike. Each row is treated alone, whatever its length, and
+    columns with the two new names are replaced.
     """
+    smallest = F.slice(F.sort_array(shingle_hashes(text, shingle_words)), 1, 1)
     sketched = docs.withColumn("sketch", sketch(text, fraction, shingle_words))
-    return sketched.withColumn("fingerprint", as_text("sketch"))
+    shown = F.when(F.size("sketch") > 0, F.col("sketch")).otherwise(smallest)
+    return sketched.withColumn("fingerprint", as_text(shown))
 
 
 def containment_in_collection(docs: DataFrame, collection: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -10,13 +10,25 @@ def test_a_sketch_holds_every_hash_below_the_threshold(odd_docs):
     sketched = with_fingerprints(odd_docs)
     rows = sketched.collect()
     for row in rows:
-        expected = sorted({value for value in shingle_hashes_of(row.text, 5) if value < 2**61})
+        hashes = shingle_hashes_of(row.text, 5)
+        expected = sorted({value for value in hashes if value < 2**61})
+        smallest_signed = sorted(hashes, key=lambda value: value ^ 2**63)[:1]
         assert row.sketch == expected
-        assert row.fingerprint == "".join(f"{value:016x}" for value in expected)
+        assert row.fingerprint == "".join(f"{value:016x}" for value in expected or smallest_signed)
     assert_passed_through(rows, odd_docs, "sketch", "fingerprint")
     assert not runs_python(sketched) and not shuffles(sketched)
 
 
+def test_fingerprints_tell_short_texts_apart_and_give_the_likeness_of_long_ones(spark):
+    cases = [(f"note {number}", f"memo {number}", 0.0) for number in range(30)]
+    cases += [(f"note {number}", f"NOTE  {number}", 1.0) for number in range(30)]
+    cases += [(None, " ", 1.0), ("", "note", 0.0), (prose(1, 900), f"{prose(1, 900)} {prose(2, 900)}", 0.5)]
+    pairs = spark.createDataFrame(cases, "a string, b string, expected double")
+    both = with_fingerprints(with_fingerprints(pairs, "a").withColumnRenamed("fingerprint", "of_a"), "b")
+    for found, expected in both.select(fingerprints.likeness("of_a", "fingerprint"), "expected").collect():
+        assert found == pytest.approx(expected, abs=0.1)
+
+
 def test_containment_is_found_between_very_unequal_texts(spark):
     passage, other = prose("passage", 600), prose("other", 600)
     book = f"{prose('front', 20_000)} {passage} {prose('back', 20_000)}"
