@@ -18,10 +18,10 @@ from hourcast.llm.columns import bind, number_list, or_empty
 # The characters of keys and identifiers, in classes that stand in for a pair that was rarely seen.
 CHARACTER_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", string.digits, "+/_-")
 SAMPLE_DOCUMENTS = 4000
+SAMPLE_WORDS = 48
 
 _ALPHABET = "".join(CHARACTER_CLASSES)
 _SYMBOLS = len(_ALPHABET) + 1
-_WORDS_PER_DOCUMENT = 48
 _CLASS_SHARE = 0.25
 _CLASS_PSEUDO_COUNT = 50
 
@@ -75,11 +75,14 @@ def _transition_probabilities(counts: np.ndarray) -> np.ndarray:
     return (1 - _CLASS_SHARE) * smoothed + _CLASS_SHARE * by_class
 
 
-def labelled_samples(docs: DataFrame, text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS, sample_words: int = SAMPLE_WORDS
+) -> DataFrame:
     """Training rows for a corpus that has no labelled secrets, from about ``sample_documents`` of its texts.
 
-    Ordinary samples are the corpus's own words, joined in the usual styles of identifiers. Random
-    samples are digests of its texts, in the alphabets in which keys are usually issued.
+    Ordinary samples are up to ``sample_words`` words, evenly spaced over each of those texts and joined
+    in the usual styles of identifiers. Random samples are digests of the texts, in the alphabets in
+    which keys are usually issued. Equal samples count once.
     """
     whole = or_empty(text)
     share = min(1.0, sample_documents / max(1, docs.count()))
@@ -89,7 +92,10 @@ def labelled_samples(docs: DataFrame, text: str = "text", sample_documents: int
     def labelled(samples: Column, is_random: bool) -> Column:
         return F.transform(samples, lambda value: F.struct(value.alias("sample"), F.lit(is_random).alias("is_random")))
 
-    ordinary = bind(F.slice(words, 1, _WORDS_PER_DOCUMENT), _identifiers)
+    def evenly_spaced(every: Column) -> Column:
+        return F.filter(every, lambda _, at: at.cast("long") * sample_words % F.size(every) < sample_words)
+
+    ordinary = bind(bind(words, evenly_spaced), _identifiers)
     random = bind(F.sha2(whole, 384), _keys)
     return chosen.select(F.inline(F.concat(labelled(ordinary, False), labelled(random, True)))).distinct()
 

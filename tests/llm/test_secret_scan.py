@@ -86,6 +86,12 @@ def test_the_model_follows_its_labels(spark):
     assert alternating > 0 > doubled and untrained == [0, 0]
 
 
+def test_a_bounded_number_of_samples_comes_from_all_parts_of_a_text(spark):
+    text = " ".join(letter * 3 for letter in string.ascii_lowercase for _ in range(100))
+    samples = labelled_samples(documents(spark, [text] * 5), sample_words=13).where("NOT is_random").collect()
+    assert sorted(row.sample[0].lower() for row in samples) == list(string.ascii_lowercase[::2])
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     scanned = find_secrets(odd_docs, RandomnessModel.fit(labelled_samples(odd_docs)))
     rows = scanned.collect()
