@@ -46,7 +46,7 @@ def mix_sources(
     The sources share ``budget`` times the total size by weight. None gets more than ``max_passes``
     times its own size; the excess goes to the others, by weight. ``weights`` maps sources to weights
     (0 if left out), or is a list that repeats over the sources in code point order. ``size``
-    defaults to the words of ``text``. A source misses its target by at most half a document.
+    defaults to the words of ``text``. A source misses its target by at most half of one key's size.
 
     A null source is a source of its own, ordered last, and a null size is 0. A source of size 0 gets
     nothing. Rows with equal ``key``, null included, are taken or left together. Columns with the four
