@@ -1,8 +1,9 @@
 """Reading and writing windows as sharded TFRecord files.
 
 An ordinary file is decoded block by block in the task that reads it, and so is a file that is a value
-in a table, whose size Spark limits. A file has no marks at which a second task could begin, so an
-*oversized* one is only checked and cut into records where it is read, and the cluster decodes them.
+in a table, whose size Spark limits. An *oversized* file is divided into *stretches* of whole records.
+It has no marks at which a second task could begin, so one task follows its headers; the stretches are
+then checked and decoded all over the cluster, and only their offsets are shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
@@ -39,6 +40,7 @@ MAX_FILE_BYTES = 4 * SHARD_BYTES
 _READ_BYTES = 256 * 1024
 _RECORDS_PER_BATCH = 4096
 _DRAFTS_SCHEMA = "stem string, n_shards bigint, n_records bigint"
+_STRETCH_SCHEMA = "file_path string, start bigint, end bigint, first_index bigint"
 _SCAN_SCHEMA = "file_path string, record_index bigint, n_bytes bigint, outcome string"
 _RECORD_FIELDS = pa.schema(
     {
@@ -99,22 +101,32 @@ def scan_features(shards: DataFrame) -> DataFrame:
 
 
 def _scan(shards: DataFrame, decode: Callable[[pa.RecordBatch], pa.RecordBatch], decoded: StructType) -> DataFrame:
-    def decode_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(decode, filter(len, batches))
+    def decode_all(records: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        while rows := list(itertools.islice(records, _RECORDS_PER_BATCH)):
+            yield decode(pa.record_batch(list(map(list, zip(*rows))), schema=_RECORD_FIELDS))
 
     def in_place(found: DataFrame) -> DataFrame:
         contents = widen(found.select("file_path", "content"), "file_path")
-        return contents.mapInArrow(lambda batches: decode_all(_cut_records(batches)), result)
+        return contents.mapInArrow(lambda batches: decode_all(_rows_of_files(_each_row(batches))), result)
 
     ship_package(shards.sparkSession)
     result = StructType([*StructType.fromDDL(_SCAN_SCHEMA), *decoded])
     if "oversized" not in shards.columns:
         return in_place(shards)
-    records = shards.where("oversized").mapInArrow(_cut_records, f"{_SCAN_SCHEMA}, payload binary")
-    dealt_out = spread(records, "file_path", "record_index").mapInArrow(decode_all, result)
+    stretches = _readable_stretches(shards.where("oversized").select("file_path"))
+    dealt_out = stretches.mapInArrow(lambda batches: decode_all(_rows_of_stretches(_each_row(batches))), result)
     return in_place(shards.where("NOT oversized")).unionByName(dealt_out)
 
 
+def _readable_stretches(paths: DataFrame) -> DataFrame:
+    """The stretches of each file, up to and including the first one with a fault, dealt out to all tasks."""
+    stretches = paths.mapInArrow(partial(_find_stretches, MAX_FILE_BYTES // 8), _STRETCH_SCHEMA)
+    checked = spread(stretches, "file_path", "start").mapInArrow(_check_stretches, f"{_STRETCH_SCHEMA}, faulty boolean")
+    first_fault = F.min(F.when(F.col("faulty"), F.col("start"))).over(Window.partitionBy("file_path"))
+    readable = checked.withColumn("last", F.coalesce(first_fault, "start")).where(F.col("start") <= F.col("last"))
+    return spread(readable.select(*stretches.columns), "file_path", "start")
+
+
 def conforming_records(scanned: DataFrame) -> DataFrame:
     """The usable records among the rows of ``scan_shards``."""
     return scanned.where(F.col("outcome") == CONFORMING).drop("n_bytes", "outcome")
@@ -138,12 +150,51 @@ def file_summaries(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _cut_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of files as batches of their still encoded records."""
-    contents = (pair for batch in batches for pair in zip(batch["file_path"], batch["content"]))
-    records = _rows_of_files((path.as_py(), content.as_py()) for path, content in contents)
-    while rows := list(itertools.islice(records, _RECORDS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*rows))), schema=_RECORD_FIELDS)
+def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+
+
+def _find_stretches(stretch_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divide each file between records. Its last stretch also takes whatever the headers do not lead through."""
+    for (path,) in _each_row(batches):
+        with _open(path) as stream:
+            starts, first_indices = [0], [0]
+            for index, start in enumerate(_record_starts(stream)):
+                if start - starts[-1] >= stretch_bytes:
+                    starts.append(start)
+                    first_indices.append(index)
+            ends = [*starts[1:], stream.size()]
+        paths = [path] * len(starts)
+        yield pa.record_batch({"file_path": paths, "start": starts, "end": ends, "first_index": first_indices})
+
+
+def _record_starts(stream: pa.NativeFile) -> Iterator[int]:
+    """Where each record begins, as far as the headers are intact. Payloads are skipped unchecked."""
+    start, last = 0, stream.size() - codec.HEADER_BYTES
+    while start <= last:
+        block, at = stream.read_at(_READ_BYTES, start), 0
+        while at + codec.HEADER_BYTES <= len(block):
+            length = int.from_bytes(block[at : at + 8], "little")
+            if not block.startswith(codec.record_header(length), at):
+                return
+            yield start + at
+            at += length + codec.FRAMING_BYTES
+        start += at
+
+
+def _check_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def is_faulty(path: str, start: int, end: int, _: int) -> bool:
+        with _open(path) as stream:
+            return any(fault for _, fault in _read_blocks(stream, start, end))
+
+    for batch in batches:
+        yield batch.append_column("faulty", pa.array(itertools.starmap(is_faulty, _each_row([batch])), pa.bool_()))
+
+
+def _rows_of_stretches(stretches: Iterable[tuple[str, int, int, int]]) -> Iterator[tuple]:
+    for path, start, end, first_index in stretches:
+        with _open(path) as stream:
+            yield from _file_rows(path, stream.size() - start, _read_blocks(stream, start, end), first_index)
 
 
 def _rows_of_files(contents: Iterable[tuple[str, bytes | None]]) -> Iterator[tuple]:
@@ -157,7 +208,7 @@ def _rows_of_files(contents: Iterable[tuple[str, bytes | None]]) -> Iterator[tup
     for path, content in contents:
         if content is None or len(content) > _READ_BYTES:
             with _open(path) if content is None else pa.BufferReader(content) as stream:
-                yield from _file_rows(path, stream.size(), _read_blocks(stream))
+                yield from _file_rows(path, stream.size(), _read_blocks(stream, 0, stream.size()))
             continue
         waiting.append((path, content))
         if (waiting_bytes := waiting_bytes + len(content)) >= _READ_BYTES:
@@ -166,28 +217,31 @@ def _rows_of_files(contents: Iterable[tuple[str, bytes | None]]) -> Iterator[tup
     yield from waiting_rows()
 
 
-def _read_blocks(stream: pa.NativeFile) -> Iterator[tuple[list[bytes], str | None]]:
-    """The intact payloads of each block of a file, up to the first fault."""
-    size, start, fault, wanted = stream.size(), 0, None, _READ_BYTES
-    while start < size and fault is None:
-        ((payloads, fault),) = codec.unframe([stream.read_at(min(wanted, size - start), start)])
-        if fault == "truncated" and start + wanted < size:
+def _read_blocks(stream: pa.NativeFile, start: int, end: int) -> Iterator[tuple[list[bytes], str | None]]:
+    """The intact payloads of each block between two offsets of a file, up to the first fault."""
+    fault, wanted = None, _READ_BYTES
+    while start < end and fault is None:
+        ((payloads, fault),) = codec.unframe([stream.read_at(min(wanted, end - start), start)])
+        if fault == "truncated" and start + wanted < end:
             # Only the block has ended. It must grow if it did not hold a single record.
             fault, wanted = None, _READ_BYTES if payloads else 2 * wanted
         start += sum(map(len, payloads)) + len(payloads) * codec.FRAMING_BYTES
         yield payloads, fault
 
 
-def _file_rows(path: str, size: int, blocks: Iterable[tuple[list[bytes], str | None]]) -> Iterator[tuple]:
-    """The ``_RECORD_FIELDS`` of each intact record; then the closing row with the file's status."""
-    unread, index, status = size, 0, "ok" if size else "empty"
+def _file_rows(
+    path: str, unread: int, blocks: Iterable[tuple[list[bytes], str | None]], index: int = 0
+) -> Iterator[tuple]:
+    """The ``_RECORD_FIELDS`` of each intact record; then, at a fault or the file's end, the closing row."""
+    status = "ok" if unread else "empty"
     for payloads, fault in blocks:
         for payload in payloads:
             n_bytes = len(payload) + codec.FRAMING_BYTES
             yield path, index, n_bytes, None, payload
             unread, index = unread - n_bytes, index + 1
         status = fault or status
-    yield path, None, unread, status, None
+    if status != "ok" or not unread:
+        yield path, None, unread, status, None
 
 
 def _with_outcomes(records: pa.RecordBatch, problems: dict[str, np.ndarray]) -> pa.RecordBatch:

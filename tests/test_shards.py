@@ -89,6 +89,27 @@ def test_an_oversized_file_is_read_in_blocks_and_decoded_by_all_tasks(spark, fol
     assert_same_rows(shards.scan_shards(as_value, 24).drop("file_path"), scanned.drop("file_path"))
 
 
+def test_stretches_end_at_the_first_fault_wherever_it_lies_and_shuffle_no_records(spark, folder, monkeypatch):
+    # The files are made up, and damaged on purpose. Each payload is itself a row of records.
+    rng, contents = random.Random(3), {}
+    for number in range(60):
+        content = bytearray(frame([frame([rng.randbytes(rng.randrange(9))] * 2) for _ in range(100)]))
+        for _ in range(number % 3):
+            content[rng.randrange(len(content))] ^= 1 << rng.randrange(8)
+        contents[f"{number}.tfrecords"] = bytes(content[: len(content) - number % 2 * rng.randrange(200)])
+    Path(folder).mkdir()
+    for name, content in contents.items():
+        Path(folder, name).write_bytes(content)
+    monkeypatch.setattr(shards, "MAX_FILE_BYTES", 2000)
+
+    def scan(found):
+        return shards.scan_shards(found, 24).withColumn("file_path", F.substring_index("file_path", "/", -1))
+
+    in_stretches = scan(shards.read_shard_files(spark, folder))
+    assert_same_rows(in_stretches, scan(spark.createDataFrame(contents.items(), "file_path string, content binary")))
+    assert "payload" not in plan_of(in_stretches)
+
+
 def test_a_folder_of_shards_is_read_only_once(spark, awkward):
     plan = plan_of(shards.scan_shards(shards.read_shard_files(spark, awkward.folder), 24))
     assert plan.count("content:binary") == 1
