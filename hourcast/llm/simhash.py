@@ -3,14 +3,18 @@
 A fingerprint is cut into three segments, arranged in a ring. Wherever two differing bits fall, some
 segment has none of them and the next has at most one. So each segment is joined with the fuzzy keys
 of the next, which gives at most 18 keys of over 32 bits, and fingerprints within two bits always share
-one. Those that share a key are verified by their bit distance, so no link is missed or made up.
+one. Three bits take up to 60 such keys. Fingerprints that share a key are verified by their bit
+distance, so no link is missed or made up.
 
 Equal fingerprints are reduced to one beforehand, and texts are never shuffled to find the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +33,26 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 BROADCAST_ROWS = 1 << 19
 
-# The lowest bit and the width of each segment.
-_SEGMENTS = ((0, 22), (22, 21), (43, 21))
 _HASHES_PER_PIECE = 1 << 16
 
 
+class _Bits(NamedTuple):
+    """A run of a fingerprint's bits."""
+
+    lowest: int
+    width: int
+
+    def of(self, fingerprints: np.ndarray) -> np.ndarray:
+        return fingerprints >> self.lowest & (1 << self.width) - 1
+
+    def halves(self) -> tuple[_Bits, _Bits]:
+        half = self.width // 2
+        return _Bits(self.lowest, half), _Bits(self.lowest + half, self.width - half)
+
+
+_SEGMENTS = (_Bits(0, 22), _Bits(22, 21), _Bits(43, 21))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -43,7 +62,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each row only its ``key``, its ``fingerprint`` and the smallest key of its group, ``component_id``.
 
-    A group is whatever links of at most ``max_distance`` bits connect. Null, empty and blank texts
+    A group is whatever links of at most ``max_distance`` bits (0 to 3) connect. Null, empty and blank texts
     have the fingerprint 0, which links like any other; a bit that half of the shingles set is 0.
     Repeated rows are repeated in the result. A row with a null key is grouped by its text, and its
     ``component_id`` is null only if no row of the group has a key. Other columns are ignored.
@@ -85,12 +104,12 @@ def drop_near_duplicates(
 
 def close_fingerprints(nodes: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (``node``, ``root``) that connect the distinct fingerprints in ``node`` just as all close pairs do."""
-    if not 0 <= max_distance < len(_SEGMENTS):
-        raise ValueError(f"the keys cover distances from 0 to {len(_SEGMENTS) - 1} bits")
+    if not 0 <= max_distance <= len(_SEGMENTS):
+        raise ValueError(f"the keys cover distances from 0 to {len(_SEGMENTS)} bits")
 
     @F.arrow_udf("array<long>")
     def fuzzy_keys(fingerprints: pa.Array) -> pa.Array:
-        return _fuzzy_keys(fingerprints.to_numpy())
+        return _fuzzy_keys(fingerprints.to_numpy(), max_distance)
 
     def verify(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         values = tiles["node"].to_numpy()
@@ -138,14 +157,27 @@ def _majority_bits(lists: pa.Array) -> pa.Array:
     return pa.array(fingerprints)
 
 
-def _fuzzy_keys(fingerprints: np.ndarray) -> pa.ListArray:
-    """Each key is a segment, a codeword index near the next segment, and the segment's number."""
-    keys = []
-    for number, (lowest, width) in enumerate(_SEGMENTS):
-        next_lowest, next_width = _SEGMENTS[(number + 1) % len(_SEGMENTS)]
-        exact = fingerprints >> lowest & (1 << width) - 1
-        nearby = golay.nearby_indices(fingerprints >> next_lowest & (1 << next_width) - 1, next_width)
-        keys.append((exact[:, None] << golay.INDEX_BITS | nearby) * len(_SEGMENTS) + number)
+def _key_layouts(max_distance: int) -> list[tuple[Sequence[_Bits], _Bits]]:
+    """For each kind of key, the bits that must be equal, and the segment that may differ in one bit.
+
+    Three differing bits can escape the ring in two ways. Either the ring catches them backwards,
+    or each segment has exactly one of them, and so has a half without any.
+    """
+    first, second, third = _SEGMENTS
+    layouts = [([first], second), ([second], third), ([third], first)]
+    if max_distance == len(_SEGMENTS):
+        layouts += [([second], first), ([third], second), ([first], third)]
+        layouts += [(halves, first) for halves in product(second.halves(), third.halves())]
+    return layouts
+
+
+def _fuzzy_keys(fingerprints: np.ndarray, max_distance: int = MAX_DISTANCE) -> pa.ListArray:
+    """Each key is a layout's equal bits, a codeword index near its other segment, and the layout's number."""
+    nearby = {segment: golay.nearby_indices(segment.of(fingerprints), segment.width) for segment in _SEGMENTS}
+    layouts, keys = _key_layouts(max_distance), []
+    for number, (equal, fuzzy) in enumerate(layouts):
+        exact = reduce(lambda packed, bits: packed << bits.width | bits.of(fingerprints), equal, 0)
+        keys.append((exact[:, None] << golay.INDEX_BITS | nearby[fuzzy]) * len(layouts) + number)
     ordered = np.sort(np.hstack(keys), axis=1)
     is_new = np.diff(ordered, axis=1, prepend=-1) != 0
     return as_lists(ordered[is_new], is_new.sum(axis=1))

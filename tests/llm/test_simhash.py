@@ -38,7 +38,17 @@ def test_fingerprints_within_two_bits_always_share_a_key():
         assert len(own) <= 18 and all(set(own).intersection(keys) for keys in others)
 
 
-@pytest.mark.parametrize(("distance", "block_rows"), [(2, 256), (2, 7), (1, 7)])
+def test_fingerprints_within_three_bits_always_share_a_key():
+    patterns = [sum(1 << bit for bit in bits) for count in range(4) for bits in combinations(range(64), count)]
+    flips = np.array(patterns, dtype=np.uint64).view(np.int64)
+    for fingerprint in np.random.default_rng(0).integers(-(2**63), 2**63, 3):
+        keys = simhash._fuzzy_keys(fingerprint ^ flips, 3)
+        own = keys[0].as_py()
+        shared = np.add.reduceat(np.isin(keys.values, own), keys.offsets[:-1])
+        assert len(own) <= 60 and len(shared) == len(flips) and shared.all()
+
+
+@pytest.mark.parametrize(("distance", "block_rows"), [(2, 256), (2, 7), (1, 7), (3, 64)])
 def test_links_connect_exactly_what_all_pairs_do(spark, distance, block_rows):
     rng, values = random.Random(0), set()
     for size, bits in [(400, 20), *[(6, 63)] * 100]:
@@ -94,4 +104,4 @@ def test_a_row_that_repeats_is_thinned_out_before_its_copies_meet(spark, stored,
 def test_an_empty_table_and_a_distance_that_the_keys_do_not_cover(no_docs):
     assert simhash.near_duplicate_groups(no_docs).collect() == simhash.drop_near_duplicates(no_docs).collect() == []
     with pytest.raises(ValueError, match="distances"):
-        simhash.near_duplicate_groups(no_docs, max_distance=3)
+        simhash.near_duplicate_groups(no_docs, max_distance=4)
