@@ -2,8 +2,9 @@
 
 A source's target is some whole passes over it plus a remainder. The remainder is made of the
 documents whose seeded hash lies below a threshold. To find it, sizes are summed by source and hash
-bucket, and only the bucket in which the remainder runs out is divided further. Documents are never
-sorted, and the largest source weighs no more on any task than the smallest.
+bucket, and only the bucket in which the remainder runs out is divided further. Documents are filtered,
+not sorted, and the largest source weighs no more on any task than the smallest. Only rows that repeat
+the one key at a threshold, which no hash can tell apart, are ranked.
 
 Thresholds are nested: with one seed, a larger budget takes every copy that a smaller one takes.
 Only built-in functions are used.
@@ -46,12 +47,13 @@ def mix_sources(
     The sources share ``budget`` times the total size by weight. None gets more than ``max_passes``
     times its own size; the excess goes to the others, by weight. ``weights`` maps sources to weights
     (0 if left out), or is a list that repeats over the sources in code point order. ``size``
-    defaults to the words of ``text``. A source misses its target by at most half of one key's size.
+    defaults to the words of ``text``. A source misses its target by at most half of one row's size.
 
     A null source is a source of its own, ordered last, and a null size is 0. A source of size 0 gets
-    nothing. Rows with equal ``key``, null included, are taken or left together. Columns with the four
-    new names are replaced. The table of sources is broadcast if it is under ``broadcast_bytes``, and
-    is otherwise joined, with Spark splitting the large sources.
+    nothing. Rows with equal ``key``, null included, are taken or left together, unless the target is
+    reached among them: then as many are taken as it needs, however the input is laid out. Columns with
+    the four new names are replaced. The table of sources is broadcast if it is under ``broadcast_bytes``,
+    and is otherwise joined, with Spark splitting the large sources.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_passes) < 0:
@@ -67,18 +69,27 @@ def mix_sources(
 
     targets = materialize(_targets(_weighted(sources, weights), budget * (total or 0), max_passes))
     thresholds = _thresholds(sized, targets, per_source)
-    link, plan = spare_names(docs, "source", "plan")
+    link, plan, before = spare_names(docs, "source", "plan", "before")
     plans = targets.join(per_source(thresholds), "name", "left").select(
-        F.col("name").alias(link), F.struct("source_size", "target", "passes", "threshold").alias(plan)
+        F.col("name").alias(link), F.struct("source_size", "target", "passes", "threshold", "unmet", "tied").alias(plan)
     )
     own = F.col(plan)
+    at_threshold = draw.eqNullSafe(own["threshold"])
+    planned = docs.join(per_source(plans), name == F.col(link), "left").withColumn(before, F.lit(0))
+    if not thresholds.where("tied").isEmpty():
+        is_tied = at_threshold & own["tied"]
+        content = F.xxhash64(F.struct(docs["*"]).cast("string"))
+        tied = planned.where(is_tied).select(name, amount, content, F.struct("*"))
+        planned = planned.where(~is_tied).union(_lined_up(tied.toDF("name", "size", "content", "row"), before))
+
+    fits = 2 * F.col(before) + amount <= 2 * own["unmet"]
     results = {
         "size": amount,
         "source_size": own["source_size"],
         "target": own["target"],
-        "copies": own["passes"] + F.when(draw < own["threshold"], 1).otherwise(0),
+        "copies": own["passes"] + F.when((draw < own["threshold"]) | at_threshold & fits, 1).otherwise(0),
     }
-    return docs.join(per_source(plans), name == F.col(link), "left").withColumns(results).drop(link, plan)
+    return planned.withColumns(results).drop(link, plan, before)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -123,7 +134,10 @@ def _targets(sources: DataFrame, budget: float, max_passes: float) -> DataFrame:
 
 
 def _thresholds(sized: DataFrame, targets: DataFrame, per_source: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """For each source with a remainder, the ``threshold`` below which the draws make it up."""
+    """For each source with a remainder, the ``threshold``: the draw at which the remainder runs out.
+
+    ``unmet`` is what the lower draws leave of it, and ``tied`` says whether several rows have that draw.
+    """
     remainder, low, high, tokens = (F.col(name) for name in ("remainder", "low", "high", "tokens"))
     boundary = targets.where(remainder > 0).select(
         "name", "remainder", F.lit(0).alias("low"), F.lit(1 << _DRAW_BITS).alias("high")
@@ -134,10 +148,26 @@ def _thresholds(sized: DataFrame, targets: DataFrame, per_source: Callable[[Data
             sized.join(per_source(boundary), "name")
             .where(F.col("draw").between(low, high))
             .groupBy("name", "remainder", F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("tokens"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(
+                F.sum("size").alias("tokens"),
+                F.min("draw").alias("low"),
+                F.max("draw").alias("high"),
+                (F.count("*") > 1).alias("tied"),
+            )
         )
         unmet = histogram.withColumn("remainder", remainder - earlier).drop("bucket")
         boundary = materialize(unmet.where((remainder >= 0) & (remainder < tokens)))
         if boundary.where(low < high).isEmpty():
             break
-    return boundary.select("name", (low + (2 * remainder >= tokens).cast("long")).alias("threshold"))
+    return boundary.select("name", low.alias("threshold"), remainder.alias("unmet"), "tied")
+
+
+def _lined_up(tied: DataFrame, before: str) -> DataFrame:
+    """Each ``row``, with ``before`` set to the ``size`` of its source's earlier rows in the order of ``content``.
+
+    Stored positions divide identical rows among the tasks, so a key may repeat any number of times.
+    """
+    numbered = materialize(tied.withColumn("position", F.monotonically_increasing_id()))
+    summed = running_totals(numbered, ["name"], ["content", "position"], {"size": F.col("size")})
+    placed = F.col("row").withField(before, F.col("size_so_far") - F.col("size"))
+    return summed.select(placed.alias("row")).select("row.*")

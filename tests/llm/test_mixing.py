@@ -82,6 +82,30 @@ def test_odd_rows_with_named_weights(odd_docs):
     assert len({row.copies for row in rows if row.doc_id == 100}) == 1
 
 
+def test_a_key_with_a_third_of_the_rows_is_divided_at_the_target(sized, stored):
+    repeated = sized.where("doc_id % 2 = 0").selectExpr("7L AS doc_id", "'hot' AS source", "90 + doc_id % 3 AS n")
+    docs = stored(sized.union(repeated))
+
+    def taken(rows, budget):
+        mixed = mix_sources(rows, {"hot": 1}, budget, size=F.col("n"))
+        assert not runs_python(mixed)
+        return Counter(mixed.where("copies > 0").select(*docs.columns).collect())
+
+    fewer, more = taken(docs.repartition(5), 0.3), taken(docs, 0.4)
+    total = docs.agg(F.sum("n")).first()[0]
+    for budget, rows in ((0.3, fewer), (0.4, more)):
+        assert sum(row.n for row in rows.elements()) == pytest.approx(budget * total, abs=50)
+        assert 1000 < sum(row.doc_id == 7 for row in rows.elements()) < 14_000
+    assert fewer < more
+
+
+def test_odd_rows_that_all_have_one_key(odd_docs):
+    rows = mix_sources(odd_docs, [1], 0.5, size=F.lit(1), key=["name"]).collect()
+    assert_passed_through(rows, odd_docs, "size", "source_size", "target", "copies")
+    targets = {row.source: row.target for row in rows}
+    assert totals(rows, lambda row: row.copies) == pytest.approx(targets, abs=0.5)
+
+
 def test_an_empty_table_and_bad_weights(no_docs):
     assert mix_sources(no_docs, [1]).select("target", "copies").collect() == []
     for weights in ([], [1, -1]):
