@@ -5,8 +5,8 @@ Gaussian projections into intervals, and vectors that agree in all of them share
 as many tables as it takes to find a pair right at the threshold with the wanted recall; closer pairs
 are found more surely. Every pair that shares a bucket is checked in double precision.
 
-Equal vectors are reduced to one first. Buckets are formed from ids alone, and a vector travels only
-to the buckets that it shares.
+Equal vectors are reduced to one first. A sieve finds the shared buckets from a few bytes per vector
+and table, and a vector travels only to those.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.vectors import as_matrix
+from hourcast.llm import sieve
 from hourcast.llm.batches import lengths_of
 from hourcast.llm.columns import spare_names
 from hourcast.llm.components import local_roots, with_component_ids
 from hourcast.llm.tiles import BLOCK_ROWS, into_tiles, map_tiles, verified_pairs
-from hourcast.runtime import materialize, ship_package, spread
+from hourcast.runtime import materialize, ship_package, widen
 
 MIN_COSINE = 0.95
 RECALL = 0.99
@@ -37,11 +38,15 @@ _GRID = 2.0**18
 
 @dataclass(frozen=True)
 class StableHashes:
-    """``tables`` hash tables, each of ``projections`` projections cut into intervals of ``width``."""
+    """``tables`` hash tables, each of ``projections`` projections cut into intervals of ``width``.
+
+    Each table has its own ``span`` of bucket numbers, the first from 0.
+    """
 
     tables: int
     projections: int
     width: float
+    span: int
     seed: int = 0
 
     @classmethod
@@ -55,7 +60,7 @@ class StableHashes:
         ratio, projections = _WIDTH_PER_DISTANCE, n_vectors.bit_length() + _SPARE_PROJECTIONS
         same_interval = math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
         tables = math.ceil(math.log1p(-recall) / math.log1p(-(same_interval**projections)))
-        return cls(tables, projections, ratio * math.sqrt(2 - 2 * min_cosine), seed)
+        return cls(tables, projections, ratio * math.sqrt(2 - 2 * min_cosine), sieve.bucket_range(n_vectors), seed)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table.
@@ -70,7 +75,7 @@ class StableHashes:
             directions = np.rint(_GRID * random.standard_normal((vectors.shape[1], self.projections)))
             intervals = np.floor(units @ directions / (self.width * _GRID**2) + random.random(self.projections))
             salt, *multipliers = random.integers(-(2**63), 2**63, self.projections + 1)
-            buckets[:, table] = intervals.astype(np.int64) @ multipliers + salt
+            buckets[:, table] = table * self.span + (intervals.astype(np.int64) @ multipliers + salt) % self.span
         return buckets
 
 
@@ -132,21 +137,14 @@ def _neighbours(nodes: DataFrame, min_cosine: float, hashes: StableHashes, block
     def file_into_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, vectors in _by_length(batch):
-                yield pa.record_batch(
-                    {
-                        "node": np.repeat(part["node"].to_numpy(), hashes.tables),
-                        "table": np.tile(np.arange(hashes.tables, dtype=np.int32), len(part)),
-                        "bucket": hashes.buckets(vectors).ravel(),
-                    }
-                )
+                for buckets in hashes.buckets(vectors).T:
+                    yield sieve.as_parcels(part["node"].to_numpy(), buckets)
 
     def verify(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (_verify(part, vectors, min_cosine, hashes) for part, vectors in _by_length(tiles))
 
-    members = spread(nodes.select("node", "vector"), "node").mapInArrow(
-        file_into_buckets, "node long, table int, bucket long"
-    )
-    tiled = into_tiles(members, block_rows).join(nodes.select("node", "vector", "copies"), "node")
+    parcels = widen(nodes.select("node", "vector"), "node").mapInArrow(file_into_buckets, sieve.PARCEL_SCHEMA)
+    tiled = into_tiles(sieve.shared_members(parcels), block_rows).join(nodes.select("node", "vector", "copies"), "node")
     return map_tiles(tiled, verify, "node long, root long, links long")
 
 
@@ -157,8 +155,10 @@ def _verify(tiles: pa.RecordBatch, vectors: np.ndarray, min_cosine: float, hashe
         return vectors[left] @ vectors[right].mT / (norms[left][:, :, None] * norms[right][:, None, :]) >= min_cosine
 
     first, second = verified_pairs(tiles, are_linked)
-    nodes, rows, number = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
-    met_in, first, second = tiles["table"].to_numpy()[first], number[first], number[second]
+    members, linked = tiles["node"].to_numpy(), np.flatnonzero(np.bincount(np.append(first, second)))
+    nodes, among_linked = np.unique(members[linked], return_index=True)
+    rows, number = linked[among_linked], np.searchsorted(nodes, members)
+    met_in, first, second = tiles["bucket"].to_numpy()[first] // hashes.span, number[first], number[second]
     roots = nodes[local_roots(len(nodes), first, second)]
 
     # A pair is counted only in the first table that brings it together, so pairs need no shuffle.
