@@ -21,17 +21,18 @@ from hourcast.functions.vectors import as_lists, flat_values
 from hourcast.llm.batches import lengths_of, offsets_of, run_starts, whole_groups
 from hourcast.runtime import ship_package, spread
 
-PARCEL_SCHEMA = "slice long, origin long, labels array<int>, steps array<long>"
+PARCEL_SCHEMA = "slice long, origin long, labels array<int>, first_node long, steps array<short>"
 
 _LABEL_BITS = 32
 _SLICE_MEMBERS = 1 << 20
+_FEWEST_SLICES = 32
 _PARCEL_MEMBERS = 128
 _NOBODY = -1
 
 
 def bucket_range(n_members: int) -> int:
-    """Over how many bucket numbers to hash so many members, for each slice to fit into a task."""
-    return max(1, math.ceil(n_members / _SLICE_MEMBERS)) << _LABEL_BITS
+    """Over how many bucket numbers to hash so many members, for slices that fit into tasks and spread evenly."""
+    return max(_FEWEST_SLICES, math.ceil(n_members / _SLICE_MEMBERS)) << _LABEL_BITS
 
 
 def as_parcels(nodes: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
@@ -42,15 +43,17 @@ def as_parcels(nodes: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     entries = np.hstack([[witnesses, nobody, nobody], [buckets, np.where(crowded, nodes[0], _NOBODY), nodes]])
     buckets, origins, nodes = entries[:, np.lexsort((entries[1], entries[0] >> _LABEL_BITS))]
 
-    starts = run_starts(buckets >> _LABEL_BITS, origins, np.arange(len(nodes)) // _PARCEL_MEMBERS)
-    lengths, steps = np.diff(starts, append=len(nodes)), np.diff(nodes, prepend=0)
-    steps[starts] = nodes[starts]
+    steps = np.diff(nodes, prepend=0)
+    long_steps = np.cumsum(steps != steps.astype(np.int16))
+    starts = run_starts(buckets >> _LABEL_BITS, origins, long_steps, np.arange(len(nodes)) // _PARCEL_MEMBERS)
+    lengths, steps[starts] = np.diff(starts, append=len(nodes)), 0
     return pa.record_batch(
         {
             "slice": buckets[starts] >> _LABEL_BITS,
             "origin": origins[starts],
             "labels": as_lists(buckets.astype(np.int32), lengths),
-            "steps": as_lists(steps, lengths),
+            "first_node": nodes[starts],
+            "steps": as_lists(steps.astype(np.int16), lengths),
         }
     )
 
@@ -69,7 +72,7 @@ def shared_members(parcels: DataFrame) -> DataFrame:
 
 def _unpacked(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     lengths, walked = lengths_of(parcels["steps"]), offsets_of(flat_values(parcels["steps"]))
-    nodes = walked[1:] - np.repeat(walked[offsets_of(lengths)[:-1]], lengths)
+    nodes = walked[1:] + np.repeat(parcels["first_node"].to_numpy() - walked[offsets_of(lengths)[:-1]], lengths)
     slices = np.repeat(parcels["slice"].to_numpy(), lengths)
     return nodes, slices << _LABEL_BITS | flat_values(parcels["labels"]).view(np.uint32)
 

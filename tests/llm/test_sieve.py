@@ -17,7 +17,7 @@ def members():
     buckets = rng.integers(0, sieve.bucket_range(50_000_000), MEMBERS)
     buckets[rng.choice(MEMBERS, 2000)] = buckets[rng.choice(MEMBERS, 2000)]
     buckets[BATCH::3] = buckets[0] = HOT_BUCKET
-    return rng.permutation(MEMBERS) << 47, buckets
+    return 2 * rng.permutation(MEMBERS) + (np.arange(MEMBERS) // 700 << 57), buckets
 
 
 @pytest.fixture(scope="module")
