@@ -7,24 +7,33 @@ it. A *stretch* is the logit of a bit's probability. Arrays of bits have the sha
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+
+from hourcast.llm.batches import offsets_of
 
 ORDERS = (1, 2, 3, 4, 6)
 INPUTS = len(ORDERS) + 1
-MAX_COUNT = np.iinfo(np.uint16).max
 
 # A context reaches back to the space before its word, but always this many bytes.
 _SHORTEST_CONTEXT = 3
 _LONGEST_CONTEXT = max(ORDERS)
+_GATING_ORDERS = ORDERS[-2:]
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(8)])
 _SHIFTS = np.arange(8, 0, -1)
 # For each byte: its bits, highest first, and the bits before each of them behind a leading 1.
 _BITS = (np.arange(256)[:, None] >> _SHIFTS - 1 & 1).astype(np.uint16)
 _PREFIXES = np.arange(256, 512)[:, None] >> _SHIFTS
-_LOG_COUNTS = np.log(np.arange(MAX_COUNT + 1) + 0.4).astype(np.float32)
-_CONFIDENCE = np.digitize(np.arange(MAX_COUNT + 1), [1, 4, 32])
-_LEVELS = 4
+_SIGNS = 2 * _BITS.astype(np.float32) - 1
+_LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
+# Whether a byte that shares 0 to 8 leading bits with another still agrees with it at each bit.
+_AGREES = np.tri(9, 8, -1)
+_BEYOND_ALL_CONTEXTS = np.iinfo(np.int64).max
+_SMOOTHING = 0.4
+_CONFIDENT_FROM = (1, 4, 32)
+_LEVELS = len(_CONFIDENT_FROM) + 1
 _GATES = (_LONGEST_CONTEXT + 1) * _LEVELS**2
 _MAX_STRETCH = 12
 _KNOTS = 4 * _MAX_STRETCH + 1
@@ -56,14 +65,39 @@ def events_of(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">i8", padded, strides=(1,)) & _LOW_BYTES.take(reach)
 
 
-def home_slots(events: np.ndarray, order: int, table_bits: int) -> np.ndarray:
-    """Where the counters of each event's context of one order lie in the table."""
-    return hashed((events >> 8 & _LOW_BYTES[order]) << 3 | order, table_bits)
+def grams_of(events: np.ndarray, order: int) -> np.ndarray:
+    """Each event with only ``order`` bytes of context, tagged with that order. Above its byte lies its context."""
+    return events & _LOW_BYTES[order + 1] | order << 56
+
+
+@dataclass(frozen=True)
+class ContextCounts:
+    """Sorted contexts, and between each two ``offsets`` one context's ``followers``: a byte with its count above it."""
 
+    contexts: np.ndarray
+    offsets: np.ndarray
+    followers: np.ndarray
 
-def counter_cells(homes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """For each bit, the cell of a flat (slot, bit value) table that counts it, within its home's 256 slots."""
-    return (homes[:, None] ^ _PREFIXES[symbols]) << 1 | _BITS[symbols]
+    @classmethod
+    def of(cls, rows: pa.Table) -> ContextCounts:
+        """From rows of a ``context`` and its ``followers``, which may repeat and come in any order."""
+        contexts, firsts = np.unique(rows["context"].to_numpy(), return_index=True)
+        lists = rows["followers"].combine_chunks().take(firsts)
+        return cls(np.append(contexts, _BEYOND_ALL_CONTEXTS), lists.offsets.to_numpy(), lists.values.to_numpy())
+
+    def holds(self, contexts: np.ndarray) -> np.ndarray:
+        return self.contexts.take(np.searchsorted(self.contexts, contexts)) == contexts
+
+    def by_shared_bits(self, grams: np.ndarray) -> np.ndarray:
+        """How often each gram's context was followed by a byte that shares just 0 to 8 leading bits with its own."""
+        contexts = grams >> 8
+        places = np.searchsorted(self.contexts, contexts)
+        starts = self.offsets.take(places)
+        sizes = self.offsets.take(places + (self.contexts.take(places) == contexts)) - starts
+        owners = np.repeat(np.arange(len(grams)), sizes)
+        followers = self.followers.take(np.arange(len(owners)) + (starts - offsets_of(sizes)[:-1]).take(owners))
+        shared = _LEADING_ZEROS.take((followers ^ grams.take(owners)) & 255)
+        return np.bincount(9 * owners + shared, followers >> 8, 9 * len(grams)).reshape(-1, 9)
 
 
 @dataclass(frozen=True)
@@ -76,23 +110,30 @@ class Predictions:
     gates: np.ndarray
 
     @classmethod
-    def look_up(cls, events: np.ndarray, counters: np.ndarray, leave_out: bool = False) -> Predictions:
-        """With ``leave_out``, counted events are predicted as if they had occurred once less."""
+    def look_up(cls, events: np.ndarray, *counters: ContextCounts, leave_out: bool = False) -> Predictions:
+        """Each context may lie in one of the ``counters``; one that lies in none predicts nothing.
+
+        With ``leave_out``, counted events are predicted as if they had occurred once less.
+        """
         bits, prefixes = _BITS.take(events & 255, axis=0), _PREFIXES.take(events & 255, axis=0)
-        in_word, gates = np.ones(len(events), dtype=bool), np.zeros((len(events), 1), np.int64)
+        in_word, gates = np.ones(len(events), dtype=bool), np.zeros((len(events), 1), np.uint8)
         for back in range(1, _LONGEST_CONTEXT + 1):
             in_word &= (events >> 8 * back & 255) > ord(" ")
             gates += in_word[:, None]
         stretches = np.ones((INPUTS, len(events), 8), np.float32)
         for index, order in enumerate(ORDERS):
-            slots = home_slots(events, order, len(counters).bit_length() - 1)[:, None] ^ prefixes
-            zeros, ones = np.moveaxis(counters.take(slots, axis=0), -1, 0)
+            grams, number = np.unique(grams_of(events, order), return_inverse=True)
+            counts = reduce(np.add, (part.by_shared_bits(grams) for part in counters))
+            same, other = (counts @ _AGREES).astype(np.float32), counts[:, :8].astype(np.float32)
             if leave_out:
-                zeros, ones = zeros - np.minimum(zeros, 1 - bits), ones - np.minimum(ones, bits)
-            stretches[index] = _LOG_COUNTS.take(ones) - _LOG_COUNTS.take(zeros)
-            if order > _SHORTEST_CONTEXT:
-                gates = gates * _LEVELS + _CONFIDENCE.take(np.maximum(zeros, ones))
-        return cls(bits, prefixes, stretches, gates)
+                same = np.maximum(same - 1, 0)
+            in_favour = np.log((same + _SMOOTHING) / (other + _SMOOTHING)).clip(-_MAX_STRETCH, _MAX_STRETCH)
+            (in_favour * _SIGNS.take(grams & 255, axis=0)).take(number, axis=0, out=stretches[index], mode="clip")
+            if order in _GATING_ORDERS:
+                most = np.maximum(same, other)
+                confidence = sum((most >= count).view(np.uint8) for count in _CONFIDENT_FROM)
+                gates = gates * _LEVELS + confidence.take(number, axis=0)
+        return cls(bits, prefixes, stretches, gates.astype(np.int64))
 
     def mixed(self, weights: np.ndarray) -> np.ndarray:
         terms = (of_input.take(self.gates) * stretch for of_input, stretch in zip(weights.T, self.stretches))

@@ -1,19 +1,21 @@
 """Scoring texts with a bitwise language model that mixes several contexts in the logistic domain.
 
 The model predicts each bit of a text's lower-cased words, the single spaces between them and an end
-mark. Five predictors count bits in hashed contexts of one to six bytes. A mixer combines them with
+mark. Five predictors count bits in exact contexts of one to six bytes. A mixer combines them with
 weights that are gated by the position in the word and by how well the long contexts are known, and an
 adaptive probability map refines the result. A last mixer goes on learning while it reads each text,
 always from the same start, so a score never depends on which other texts a task happens to hold.
 
 Training reads the corpus once and counts its distinct events. Everything else is learned from that
-table, each event weighing as often as it occurred. The model has a fixed size and is broadcast.
+table, each event weighing as often as it occurred. Every context keeps its own counts, so the model
+grows with the corpus. Its most frequent contexts are broadcast up to a fixed number of bytes. The
+others stay a table that is joined, and scores are the same wherever that line falls.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
@@ -21,7 +23,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm import bit_models
@@ -32,20 +34,23 @@ from hourcast.llm.batches import (
     lengths_of,
     offsets_of,
     run_starts,
+    slices_by_size,
     sum_matrices,
     whole_groups,
 )
-from hourcast.llm.bit_models import Mixer, MixerLearner, Predictions
+from hourcast.llm.bit_models import ContextCounts, Mixer, MixerLearner, Predictions
 from hourcast.llm.columns import or_empty, spare_names
 from hourcast.llm.unigrams import split_words
-from hourcast.runtime import materialize, ship_package, spread
+from hourcast.runtime import lookup_side, materialize, ship_package, spread
 
-TABLE_BITS = 23
+BROADCAST_BYTES = 64 << 20
 LEARNING_RATE = 1e-4
 
 _PIECE_SIZE = 1 << 20
 _EVENTS_PER_TALLY = 1 << 20
-_SLAB_BITS = 12
+_BYTES_PER_CONTEXT = 12
+_BYTES_PER_FOLLOWER = 8
+_EVENTS_PER_LOOKUP = 1 << 14
 _EVENTS_PER_STEP = 2048
 _STEPS_PER_LEARNER = 64
 _BLOCK_BYTES = 256
@@ -59,51 +64,74 @@ _MAX_EXPONENT = 80
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """Counts of zeros and ones for each slot of the hash table, and how to mix what they predict."""
+    """The counts of the frequent contexts, how to mix predictions, and a table of the ``rare`` contexts, if any."""
 
-    counters: np.ndarray
+    counters: ContextCounts
     mixer: Mixer
+    rare: DataFrame | None = None
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text", table_bits: int = TABLE_BITS) -> ContextMixingModel:
-        """Learn from every byte of every row. The model takes 4 bytes for each of ``2 ** table_bits`` slots.
+    def fit(cls, docs: DataFrame, text: str = "text", broadcast_bytes: int = BROADCAST_BYTES) -> ContextMixingModel:
+        """Learn from every byte of every row. The counts that every worker holds take up to ``broadcast_bytes``.
 
         A model of no rows gives every bit even odds.
         """
-        if not _SLAB_BITS <= table_bits <= 28:
-            raise ValueError(f"the table must have {_SLAB_BITS} to 28 bits")
         ship_package(docs.sparkSession)
         events = materialize(_count_events(docs.select(or_empty(text))))
-        counters = _count_bits(events, table_bits)
-        return cls(counters, _learn_mixer(events, counters))
+        contexts = materialize(_count_contexts(events))
+        frequent_from = _lowest_total_within(contexts, broadcast_bytes)
+        is_frequent = F.col("total") >= frequent_from
+        counters = ContextCounts.of(contexts.where(is_frequent).drop("total").toArrow())
+        rare = contexts.where(~is_frequent).drop("total") if frequent_from > 1 else None
+        return cls(counters, _learn_mixer(events, counters, rare), rare)
 
     def score(self, docs: DataFrame, text: str = "text", learning_rate: float = LEARNING_RATE) -> DataFrame:
         """Add ``score``, the log10 probability of the whole text, and its cost in ``bits_per_byte``.
 
-        A null, empty or blank text is just the end mark. Equal texts and repeated rows score alike,
-        nothing is shuffled, and columns with the two new names are replaced.
+        A null, empty or blank text is just the end mark. Equal texts and repeated rows score alike, and
+        columns with the two new names are replaced. Rows are shuffled only if there are rare contexts.
         """
         ship_package(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(ContextMixingModel(self.counters, self.mixer))
 
+        def coded(texts: pa.Array, *rare: pa.ListArray) -> pa.Array:
+            lengths = shared.value.code_lengths(texts, learning_rate, list(map(_joined_counts, rare)))
+            return pa.StructArray.from_arrays(lengths, ["bits", "bytes"])
+
         @F.arrow_udf("bits double, bytes long")
         def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in in_pieces(batches, _PIECE_SIZE):
-                yield pa.StructArray.from_arrays(shared.value.code_lengths(texts, learning_rate), ["bits", "bytes"])
+            yield from map(coded, in_pieces(batches, _PIECE_SIZE))
+
+        @F.arrow_udf("bits double, bytes long")
+        def joined_code_length(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for texts, rare in batches:
+                yield from (coded(texts[rows], rare[rows]) for rows in slices_by_size(texts, _PIECE_SIZE))
 
         (name,) = spare_names(docs, "code")
+        if self.rare is None:
+            scored = docs.withColumn(name, code_length(or_empty(text)))
+        else:
+            joined = _join_rare(docs, name, or_empty(text), _text_events, lambda: shared.value.counters, self.rare)
+            scored = joined.withColumn(name, joined_code_length(or_empty(text), name))
         code = F.col(name)
         results = {"score": -math.log10(2) * code.bits, "bits_per_byte": code.bits / code.bytes}
-        return docs.withColumn(name, code_length(or_empty(text))).withColumns(results).drop(name)
+        return scored.withColumns(results).drop(name)
 
-    def code_lengths(self, texts: pa.Array, learning_rate: float = LEARNING_RATE) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text costs, and the bytes that they code. A long text is predicted part by part."""
+    def code_lengths(
+        self, texts: pa.Array, learning_rate: float = LEARNING_RATE, joined: Sequence[ContextCounts] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each text costs, and the bytes that they code. A long text is predicted part by part.
+
+        ``joined`` holds the counts of the texts' rare contexts.
+        """
+        if self.rare is not None and not joined:
+            raise ValueError("part of this model is a table; score texts with score(), which joins it")
         events, lengths = _events(texts)
         by_text = np.split(events, offsets_of(lengths)[1:-1])
         weights, nats = np.tile(np.float32(_START_WEIGHTS), (len(texts), 1)), np.zeros(len(texts))
         for done in range(0, lengths.max(), _PIECE_SIZE):
             parts = [own[done : done + _PIECE_SIZE] for own in by_text]
-            places = self._recent.locate(np.concatenate(parts))
+            places = self._recent.locate(np.concatenate(parts), joined)
             nats += _mix_online(self._recent.rows, places, np.array(list(map(len, parts))), weights, learning_rate)
         return nats / math.log(2), lengths
 
@@ -118,12 +146,12 @@ class _RecentEvents:
     ``rows`` has one row per slot, then a row of zeros, then the events that the last call missed.
     """
 
-    def __init__(self, counters: np.ndarray, mixer: Mixer) -> None:
+    def __init__(self, counters: ContextCounts, mixer: Mixer) -> None:
         self._counters, self._mixer = counters, mixer
         self._held, self._missed = np.full(_BLANK_ROW, -1), np.empty(0, np.int64)
         self.rows = np.zeros((_BLANK_ROW + 1, len(_START_WEIGHTS), 8), np.int16)
 
-    def locate(self, events: np.ndarray) -> np.ndarray:
+    def locate(self, events: np.ndarray, joined: Sequence[ContextCounts]) -> np.ndarray:
         """The row of each event, valid until the next call."""
         spare = _BLANK_ROW + 1
         homes, winners = np.unique(bit_models.hashed(self._missed, _CACHE_BITS), return_index=True)
@@ -135,8 +163,10 @@ class _RecentEvents:
         places[absent], end = spare + number, spare + len(self._missed)
         if end > len(self.rows):
             self.rows = np.pad(self.rows[:spare], ((0, len(self._missed)), (0, 0), (0, 0)))
-        predictions = Predictions.look_up(self._missed, self._counters)
-        self.rows[spare:end] = np.rint(_FIXED_POINT * self._mixer.agreements(predictions))
+        for done in range(0, len(self._missed), _EVENTS_PER_LOOKUP):
+            part = slice(done, done + _EVENTS_PER_LOOKUP)
+            predictions = Predictions.look_up(self._missed[part], self._counters, *joined)
+            self.rows[spare:end][part] = np.rint(_FIXED_POINT * self._mixer.agreements(predictions))
         return places
 
 
@@ -185,46 +215,93 @@ def _count_events(texts: DataFrame) -> DataFrame:
     return spread(partial, "values").groupBy("values").sum("counts").toDF("event", "occurrences")
 
 
-def _count_bits(events: DataFrame, table_bits: int) -> np.ndarray:
-    """The table of counters. Each slab of it is summed by one task; a full counter is scaled down."""
+def _count_contexts(events: DataFrame) -> DataFrame:
+    """Each ``context`` of every order, its at most 256 ``followers``, and the ``total`` of their counts."""
 
-    def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             event, occurrences = (column.to_numpy() for column in batch.columns)
             for order in bit_models.ORDERS:
-                seen = bit_models.home_slots(event, order, table_bits) << 8 | event & 255
-                yield pa.record_batch({"seen": seen, "occurrences": occurrences})
-
-    def fill_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in _each_group(batches, "slab"):
-            seen, occurrences = slab["seen"].to_numpy(), slab["occurrences"].to_numpy()
-            cells = bit_models.counter_cells(seen >> 8 & (1 << _SLAB_BITS) - 1, seen & 255)
-            counts = np.bincount(cells.ravel(), np.repeat(occurrences, 8), 2 << _SLAB_BITS).reshape(-1, 2)
-            counts /= np.maximum(1, counts.max(axis=1, keepdims=True) / bit_models.MAX_COUNT)
-            yield pa.record_batch({"slab": slab["slab"][:1], "counts": [np.rint(counts).astype(np.uint16).tobytes()]})
-
-    seen = events.mapInArrow(by_context, "seen long, occurrences long")
-    summed = seen.groupBy("seen").agg(F.sum("occurrences").alias("occurrences"))
-    slabs = spread(summed.withColumn("slab", F.shiftright("seen", 8 + _SLAB_BITS)), "slab").sortWithinPartitions("slab")
-    counters = np.zeros((1 << table_bits - _SLAB_BITS, 2 << _SLAB_BITS), np.uint16)
-    for slab, counts in slabs.mapInArrow(fill_slabs, "slab long, counts binary").collect():
-        counters[slab] = np.frombuffer(counts, np.uint16)
-    return counters.reshape(-1, 2)
-
-
-def _learn_mixer(events: DataFrame, counters: np.ndarray) -> Mixer:
+                yield pa.record_batch({"gram": bit_models.grams_of(event, order), "occurrences": occurrences})
+
+    grams = events.mapInArrow(by_order, "gram long, occurrences long")
+    summed = grams.groupBy("gram").agg(F.sum("occurrences").alias("occurrences"))
+    followers = F.sort_array(F.collect_list(F.col("occurrences") * 256 + F.col("gram") % 256)).alias("followers")
+    return summed.groupBy(F.shiftright("gram", 8).alias("context")).agg(followers, F.sum("occurrences").alias("total"))
+
+
+def _lowest_total_within(contexts: DataFrame, budget: int) -> int:
+    """The lowest power of two such that the contexts with at least that total fit into ``budget`` bytes."""
+    needed = F.sum(_BYTES_PER_CONTEXT + _BYTES_PER_FOLLOWER * F.size("followers"))
+    for bits, size in sorted(contexts.groupBy(F.length(F.bin("total"))).agg(needed).collect(), reverse=True):
+        budget -= size
+        if budget < 0:
+            return 2**bits
+    return 1
+
+
+def _join_rare(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    events_in: Callable[[pa.Array, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]],
+    frequent: Callable[[], ContextCounts],
+    rare: DataFrame,
+) -> DataFrame:
+    """Add the list ``name``: the rows of ``rare`` that the events in ``value`` need, or null if there are none.
+
+    ``events_in`` turns values and their keys into events and theirs. Values that share a key also get
+    each other's contexts, which changes no count.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for events, keys in events_in(batch[0], batch[1].to_numpy()):
+                # A context is at least as frequent as any longer one that ends in it.
+                for order in reversed(bit_models.ORDERS):
+                    contexts, number = np.unique(bit_models.grams_of(events, order) >> 8, return_inverse=True)
+                    missing = np.flatnonzero(~frequent().holds(contexts).take(number))
+                    events, keys = events[missing], keys[missing]
+                    yield pa.record_batch({"key": keys, "context": contexts[number[missing]]})
+
+    asked = rows.select(value, F.xxhash64(value)).toDF("value", "key").mapInArrow(ask, "key long, context long")
+    lists = asked.distinct().join(rare, "context").groupBy("key").agg(F.collect_list(F.struct("context", "followers")))
+    (key,) = spare_names(rows, "key")
+    keyed = rows.withColumn(key, F.xxhash64(value))
+    return keyed.join(lookup_side(materialize(lists.toDF(key, name))), key, "left").drop(key)
+
+
+def _text_events(texts: pa.Array, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for rows in slices_by_size(texts, _PIECE_SIZE):
+        events, lengths = _events(texts[rows])
+        yield events, np.repeat(keys[rows], lengths)
+
+
+def _single_events(events: pa.Array, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    yield events.to_numpy(), keys
+
+
+def _joined_counts(lists: pa.ListArray) -> ContextCounts:
+    return ContextCounts.of(pa.Table.from_struct_array(lists.flatten()))
+
+
+def _learn_mixer(events: DataFrame, counters: ContextCounts, rare: DataFrame | None) -> Mixer:
     """Deal the events to learners by hash. Their number follows the data, so any cluster learns the same."""
     steps = math.ceil(max(1, events.count()) / _EVENTS_PER_STEP)
     learners = math.ceil(steps / _STEPS_PER_LEARNER)
     step = F.pmod(F.xxhash64("event"), F.lit(steps))
-    dealt = events.withColumns({"learner": step % learners, "step": step})
     shared = events.sparkSession.sparkContext.broadcast(counters)
+    has_rare = rare is not None
+    if has_rare:
+        events = _join_rare(events, "rare", F.col("event"), _single_events, lambda: shared.value, rare)
+    dealt = events.withColumns({"learner": step % learners, "step": step})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, own_steps in groupby(_each_group(batches, "step"), lambda batch: batch["learner"][0].as_py()):
             learner = MixerLearner()
             for batch in own_steps:
-                predictions = Predictions.look_up(batch["event"].to_numpy(), shared.value, leave_out=True)
+                joined = [_joined_counts(batch["rare"])] if has_rare else []
+                predictions = Predictions.look_up(batch["event"].to_numpy(), shared.value, *joined, leave_out=True)
                 learner.learn(predictions, batch["occurrences"].to_numpy())
             yield learner.summary()
 

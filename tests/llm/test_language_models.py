@@ -31,6 +31,13 @@ def events_of(text):
     return np.array(events)
 
 
+def bits_of(event):
+    """For each order and bit of an event: all that the bit is predicted from, and the bit."""
+    for order in bit_models.ORDERS:
+        for known in range(8):
+            yield (order, known, event % 256 ** (order + 1) >> (8 - known)), event >> (7 - known) & 1
+
+
 def bits_per_byte(model, texts, **options):
     bits, lengths = model.code_lengths(pa.array(texts), **options)
     return bits.sum() / lengths.sum()
@@ -38,7 +45,7 @@ def bits_per_byte(model, texts, **options):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return ContextMixingModel.fit(documents(spark, TRAINING), table_bits=20)
+    return ContextMixingModel.fit(documents(spark, TRAINING))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 3000, 1 << 24])
@@ -58,14 +65,37 @@ def test_unigram_scores_match_plain_counting_whatever_is_broadcast(odd_docs, bro
 
 def test_every_training_bit_is_counted(spark):
     texts = [*TRAINING[:5], TRAINING[0], None, "É\x00 x" * 9]
-    expected = np.zeros(2 << 14, np.int64)
-    for events in map(events_of, texts):
-        for order in bit_models.ORDERS:
-            for home, byte in zip(bit_models.home_slots(events, order, 14).tolist(), (events & 255).tolist()):
-                for known in range(8):
-                    expected[2 * (home ^ (256 + byte) >> (8 - known)) + (byte >> (7 - known) & 1)] += 1
-    counters = ContextMixingModel.fit(documents(spark, texts), table_bits=14).counters
-    np.testing.assert_array_equal(counters.ravel(), expected)
+    expected = Counter(bit for text in texts for event in events_of(text).tolist() for bit in bits_of(event))
+    counters = ContextMixingModel.fit(documents(spark, texts)).counters
+    assert 8 * (counters.followers >> 8).sum() == expected.total()
+    events = np.concatenate([events_of(text) for text in [*texts, UNSEEN[0]]])
+    nodes = [node for event in events.tolist() for node, _ in bits_of(event)]
+    stretches = [math.log((expected[node, 1] + 0.4) / (expected[node, 0] + 0.4)) for node in nodes]
+    found = Predictions.look_up(events, counters).stretches[:-1]
+    np.testing.assert_allclose(found.transpose(1, 0, 2).ravel(), stretches, atol=2e-6)
+
+
+def test_an_unseen_context_reads_no_counts_of_another(model):
+    # The training texts are ASCII, so none of them has a context that ends in a high byte.
+    events = np.random.default_rng(0).integers(0, 1 << 56, 5000) | 0x8000
+    predictions = Predictions.look_up(events, model.counters)
+    assert not predictions.stretches[:-1].any()
+    assert not (predictions.gates % 16).any()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 50_000])
+def test_mixing_scores_are_the_same_whatever_is_broadcast(spark, odd_docs, no_docs, model, broadcast_bytes):
+    split = ContextMixingModel.fit(documents(spark, TRAINING), broadcast_bytes=broadcast_bytes)
+    assert sum(part.nbytes for part in vars(split.counters).values()) <= broadcast_bytes + 12
+    assert len(split.counters.contexts) + split.rare.count() == len(model.counters.contexts)
+    np.testing.assert_allclose(split.mixer.weights, model.mixer.weights, atol=1e-6)
+    rows = split.score(odd_docs).collect()
+    assert_passed_through(rows, odd_docs, "score", "bits_per_byte")
+    bits, _ = model.code_lengths(pa.array([row.text or "" for row in rows]))
+    assert [row.score for row in rows] == pytest.approx(-bits * math.log10(2))
+    assert split.score(no_docs).collect() == []
+    with pytest.raises(ValueError, match="part of this model is a table"):
+        split.code_lengths(pa.array(UNSEEN))
 
 
 @pytest.mark.parametrize("part_size", [512, 1 << 20])
@@ -106,8 +136,8 @@ def test_each_kind_of_learning_saves_bits(model):
 
 
 def test_the_model_depends_neither_on_partitions_nor_on_lost_tasks(spark, model):
-    again = ContextMixingModel.fit(failing_once(documents(spark, TRAINING).repartition(5)), table_bits=20)
-    np.testing.assert_array_equal(again.counters, model.counters)
+    again = ContextMixingModel.fit(failing_once(documents(spark, TRAINING).repartition(5)))
+    np.testing.assert_equal(vars(again.counters), vars(model.counters))
     np.testing.assert_allclose(again.mixer.weights, model.mixer.weights, atol=1e-6)
 
 
@@ -123,7 +153,7 @@ def test_odd_rows_score_as_each_does_alone(odd_docs, model):
 
 
 def test_models_of_an_empty_table(spark, no_docs):
-    mixing, unigrams = ContextMixingModel.fit(no_docs, table_bits=12), UnigramModel.fit(no_docs)
+    mixing, unigrams = ContextMixingModel.fit(no_docs), UnigramModel.fit(no_docs)
     assert unigrams.score(mixing.score(no_docs)).collect() == []
     row = unigrams.score(mixing.score(documents(spark, ["any text"]))).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.bits_per_byte) == pytest.approx((3, 0, 0, 8), abs=1e-3)
