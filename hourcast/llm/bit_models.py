@@ -17,8 +17,6 @@ from hourcast.llm.batches import offsets_of
 ORDERS = (1, 2, 3, 4, 6)
 INPUTS = len(ORDERS) + 1
 
-# A context reaches back to the space before its word, but always this many bytes.
-_SHORTEST_CONTEXT = 3
 _LONGEST_CONTEXT = max(ORDERS)
 _GATING_ORDERS = ORDERS[-2:]
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(8)])
@@ -51,18 +49,12 @@ def hashed(values: np.ndarray, bits: int) -> np.ndarray:
 
 
 def events_of(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """The event of each byte of texts that lie end to end. No context reaches into another text."""
-    padded = np.pad(data, (7, 0))
-    is_space, is_start = padded == ord(" "), np.zeros(len(padded), dtype=bool)
-    is_start[text_starts + 7] = True
-    reach, is_open = np.ones(len(data), np.uint8), np.ones(len(data), dtype=bool)
+    """The event of each byte of texts that lie end to end. Contexts span words, but never two texts."""
+    events = np.ndarray(len(data), ">i8", np.pad(data, (7, 0)), strides=(1,)) & _LOW_BYTES[_LONGEST_CONTEXT + 1]
     for back in range(_LONGEST_CONTEXT):
-        reached = slice(7 - back, len(padded) - back)
-        is_open &= ~is_start[reached]
-        if back >= _SHORTEST_CONTEXT:
-            is_open &= ~np.any([is_space[7 - step : len(padded) - step] for step in range(1, back + 1)], axis=0)
-        reach += is_open
-    return np.ndarray(len(data), ">i8", padded, strides=(1,)) & _LOW_BYTES.take(reach)
+        early = text_starts + back
+        events[early[early < len(data)]] &= _LOW_BYTES[back + 1]
+    return events
 
 
 def grams_of(events: np.ndarray, order: int) -> np.ndarray:

@@ -41,7 +41,7 @@ from hourcast.llm.batches import (
 from hourcast.llm.bit_models import ContextCounts, Mixer, MixerLearner, Predictions
 from hourcast.llm.columns import or_empty, spare_names
 from hourcast.llm.unigrams import split_words
-from hourcast.runtime import lookup_side, materialize, ship_package, spread
+from hourcast.runtime import lookup_side, materialize, ship_package, spread, task_count
 
 BROADCAST_BYTES = 64 << 20
 LEARNING_RATE = 1e-4
@@ -205,27 +205,63 @@ def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_events(texts: DataFrame) -> DataFrame:
+    """Each distinct ``event`` and its ``occurrences``. Tasks count first, and exchange their tallies packed."""
+    buckets = task_count(texts.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = in_pieces((batch[0] for batch in batches), 2 * _PIECE_SIZE)
         counted = (list(np.unique(_events(piece)[0], return_counts=True)) for piece in pieces)
         for table in add_up((pa.table(columns, ["values", "counts"]) for columns in counted), _EVENTS_PER_TALLY):
+            yield _packed(table["values"].to_numpy(), table["counts"].to_numpy(), buckets)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = (_unpacked(row["size"], row["tally"]) for batch in batches for row in batch.to_pylist())
+        for table in add_up(tallies, _EVENTS_PER_TALLY):
             yield from table.to_batches()
 
-    partial = texts.mapInArrow(count, "values long, counts long")
-    return spread(partial, "values").groupBy("values").sum("counts").toDF("event", "occurrences")
+    packed = texts.mapInArrow(count, "bucket int, size long, tally binary").repartitionById(buckets, "bucket")
+    partial = packed.mapInArrow(merge, "values long, counts long").withColumn("context", F.shiftright("values", 8))
+    by_event = spread(partial, "context").groupBy("context", "values")
+    return by_event.sum("counts").drop("context").toDF("event", "occurrences")
+
+
+def _packed(events: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """For each bucket, the gaps between its sorted events and their counts, compressed by byte position.
+
+    Events that begin alike share a bucket, which keeps the gaps small.
+    """
+    homes = (bit_models.hashed(events >> 24, 31) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(events)
+    order = order[np.argsort(homes[order], kind="stable")]
+    starts, tallies = run_starts(homes[order]), []
+    for own in np.split(order, starts[1:]):
+        numbers = np.column_stack([np.diff(events[own], prepend=0), counts[own]])
+        tallies.append(pa.compress(numbers.view(np.uint8).T.tobytes(), "zstd", asbytes=True))
+    sizes = np.diff(starts, append=len(order))
+    return pa.record_batch({"bucket": homes[order[starts]].astype(np.int32), "size": sizes, "tally": tallies})
+
+
+def _unpacked(size: int, tally: bytes) -> pa.Table:
+    planes = np.frombuffer(pa.decompress(tally, 16 * size, "zstd"), np.uint8).reshape(16, size)
+    gaps, counts = planes.T.copy().view(np.int64).T
+    return pa.table({"values": np.cumsum(gaps), "counts": counts})
 
 
 def _count_contexts(events: DataFrame) -> DataFrame:
     """Each ``context`` of every order, its at most 256 ``followers``, and the ``total`` of their counts."""
 
-    def by_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            event, occurrences = (column.to_numpy() for column in batch.columns)
-            for order in bit_models.ORDERS:
-                yield pa.record_batch({"gram": bit_models.grams_of(event, order), "occurrences": occurrences})
+    def grams(*orders: int) -> DataFrame:
+        def by_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                event, occurrences = (column.to_numpy() for column in batch.columns)
+                for order in orders:
+                    yield pa.record_batch({"gram": bit_models.grams_of(event, order), "occurrences": occurrences})
+
+        return events.mapInArrow(by_order, "gram long, occurrences long")
 
-    grams = events.mapInArrow(by_order, "gram long, occurrences long")
-    summed = grams.groupBy("gram").agg(F.sum("occurrences").alias("occurrences"))
+    # The longest grams are as distinct as the events, so only the shorter ones need adding up.
+    *shorter, longest = bit_models.ORDERS
+    summed = grams(*shorter).groupBy("gram").agg(F.sum("occurrences").alias("occurrences")).union(grams(longest))
     followers = F.sort_array(F.collect_list(F.col("occurrences") * 256 + F.col("gram") % 256)).alias("followers")
     return summed.groupBy(F.shiftright("gram", 8).alias("context")).agg(followers, F.sum("occurrences").alias("total"))
 

@@ -24,11 +24,8 @@ def coded(text):
 
 
 def events_of(text):
-    data, events = coded(text), []
-    for at in range(len(data)):
-        back = max(3, at - data.rfind(b" ", 0, at))
-        events.append(int.from_bytes(data[max(0, at - min(back, 6)) : at + 1], "big"))
-    return np.array(events)
+    data = coded(text)
+    return np.array([int.from_bytes(data[max(0, at - 6) : at + 1], "big") for at in range(len(data))])
 
 
 def bits_of(event):
@@ -128,6 +125,14 @@ def test_unseen_prose_is_predicted_and_noise_is_not(model):
     assert bits_per_byte(model, scrambled) > 2 * PROSE_ENTROPY
 
 
+def test_a_word_is_predicted_from_the_word_before(spark):
+    # Made-up words that end alike, so only a context that reaches well across the space tells which comes next.
+    words = ["bing", "ding", "king", "ring"]
+    ordered, backwards = " ".join(words * 20), " ".join(words[::-1] * 20)
+    cyclic = ContextMixingModel.fit(documents(spark, [ordered] * 20))
+    assert bits_per_byte(cyclic, [backwards]) > bits_per_byte(cyclic, [ordered]) + 0.3
+
+
 def test_each_kind_of_learning_saves_bits(model):
     untaught = ContextMixingModel(model.counters, MixerLearner.combine(np.zeros(MixerLearner.SUMMARY_SHAPE)))
     assert bits_per_byte(model, UNSEEN, learning_rate=0) < bits_per_byte(untaught, UNSEEN, learning_rate=0)
