@@ -39,8 +39,8 @@ def pack_stats(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_S
 
 
 def unpack_stats(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:
-    """The aligned lists zipped back into one row per area."""
-    return artifacts.stats_from_lists(pack_stats(spark, data_dir, spec))
+    """The aligned lists zipped back into one row per area, by way of their file, so that no task holds a whole list."""
+    return stats_json_roundtrip(spark, data_dir, spec)
 
 
 def stats_json_roundtrip(spark: SparkSession, data_dir: str, spec: DatasetSpec = DEFAULT_SPEC) -> DataFrame:

@@ -47,11 +47,6 @@ def stats_lists(stats: DataFrame) -> DataFrame:
     )
 
 
-def stats_from_lists(lists: DataFrame) -> DataFrame:
-    """The inverse of ``stats_lists``."""
-    return _keyed_by_area(lists.select(F.inline(F.arrays_zip(*_STATS_LISTS))))
-
-
 def write_vocabulary(areas: DataFrame, folder: str) -> None:
     """Replace the vocabulary file in ``folder``. ``areas`` are read twice, to sort them."""
     spark = areas.sparkSession

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hourcast.inspection import counting, storage
 from hourcast.models.baselines import MovingAverage
 from hourcast.models.catalog import LIVE_MODEL
 from hourcast.operators.series import full_panel
@@ -63,6 +64,13 @@ def test_too_many_areas_for_one_row_are_refused(spark, monkeypatch):
         artifacts.vocabulary_list(spark.range(10).toDF(AREA))
 
 
+def test_stats_of_more_areas_than_fit_one_row_are_unpacked(spark, awkward, monkeypatch):
+    monkeypatch.setattr(artifacts, "MAX_LISTED_AREAS", 1)
+    stats = counting.znorm_stats(spark, awkward.folder)
+    assert stats.count() > 1
+    assert_same_rows(storage.unpack_stats(spark, awkward.folder), stats)
+
+
 def test_stats_files_from_elsewhere_are_read_or_refused(spark, tmp_path):
     lists = {"std": [1, 2.5], "pickup_community_area": ["8", "3"], "mean": [0.5, 1e-3]}
     (tmp_path / "stats.json").write_text(json.dumps(lists, indent=2))
