@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from hourcast.functions.vectors import as_lists, as_matrix
-from hourcast.models.network import DROPOUT, UNITS, Adam, squared_error_gradient
-from hourcast.models.steps import embedding_width
+from hourcast.functions.vectors import as_lists, as_matrix, flat_values
+from hourcast.models.network import DROPOUT, UNITS, Adam, predict, squared_error_gradient
+from hourcast.models.steps import Embeddings, embedding_width
 from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, COUNTS, TARGET
 
+# A part is either some windows of one area, as `records` end to end, or the channels of one `calendar`.
+PARTS_SCHEMA = f"""
+    {AREA} bigint, windows bigint, window bigint, digest bigint, calendar_ids array<bigint>, records binary,
+    calendar_id bigint, calendar binary"""
 PACKED_SCHEMA = "shard int, windows bigint, packed binary"
 
 # A shard reports one row per area, with its embedding, and one row without an area, with the
@@ -22,6 +26,41 @@ LEG_SCHEMA = f"shard int, {AREA} bigint, state array<float>, windows bigint, los
 
 _INITIAL_EMBEDDING_RANGE = 0.05
 _EMBEDDINGS, _ORDER, _DROPOUT = range(3)
+_SCORING_BLOCK = 256
+
+
+def _record_type(window: int) -> np.dtype:
+    keys = [(name, "<i8") for name in (AREA, "place", "calendar_id")]
+    return np.dtype([*keys, (TARGET, "<f4"), (COUNTS, "<f4", (window,))])
+
+
+def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the rows between each two ``bounds``."""
+    buffers = [None, pa.py_buffer(bounds * values[:1].nbytes), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def split_into_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of windows as rows of ``PARTS_SCHEMA``: one per area, and one per distinct calendar."""
+    for batch in filter(len, batches):
+        counts, order = as_matrix(batch[COUNTS]), np.argsort(batch[AREA].to_numpy(), kind="stable")
+        records = np.empty(len(batch), _record_type(counts.shape[1]))
+        for name in records.dtype.names:
+            records[name] = (counts if name == COUNTS else batch[name].to_numpy())[order]
+        areas, starts = np.unique(records[AREA], return_index=True)
+        bounds = np.append(starts, len(records))
+        windows = {
+            AREA: areas,
+            "windows": np.diff(bounds),
+            "window": np.full(len(areas), counts.shape[1]),
+            "digest": np.bitwise_xor.reduceat(batch["digest"].to_numpy()[order], starts),
+            "calendar_ids": as_lists(records["calendar_id"], np.diff(bounds)),
+            "records": _as_binary(records, bounds),
+        }
+        ids, firsts = np.unique(batch["calendar_id"].to_numpy(), return_index=True)
+        channels = np.hstack([as_matrix(batch[name].take(firsts)) for name in CALENDAR_CHANNELS], dtype="<f4")
+        calendars = {"calendar_id": ids, "calendar": _as_binary(channels, np.arange(len(ids) + 1))}
+        yield from pa.concat_tables([pa.table(windows), pa.table(calendars)], promote_options="default").to_batches()
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,6 +73,7 @@ class Shard:
 
     Attributes:
         area_of, calendar_of: each window's place in ``areas`` and in ``calendars``.
+        places: what orders the windows of an area.
     """
 
     areas: np.ndarray
@@ -42,18 +82,20 @@ class Shard:
     calendar_of: np.ndarray
     counts: np.ndarray
     targets: np.ndarray
+    places: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table) -> Shard:
-        """From rows that are either a window with its ``calendar_id``, or that ``calendar``'s channels end to end."""
-        is_calendar = pc.field("calendar").is_valid()
-        calendars = rows.filter(is_calendar).sort_by("calendar_id")
-        windows = rows.filter(~is_calendar).sort_by([(AREA, "ascending"), ("place", "ascending")])
-        areas, area_of = np.unique(windows[AREA].to_numpy(), return_inverse=True)
-        calendar_of = np.searchsorted(calendars["calendar_id"].to_numpy(), windows["calendar_id"].to_numpy())
-        counts = as_matrix(windows[COUNTS])
-        channels = as_matrix(calendars["calendar"]).reshape(len(calendars), -1, counts.shape[1])
-        return cls(areas, area_of, channels, calendar_of, counts, windows[TARGET].to_numpy())
+        """From rows that hold either ``records`` of windows, or a ``calendar`` that they name."""
+        calendars = rows.filter(rows["calendar"].is_valid()).sort_by("calendar_id")
+        channels = np.frombuffer(b"".join(calendars["calendar"].to_pylist()), "<f4")
+        channels = channels.reshape(len(calendars), len(CALENDAR_CHANNELS), -1)
+        windows = np.frombuffer(b"".join(rows["records"].drop_null().to_pylist()), _record_type(channels.shape[2]))
+        windows = windows[np.lexsort([windows["place"], windows[AREA]])]
+        areas, area_of = np.unique(windows[AREA], return_inverse=True)
+        calendar_of = np.searchsorted(calendars["calendar_id"].to_numpy(), windows["calendar_id"])
+        area_of, calendar_of = area_of.astype(np.int32), calendar_of.astype(np.int32)
+        return cls(areas, area_of, channels, calendar_of, windows[COUNTS], windows[TARGET], windows["place"])
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> Shard:
@@ -69,7 +111,7 @@ class Shard:
         block = np.empty((self.counts.shape[1], len(CHANNELS) + embeddings.shape[1], len(rows)), np.float32)
         block[:, : len(CALENDAR_CHANNELS)] = self.calendars[self.calendar_of[rows]].T
         block[:, CHANNELS.index(COUNTS)] = self.counts[rows].T
-        block[:, len(CHANNELS) :] = embeddings[self.area_of[rows]].T
+        block[:, len(CHANNELS) :] = embeddings[self.area_of[rows]].T.copy()
         return block
 
 
@@ -79,6 +121,19 @@ def pack_shard(rows: pa.Table) -> pa.Table:
     return pa.table({"shard": rows["shard"][:1], "windows": [len(shard.targets)], "packed": [shard.to_bytes()]})
 
 
+def score_shard(weights: np.ndarray, packed: pa.Table, known: pa.Table) -> pa.Table:
+    """The output for each window of a ``packed`` shard, if any. An area without a ``known`` embedding has zeros."""
+    names = [AREA, "slot", "target_norm", "prediction_norm"]
+    if not len(packed):
+        return pa.table([np.empty(0, np.int64)] * 2 + [np.empty(0)] * 2, names)
+    windows = Shard.from_bytes(packed["packed"][0].as_py())
+    embeddings = Embeddings.of(known[AREA].to_numpy(), flat_values(known["embedding"]), embedding_width(weights))
+    vectors, rows = embeddings.look_up(windows.areas), np.arange(len(windows.targets))
+    blocks = (windows.block(rows[first : first + _SCORING_BLOCK], vectors) for first in rows[::_SCORING_BLOCK])
+    outputs = np.concatenate([predict(weights, block) for block in blocks])
+    return pa.table([windows.areas[windows.area_of], windows.places, windows.targets.astype(float), outputs], names)
+
+
 @dataclass(frozen=True, eq=False)
 class Leg:
     """The ``batches`` of one ``epoch`` that every shard trains on before the next averaging."""

@@ -19,17 +19,16 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import slot_of_hour
 from hourcast.functions.vectors import sum_vectors
 from hourcast.models.network import Adam, initial_weights
+from hourcast.models.packing import PackedWindows, packed_windows
 from hourcast.models.recurrent import RecurrentModel
-from hourcast.models.shard import LEG_SCHEMA, PACKED_SCHEMA, Leg, pack_shard
+from hourcast.models.shard import LEG_SCHEMA, Leg
 from hourcast.models.steps import embedding_width
-from hourcast.runtime import cached, ship_package
-from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, COUNTS, TARGET
+from hourcast.schema import AREA, CHANNELS
 from hourcast.sources import files
 from hourcast.sources.outputs import store
 from hourcast.spec import SPARE_AREAS
@@ -66,6 +65,10 @@ class TrainingOptions:
             if value is not None and not (value >= 0 if name == "seed" else value > 0):
                 raise ValueError(f"{name} is out of range: {value}")
 
+    def shard_count(self, contents: Row) -> int:
+        """How many shards to make of ``contents.windows`` windows."""
+        return self.shards or max(math.ceil(contents.windows / self.shard_windows), 1)
+
 
 @dataclass
 class Checkpoint:
@@ -101,16 +104,15 @@ def train_recurrent(
     windows: DataFrame,
     options: TrainingOptions,
     folder: str,
-    observe: Callable[[RecurrentModel, int, int | None], None] | None = None,
+    observe: Callable[[RecurrentModel, int, int | None, PackedWindows], None] | None = None,
 ) -> tuple[RecurrentModel, Checkpoint]:
     """Train on encoded ``windows``, continuing from the checkpoint in ``folder`` if there is one.
 
-    ``observe`` is shown the model where this run starts and at every checkpoint, with the steps made
-    and the epochs finished, or ``None`` in the middle of one.
+    ``observe`` is shown the model where this run starts and at every checkpoint, with the steps made,
+    the epochs finished (``None`` in the middle of one) and the packed windows.
     """
     spark = windows.sparkSession
-    ship_package(spark)
-    checkpoint, own_tables = _open_checkpoint(windows, options, folder), []
+    stored, own_tables = files.read_json(spark, f"{folder}/checkpoint.json", default={}), []
 
     def commit() -> None:
         files.write_json(spark, f"{folder}/checkpoint.json", asdict(checkpoint))
@@ -120,12 +122,11 @@ def train_recurrent(
     def show(per_epoch: int) -> None:
         if observe and checkpoint.table:
             epochs, into_epoch = divmod(checkpoint.step, per_epoch)
-            observe(_model_of(spark, checkpoint, folder), checkpoint.step, None if into_epoch else epochs)
+            observe(_model_of(spark, checkpoint, folder), checkpoint.step, None if into_epoch else epochs, shards)
 
-    # Spark shares one cache among equal plans, and a run must not release that of another.
-    with cached(_pack_shards(windows, checkpoint.shards).withColumn("run", F.lit(folder))) as shards:
-        largest = shards.agg(F.max("windows")).first()[0] or 0
-        per_epoch = math.ceil(largest / options.batch_size)
+    with packed_windows(windows, lambda contents: stored.get("shards") or options.shard_count(contents)) as shards:
+        checkpoint = _open_checkpoint(stored, shards, options, folder)
+        per_epoch = math.ceil(shards.largest / options.batch_size)
         last_step = min(options.epochs * per_epoch, options.max_steps or math.inf)
         show(per_epoch)
         while checkpoint.step < last_step:
@@ -150,61 +151,18 @@ def _model_of(spark: SparkSession, checkpoint: Checkpoint, folder: str) -> Recur
     return RecurrentModel(weights, states.withColumn("embedding", F.slice("state", 1, embedding_width(weights))))
 
 
-def _place(windows: DataFrame) -> Column:
-    """What orders an area's windows: their target hour or, if they do not name it, a hash of their values."""
-    if "target_date" in windows.columns:
-        return slot_of_hour(F.col("target_date"), F.col("target_hour"))
-    return F.xxhash64(*CHANNELS, TARGET)
-
-
-def _pack_shards(windows: DataFrame, count: int) -> DataFrame:
-    """One row per shard, each in a partition of its own, so that no leg has to shuffle it.
-
-    A window travels with only the hash of its calendar channels, which reach each shard once.
-    """
-    calendar = F.concat(*CALENDAR_CHANNELS).cast("array<float>")
-    examples = windows.select(
-        F.pmod(F.xxhash64(AREA), F.lit(count)).cast("int").alias("shard"),
-        AREA,
-        _place(windows).alias("place"),
-        F.xxhash64(calendar).alias("calendar_id"),
-        F.col(COUNTS).cast("array<float>"),
-        F.col(TARGET).cast("float"),
-        calendar.alias("calendar"),
-    )
-    calendars = examples.select("calendar_id", "calendar").distinct()
-    needed = examples.select("shard", "calendar_id").distinct().join(calendars, "calendar_id")
-    rows = examples.drop("calendar").unionByName(needed, allowMissingColumns=True)
-    packed = rows.repartitionById(count, "shard").groupBy("shard").applyInArrow(pack_shard, PACKED_SCHEMA)
-    return packed.repartitionById(count, "shard").sortWithinPartitions("shard")
-
-
-def _open_checkpoint(windows: DataFrame, options: TrainingOptions, folder: str) -> Checkpoint:
-    """The stored checkpoint, or a fresh one. Files that no checkpoint names are never read."""
-    spark = windows.sparkSession
-    digest = F.xxhash64(AREA, _place(windows), F.round(F.col(TARGET).cast("double"), 3))
-    per_area = windows.groupBy(AREA).agg(
-        F.count("*").alias("windows"),
-        F.max(F.size(COUNTS)).alias("window"),
-        F.bit_xor(digest).alias("digest"),
-    )
-    data = per_area.agg(
-        F.count("*").alias("areas"),
-        F.coalesce(F.sum("windows"), F.lit(0)).alias("windows"),
-        F.max("window").alias("window"),
-        F.bit_xor("digest").alias("digest"),
-    ).first()
+def _open_checkpoint(stored: dict, packed: PackedWindows, options: TrainingOptions, folder: str) -> Checkpoint:
+    """The ``stored`` checkpoint, or a fresh one. Files that no checkpoint names are never read."""
+    data = packed.contents
     settings = {name: getattr(options, name) for name in ("batch_size", "learning_rate", "seed")}
     setup = data.asDict() | settings
 
-    stored = files.read_json(spark, f"{folder}/checkpoint.json", default={})
     if stored:
         if stored["setup"] != setup:
             raise ValueError(f"{folder} holds a checkpoint of other data or settings: {stored['setup']}")
         return Checkpoint(**stored)
     weights = initial_weights(len(CHANNELS) + embedding_size(options.vocabulary_size or data.areas), options.seed)
-    shards = options.shards or max(math.ceil(data.windows / options.shard_windows), 1)
-    return Checkpoint(setup, shards, Adam.starting_at(weights.astype(np.float32)).state.tolist())
+    return Checkpoint(setup, packed.shards, Adam.starting_at(weights.astype(np.float32)).state.tolist())
 
 
 def _next_leg(checkpoint: Checkpoint, options: TrainingOptions, per_epoch: int, last_step: int) -> Leg:
@@ -227,12 +185,10 @@ def _embedding_states(spark: SparkSession, checkpoint: Checkpoint, folder: str)
     return spark.read.schema(LEG_SCHEMA).parquet(*paths).where(F.col(AREA).isNotNull())
 
 
-def _run_leg(shards: DataFrame, checkpoint: Checkpoint, leg: Leg, folder: str, output: files.OwnFolder) -> None:
+def _run_leg(shards: PackedWindows, checkpoint: Checkpoint, leg: Leg, folder: str, output: files.OwnFolder) -> None:
     """Train one leg into ``output`` and move ``checkpoint`` to its end. The windows stay in place."""
-    spark = shards.sparkSession
-    states = _embedding_states(spark, checkpoint, folder).repartitionById(checkpoint.shards, "shard")
-    paired = shards.groupBy("shard").cogroup(states.groupBy("shard"))
-    paired.applyInArrow(lambda windows, known: leg.run(windows, known), LEG_SCHEMA).write.parquet(output.path)
+    spark = shards.rows.sparkSession
+    shards.apply(leg.run, _embedding_states(spark, checkpoint, folder), LEG_SCHEMA).write.parquet(output.path)
     checkpoint.table = output.name
     if not leg.batches:
         return

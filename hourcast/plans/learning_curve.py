@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.models.packing import PackedWindows, packed_windows
 from hourcast.models.recurrent import RecurrentModel
 from hourcast.models.training import TrainingOptions, train_recurrent
 from hourcast.operators.features import FeatureTransform
 from hourcast.operators.metrics import summarize_loss
-from hourcast.plans.training import (
-    SCORES_SCHEMA,
-    export_model,
-    require_windows,
-    score_dataset,
-    stored_datasets,
-    unless_untrained,
-)
+from hourcast.plans.training import SCORES_SCHEMA, export_model, require_windows, stored_datasets, unless_untrained
 from hourcast.runtime import scratch_folder, together
 from hourcast.sources import files
 from hourcast.sources.outputs import store
@@ -36,26 +30,25 @@ def train_with_evaluation(
 
     Each measurement is one file, named after its step, and is made before training goes on. A run
     that is continued after a stop thus neither skips nor repeats one. Measuring never changes the
-    model. Returns the export's folder.
+    model. It works on packed windows, so neither dataset is read again for it. Returns the export's folder.
     """
     spark = training.sparkSession
 
-    def loss(scores: DataFrame) -> float | None:
-        return summarize_loss(scores).first().mse_norm
+    def holdout_loss(model: RecurrentModel, epoch: int | None) -> float | None:
+        if epoch is None:
+            return unseen.loss(model)
+        return summarize_loss(store(unseen.scores(model), f"{folder}/scores", f"epoch={epoch}")).first().mse_norm
 
-    def measure(model: RecurrentModel, step: int, epoch: int | None) -> None:
+    def measure(model: RecurrentModel, step: int, epoch: int | None, seen: PackedWindows) -> None:
         def losses() -> dict:
-            seen, unseen = (score_dataset(model, windows, transform.window) for windows in (training, holdout))
-            train_loss, eval_loss = together(
-                spark,
-                lambda: loss(seen),
-                lambda: loss(unseen if epoch is None else store(unseen, f"{folder}/scores", f"epoch={epoch}")),
-            )
+            train_loss, eval_loss = together(spark, lambda: seen.loss(model), lambda: holdout_loss(model, epoch))
             return {"step": step, "epoch": epoch, "train_loss": train_loss, "eval_loss": eval_loss}
 
         files.decide_once(spark, f"{folder}/losses/step-{step}.json", losses)
 
-    model, checkpoint = train_recurrent(require_windows(training), options, f"{folder}/checkpoint", measure)
+    require_windows(training)
+    with packed_windows(holdout, options.shard_count) as unseen:
+        model, checkpoint = train_recurrent(training, options, f"{folder}/checkpoint", measure)
     return export_model(model, checkpoint.losses, holdout, transform, folder)
 
 
