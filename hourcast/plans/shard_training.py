@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourcast.functions.scaling import is_finite
 from hourcast.models.recurrent import RecurrentModel
 from hourcast.models.training import TrainingOptions
 from hourcast.models.zoo import model_kind
@@ -16,7 +15,7 @@ from hourcast.operators.features import FeatureTransform
 from hourcast.plans.examples import KEYED_SCHEMA, export_shards
 from hourcast.plans.training import SCORES_SCHEMA, holdout_scores, train_and_export, unless_untrained
 from hourcast.runtime import no_rows, scratch_folder, together
-from hourcast.schema import AREA, AREA_STEPS, CHANNELS, ENCODED_SCHEMA, TARGET
+from hourcast.schema import AREA, AREA_STEPS, ENCODED_SCHEMA
 from hourcast.sources import files, shards
 from hourcast.sources.artifacts import read_vocabulary
 from hourcast.sources.outputs import store
@@ -45,7 +44,7 @@ def train_on_shards(
     transform = FeatureTransform.load(artifacts, spark)
     if window != transform.window:
         raise ValueError(f"the saved transform is for windows of {transform.window} hours, not {window}")
-    training, holdout, n_areas = together(
+    (training, n_records), (holdout, _), n_areas = together(
         spark,
         lambda: _decode_all(spark, train_pattern, window, ENCODED_SCHEMA, folder, TRAIN),
         lambda: _decode_all(spark, eval_pattern, window, KEYED_SCHEMA, folder, EVAL),
@@ -59,26 +58,23 @@ def train_on_shards(
         model_name,
         replace(options, vocabulary_size=n_areas or None),
     )
-    files.write_json(spark, f"{export}/records.json", {TRAIN: training.count()})
+    files.write_json(spark, f"{export}/records.json", {TRAIN: n_records})
     return export
 
 
 def _decode_all(
     spark: SparkSession, pattern: str, window: int, schema: StructType, folder: str, name: str
-) -> DataFrame:
-    """Every record of the matching files, decoded once into a table that training can scan by column."""
+) -> tuple[DataFrame, int]:
+    """Every record of the matching files, decoded and checked once into a stored table, and their number."""
     if not files.matches_any(spark, pattern):
-        return no_rows(spark, schema)
-    scanned = shards.scan_shards(shards.read_shard_files(spark, pattern), window, schema)
-    # NaN sorts above every number, so the extremes show any value that would ruin the weights.
-    extremes = [extreme(channel) for channel in CHANNELS for extreme in (F.array_min, F.array_max)]
-    finite = is_finite(F.greatest(TARGET, *extremes)) & is_finite(F.least(TARGET, *extremes))
-    outcome = F.when((F.col("outcome") == shards.CONFORMING) & ~finite, "not_finite").otherwise(F.col("outcome"))
-    stored = store(scanned.withColumn("outcome", outcome), f"{folder}/decoded", name)
+        return no_rows(spark, schema), 0
+    scanned = shards.scan_compactly(shards.read_shard_files(spark, pattern), window, schema)
+    stored = store(scanned, f"{folder}/decoded", name)
     if fault := shards.faults(stored).first():
         place = "" if fault.record_index is None else f"record {fault.record_index} of "
         raise ValueError(f"{place}{fault.file_path} cannot be used: {fault.reason}")
-    return shards.conforming_records(stored).select(*schema.names)
+    records = shards.conforming_records(stored)
+    return shards.expand_lists(records, window, schema), records.count()
 
 
 def train_from_shards(

@@ -21,14 +21,14 @@ import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType, StructField, StructType
 
 from hourcast.functions.vectors import as_lists, flat_values, list_lengths
 from hourcast.runtime import ship_package, small_report, spread, widen
 from hourcast.schema import RAW_SCHEMA
 from hourcast.sources import files
 from hourcast.sources import record_codec as codec
-from hourcast.sources.example_batches import decode_features, unpack_numbers
+from hourcast.sources.example_batches import decode_features, end_to_end, unpack_numbers
 
 SHARD_BYTES = 64 * 1024 * 1024
 CONFORMING = "conforming"
@@ -90,6 +90,52 @@ def scan_shards(shards: DataFrame, window: int, schema: StructType = RAW_SCHEMA)
     return _scan(shards, partial(_decode_records, schema=schema, window=window), schema)
 
 
+def scan_compactly(shards: DataFrame, window: int, schema: StructType) -> DataFrame:
+    """The rows of ``scan_shards`` with each list as one binary value, which is far cheaper to store than its elements.
+
+    A record with a NaN or an infinity has the outcome ``not_finite``.
+    """
+    lists = _list_types(schema)
+    fields = [StructField(field.name, BinaryType()) if field.name in lists else field for field in schema]
+    return _scan(shards, lambda records: _compact(_decode_records(records, schema, window)), StructType(fields))
+
+
+def expand_lists(records: DataFrame, window: int, schema: StructType) -> DataFrame:
+    """The features of conforming records of ``scan_compactly``, in the types of ``schema``."""
+    lists = _list_types(schema)
+
+    def expand(name: str, column: pa.Array) -> pa.Array:
+        if name not in lists:
+            return column
+        return as_lists(np.frombuffer(end_to_end(column), lists[name]), np.full(len(column), window))
+
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({name: expand(name, batch[name]) for name in schema.names})
+
+    ship_package(records.sparkSession)
+    return records.select(*schema.names).mapInArrow(expand_all, schema)
+
+
+def _list_types(schema: StructType) -> dict[str, str]:
+    """The NumPy type of each list feature's elements."""
+    lists = (field for field in schema if isinstance(field.dataType, ArrayType))
+    return {field.name: "<f4" if isinstance(field.dataType.elementType, FloatType) else "<i8" for field in lists}
+
+
+def _compact(decoded: pa.RecordBatch) -> pa.RecordBatch:
+    columns, not_finite = dict(zip(decoded.schema.names, decoded.columns)), np.zeros(len(decoded), dtype=bool)
+    for name, column in columns.items():
+        if pa.types.is_list(column.type):
+            numbers, bounds = flat_values(column), np.append(0, np.cumsum(list_lengths(column)))
+            not_finite[np.searchsorted(bounds, np.flatnonzero(~np.isfinite(numbers)), side="right") - 1] = True
+            buffers = [None, pa.py_buffer(bounds * numbers.itemsize), pa.py_buffer(numbers)]
+            columns[name] = pa.Array.from_buffers(pa.large_binary(), len(column), buffers).cast(pa.binary())
+        elif pa.types.is_floating(column.type):
+            not_finite |= ~np.isfinite(column.fill_null(0).to_numpy())
+    return pa.record_batch(columns | {"outcome": pc.if_else(not_finite, "not_finite", decoded["outcome"])})
+
+
 def scan_features(shards: DataFrame) -> DataFrame:
     """The rows of ``scan_shards`` without a schema, under which every record that decodes conforms.
 

@@ -16,7 +16,8 @@ from hourcast.operators.counts import fit_stats
 from hourcast.operators.series import full_panel
 from hourcast.plans import examples, shard_training, training, validation
 from hourcast.plans.datasets import dataset_windows
-from hourcast.schema import AREA, AREA_STEPS, CHANNELS, WINDOW_KEY
+from hourcast.schema import AREA, AREA_STEPS, CHANNELS, ENCODED_SCHEMA, WINDOW_KEY
+from hourcast.sources import shards
 from hourcast.sources.artifacts import write_vocabulary
 from hourcast.sources.record_codec import frame
 from hourcast.sources.tables import read_pickups
@@ -128,6 +129,25 @@ def test_shards_from_elsewhere_train_the_same_model_in_any_order_and_whatever_th
     assert (score[AREA], str(score.target_date), score.target_hour, score.target_norm) == (1, "2019-04-21", 5, 50)
 
 
+def test_decoded_records_are_stored_as_one_value_per_list_and_lose_nothing(spark, train_on, tmp_path):
+    train_on(frame([foreign_record(number) for number in range(20)]), "job")
+    stored = shards.conforming_records(spark.read.parquet(f"{tmp_path}/job/decoded/train"))
+    assert {dict(stored.dtypes)[name] for name in (*CHANNELS, AREA_STEPS)} == {"binary"}
+    scanned = shards.scan_shards(shards.read_shard_files(spark, f"{tmp_path}/train-*"), 24, ENCODED_SCHEMA)
+    expected = shards.conforming_records(scanned).select(*ENCODED_SCHEMA.names)
+    assert sorted(shards.expand_lists(stored, 24, ENCODED_SCHEMA).collect()) == sorted(expected.collect())
+
+
+def test_only_the_records_with_a_nan_or_an_infinity_are_marked(spark):
+    changes = [{}, {"n_trips": [math.nan]}, {"month_cos": [math.inf] + [0.0] * 23}, {}, {"target": [-math.inf]}]
+    changes += [{"n_trips": [0.0] * 23 + [math.nan]}, {}]
+    content = frame([foreign_record(number, **change) for number, change in enumerate(changes)])
+    found = spark.createDataFrame([("a", content), ("b", b"")], "file_path string, content binary")
+    scanned = shards.scan_compactly(found, 24, ENCODED_SCHEMA)
+    faults = {row.record_index: row.reason for row in shards.faults(scanned).collect()}
+    assert faults == {1: "n_trips:wrong_length", 2: "not_finite", 4: "not_finite", 5: "not_finite"}
+
+
 @pytest.mark.parametrize(
     ("content", "reason"),
     [
