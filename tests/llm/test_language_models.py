@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,21 @@ def test_scores_match_a_coder_that_goes_bit_by_bit(model, monkeypatch, part_size
         assert bits == pytest.approx(expected, rel=1e-3)
 
 
+def test_a_flood_of_rare_events_does_not_displace_the_recurring_ones(model):
+    # Made-up noise, nearly all of whose events occur only once.
+    noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=300_000))
+    fresh = ContextMixingModel(model.counters, model.mixer)
+
+    def code(texts):
+        with mock.patch.object(Predictions, "look_up", wraps=Predictions.look_up) as look_up:
+            bits, _ = fresh.code_lengths(pa.array(texts))
+        return bits.tolist(), sum(len(call.args[0]) for call in look_up.call_args_list)
+
+    (bits, cold), (warm_bits, warm), _, after_noise = map(code, (UNSEEN, UNSEEN, [noise], UNSEEN))
+    assert warm_bits == bits and warm < cold / 20
+    assert after_noise == (bits, warm)
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     for context in (b"", b"e th", b" karvi", b"\xff\xfe"):
         events = int.from_bytes(context, "big") << 8 | np.arange(256)
