@@ -9,12 +9,15 @@ import pytest
 
 from hourcast.models.catalog import LIVE_MODEL
 from hourcast.models.registry import ModelRegistry
+from hourcast.models.training import TrainingOptions
 from hourcast.plans import workflow
+from hourcast.plans.datasets import Datasets
 from hourcast.plans.training import NoTrainingWindows
 from hourcast.sources.tables import read_pickups
-from hourcast.spec import DEFAULT_SPEC
+from hourcast.spec import DEFAULT_SPEC, TRAIN
 from tests.support import brute_force as bf
 from tests.support.comparing import Tables, assert_same_rows
+from tests.support.counting import counting_reads
 from tests.support.stopping import stopped_at
 
 
@@ -36,6 +39,21 @@ def test_whole_workflow(spark, data_root, folder):
     assert spark.read.parquet(f"{folder}/run/charts/series").count() == found.community_area.nunique()
 
 
+def test_the_training_stage_makes_one_pass_over_the_stored_windows(pickups, folder):
+    counters, read = [], Datasets.read
+
+    def counted(datasets, name, pattern=None):
+        rows, reads = counting_reads(read(datasets, name, pattern))
+        counters.append((name, reads))
+        return rows
+
+    with mock.patch.object(Datasets, "read", counted):
+        places = f"{folder}/run", f"{folder}/registry"
+        workflow.run_workflow(pickups, DEFAULT_SPEC, *places, options=TrainingOptions(epochs=2))
+    # Besides the pass, a first look for any window.
+    assert 9 * 455 <= sum(reads.value for name, reads in counters if name == TRAIN) <= 2 * 9 * 455
+
+
 def test_a_restart_runs_only_unfinished_stages(spark, pickups, folder):
     def run(model="linear_v1"):
         return workflow.run_workflow(pickups, DEFAULT_SPEC, f"{folder}/run", f"{folder}/registry", model)
