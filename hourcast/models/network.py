@@ -43,13 +43,15 @@ _UPDATE, _RESET, _CANDIDATE = (slice(i * UNITS, (i + 1) * UNITS) for i in range(
 _GATES = slice(0, 2 * UNITS)
 _STATE, _INPUTS, _ONE = slice(0, UNITS), slice(UNITS, -UNITS - 1), -UNITS - 1
 
+_CACHE_LINE = 64
+
 
 def named_weights(weights: np.ndarray) -> dict[str, np.ndarray]:
-    """Views of the flat vector as the network's matrices."""
-    views, end = {}, len(weights)
+    """Views of the flat vector, or of each in a stack, as the network's matrices."""
+    views, end = {}, weights.shape[-1]
     for name, shape in reversed(WEIGHT_SHAPES.items()):
         start = 0 if -1 in shape else end - math.prod(shape)
-        views[name] = weights[start:end].reshape(shape)
+        views[name] = weights[..., start:end].reshape(*weights.shape[:-1], *shape)
         end = start
     return views
 
@@ -75,55 +77,153 @@ def initial_weights(width: int, seed: int) -> np.ndarray:
     )
 
 
-class _Cell:
-    """The recurrent unit, arranged so that each of its two parts is a single matrix product.
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector instruction straddles two."""
+    length = math.prod(shape) * dtype.itemsize
+    memory = np.empty(length + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    return memory[start : start + length].view(dtype).reshape(shape)
+
+
+def _frames(count: int, width: int, columns: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    frames = _aligned((count, width + 1 + 2 * UNITS, *columns), dtype)
+    frames[0, _STATE] = 0
+    frames[:, _ONE] = 1
+    return frames
+
+
+def _per_network(rows: np.ndarray) -> np.ndarray:
+    """``(feature, network, window)`` as a stack of matrices. The rows of a lone network stay as they are."""
+    return rows.swapaxes(0, -2)
+
+
+def _cell_matrices(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The recurrent unit, arranged so that its gates and its candidate are a single matrix product each."""
+    kernel, recurrent, bias = w["gru_kernel"], w["gru_recurrent"], w["gru_bias"][..., None, :]
+    to_gates = np.concatenate([recurrent, kernel, bias], axis=-2)[..., _GATES].mT * GATE_SLOPE
+    to_gates[..., -1] += GATE_OFFSET
+    return to_gates, np.concatenate([kernel, bias, recurrent], axis=-2)[..., _CANDIDATE].mT
+
+
+class _Step:
+    """The parts of one step's *frame* and of its activations.
 
-    A step works on one *frame*, whose rows are the state, the inputs, a 1 for the biases, and the
-    state after the reset gate. The gates read all but the last of these, the candidate all but
-    the first.
+    A frame's rows are the state, the inputs, a 1 for the biases, and the state after the reset gate.
+    The gates read all but the last of these, the candidate all but the first.
     """
 
-    def __init__(self, w: dict[str, np.ndarray], size: int) -> None:
-        kernel, recurrent, bias = w["gru_kernel"], w["gru_recurrent"], w["gru_bias"]
-        self.to_gates = np.vstack([recurrent, kernel, bias])[:, _GATES].T * GATE_SLOPE
-        self.to_gates[:, -1] += GATE_OFFSET
-        self.to_candidate = np.vstack([kernel, bias, recurrent])[:, _CANDIDATE].T
-        self._shape = (len(kernel) + 1 + 2 * UNITS, size)
-        self._closed = np.zeros((2 * UNITS, size), kernel.dtype)
-        self._open = self._closed + 1
-
-    def frames(self, count: int) -> np.ndarray:
-        frames = np.empty((count, *self._shape), self._open.dtype)
-        frames[0, _STATE] = 0
-        frames[:, _ONE] = 1
-        return frames
-
-    def step(self, inputs: np.ndarray, frame: np.ndarray, active: np.ndarray, next_state: np.ndarray) -> None:
-        """Fill ``active`` with the gates and the candidate, and ``next_state`` with their blend."""
-        frame[_INPUTS] = inputs
-        state, gates, candidate = frame[_STATE], active[_GATES], active[_CANDIDATE]
-        np.matmul(self.to_gates, frame[:-UNITS], out=gates)
-        np.minimum(np.maximum(gates, self._closed, out=gates), self._open, out=gates)
-        np.multiply(active[_RESET], state, out=frame[-UNITS:])
-        np.tanh(np.matmul(self.to_candidate, frame[UNITS:], out=candidate), out=candidate)
-        np.subtract(state, candidate, out=next_state)
-        next_state *= active[_UPDATE]
-        next_state += candidate
+    def __init__(self, frame: np.ndarray, active: np.ndarray, next_state: np.ndarray) -> None:
+        self.state, self.gated, self.next_state = frame[_STATE], frame[-UNITS:], next_state
+        self.gates, self.candidate = active[_GATES], active[_CANDIDATE]
+        self.update, self.reset = active[_UPDATE], active[_RESET]
+        self.gate_inputs, self.candidate_inputs = _per_network(frame[:-UNITS]), _per_network(frame[UNITS:])
+        self.gate_sums, self.candidate_sums = _per_network(self.gates), _per_network(self.candidate)
+        self._limits = np.zeros((), frame.dtype), np.ones((), frame.dtype)
+
+    def run(self, to_gates: np.ndarray, to_candidate: np.ndarray) -> None:
+        """Find the gates and the candidate, and fill ``next_state`` with their blend."""
+        np.matmul(to_gates, self.gate_inputs, out=self.gate_sums)
+        self.gates.clip(*self._limits, out=self.gates)
+        np.multiply(self.reset, self.state, out=self.gated)
+        np.matmul(to_candidate, self.candidate_inputs, out=self.candidate_sums)
+        np.subtract(self.state, np.tanh(self.candidate, out=self.candidate), out=self.next_state)
+        self.next_state *= self.update
+        self.next_state += self.candidate
 
 
 def _read_out(w: dict[str, np.ndarray], state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hidden = np.maximum(w["dense_kernel"].T @ state + w["dense_bias"][:, None], 0)
-    return hidden, w["output_kernel"] @ hidden + w["output_bias"]
+    hidden = np.maximum(w["dense_kernel"].mT @ state + w["dense_bias"][..., None], 0)
+    return hidden, (w["output_kernel"][..., None, :] @ hidden)[..., 0, :] + w["output_bias"]
 
 
 def predict(weights: np.ndarray, block: np.ndarray) -> np.ndarray:
     """The network's output for each window of a block."""
-    w, size = named_weights(weights), block.shape[2]
-    cell = _Cell(w, size)
-    frame, active = cell.frames(1)[0], np.empty((3 * UNITS, size), weights.dtype)
+    w, (_, width, size) = named_weights(weights), block.shape
+    frame, matrices = _frames(1, width, (size,), weights.dtype)[0], _cell_matrices(w)
+    step = _Step(frame, _aligned((3 * UNITS, size), weights.dtype), frame[_STATE])
     for inputs in block:
-        cell.step(inputs, frame, active, frame[_STATE])
-    return _read_out(w, frame[_STATE])[1]
+        frame[_INPUTS] = inputs
+        step.run(*matrices)
+    return _read_out(w, step.state)[1]
+
+
+class Workspace:
+    """The memory in which several networks find their gradients side by side, block after block.
+
+    A minibatch is so small that calling NumPy costs as much as the arithmetic. The networks share those
+    calls and nothing else: each has its own weights and windows, and gets the result it would get alone.
+
+    Attributes:
+        blocks: where each network's inputs go before a call.
+    """
+
+    def __init__(self, shape: tuple[int, int, int, int], dtype: np.dtype) -> None:
+        networks, steps, width, size = shape
+        self._frames = _frames(steps + 1, width, (networks, size), dtype)
+        self._activations = _aligned((steps, 3 * UNITS, networks, size), dtype)
+        self._steps = list(map(_Step, self._frames, self._activations, self._frames[1:, _STATE]))
+        self._spare = _aligned((3, UNITS, networks, size), dtype)
+        self._unsaturated = _aligned((2 * UNITS, networks, size), dtype)
+        self._of_gates = _aligned((steps, networks, UNITS + width + 1, 2 * UNITS), dtype)
+        self._of_candidate = _aligned((steps, networks, UNITS + width + 1, UNITS), dtype)
+        self.blocks = np.moveaxis(self._frames[:-1, _INPUTS], 2, 0)
+
+    def gradients(
+        self, weights: np.ndarray, targets: np.ndarray, keep: np.ndarray | float = 1.0
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``squared_error_gradient`` with one entry per network in each argument and result."""
+        w, gradient = named_weights(weights), np.empty(weights.shape, weights.dtype)
+        g = named_weights(gradient)
+
+        to_gates, to_candidate = _cell_matrices(w)
+        for step in self._steps:
+            step.run(to_gates, to_candidate)
+        last = np.multiply(_per_network(self._frames[-1, _STATE]), keep, order="C")
+        hidden, outputs = _read_out(w, last)
+        errors = outputs - targets
+
+        by_output = 2 * errors
+        by_hidden = w["output_kernel"][..., None] * by_output[:, None] * (hidden > 0)
+        g["output_bias"][:] = by_output.sum(axis=-1, keepdims=True)
+        g["output_kernel"][:] = (hidden @ by_output[..., None])[..., 0]
+        g["dense_bias"][:] = by_hidden.sum(axis=-1)
+        g["dense_kernel"][:] = last @ by_hidden.mT
+
+        self._go_back((w["dense_kernel"] @ by_hidden) * keep, to_gates[..., _STATE].mT, to_candidate[..., -UNITS:].mT)
+        of_gates, of_candidate = self._of_gates.sum(axis=0) * GATE_SLOPE, self._of_candidate.sum(axis=0)
+        of_inputs = np.concatenate([of_gates[:, UNITS:], of_candidate[:, :-UNITS]], axis=-1)
+        g["gru_kernel"][:], g["gru_bias"][:] = of_inputs[:, :-1], of_inputs[:, -1]
+        g["gru_recurrent"][:] = np.concatenate([of_gates[:, _STATE], of_candidate[:, -UNITS:]], axis=-1)
+
+        from_inputs = np.concatenate([to_gates[..., UNITS:-1].mT, to_candidate[..., :_ONE].mT], axis=-1)
+        return np.vecdot(errors, errors), gradient, from_inputs @ _per_network(self._activations.sum(axis=0))
+
+    def _go_back(self, by_last: np.ndarray, from_gates: np.ndarray, from_candidate: np.ndarray) -> None:
+        """Overwrite each activation by the gradient of the sum that it came from, last step first.
+
+        A step's share of the weights' gradient is found at once, while its frame is in the processor's cache.
+        """
+        (by_state, by_gated, carried), unsaturated = self._spare, self._unsaturated
+        by_each_state, by_each_gated = _per_network(by_state), _per_network(by_gated)
+        by_each_state[:] = by_last
+        for step, of_gates, of_candidate in zip(self._steps[::-1], self._of_gates[::-1], self._of_candidate[::-1]):
+            state, gates, update, reset, candidate = step.state, step.gates, step.update, step.reset, step.candidate
+            unsaturated[:] = (gates > 0) & (gates < 1)
+            np.multiply(by_state, update, out=carried)
+            np.subtract(state, candidate, out=update)
+            update *= by_state
+            by_state -= carried
+            np.subtract(1, np.square(candidate, out=candidate), out=candidate)
+            candidate *= by_state
+            np.matmul(from_candidate, step.candidate_sums, out=by_each_gated)
+            reset *= by_gated
+            carried += reset
+            np.multiply(by_gated, state, out=reset)
+            gates *= unsaturated
+            np.matmul(from_gates, step.gate_sums, out=by_each_state)
+            by_state += carried
+            np.matmul(step.gate_inputs, step.gate_sums.mT, out=of_gates)
+            np.matmul(step.candidate_inputs, step.candidate_sums.mT, out=of_candidate)
 
 
 def squared_error_gradient(
@@ -135,49 +235,10 @@ def squared_error_gradient(
     window share, as its embedding is. ``keep`` is the dropout mask of the last state. The slope
     at a kink is 0.
     """
-    w, (steps, _, size) = named_weights(weights), block.shape
-    gradient = np.empty_like(weights)
-    g = named_weights(gradient)
-
-    cell = _Cell(w, size)
-    frames, activations = cell.frames(steps + 1), np.empty((steps, 3 * UNITS, size), weights.dtype)
-    for arguments in zip(block, frames, activations, frames[1:, _STATE]):
-        cell.step(*arguments)
-    last = frames[-1, _STATE] * keep
-    hidden, outputs = _read_out(w, last)
-    errors = outputs - targets
-
-    by_output = 2 * errors
-    by_hidden = np.outer(w["output_kernel"], by_output) * (hidden > 0)
-    g["output_bias"][:] = by_output.sum()
-    g["output_kernel"][:] = hidden @ by_output
-    g["dense_bias"][:] = by_hidden.sum(axis=1)
-    g["dense_kernel"][:] = last @ by_hidden.T
-
-    # Going back in time, each activation is overwritten by the gradient of the sum that it came from.
-    by_state = (w["dense_kernel"] @ by_hidden) * keep
-    from_gates, from_candidate = cell.to_gates[:, _STATE].T, cell.to_candidate[:, -UNITS:].T
-    for state, active in zip(frames[-2::-1, _STATE], activations[::-1]):
-        gates, update, reset, candidate = active[_GATES], active[_UPDATE], active[_RESET], active[_CANDIDATE]
-        unsaturated = (gates > 0) & (gates < 1)
-        carried = by_state * update
-        np.multiply(state - candidate, by_state, out=update)
-        np.multiply(1 - candidate * candidate, by_state - carried, out=candidate)
-        by_gated = from_candidate @ candidate
-        carried += by_gated * reset
-        np.multiply(by_gated, state, out=reset)
-        gates *= unsaturated
-        by_state = carried + from_gates @ gates
-
-    by_sum = activations.transpose(0, 2, 1)
-    of_gates = np.matmul(frames[:-1, :-UNITS], by_sum[..., _GATES]).sum(axis=0) * GATE_SLOPE
-    of_candidate = np.matmul(frames[:-1, UNITS:], by_sum[..., _CANDIDATE]).sum(axis=0)
-    of_inputs = np.hstack([of_gates[UNITS:], of_candidate[:-UNITS]])
-    g["gru_kernel"][:], g["gru_bias"][:] = of_inputs[:-1], of_inputs[-1]
-    g["gru_recurrent"][:] = np.hstack([of_gates[_STATE], of_candidate[-UNITS:]])
-
-    from_inputs = np.vstack([cell.to_gates[:, UNITS:-1], cell.to_candidate[:, :_ONE]]).T
-    return float(errors @ errors), gradient, from_inputs @ activations.sum(axis=0)
+    workspace = Workspace((1, *block.shape), weights.dtype)
+    workspace.blocks[0] = block
+    (error,), (by_weight,), (by_input,) = workspace.gradients(weights[None], targets, keep)
+    return float(error), by_weight, by_input
 
 
 @dataclass

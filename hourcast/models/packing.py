@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.clock import date_and_hour, slot_of_hour
 from hourcast.models.recurrent import RecurrentModel
-from hourcast.models.shard import PACKED_SCHEMA, PARTS_SCHEMA, pack_shard, score_shard, split_into_parts
+from hourcast.models.shard import PACKED_SCHEMA, PARTS_SCHEMA, pack_shard, score_shards, split_into_parts
 from hourcast.runtime import cached, ship_package
 from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, TARGET
 
 # Starting a task and committing its file cost about a third of what training a shard does.
 _SHARDS_PER_TASK = 16
 
+# A task holds all its shards at once, so it gets fewer of them if they are large.
+_WINDOWS_PER_TASK = 131_072
+
 
 @dataclass(frozen=True)
 class PackedWindows:
@@ -43,15 +46,15 @@ class PackedWindows:
     contents: Row
 
     def apply(self, work: Callable[[pa.Table, pa.Table], pa.Table], per_area: DataFrame, schema: str) -> DataFrame:
-        """Run ``work`` on each shard's row and on the rows of ``per_area`` that belong to it."""
-        dealt = per_area.withColumn("shard", _shard_of_area(self.shards)).repartitionById(self.tasks, "shard")
-        paired = self.rows.groupBy("shard").cogroup(dealt.groupBy("shard"))
+        """Run ``work`` on the shards of each task and on the rows of ``per_area`` that belong to them."""
+        dealt = _deal(per_area.withColumn("shard", _shard_of_area(self.shards)), self.tasks)
+        paired = self.rows.groupBy("task").cogroup(dealt.groupBy("task"))
         return paired.applyInArrow(lambda packed, known: work(packed, known), schema)
 
     def scores(self, model: RecurrentModel) -> DataFrame:
         """The key, ``target_norm`` and ``prediction_norm`` of windows that named their target hour."""
         weights, schema = model.weights, f"{AREA} bigint, slot bigint, target_norm double, prediction_norm double"
-        scored = self.apply(lambda packed, known: score_shard(weights, packed, known), model.embeddings, schema)
+        scored = self.apply(lambda packed, known: score_shards(weights, packed, known), model.embeddings, schema)
         return scored.select(AREA, *date_and_hour("target_"), "target_norm", "prediction_norm")
 
     def loss(self, model: RecurrentModel) -> float | None:
@@ -59,7 +62,7 @@ class PackedWindows:
         weights = model.weights
 
         def add_up(packed: pa.Table, known: pa.Table) -> pa.Table:
-            scored = score_shard(weights, packed, known)
+            scored = score_shards(weights, packed, known)
             errors = scored["prediction_norm"].to_numpy() - scored["target_norm"].to_numpy()
             return pa.table({"error": [np.square(errors).sum()], "windows": [len(errors)]})
 
@@ -76,7 +79,8 @@ def packed_windows(windows: DataFrame, shard_count: Callable[[Row], int]) -> Ite
         with cached(_parts(windows)) as parts:
             contents = _contents(parts)
             shards, cores = shard_count(contents), spark.sparkContext.defaultParallelism
-            tasks = min(shards, cores * math.ceil(shards / (cores * _SHARDS_PER_TASK)))
+            needed = max(shards / _SHARDS_PER_TASK, contents.windows / _WINDOWS_PER_TASK)
+            tasks = min(shards, cores * math.ceil(needed / cores))
             rows = held.enter_context(cached(_pack_shards(parts, shards, tasks)))
             largest = rows.agg(F.max("windows")).first()[0] or 0
         yield PackedWindows(rows, shards, tasks, largest, contents)
@@ -93,6 +97,11 @@ def _shard_of_area(shards: int) -> Column:
     return F.pmod(F.xxhash64(AREA), F.lit(shards)).cast("int")
 
 
+def _deal(rows: DataFrame, tasks: int) -> DataFrame:
+    """Move rows to the ``task`` that holds their ``shard``."""
+    return rows.withColumn("task", F.col("shard") % tasks).repartitionById(tasks, "task")
+
+
 def _parts(windows: DataFrame) -> DataFrame:
     lists = {name: F.col(name).cast("array<float>") for name in CHANNELS}
     examples = windows.withColumn("place", _place(windows)).select(
@@ -126,4 +135,4 @@ def _pack_shards(parts: DataFrame, shards: int, tasks: int) -> DataFrame:
         needed.join(calendars, "calendar_id"), allowMissingColumns=True
     )
     packed = rows.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, PACKED_SCHEMA)
-    return packed.repartitionById(tasks, "shard").sortWithinPartitions("shard")
+    return _deal(packed, tasks).sortWithinPartitions("task")

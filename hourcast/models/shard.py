@@ -1,16 +1,18 @@
-"""What one task does in training: it packs a shard once, and makes minibatch updates on it in every leg."""
+"""What one task does in training: it packs its shards once, and makes minibatch updates on them in every leg."""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from hourcast.functions.vectors import as_lists, as_matrix, flat_values
-from hourcast.models.network import DROPOUT, UNITS, Adam, predict, squared_error_gradient
+from hourcast.models.network import DROPOUT, UNITS, Adam, Workspace, predict
 from hourcast.models.steps import Embeddings, embedding_width
 from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, COUNTS, TARGET
 
@@ -28,6 +30,9 @@ _INITIAL_EMBEDDING_RANGE = 0.05
 _EMBEDDINGS, _ORDER, _DROPOUT = range(3)
 _SCORING_BLOCK = 256
 
+# Shards step side by side while their minibatches together have at most so many windows, which fit a processor's cache.
+_WINDOWS_ABREAST = 640
+
 
 def _record_type(window: int) -> np.dtype:
     keys = [(name, "<i8") for name in (AREA, "place", "calendar_id")]
@@ -106,9 +111,12 @@ class Shard:
         np.savez(packed, **vars(self))
         return packed.getvalue()
 
-    def block(self, rows: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
+    def block_shape(self, size: int, embeddings: np.ndarray) -> tuple[int, int, int]:
+        return self.counts.shape[1], len(CHANNELS) + embeddings.shape[1], size
+
+    def block(self, rows: np.ndarray, embeddings: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
         """The network's inputs for some of the windows, given the vector of each of ``areas``."""
-        block = np.empty((self.counts.shape[1], len(CHANNELS) + embeddings.shape[1], len(rows)), np.float32)
+        block = np.empty(self.block_shape(len(rows), embeddings), np.float32) if out is None else out
         block[:, : len(CALENDAR_CHANNELS)] = self.calendars[self.calendar_of[rows]].T
         block[:, CHANNELS.index(COUNTS)] = self.counts[rows].T
         block[:, len(CHANNELS) :] = embeddings[self.area_of[rows]].T.copy()
@@ -121,17 +129,62 @@ def pack_shard(rows: pa.Table) -> pa.Table:
     return pa.table({"shard": rows["shard"][:1], "windows": [len(shard.targets)], "packed": [shard.to_bytes()]})
 
 
-def score_shard(weights: np.ndarray, packed: pa.Table, known: pa.Table) -> pa.Table:
-    """The output for each window of a ``packed`` shard, if any. An area without a ``known`` embedding has zeros."""
+def score_shards(weights: np.ndarray, packed: pa.Table, known: pa.Table) -> pa.Table:
+    """The output for each window of the ``packed`` shards, if any. An area without a ``known`` embedding has zeros."""
     names = [AREA, "slot", "target_norm", "prediction_norm"]
-    if not len(packed):
-        return pa.table([np.empty(0, np.int64)] * 2 + [np.empty(0)] * 2, names)
-    windows = Shard.from_bytes(packed["packed"][0].as_py())
     embeddings = Embeddings.of(known[AREA].to_numpy(), flat_values(known["embedding"]), embedding_width(weights))
-    vectors, rows = embeddings.look_up(windows.areas), np.arange(len(windows.targets))
-    blocks = (windows.block(rows[first : first + _SCORING_BLOCK], vectors) for first in rows[::_SCORING_BLOCK])
-    outputs = np.concatenate([predict(weights, block) for block in blocks])
-    return pa.table([windows.areas[windows.area_of], windows.places, windows.targets.astype(float), outputs], names)
+    scored = [[np.empty(0, np.int64)] * 2 + [np.empty(0)] * 2]
+    for windows in map(Shard.from_bytes, packed["packed"].to_pylist()):
+        vectors, rows = embeddings.look_up(windows.areas), np.arange(len(windows.targets))
+        blocks = (windows.block(rows[first : first + _SCORING_BLOCK], vectors) for first in rows[::_SCORING_BLOCK])
+        outputs = np.concatenate([predict(weights, block) for block in blocks])
+        scored.append([windows.areas[windows.area_of], windows.places, windows.targets.astype(float), outputs])
+    return pa.table([np.concatenate(column) for column in zip(*scored)], names)
+
+
+@dataclass(eq=False)
+class _Learner:
+    """One shard during a leg: its windows, their ``order``, its own copy of the weights and its errors so far."""
+
+    shard: int
+    windows: Shard
+    order: np.ndarray
+    shared: Adam
+    embeddings: Adam
+    error: float = 0.0
+    seen: int = 0
+
+    def by_embedding(self, rows: np.ndarray, by_input: np.ndarray) -> np.ndarray:
+        """The windows' gradients by their embedding, added up per area."""
+        areas, width = self.embeddings.values.shape
+        sums, cells = np.zeros(areas * width, np.float32), self.windows.area_of[rows] * width + np.c_[:width]
+        np.add.at(sums, cells.ravel(), by_input[len(CHANNELS) :].ravel())
+        return sums.reshape(areas, width)
+
+    def report(self) -> pa.Table:
+        """The shard's rows of ``LEG_SCHEMA``."""
+        areas, shared = self.windows.areas, self.shared.state
+        per_area = self.embeddings.state.transpose(1, 0, 2).reshape(len(areas), -1)
+        blanks = [None] * len(areas)
+        return pa.table(
+            {
+                "shard": np.full(len(areas) + 1, self.shard, np.int32),
+                AREA: pa.array([None, *areas], pa.int64()),
+                "state": as_lists(np.append(shared, per_area), [shared.size] + [per_area.shape[1]] * len(areas)),
+                "windows": pa.array([self.seen, *blanks], pa.int64()),
+                "loss": pa.array([self.error / max(self.seen, 1), *blanks], pa.float64()),
+            }
+        )
+
+
+def _teams(learners: list[_Learner], part: slice) -> Iterator[tuple[int, list[_Learner]]]:
+    """The neighbours that have equally many windows in ``part`` of their order, with that number."""
+    for size, alike in groupby(learners, lambda learner: len(learner.order[part])):
+        if size > 1:
+            yield size, list(alike)
+        elif size:
+            # Products with a single column are rounded according to their layout, which would make company matter.
+            yield from ((size, [learner]) for learner in alike)
 
 
 @dataclass(frozen=True, eq=False)
@@ -147,42 +200,45 @@ class Leg:
     seed: int
 
     def run(self, packed: pa.Table, known: pa.Table) -> pa.Table:
-        """Train on a ``packed`` shard, given the embedding rows of the leg before, if any."""
-        shard, windows = packed["shard"][0].as_py(), Shard.from_bytes(packed["packed"][0].as_py())
-        areas = windows.areas
-        shared, embeddings = Adam(self.shared.copy()), self._embeddings(shard, len(areas), known)
+        """Train on each of the ``packed`` shards, given the embedding rows of the leg before, if any."""
+        learners = [self._learner(row["shard"], Shard.from_bytes(row["packed"]), known) for row in packed.to_pylist()]
+        learners.sort(key=lambda learner: len(learner.order), reverse=True)
+        abreast = max(_WINDOWS_ABREAST // self.batch_size, 1)
+        for first in range(0, len(learners), abreast):
+            self._train(learners[first : first + abreast])
+        return pa.concat_tables(learner.report() for learner in sorted(learners, key=lambda learner: learner.shard))
+
+    def _learner(self, shard: int, windows: Shard, known: pa.Table) -> _Learner:
         order = self._random(_ORDER, shard, self.epoch).permutation(len(windows.targets))
+        embeddings = self._embeddings(shard, len(windows.areas), known.filter(pc.equal(known["shard"], shard)))
+        return _Learner(shard, windows, order, Adam(self.shared.copy()), embeddings)
 
-        error, seen = 0.0, 0
+    def _train(self, learners: list[_Learner]) -> None:
+        """Make the leg's updates on shards that are sorted by size, side by side where their minibatches are alike."""
+        workspace = None
         for step, batch in enumerate(self.batches, self.steps_done + 1):
-            rows = order[batch * self.batch_size : (batch + 1) * self.batch_size]
-            if not len(rows):
-                break
-            block = windows.block(rows, embeddings.values)
-            kept = self._random(_DROPOUT, shard, step).random((UNITS, len(rows))) >= DROPOUT
-
-            batch_error, by_weight, by_input = squared_error_gradient(
-                shared.values, block, windows.targets[rows], kept * np.float32(1 / (1 - DROPOUT))
-            )
-            by_embedding = np.zeros_like(embeddings.values)
-            np.add.at(by_embedding, windows.area_of[rows], by_input[len(CHANNELS) :].T)
-            shared.update(by_weight / len(rows), step, self.learning_rate)
-            embeddings.update(by_embedding / len(rows), step, self.learning_rate)
-            error, seen = error + batch_error, seen + len(rows)
-
-        per_area = embeddings.state.transpose(1, 0, 2).reshape(len(areas), -1)
-        blanks = [None] * len(areas)
-        return pa.table(
-            {
-                "shard": np.full(len(areas) + 1, shard, np.int32),
-                AREA: pa.array([None, *areas], pa.int64()),
-                "state": as_lists(
-                    np.append(shared.state, per_area), [shared.state.size] + [per_area.shape[1]] * len(areas)
-                ),
-                "windows": pa.array([seen, *blanks], pa.int64()),
-                "loss": pa.array([error / max(seen, 1), *blanks], pa.float64()),
-            }
+            part = slice(batch * self.batch_size, (batch + 1) * self.batch_size)
+            for size, team in _teams(learners, part):
+                shape = (len(team), *team[0].windows.block_shape(size, team[0].embeddings.values))
+                if workspace is None or workspace.blocks.shape != shape:
+                    workspace = Workspace(shape, self.shared.dtype)
+                self._update(team, part, step, workspace)
+
+    def _update(self, team: list[_Learner], part: slice, step: int, workspace: Workspace) -> None:
+        size = workspace.blocks.shape[-1]
+        for learner, block in zip(team, workspace.blocks):
+            learner.windows.block(learner.order[part], learner.embeddings.values, out=block)
+        draws = np.array([self._random(_DROPOUT, learner.shard, step).random((UNITS, size)) for learner in team])
+        found = workspace.gradients(
+            np.array([learner.shared.values for learner in team]),
+            np.array([learner.windows.targets[learner.order[part]] for learner in team]),
+            (draws >= DROPOUT) * np.float32(1 / (1 - DROPOUT)),
         )
+        for learner, error, by_weight, by_input in zip(team, *found):
+            by_embedding = learner.by_embedding(learner.order[part], by_input)
+            learner.shared.update(by_weight / size, step, self.learning_rate)
+            learner.embeddings.update(by_embedding / size, step, self.learning_rate)
+            learner.error, learner.seen = learner.error + float(error), learner.seen + size
 
     def _random(self, purpose: int, shard: int, position: int = 0) -> np.random.Generator:
         return np.random.default_rng([self.seed, purpose, shard, position])

@@ -1,7 +1,11 @@
+from unittest import mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourcast.models import network
+from hourcast.models.shard import Leg, Shard
 from hourcast.models.training import embedding_size
 from tests.support.brute_force import network_output
 
@@ -46,6 +50,29 @@ def test_reported_error_is_that_of_the_outputs(problem):
     assert error == pytest.approx(np.square(network.predict(weights, block) - targets).sum())
 
 
+def test_shards_share_their_passes_and_each_learns_what_it_would_alone():
+    random = np.random.default_rng(4)
+
+    def shard_of(size):
+        calendars, counts, targets = (random.standard_normal(n, np.float32) for n in ((7, 10, 6), (size, 6), size))
+        places = np.arange(size)
+        return Shard(np.arange(3), places % 3, calendars, places % 7, counts, targets, places).to_bytes()
+
+    sizes = [33, 48, 5, 40, 33, 48, 17]
+    packed = pa.table({"shard": range(len(sizes)), "packed": list(map(shard_of, sizes))})
+    nothing = packed.select(["shard"]).slice(0, 0)
+    shared = network.Adam.starting_at(network.initial_weights(14, 0).astype(np.float32)).state
+    leg = Leg(shared, steps_done=0, epoch=0, batches=range(3), batch_size=16, learning_rate=0.01, seed=0)
+
+    alone = pa.concat_tables(leg.run(packed.slice(shard, 1), nothing) for shard in range(len(sizes)))
+    passes = mock.create_autospec(network.Workspace.gradients, side_effect=network.Workspace.gradients)
+    with mock.patch.object(network.Workspace, "gradients", passes):
+        assert leg.run(packed, nothing).equals(alone)
+    assert alone["windows"].drop_null().to_pylist() == sizes
+    shards_and_windows = [call.args[2].shape for call in passes.call_args_list]
+    assert shards_and_windows == [(6, 16), (1, 5), (5, 16), (1, 1), (2, 16), (1, 8), (1, 1), (1, 1)]
+
+
 def test_initial_weights():
     weights = network.initial_weights(15, seed=3)
     named = network.named_weights(weights)

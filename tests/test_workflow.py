@@ -7,8 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hourcast.models import training as trainer
 from hourcast.models.catalog import LIVE_MODEL
 from hourcast.models.registry import ModelRegistry
+from hourcast.models.shard import Leg
 from hourcast.models.training import TrainingOptions
 from hourcast.plans import workflow
 from hourcast.plans.datasets import Datasets
@@ -54,6 +56,21 @@ def test_the_training_stage_makes_one_pass_over_the_stored_windows(pickups, fold
     assert 9 * 455 <= sum(reads.value for name, reads in counters if name == TRAIN) <= 2 * 9 * 455
 
 
+def test_a_task_trains_all_its_shards_in_one_call(spark, pickups, folder):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountedLeg(Leg):
+        def run(self, packed, known):
+            calls.add(1)
+            return Leg.run(self, packed, known)
+
+    cores = mock.patch.object(type(spark.sparkContext), "defaultParallelism", 1)
+    with cores, mock.patch.object(trainer, "Leg", CountedLeg):
+        places = f"{folder}/run", f"{folder}/registry"
+        workflow.run_workflow(pickups, DEFAULT_SPEC, *places, options=TrainingOptions(epochs=2, shards=6))
+    assert calls.value == 2
+
+
 def test_a_restart_runs_only_unfinished_stages(spark, pickups, folder):
     def run(model="linear_v1"):
         return workflow.run_workflow(pickups, DEFAULT_SPEC, f"{folder}/run", f"{folder}/registry", model)
