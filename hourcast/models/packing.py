@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from hourcast.functions.clock import date_and_hour, slot_of_hour
 from hourcast.models.recurrent import RecurrentModel
 from hourcast.models.shard import PACKED_SCHEMA, PARTS_SCHEMA, pack_shard, score_shards, split_into_parts
+from hourcast.operators.features import joined_calendar
 from hourcast.runtime import cached, ship_package
-from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, TARGET
+from hourcast.schema import AREA, CHANNELS, COUNTS, JOINED_CALENDAR, TARGET
 
 # Starting a task and committing its file cost about a third of what training a shard does.
 _SHARDS_PER_TASK = 16
@@ -103,14 +104,15 @@ def _deal(rows: DataFrame, tasks: int) -> DataFrame:
 
 
 def _parts(windows: DataFrame) -> DataFrame:
-    lists = {name: F.col(name).cast("array<float>") for name in CHANNELS}
-    examples = windows.withColumn("place", _place(windows)).select(
+    derived = {"place": _place(windows), JOINED_CALENDAR: joined_calendar().cast("array<float>")}
+    examples = windows.withColumns(derived).select(
         F.col(AREA).cast("long"),
         "place",
         F.xxhash64(AREA, "place", F.round(F.col(TARGET).cast("double"), 3)).alias("digest"),
-        F.xxhash64(*(lists[name] for name in CALENDAR_CHANNELS)).alias("calendar_id"),
+        F.xxhash64(JOINED_CALENDAR).alias("calendar_id"),
         F.col(TARGET).cast("float"),
-        *lists.values(),
+        F.col(COUNTS).cast("array<float>"),
+        JOINED_CALENDAR,
     )
     # Spark shares one cache among equal plans, and a run must not release that of another.
     return examples.mapInArrow(split_into_parts, PARTS_SCHEMA).withColumn("run", F.lit(uuid.uuid4().hex))

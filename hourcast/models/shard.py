@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 
 from hourcast.functions.vectors import as_lists, as_matrix, flat_values
 from hourcast.models.network import DROPOUT, UNITS, Adam, Workspace, predict
-from hourcast.models.steps import Embeddings, embedding_width
-from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, COUNTS, TARGET
+from hourcast.models.steps import Embeddings, embedding_width, whole_calendars
+from hourcast.schema import AREA, CALENDAR_CHANNELS, CHANNELS, COUNTS, JOINED_CALENDAR, TARGET
 
 # A part is either some windows of one area, as `records` end to end, or the channels of one `calendar`.
 PARTS_SCHEMA = f"""
@@ -63,7 +63,7 @@ def split_into_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             "records": _as_binary(records, bounds),
         }
         ids, firsts = np.unique(batch["calendar_id"].to_numpy(), return_index=True)
-        channels = np.hstack([as_matrix(batch[name].take(firsts)) for name in CALENDAR_CHANNELS], dtype="<f4")
+        channels = as_matrix(whole_calendars(batch).take(firsts)).astype("<f4")
         calendars = {"calendar_id": ids, "calendar": _as_binary(channels, np.arange(len(ids) + 1))}
         yield from pa.concat_tables([pa.table(windows), pa.table(calendars)], promote_options="default").to_batches()
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from hourcast.functions.vectors import as_lists, flat_values, list_lengths
 from hourcast.models import network
-from hourcast.schema import AREA_STEPS, CHANNELS, COUNTS
+from hourcast.schema import AREA_STEPS, CALENDAR_CHANNELS, CHANNELS, COUNTS, JOINED_CALENDAR
 
 # Columns by which a row brings the embeddings it needs: their areas, and the vectors end to end.
 JOINED_AREAS = "embedded_areas"
@@ -29,6 +29,14 @@ def embedding_width(weights: np.ndarray) -> int:
     return len(network.named_weights(weights)["gru_kernel"]) - len(CHANNELS)
 
 
+def whole_calendars(batch: pa.RecordBatch) -> pa.ListArray:
+    """The joined calendars of a batch, provided that they cover every step."""
+    calendars = batch[JOINED_CALENDAR]
+    if not np.array_equal(list_lengths(calendars), len(CALENDAR_CHANNELS) * list_lengths(batch[COUNTS])):
+        raise ValueError("the lists of a window differ in length")
+    return calendars
+
+
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices whose inputs fit in a processor's cache."""
     for batch in batches:

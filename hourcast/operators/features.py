@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hourcast.functions.scaling import cyclic_lists, normalize
 from hourcast.operators.counts import default_stats, fit_stats, join_stats
 from hourcast.operators.windows import cut_windows, with_raw_features, with_stored_types
-from hourcast.schema import AREA, CALENDAR, CHANNELS, COUNTS, ENCODED_LISTS, PERIODS, TARGET
+from hourcast.schema import AREA, CALENDAR, CALENDAR_CHANNELS, CHANNELS, COUNTS, ENCODED_LISTS, PERIODS, TARGET
 from hourcast.sources import files
 from hourcast.spec import DatasetSpec
 
@@ -45,6 +45,15 @@ def encoded_windows(encoded: DataFrame, window: int, drop_last: bool = True) ->
     return cut_windows(stored, ENCODED_LISTS, window, drop_last, keep=("split", AREA))
 
 
+def joined_calendar() -> Column:
+    """The calendar channels end to end, in model order; null unless each is as long as the counts.
+
+    Spark hands one long list to Python much faster than ten short ones.
+    """
+    aligned = " AND ".join(f"array_size({name}) = array_size({COUNTS})" for name in CALENDAR_CHANNELS)
+    return F.when(F.expr(aligned), F.concat(*CALENDAR_CHANNELS))
+
+
 def step_matrix(extra: Column) -> Column:
     """The encoded lists as one inner list per step, in model order, each followed by ``extra``."""
     return F.transform(

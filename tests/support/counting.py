@@ -1,5 +1,8 @@
 """Counting how much of its input a job reads."""
 
+from contextlib import contextmanager
+from unittest import mock
+
 
 def counting_reads(rows):
     """``rows``, and an accumulator of how many of them all passes together have read."""
@@ -11,3 +14,16 @@ def counting_reads(rows):
             yield batch
 
     return rows.mapInArrow(pass_on, rows.schema), reads
+
+
+@contextmanager
+def lists_sent_to_python(rows):
+    """For each pass through Python that the block plans on tables like ``rows``, its number of list columns."""
+    lists, map_in_arrow = [], type(rows).mapInArrow
+
+    def counted(table, *arguments):
+        lists.append(sum(data_type.startswith("array") for _, data_type in table.dtypes))
+        return map_in_arrow(table, *arguments)
+
+    with mock.patch.object(type(rows), "mapInArrow", counted):
+        yield lists
