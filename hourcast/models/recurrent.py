@@ -21,9 +21,9 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from hourcast.functions.vectors import flat_values
 from hourcast.models.base import Forecaster, LearnedModel, forecasts_from_scores
 from hourcast.models.steps import JOINED_AREAS, JOINED_VECTORS, Embeddings, Steps, embedding_width, pieces
-from hourcast.operators.features import encode_series
+from hourcast.operators.features import encode_series, joined_calendar
 from hourcast.runtime import lookup_side, ship_package
-from hourcast.schema import AREA, AREA_STEPS, ENCODED_LISTS, PERIODS
+from hourcast.schema import AREA, AREA_STEPS, CALENDAR_CHANNELS, ENCODED_LISTS, JOINED_CALENDAR, PERIODS
 
 VERSION = "version_id"
 WEIGHTS = "weights"
@@ -78,6 +78,7 @@ class VersionSet(Forecaster):
 
         A row whose lists or version are null gets a null score.
         """
+        encoded = encoded.withColumn(JOINED_CALENDAR, joined_calendar()).drop(*CALENDAR_CHANNELS)
         if self._small_embeddings is None:
             encoded = self._join_step_embeddings(encoded)
         scored = self._run(encoded, window, Steps.score, self._small_embeddings)
@@ -126,7 +127,7 @@ class VersionSet(Forecaster):
         shipped: Mapping[int, Embeddings] | None = None,
     ) -> DataFrame:
         """Replace the network's input columns by the ``scores`` that ``compute`` finds."""
-        inputs = {*ENCODED_LISTS, JOINED_AREAS, JOINED_VECTORS}
+        inputs = {*ENCODED_LISTS, JOINED_CALENDAR, JOINED_AREAS, JOINED_VECTORS}
         kept = [field for field in rows.schema if field.name not in inputs]
         names = [field.name for field in kept]
         sent, batch_size, shipped = self.weights, self.batch_size, shipped or {}

@@ -85,7 +85,8 @@ class Steps:
         self._firsts = np.cumsum(self._lengths) - self._lengths
         self._inputs = np.vstack(
             [
-                *(flat_values(batch[name]) for name in CHANNELS),
+                *self._calendar_channels(batch),
+                flat_values(batch[COUNTS]),
                 embeddings.look_up(flat_values(batch[AREA_STEPS])).T,
             ],
             dtype=np.float64,
@@ -117,6 +118,15 @@ class Steps:
             error = np.square(self._predict(starts) - self._targets(starts)).sum()
         return np.concatenate([[len(starts), error], gradient])
 
+    def _calendar_channels(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        """Each calendar channel over all steps, from lists of their own or from the joined one."""
+        if JOINED_CALENDAR not in batch.schema.names:
+            return [flat_values(batch[name]) for name in CALENDAR_CHANNELS]
+        values, count = flat_values(whole_calendars(batch)), len(CALENDAR_CHANNELS)
+        strides = np.repeat(self._lengths, self._lengths)
+        places = np.arange(len(strides)) + np.repeat((count - 1) * self._firsts, self._lengths)
+        return [values[places + channel * strides] for channel in range(count)]
+
     def _starts(self, counts: np.ndarray) -> np.ndarray:
         """Where the first ``counts`` windows of each row begin."""
         return np.arange(counts.sum()) + np.repeat(self._firsts - (np.cumsum(counts) - counts), counts)
