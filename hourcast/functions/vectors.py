stream_match_actuals: send the model empty lists instead of null ones

Symptom: stream_match_actuals spent most of its CPU in the scoring stage, on hourly counts that pass through it and are never scored.
Evidence: A JVM profile put 54% of task samples in Spark's per-row size check of an Arrow batch. The check revisits every null list since the last present one, so a run of count rows costs the square of its length.
Fix: score_windows replaces null input lists by empty ones before they go to Python. Such rows still get a null score.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1174 -> 1066 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3801 -> 2254 s, shuffle 3.65 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 407 -> 407 MB; with hot keys, at 1 GB of input CPU 1184 -> 1015 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def empty_if_null(lists: Column | str) -> Column:
+    """A list column as it should go to Python, with an empty list in place of a null one.
+
+    Spark measures an Arrow batch after every row, and each time goes over all null lists since the
+    last one that was present. A run of null lists thus costs the square of its length.
+    """
+    return F.coalesce(lists, F.array())
+
+
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all lists, end to end."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from hourcast.functions.vectors import flat_values
+from hourcast.functions.vectors import empty_if_null, flat_values
 from hourcast.models.base import Forecaster, LearnedModel, forecasts_from_scores
 from hourcast.models.steps import JOINED_AREAS, JOINED_VECTORS, Embeddings, Steps, embedding_width, pieces
 from hourcast.operators.features import encode_series, joined_calendar
 from hourcast.runtime import lookup_side, ship_package
-from hourcast.schema import AREA, AREA_STEPS, CALENDAR_CHANNELS, ENCODED_LISTS, JOINED_CALENDAR, PERIODS
+from hourcast.schema import AREA, AREA_STEPS, CALENDAR_CHANNELS, COUNTS, ENCODED_LISTS, JOINED_CALENDAR, PERIODS
 
 VERSION = "version_id"
 WEIGHTS = "weights"
@@ -33,6 +33,9 @@ SCORING_BATCH = 512
 # Embedding tables of up to this many numbers are sent to every task instead of being joined.
 MAX_SHIPPED_NUMBERS = 1_000_000
 
+# The lists in which a single window travels to Python.
+_WINDOW_LISTS = (JOINED_CALENDAR, COUNTS, AREA_STEPS, JOINED_AREAS, JOINED_VECTORS)
+
 
 @dataclass(frozen=True, eq=False)
 class VersionSet(Forecaster):
@@ -81,7 +84,8 @@ class VersionSet(Forecaster):
         encoded = encoded.withColumn(JOINED_CALENDAR, joined_calendar()).drop(*CALENDAR_CHANNELS)
         if self._small_embeddings is None:
             encoded = self._join_step_embeddings(encoded)
-        scored = self._run(encoded, window, Steps.score, self._small_embeddings)
+        lists = {name: empty_if_null(name) for name in encoded.columns if name in _WINDOW_LISTS}
+        scored = self._run(encoded.withColumns(lists), window, Steps.score, self._small_embeddings)
         return scored.withColumn("prediction_norm", F.get("scores", 0)).drop("scores")
 
     @cached_property

@@ -3,6 +3,8 @@
 from contextlib import contextmanager
 from unittest import mock
 
+import pyarrow as pa
+
 
 def counting_reads(rows):
     """``rows``, and an accumulator of how many of them all passes together have read."""
@@ -27,3 +29,20 @@ def lists_sent_to_python(rows):
 
     with mock.patch.object(type(rows), "mapInArrow", counted):
         yield lists
+
+
+@contextmanager
+def null_lists_sent_to_python(rows):
+    """An accumulator of the null lists, also inside structs, that the block sends from tables like ``rows``."""
+    nulls, map_in_arrow = rows.sparkSession.sparkContext.accumulator(0), type(rows).mapInArrow
+
+    def count(batch):
+        columns = pa.table(batch).flatten().columns
+        nulls.add(sum(column.null_count for column in columns if pa.types.is_list(column.type)))
+        return batch
+
+    def counted(table, function, schema):
+        return map_in_arrow(table, lambda batches: function(map(count, batches)), schema)
+
+    with mock.patch.object(type(rows), "mapInArrow", counted):
+        yield nulls

@@ -12,7 +12,7 @@ from hourcast.models.linear import LinearModel
 from hourcast.operators.features import FeatureTransform
 from hourcast.operators.metrics import with_intervals
 from hourcast.operators.series import grid_series, holdout_series
-from hourcast.operators.shapes import is_scorable
+from hourcast.operators.shapes import is_scorable, screen
 from hourcast.operators.windows import raw_windows
 from hourcast.plans import backtests
 from hourcast.plans.promotion import promote_if_better
@@ -21,6 +21,7 @@ from hourcast.sources.tables import read_requests
 from hourcast.spec import DEFAULT_SPEC, EVAL
 from hourcast.streaming import scoring
 from tests.support.comparing import assert_same_rows
+from tests.support.counting import null_lists_sent_to_python
 from tests.support.plans import plan_of
 from tests.support.stopping import stopped_at
 
@@ -36,6 +37,18 @@ def test_large_embedding_tables_are_joined_with_the_same_scores(spark, awkward,
     assert_same_rows(joined, shipped)
 
 
+@pytest.mark.parametrize("shipped_numbers", [recurrent.MAX_SHIPPED_NUMBERS, 8])
+def test_rows_without_lists_are_kept_without_a_score(spark, awkward, catalog, bundle, monkeypatch, shipped_numbers):
+    monkeypatch.setattr(recurrent, "MAX_SHIPPED_NUMBERS", shipped_numbers)
+    requests = read_requests(spark, awkward.folder)
+    screened = screen(requests, 24).selectExpr("* EXCEPT (rejection)", "rejection IS NULL AS accepted")
+    with null_lists_sent_to_python(requests) as nulls:
+        rows = Bundle(catalog.load(), bundle.transform).score(screened).collect()
+    assert sorted(row.request_id for row in rows) == sorted(row.request_id for row in requests.collect())
+    assert {(row.accepted, row.prediction_norm is None) for row in rows} == {(True, False), (False, True)}
+    assert nulls.value == 0
+
+
 @pytest.mark.parametrize("kind", ["recurrent", "linear"])
 def test_series_and_their_windows_score_alike(pickups, bundle, kind):
     scorer = bundle if kind == "recurrent" else Bundle(LINEAR, bundle.transform)

@@ -23,6 +23,7 @@ from hourcast.streaming import closing, closing_sql, counts, counts_sql, learnin
 from hourcast.streaming.job import STREAM_SCHEMAS, read_inbox
 from hourcast.streaming.replay import replay, replay_in_load_order
 from tests.support.comparing import assert_same_rows
+from tests.support.counting import null_lists_sent_to_python
 from tests.support.stopping import stopped_at
 
 
@@ -191,6 +192,13 @@ def test_matches_do_not_depend_on_which_stream_runs_ahead(spark, awkward, table,
     assert_same_rows(feed.catch_up().result(), scoring.stream_match_actuals(spark, awkward.folder))
 
 
+def test_hourly_counts_pass_the_model_without_null_lists(spark, awkward, table, bundle, folder):
+    with null_lists_sent_to_python(table("trips")) as nulls:
+        matches = replay(scoring.ForecastMatches(spark, folder, bundle), awkward.folder, batches=1)
+    assert matches.where("actual > 0").count() > 0
+    assert nulls.value == 0
+
+
 def test_online_training_learns_and_resumes(spark, table, pickups, bundle, registry, folder):
     hours, parts = DEFAULT_SPEC.hours(), arrival_slices(table("trips"), "loaded_at", 3)
     feed = Feed(spark, folder, lambda: learning.OnlineTraining(spark, folder, hours, registry), "trips")
