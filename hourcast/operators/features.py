@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hourcast.functions.scaling import cyclic_lists, normalize
 from hourcast.operators.counts import default_stats, fit_stats, join_stats
-from hourcast.operators.windows import cut_windows, with_raw_features, with_stored_types
+from hourcast.operators.windows import cut_windows, require_steps, with_raw_features, with_stored_types
 from hourcast.schema import AREA, CALENDAR, CALENDAR_CHANNELS, CHANNELS, COUNTS, ENCODED_LISTS, PERIODS, TARGET
 from hourcast.sources import files
 from hourcast.spec import DatasetSpec
@@ -39,9 +39,12 @@ def encode_series(series: DataFrame, periods: Mapping[str, float] = PERIODS) ->
     return encode(with_raw_features(series), periods)
 
 
-def encoded_windows(encoded: DataFrame, window: int, drop_last: bool = True) -> DataFrame:
-    """Model-ready windows, in their stored types, of encoded series that have a ``split``."""
-    stored = with_stored_types(encoded, CHANNELS)
+def encoded_windows(encoded: DataFrame, window: int, drop_last: bool = True, required: Sequence[str] = ()) -> DataFrame:
+    """Model-ready windows, in their stored types, of encoded series that have a ``split``.
+
+    The ``required`` lists admit no null elements.
+    """
+    stored = require_steps(with_stored_types(encoded, CHANNELS), required)
     return cut_windows(stored, ENCODED_LISTS, window, drop_last, keep=("split", AREA))
 
 

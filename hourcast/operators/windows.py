@@ -37,6 +37,14 @@ def with_stored_types(series: DataFrame, lists: Sequence[str]) -> DataFrame:
     return series.withColumns({name: F.col(name).cast(feature_field(name).dataType) for name in lists})
 
 
+def require_steps(series: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Give ``lists`` a type without null elements, and fail the job if one has any."""
+    failure = F.raise_error(F.lit("a series has a step without a value"))
+    return series.withColumns(
+        {name: F.when(F.exists(name, F.isnull), failure).otherwise(F.array_compact(name)) for name in lists}
+    )
+
+
 def explode_targets(series: DataFrame, window: int, drop_last: bool, lists: Sequence[str] = ()) -> DataFrame:
     """One row per labelled window, with its target's ``slot`` and its ``offset`` in the lists.
 
@@ -85,8 +93,12 @@ def cut_windows(
 
 
 def raw_windows(
-    series: DataFrame, window: int, drop_last: bool = True, keep: Sequence[str | Column] = (AREA,)
+    series: DataFrame,
+    window: int,
+    drop_last: bool = True,
+    keep: Sequence[str | Column] = (AREA,),
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Unnormalised windows of area series in the raw schema."""
-    features = with_stored_types(with_raw_features(series), [COUNTS])
+    """Unnormalised windows of area series in the raw schema. The ``required`` lists admit no null elements."""
+    features = require_steps(with_stored_types(with_raw_features(series), [COUNTS]), required)
     return cut_windows(features, RAW_LISTS, window, drop_last, keep)

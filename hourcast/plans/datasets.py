@@ -19,10 +19,10 @@ from hourcast.operators.shapes import require_schema
 from hourcast.operators.windows import explode_targets, raw_windows, step_after, window_count
 from hourcast.plans.metadata import write_metadata
 from hourcast.runtime import materialize, scratch_folder, together
-from hourcast.schema import AREA, ENCODED_SCHEMA, RAW_SCHEMA, TARGET, WINDOW_KEY
+from hourcast.schema import AREA, ENCODED_LISTS, ENCODED_SCHEMA, RAW_LISTS, RAW_SCHEMA, TARGET, WINDOW_KEY
 from hourcast.sources import files
 from hourcast.sources.artifacts import read_stats, read_vocabulary
-from hourcast.sources.outputs import store, store_report
+from hourcast.sources.outputs import store, store_report, two_level_lists
 from hourcast.sources.tables import read_pickups
 from hourcast.spec import DEFAULT_SPEC, EVAL, SPARE_AREAS, SPLITS, TRAIN, DatasetSpec
 
@@ -70,12 +70,15 @@ def dataset_schema(name: str) -> StructType:
     return RAW_SCHEMA if name == EVAL_RAW else ENCODED_SCHEMA
 
 
-def dataset_windows(panel: DataFrame, spec: DatasetSpec, name: str) -> DataFrame:
-    """The windows of one of the ``DATASET_NAMES``, from a panel that carries its stats."""
+def dataset_windows(panel: DataFrame, spec: DatasetSpec, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """The windows of one of the ``DATASET_NAMES``, from a panel that carries its stats.
+
+    The ``required`` lists admit no null elements.
+    """
     series = split_series(panel, spec, [TRAIN if name == TRAIN else EVAL])
     if name == EVAL_RAW:
-        return raw_windows(series, spec.window, spec.drop_last)
-    return encoded_windows(encode_series(series), spec.window, spec.drop_last)
+        return raw_windows(series, spec.window, spec.drop_last, required=required)
+    return encoded_windows(encode_series(series), spec.window, spec.drop_last, required=required)
 
 
 def dataset_sizes(series: DataFrame, spec: DatasetSpec, batch_size: int = 128) -> DataFrame:
@@ -138,16 +141,17 @@ def _write_set(panel: DataFrame, spec: DatasetSpec, folder: str, names: Sequence
     """Write the datasets, their sizes and the transform, and return their manifest."""
 
     def write(name: str) -> dict:
-        schema = dataset_schema(name)
-        windows = require_schema(dataset_windows(panel, spec, name), schema, spec.window)
+        schema, lists = dataset_schema(name), RAW_LISTS if name == EVAL_RAW else ENCODED_LISTS
+        windows = require_schema(dataset_windows(panel, spec, name, required=lists), schema, spec.window)
         return store(windows.repartition(shards, *WINDOW_KEY) if shards else windows, folder, name).schema.jsonValue()
 
-    *schemas, sizes, _ = together(
-        panel.sparkSession,
-        *(partial(write, name) for name in names),
-        lambda: store_report(dataset_sizes(split_series(panel, spec), spec), folder, "sizes").collect(),
-        lambda: FeatureTransform(panel.where(has_stats()), spec.window).save(folder),
-    )
+    with two_level_lists(panel.sparkSession):
+        *schemas, sizes, _ = together(
+            panel.sparkSession,
+            *(partial(write, name) for name in names),
+            lambda: store_report(dataset_sizes(split_series(panel, spec), spec), folder, "sizes").collect(),
+            lambda: FeatureTransform(panel.where(has_stats()), spec.window).save(folder),
+        )
     return {
         "paths": {name: _shard_pattern(folder, name) for name in names},
         "schemas": dict(zip(names, schemas)),

@@ -91,6 +91,40 @@ def test_rebuilt_datasets_have_no_stale_shards(pickups, folder):
     assert [rebuilt.read(name).count() for name in rebuilt.manifest["paths"]] == [9 * 473, 9 * 257, 9 * 257]
 
 
+def test_dataset_lists_are_stored_as_plain_repeated_values(awkward, pickups, folder):
+    panel = full_panel(pickups, [AREA], DEFAULT_SPEC)
+    stored = datasets.write_datasets(panel, DEFAULT_SPEC, folder)
+    for name in datasets.DATASET_NAMES:
+        shards = list(Path(folder, name).glob("part-*"))
+        leaves = [leaf for shard in shards for leaf in pq.ParquetFile(shard).schema]
+        assert {leaf.path.partition(".")[2] for leaf in leaves if leaf.max_repetition_level} == {"array"}
+        expected = datasets.dataset_windows(panel, DEFAULT_SPEC, name).toArrow()
+        for rows in (stored.read(name), pq.read_table(shards), awkward.query(f"FROM '{stored.pattern(name)}'")):
+            assert_same_rows(rows, expected)
+
+
+def test_writing_datasets_leaves_the_list_layout_of_the_session_alone(spark, pickups, folder):
+    before = spark.conf.getAll
+    with stopped_at("settings.json"):
+        datasets.write_datasets(full_panel(pickups, [AREA], DEFAULT_SPEC), DEFAULT_SPEC, folder, ["eval_raw"])
+    assert spark.conf.getAll == before
+
+    session, setting = spark.newSession(), "spark.sql.parquet.writeLegacyFormat"
+    session.conf.set(setting, "false")
+    with outputs.two_level_lists(session):
+        assert session.conf.get(setting) == "false"
+    assert session.conf.get(setting, None) == "false"
+
+
+def test_datasets_count_repeated_rides_and_skip_those_without_area_or_time(spark, folder):
+    start = datetime(2019, 4, 22, 5)
+    rides = [(8, start), (8, start), (None, start), (9, None)]
+    pickups = spark.createDataFrame(rides, f"{AREA} bigint, event_time timestamp_ntz")
+    metadata.write_metadata(pickups, DEFAULT_SPEC, folder)
+    windows = datasets.build_datasets(pickups, DEFAULT_SPEC, folder, folder).read("eval")
+    assert sorted(windows.groupBy(AREA).agg(F.count("*"), F.sum("target")).collect()) == [(8, 239, 2), (9, 239, 0)]
+
+
 def test_a_stopped_rebuild_leaves_the_old_or_the_new_datasets_whole(pickups, folder):
     panel = full_panel(pickups, [AREA], DEFAULT_SPEC)
     stored = datasets.write_datasets(panel, DEFAULT_SPEC, folder, ["train"])

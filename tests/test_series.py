@@ -153,6 +153,13 @@ def test_windows_of_another_length_fail_the_schema_check(events):
         require_schema(raw_windows(series.grid_series(events, [AREA], SPEC, [EVAL]), 2), RAW_SCHEMA, 3).collect()
 
 
+def test_a_null_step_is_kept_or_refused_but_never_dropped(spark):
+    gapped = spark.sql(f"SELECT 8L AS {AREA}, sequence(0L, 3L) AS slots, array(1L, NULL, 3L, 4L) AS counts")
+    assert raw_windows(gapped, 2).select(COUNTS, "target").collect() == [([1, None], 3)]
+    with pytest.raises(Exception, match="a step without a value"):
+        raw_windows(gapped, 2, required=[COUNTS]).collect()
+
+
 @pytest.mark.parametrize(
     ("day", "fields"),
     [
