@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hourcast.schema import PERIODS
 
+# No calendar field counts further than the ISO week does.
+_LAST_CALENDAR_VALUE = 53
+
 
 def _wave_sql(wave: str, value: str, period: float) -> str:
     return f"{wave}(2 * pi() * {value} / {float(period)}D)"
 
 
+def _wave_list_sql(wave: str, values: str, period: float, look_up: bool) -> str:
+    computed = f"transform({values}, x -> {_wave_sql(wave, 'x', period)})"
+    if not look_up:
+        return computed
+    last = int(min(period, _LAST_CALENDAR_VALUE))
+    table = ", ".join(_wave_sql(wave, str(value), period) for value in range(last + 1))
+    looked_up = f"transform(CAST({values} AS array<int>), x -> array({table})[x])"
+    return f"IF(array_min({values}) >= 0 AND array_max({values}) <= {last}, {looked_up}, {computed})"
+
+
 def cyclic_fields(periods: Mapping[str, float] = PERIODS) -> dict[str, Column]:
     """``<field>_sin`` and ``<field>_cos`` of scalar calendar columns."""
     return {
@@ -24,10 +37,15 @@ def cyclic_fields(periods: Mapping[str, float] = PERIODS) -> dict[str, Column]:
     }
 
 
-def cyclic_lists(periods: Mapping[str, float] = PERIODS) -> dict[str, Column]:
-    """``<field>_sin`` and ``<field>_cos`` of calendar lists, element by element."""
+def cyclic_lists(periods: Mapping[str, float] = PERIODS, look_up: Collection[str] = ()) -> dict[str, Column]:
+    """``<field>_sin`` and ``<field>_cos`` of calendar lists, element by element.
+
+    Spark interprets the formula for every element. The integer lists named in ``look_up`` get the same
+    numbers from a table of one period instead, which Spark works out while planning. A list with a
+    value outside that table is still computed.
+    """
     return {
-        f"{field}_{wave}": F.expr(f"transform({field}, x -> {_wave_sql(wave, 'x', period)})")
+        f"{field}_{wave}": F.expr(_wave_list_sql(wave, field, period, field in look_up))
         for field, period in periods.items()
         for wave in ("sin", "cos")
     }

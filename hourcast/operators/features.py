@@ -23,12 +23,15 @@ from hourcast.spec import DatasetSpec
 STATS_SCHEMA = f"{AREA} bigint, mean double, std double"
 
 
-def encode(rows: DataFrame, periods: Mapping[str, float] = PERIODS) -> DataFrame:
+def encode(rows: DataFrame, periods: Mapping[str, float] = PERIODS, look_up: bool = False) -> DataFrame:
     """Replace the raw lists, and ``target`` if present, by their encoded form.
 
     ``rows`` carry ``mean`` and ``std``; where those are null, counts stay as they are.
+    ``look_up`` takes calendar encodings from small tables, with the same results. That pays for single
+    windows, which repeat every hour many times.
     """
-    encoded = {**cyclic_lists(periods), COUNTS: F.transform(COUNTS, normalize)}
+    integers = [name for name, kind in rows.dtypes if kind == "array<bigint>"] if look_up else []
+    encoded = {**cyclic_lists(periods, look_up=integers), COUNTS: F.transform(COUNTS, normalize)}
     if TARGET in rows.columns:
         encoded[TARGET] = normalize(F.col(TARGET))
     return default_stats(rows).withColumns(encoded).drop(*CALENDAR)
@@ -79,7 +82,7 @@ class FeatureTransform(Model, MLWritable, MLReadable):
         return join_stats(rows.drop("mean", "std"), self.stats, [AREA])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return encode(self.with_stats(dataset), self.periods)
+        return encode(self.with_stats(dataset), self.periods, look_up=True)
 
     def save(self, folder: str) -> None:
         """Store the transform in ``<folder>/transform``; its settings go last and mark it complete."""

@@ -120,7 +120,8 @@ class ForecastMatches(StreamJob):
         """Reduce the requests that have stats to their forecast. Counts pass through without one."""
         transform = self.bundle.transform
         usable = transform.with_stats(batch).where(has_stats() | F.col("request_id").isNull())
-        return self.bundle.model.score_windows(encode(usable, transform.periods), transform.window).select(
+        encoded = encode(usable, transform.periods, look_up=True)
+        return self.bundle.model.score_windows(encoded, transform.window).select(
             "request_id", *self._cell, "n", denormalize(F.col("prediction_norm")).alias("prediction")
         )
 

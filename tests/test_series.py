@@ -12,14 +12,15 @@ from hourcast.functions.clock import calendar_fields, date_and_hour
 from hourcast.functions.scaling import whole_trips
 from hourcast.models.baselines import LastValue
 from hourcast.operators import counts, series
-from hourcast.operators.features import FeatureScaler, encode_series
+from hourcast.operators.features import FeatureScaler, encode, encode_series
 from hourcast.operators.metrics import summarize_errors
 from hourcast.operators.shapes import require_schema
 from hourcast.operators.windows import cut_windows, raw_windows
 from hourcast.plans.datasets import dataset_sizes
 from hourcast.plans.forecasting import event_series_forecast
-from hourcast.schema import AREA, COUNTS, RAW_SCHEMA, SERVING_SCHEMA
+from hourcast.schema import AREA, CALENDAR, COUNTS, ENCODINGS, PERIODS, RAW_SCHEMA, SERVING_SCHEMA
 from hourcast.spec import EVAL, TRAIN, DatasetSpec, Hours, slot_at
+from tests.support.plans import plan_of
 
 SPEC = DatasetSpec(date(2019, 4, 1), date(2019, 4, 2), date(2019, 4, 3), window=2)
 COUNTS_SCHEMA = f"{AREA} bigint, slot bigint, n bigint"
@@ -208,3 +209,18 @@ def test_transform_is_a_spark_ml_stage_and_takes_repeated_hours(spark, events, f
 def test_bad_settings_are_refused(change):
     with pytest.raises(ValueError):
         replace(SPEC, **change)
+
+
+def test_the_transform_looks_up_calendar_encodings_in_constant_tables(spark, events):
+    lists = (f"array(id) AS {name}" for name in (*CALENDAR, COUNTS))
+    encoded = FeatureScaler(SPEC).fit(events).transform(spark.range(1).selectExpr(f"id AS {AREA}", *lists))
+    assert plan_of(encoded).count("lambdafunction([") == len(ENCODINGS)
+
+
+@pytest.mark.parametrize("periods", [PERIODS, PERIODS | {"hour": 1e9, "week_number": 52.18, "month": -12}])
+@pytest.mark.parametrize("steps", ["steps", "transform(steps, x -> x + 0.5D)"])
+def test_looked_up_encodings_equal_computed_ones_on_odd_lists_too(spark, periods, steps):
+    odd = [None, [], [None], [3, None], [3, 3], [3, 3], [3, -1], [3, 2**32 + 3], [-(2**63), 2**63 - 1]]
+    lists = spark.createDataFrame(enumerate([*odd, *([value] for value in range(-2, 60))]), "id int, steps array<long>")
+    rows = lists.selectExpr("id", *(f"{steps} AS {name}" for name in (*CALENDAR, COUNTS)), "2D AS mean", "3D AS std")
+    assert encode(rows, periods, look_up=True).collect() == encode(rows, periods).collect()
